@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starledger.analytics.sales import revenue_by
 from starledger.functions.dates import months_apart
-from starledger.functions.money import CENTS, EXACT, or_zero, reported
+from starledger.functions.money import CENTS, or_zero, reported
 from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct
+from starledger.operators.frames import union_all
 from starledger.operators.numbering import number_rows
 from starledger.plans.layout import DIM_CUSTOMER, FACT_PAYMENTS, FACT_TICKETS
 from starledger.plans.measures import MEASURES
@@ -55,33 +56,30 @@ def purchase_history(star: Star) -> DataFrame:
 def overview(star: Star) -> DataFrame:
     """Sales, payments and tickets of every loaded customer, with 0 where there are none.
 
-    Each fact is reduced to one row per customer first, so the joins neither multiply rows nor
-    shuffle again.
+    The facts are stacked and aggregated once rather than joined, so rows never multiply, and a
+    busy account is reduced before the shuffle.
     """
-    paid, refunded = (
-        F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount"))).alias(name)
+    activities = [
+        star.select(DIM_CUSTOMER, "customer_id"),
+        star.sold_orders("customer_id", "full_date"),
+        star.select(FACT_PAYMENTS, "customer_id", "payment_status", "payment_amount"),
+        star.select(FACT_TICKETS, "customer_id", "ticket_status"),
+    ]
+    payments = (
+        or_zero(F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount")))).cast(CENTS).alias(name)
         for name in ("payments_collected", "refund_amount")
     )
-    payments = star.select(FACT_PAYMENTS, "customer_id", "payment_status", "payment_amount")
-    tickets = star.select(FACT_TICKETS, "customer_id", "ticket_status")
-    support = tickets.groupBy("customer_id").agg(
-        F.count("*").alias("ticket_count"),
-        F.count_if(MEASURES["open_ticket_count"].qualifies).alias("open_ticket_count"),
-    )
-    totals = {
-        "completed_orders": "bigint",
-        "net_revenue": EXACT,
-        "payments_collected": CENTS,
-        "refund_amount": CENTS,
-        "ticket_count": "bigint",
-        "open_ticket_count": "bigint",
-    }
     return (
-        star.select(DIM_CUSTOMER, "customer_id")
-        .join(purchase_history(star), "customer_id", "left")
-        .join(payments.groupBy("customer_id").agg(paid, refunded), "customer_id", "left")
-        .join(support, "customer_id", "left")
-        .withColumns({name: or_zero(name).cast(kind) for name, kind in totals.items()})
+        union_all(activities, fill_missing=True)
+        .groupBy("customer_id")
+        .agg(
+            F.count("order_id").alias("completed_orders"),
+            or_zero(F.sum("net_revenue")).alias("net_revenue"),
+            F.max("full_date").alias("last_order_date"),
+            *payments,
+            F.count("ticket_status").alias("ticket_count"),
+            F.count_if(MEASURES["open_ticket_count"].qualifies).alias("open_ticket_count"),
+        )
     )
 
 

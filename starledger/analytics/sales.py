@@ -27,8 +27,9 @@ def order_month() -> Column:
 
 def revenue_by(star: Star, column: str, days: DateRange | None = None) -> DataFrame:
     """``column`` and its ``net_revenue``, as a decimal rounded to cents."""
-    lines = star.sold_lines(column, "net_revenue", days=days)
-    return lines.groupBy(column).agg(F.round(F.sum("net_revenue"), 2).alias("net_revenue"))
+    lines = star.sold_lines(star.stand_in(FACT_SALES, column), "net_revenue", days=days)
+    revenue = star.sums(FACT_SALES, lines, [column], {"net_revenue": "net_revenue"})
+    return revenue.withColumn("net_revenue", F.round("net_revenue", 2))
 
 
 def shipment_mode_revenue(star: Star, trailing_days: int | None = None) -> DataFrame:
@@ -57,11 +58,10 @@ def monthly_category_leaders(star: Star, count: int = 5) -> DataFrame:
 
     Spark applies the cut-off on both sides of the shuffle, so a large category stays cheap.
     """
-    units = (
-        star.sold_lines("full_date", "category_name", "product_name", "quantity")
-        .groupBy(order_month(), "category_name", "product_name")
-        .agg(F.sum("quantity").alias("items_sold"))
-    )
+    labels = ["category_name", "product_name"]
+    lines = star.sold_lines("full_date", *(star.stand_in(FACT_SALES, n) for n in labels), "quantity")
+    by = ["month_start", *labels]
+    units = star.sums(FACT_SALES, lines.select("*", order_month()), by, {"items_sold": "quantity"})
     contest = Window.partitionBy("month_start", "category_name")
     position = F.row_number().over(contest.orderBy(F.desc("items_sold"), "product_name"))
     return units.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger.analytics.sales import order_month
 from starledger.functions.dates import date_literal
 from starledger.operators.frames import each_dimension
-from starledger.plans.layout import TOTAL_LABEL
+from starledger.plans.layout import FACT_SALES, TOTAL_LABEL
 from starledger.plans.star import Star
 
 # 2 ** 13 registers: about 1.1% standard error in at most 8 kB per sketch.
@@ -43,10 +43,11 @@ def trailing_buyers(star: Star, days: int = 30) -> DataFrame:
 
     It is each day's sketch, and not each line, that is copied into the windows it falls in.
     """
+    customer = star.stand_in(FACT_SALES, "customer_id")
     daily = (
-        star.sold_lines("full_date", "channel_name", "customer_id")
+        star.sold_lines("full_date", "channel_name", customer)
         .groupBy("full_date", "channel_name")
-        .agg(F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("sketch"))
+        .agg(F.hll_sketch_agg(customer, HLL_PRECISION).alias("sketch"))
     )
     last_window = F.least(F.date_add("full_date", days - 1), date_literal(star.calendar.end))
     return (
@@ -76,18 +77,19 @@ def order_value_quantiles(star: Star) -> DataFrame:
 def frequent_products(star: Star, one_in: int = 10_000) -> DataFrame:
     """``product_id, approx_lines, total_lines`` of products on one in ``one_in`` sold lines or more.
 
-    Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled.
+    Each task keeps a frequent-items sketch of fixed size, so the long tail is never counted.
     With ``N`` lines, a count is never too low and at most ``N / (2 * one_in)`` too high.
     """
     # The sketch errs by at most 3.5 N over its table size, which is at least 4/3 of this.
     tracked = 6 * one_in
+    product = star.stand_in(FACT_SALES, "product_id")
     shard = (F.spark_partition_id() / MERGE_FAN_IN).cast("int")
     shards = (
-        star.sold_lines("product_id")
+        star.sold_lines(product)
         .withColumn("shard", shard)
         .groupBy("shard")
         .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate({product}, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
     )
@@ -96,8 +98,9 @@ def frequent_products(star: Star, one_in: int = 10_000) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
-    return (
+    frequent = (
         merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_lines")
-        .toDF("product_id", "approx_lines", "total_lines")
+        .toDF(product, "approx_lines", "total_lines")
         .where(F.col("approx_lines") * one_in >= F.col("total_lines"))
     )
+    return star.label(FACT_SALES, frequent, ["product_id", "approx_lines", "total_lines"])

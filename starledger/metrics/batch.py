@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
@@ -31,6 +31,8 @@ from starledger.storage.scratch import materialize
 
 # Up to this many (question, day) pairs are broadcast. More are joined through a shuffle.
 MAX_BROADCAST_DAYS = 500_000
+# The largest rank filter that Spark by default applies on both sides of a window's shuffle.
+SHORTLIST = 1_000
 
 _QUESTION = ["metric", "source", "grain", "dimensions", "first_day", "last_day", "dated", "compares"]
 _IDENTITY = ["request_id", "metric", "source", "error"]
@@ -55,7 +57,7 @@ def answer_requests(
 
     ordering = [F.col("sign") * F.col("value"), "kpi_date", "labels"]
     answers = _question_values(star, questions, model).join(askers, "question")
-    answers = number_rows(answers, {"position": ordering}, within="request_id")
+    answers = number_rows(_shortlisted(answers, ordering), {"position": ordering}, within="request_id")
 
     within_limit = F.col("position") <= F.coalesce("row_limit", "position")
     listings = answers.where(~F.col("compares") & within_limit).select(
@@ -63,7 +65,7 @@ def answer_requests(
     )
     comparisons = _comparisons(answers.where("compares"), star.calendar)
     refusals = asked.where(F.col("error").isNotNull()).select(_IDENTITY)
-    return listings.unionByName(comparisons, True).unionByName(refusals, True)
+    return union_all([listings, comparisons, refusals], fill_missing=True)
 
 
 def run_metric_queries(
@@ -86,6 +88,17 @@ def run_metric_queries(
     return answers.join(local_table(star.spark, rows, schema), "request_id")
 
 
+def _shortlisted(answers: DataFrame, ordering: Sequence[Column | str]) -> DataFrame:
+    """Discard, before the shuffle, most rows that a request's own small limit excludes anyway.
+
+    Each row of a request without such a limit competes only with itself, and so stays.
+    """
+    limited = F.coalesce(F.col("row_limit") <= SHORTLIST, F.lit(False))
+    contest = Window.partitionBy("request_id", F.when(~limited, F.struct("kpi_date", "labels")))
+    placed = answers.withColumn("place", F.row_number().over(contest.orderBy(*ordering)))
+    return placed.where(F.col("place") <= SHORTLIST).drop("place")
+
+
 def _with_questions(checked: DataFrame, calendar: Calendar) -> DataFrame:
     """Add each request's days, and the smallest id among the requests that ask the same."""
     comparing = F.col("compare_to").isNotNull()

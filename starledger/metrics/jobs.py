@@ -18,26 +18,16 @@ from starledger.metrics.requests import check_requests
 from starledger.operators.frames import tagged, union_all
 from starledger.periods import GRAINS
 from starledger.plans.kpis import KPIS
-from starledger.plans.star import SourceStar, Star
+from starledger.plans.star import SourceStar
 from starledger.session import side_by_side
 from starledger.sources.schemas import METRIC_REQUESTS
 from starledger.sources.tables import Sources
-from starledger.warehouse.transient import transient_kpis
+from starledger.warehouse.transient import star_for, transient_kpis
 
 EXAMPLE_MODEL = resources.files(__package__) / "custom_metrics.toml"
 FACTS_ONLY = replace(DEFAULT_MODEL, prefer_rollups=False)
 
 
-def star_for(spark: SparkSession, source_dir: str, queries: Iterable[MetricQuery]) -> Star:
-    """A star that answers ``queries``: stored KPI facts where they cover them, else the sources."""
-    stored = [(query.stored_kpi(), query.grain) for query in queries if query.stored_kpi()]
-    star = SourceStar.from_folder(spark, source_dir)
-    if not stored:
-        return star
-    kpis, grains = map(set, zip(*stored, strict=True))
-    return star.with_kpis_from(transient_kpis(spark, source_dir, kpis, grains))
-
-
 def validate_metric_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each saved request its first ``error``, or the ``source`` that would answer it."""
     requests = Sources.from_folder(spark, source_dir)[METRIC_REQUESTS]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import date_literal
 from starledger.functions.money import change_between, or_zero
 from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
+from starledger.operators.distinct import count_distinct
 from starledger.periods import Calendar, DateRange
 from starledger.plans.kpis import Kpi, as_fractions, fraction_value
 from starledger.plans.layout import TOTAL_LABEL
+from starledger.plans.measures import Measure
 from starledger.plans.star import Star
 
 PREVIOUS_PERIOD = "previous_period"
@@ -157,12 +159,7 @@ def _values(
     """``by`` and the exact two-place ``value``, where ``kpi_date`` is a period's first day."""
     kpi = query.stored_kpi(model)
     if kpi is None:
-        measure = model.metrics[query.metric].measure
-        columns = ["full_date" if column == "kpi_date" else column for column in by]
-        rows = star.select(measure.table, *columns, *measure.columns, days=days)
-        if "kpi_date" in by:
-            rows = rows.withColumn("kpi_date", star.calendar.period_start(query.grain, "full_date"))
-        return measure.evaluate(rows, by)
+        return _from_facts(star, model.metrics[query.metric].measure, query.grain, days, by)
 
     periods = star.kpis(query.grain, kpi.terms, days).withColumnRenamed("period_start", "kpi_date")
     if kpi.lookup:
@@ -172,6 +169,23 @@ def _values(
     return as_fractions(periods, [kpi]).groupBy(*by).agg(value.alias("value"))
 
 
+def _from_facts(
+    star: Star, measure: Measure, grain: str, days: DateRange | None, by: Sequence[str]
+) -> DataFrame:
+    table, member = measure.table, measure.distinct_column
+    labels = [column for column in by if column != "kpi_date"]
+    if member is None:
+        # Not for distinct counts: they do not add up over the products that share a name.
+        labels = [star.stand_in(table, label) for label in labels]
+    rows = star.select(table, "full_date", *labels, *measure.columns, days=days).where(measure.qualifies)
+    rows = rows.withColumn("kpi_date", star.calendar.period_start(grain, "full_date"))
+    if member is None:
+        totals = star.sums(table, rows, by, {"_amount": measure.amount, "_count": measure.weight})
+    else:
+        totals = count_distinct(rows, by, member, "_count", {"_amount": measure.amount})
+    return totals.select(*by, measure.value(F.col("_amount"), F.col("_count")).alias("value"))
+
+
 def _compare(star: Star, query: MetricQuery, model: SemanticModel) -> DataFrame:
     both = _values(star, query, model, star.calendar.latest(query.grain, 2), ["kpi_date"])
     previous, current = map(date_literal, star.calendar.period_starts(query.grain)[-2:])

@@ -55,7 +55,7 @@ def _small_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame, minima: DataFrame) -> bool:
     """Whether every node has one smaller neighbour at most, which in turn has none."""
     forks = minima.where(F.col("lower_neighbours") > 1).select("node")
-    chains = edges.select(F.col("low").alias("node")).join(minima, "node", "left_semi")
+    chains = edges.select(F.col("low").alias("node")).distinct().join(minima, "node").select("node")
     return forks.unionByName(chains).isEmpty()
 
 

@@ -25,9 +25,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all ``frames``, matched by column name, optionally with null for absent ones."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def tagged(rows: DataFrame, /, **tags: object) -> DataFrame:
@@ -35,6 +35,11 @@ def tagged(rows: DataFrame, /, **tags: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in tags.items()), "*")
 
 
+def sum_by(rows: DataFrame, by: Iterable[str], sums: Mapping[str, Column | str]) -> DataFrame:
+    """Per group, the sum of each expression under its name."""
+    return rows.groupBy(*by).agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, row_count`` of every table, empty ones included, in a single job."""
     spark = next(iter(tables.values())).sparkSession

@@ -6,7 +6,7 @@ and add the number of rows in the pieces before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,23 +21,23 @@ MAX_GROUP_ROWS = 100_000
 Ordering = Sequence[Column | str]
 
 
-def number_by_id(
-    rows: DataFrame, id_column: str, alias: str, after: int = 0, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Number ``rows`` by a unique integer id, starting at ``after + 1``.
+def id_numbering(ids: DataFrame, block_bits: int = BLOCK_BITS) -> Callable[[DataFrame, str], DataFrame]:
+    """Count a one-column table of unique integer ids, and return a function that numbers them.
 
-    Ids that differ only in their low ``block_bits`` bits form a block. As ids are unique, a
-    block never exceeds ``2 ** block_bits`` rows, however the ids are spread. ``rows`` must be
-    deterministic: its ids are read once to size the blocks, and its other columns only later.
+    That function takes rows with exactly these ids, and the name of a new first column that
+    counts them from 1 by id. Ids that differ only in their low ``block_bits`` bits form a block,
+    so a block never exceeds ``2 ** block_bits`` rows, however the ids are spread.
     """
-    blocked = rows.withColumn("_block", F.shiftright(id_column, block_bits))
-    offsets = _rows_before(blocked.groupBy("_block").agg(F.count("*").alias("_size")), block_bits)
+    (id_column,) = ids.columns
+    block = F.shiftright(id_column, block_bits).alias("_block")
+    offsets = _rows_before(ids.groupBy(block).agg(F.count("*").alias("_size")), block_bits)
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(id_column))
-    return (
-        blocked.withColumn("_in_block", in_block)
-        .join(offsets, "_block")
-        .select((F.col("_before") + F.col("_in_block") + after).alias(alias), *rows.columns)
-    )
+
+    def number(rows: DataFrame, alias: str) -> DataFrame:
+        blocks = rows.select("*", block).withColumn("_in_block", in_block).join(offsets, "_block")
+        return blocks.select((F.col("_before") + F.col("_in_block")).alias(alias), *rows.columns)
+
+    return number
 
 
 def _rows_before(sizes: DataFrame, block_bits: int) -> DataFrame:

@@ -7,7 +7,7 @@ number of Spark jobs does not depend on the length of the calendar.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from starledger.functions.money import EXACT, or_zero, rounded_ratio
 from starledger.operators.distinct import count_distinct
-from starledger.operators.frames import any_of, first_case
+from starledger.operators.frames import any_of, sum_by
 from starledger.periods import Calendar
 from starledger.plans.layout import LOOKUPS, TOTAL_LABEL, Lookup, RowTable
 from starledger.plans.measures import MEASURES, Measure
 
+STORED_PLACES = 6
+
 
 @dataclass(frozen=True)
 class Kpi:
@@ -88,64 +90,48 @@ def terms_by_table(kpis: Iterable[Kpi]) -> dict[RowTable, list[Kpi]]:
     return groups
 
 
-def input_columns(terms: Sequence[Kpi]) -> list[str]:
-    """The columns that ``daily_values`` reads."""
-    labels = (term.lookup.label for term in terms if term.lookup)
-    measured = (column for term in terms for column in term.measure.columns)
-    return list(dict.fromkeys(["full_date", *labels, *measured]))
+def daily_totals(
+    rows: DataFrame, terms: Sequence[Kpi], day: str, member_of: Callable[[Lookup], str]
+) -> DataFrame:
+    """``day, member, kpi_name, value`` of additive KPIs, in one pass over their table's ``rows``.
 
+    Each row is counted once for the whole business, with a null member, and once per slicing
+    lookup, whose key or label is in the column ``member_of(lookup)``. A slice without a
+    qualifying row is absent, and one that sums to 0 stays.
+    """
+    lookups = list(dict.fromkeys(term.lookup for term in terms))
+    members = F.array(*(member_of(lookup) if lookup else F.lit(None) for lookup in lookups))
+    cuts = rows.where(any_of(measure.qualifies for measure in _by_measure(terms))).select(
+        "*", F.posexplode(members).alias("_cut", "member")
+    )
 
-def daily_values(rows: DataFrame, terms: Sequence[Kpi]) -> DataFrame:
-    """``full_date, kpi_name, label, value`` of additive KPIs, in one pass over their table.
+    def in_cuts_of(kpis: Sequence[Kpi]) -> Column:
+        return F.col("_cut").isin([lookups.index(kpi.lookup) for kpi in kpis])
 
-    Rows are first added up per day and combination of labels, which is far fewer additions than
-    one grouping set per KPI. A slice without a qualifying row is absent; one that sums to 0 stays.
-    """
-    names = {term.measure: f"_{term.name}" for term in terms}
-    labels = [term.lookup.label for term in terms if term.lookup]
-    counted = next((measure for measure in names if measure.distinct_column), None)
-    addends = {
-        name: F.when(measure.qualifies, measure.amount if measure.summed_column else 1)
-        for measure, name in names.items()
-        if measure != counted
-    }
-    rows = rows.where(any_of(measure.qualifies for measure in names)).withColumns(addends)
-
-    if counted is None:
-        cells = rows.groupBy("full_date", *labels).agg(*(F.sum(n).alias(n) for n in addends))
-    else:
-        rows = rows.withColumn("_member", F.when(counted.qualifies, F.col(counted.distinct_column)))
-        if labels:
-            rows = _apart(rows, [*labels, *addends], ["_member"])
-        sums = {name: name for name in addends}
-        cells = count_distinct(rows, ["full_date", *labels], "_member", names[counted], sums)
+    columns, sums, counted = {}, {}, None
+    for measure, kpis in _by_measure(terms).items():
+        counts = measure.qualifies & in_cuts_of(kpis)
+        columns[measure] = name = f"_{kpis[0].name}"
+        if measure.distinct_column:
+            counted, cuts = name, cuts.withColumn(name, F.when(counts, F.col(measure.distinct_column)))
+        else:
+            sums[name] = F.when(counts, measure.amount if measure.summed_column else 1)
+    by = [day, "_cut", "member"]
+    totals = count_distinct(cuts, by, counted, counted, sums) if counted else sum_by(cuts, by, sums)
 
     values = (
         F.struct(
             F.lit(term.name).alias("kpi_name"),
-            (F.col(term.lookup.label) if term.lookup else F.lit(TOTAL_LABEL)).alias("label"),
-            F.col(names[term.measure]).cast(EXACT).alias("value"),
+            F.when(in_cuts_of([term]), F.col(columns[term.measure])).cast(EXACT).alias("value"),
         )
         for term in terms
     )
-    return (
-        cells.select("full_date", F.inline(F.array(*values)))
-        .where(F.col("value").isNotNull())
-        .groupBy("full_date", "kpi_name", "label")
-        .agg(F.sum("value").alias("value"))
-    )
+    return totals.select(day, "member", F.inline(F.array(*values))).dropna(subset="value")
 
 
-def _apart(rows: DataFrame, these: Sequence[str], those: Sequence[str]) -> DataFrame:
-    """Each row twice: once with ``those`` columns blank and once with ``these`` blank.
-
-    An order can span categories, so it has to be counted away from the labels.
-    """
-    first = F.col("_first")
-    return rows.withColumn("_first", F.explode(F.lit([True, False]))).withColumns(
-        {name: F.when(first, F.col(name)) for name in these}
-        | {name: F.when(~first, F.col(name)) for name in those}
-    )
+def _by_measure(kpis: Sequence[Kpi]) -> dict[Measure, list[Kpi]]:
+    measures = dict.fromkeys(kpi.measure for kpi in kpis)
+    return {measure: [kpi for kpi in kpis if kpi.measure == measure] for measure in measures}
 
 
 def as_fractions(values: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
@@ -153,25 +139,30 @@ def as_fractions(values: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
 
     Both can be summed over any set of days, and ``fraction_value`` then gives the KPI.
     """
+    term, kpi_name, value = F.col("_term"), F.col("kpi_name"), F.col("value")
+    ratios = {kpi.name: RATIOS[kpi.name] for kpi in kpis if kpi.name in RATIOS}
+    receivers = F.array(term, *(F.when(term.isin(*parts), name) for name, parts in ratios.items()))
+    divides = any_of((kpi_name == name) & (term == parts[1]) for name, parts in ratios.items())
+    return (
+        values.withColumnRenamed("kpi_name", "_term")
+        .withColumn("kpi_name", F.explode(receivers))
+        .where(kpi_name.isin([kpi.name for kpi in kpis]))
+        .withColumns({"dividend": F.when(~divides, value), "divisor": F.when(divides, value)})
+        .drop("_term", "value")
+    )
 
-    def shares(term: Kpi) -> Column:
-        return F.array(
-            *(
-                F.struct(F.lit(kpi.name).alias("name"), F.lit(place == 1).alias("divides"))
-                for kpi in kpis
-                for place, part in enumerate(kpi.terms)
-                if part == term
-            )
-        )
 
-    share = first_case((F.col("kpi_name") == t.name, shares(t)) for t in additive_terms(kpis))
-    divides, value = F.col("_share.divides"), F.col("value")
-    fraction = {
-        "kpi_name": F.col("_share.name"),
-        "dividend": F.when(~divides, value),
-        "divisor": F.when(divides, value),
-    }
-    return values.withColumn("_share", F.explode(share)).withColumns(fraction).drop("_share", "value")
+def period_fractions(periods: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
+    """``dividend`` and ``divisor`` of ``kpis``, summed over the rows that agree in all but value."""
+    keys = [column for column in periods.columns if column != "value"]
+    sums = (F.sum(part).alias(part) for part in ("dividend", "divisor"))
+    return as_fractions(periods, kpis).groupBy(keys).agg(*sums)
+
+
+def period_values(periods: DataFrame, kpis: Sequence[Kpi], places: int) -> DataFrame:
+    """The same rows with each fraction as a ``value``, rounded once to ``places``."""
+    value = fraction_value(F.col("dividend"), F.col("divisor"), places)
+    return period_fractions(periods, kpis).withColumn("value", value).drop("dividend", "divisor")
 
 
 def fraction_value(dividend: Column, divisor: Column, places: int) -> Column:
@@ -192,15 +183,11 @@ def roll_up(values: DataFrame, calendar: Calendar, grain: str, kpis: Sequence[Kp
         F.lit(TOTAL_LABEL).alias("label"),
         F.lit(0).cast(EXACT).alias("value"),
     )
-    return (
-        as_fractions(values.unionByName(zeros), kpis)
-        .groupBy(calendar.period_start(grain, "full_date").alias("period_start"), "kpi_name", "label")
-        .agg(F.sum("dividend").alias("dividend"), F.sum("divisor").alias("divisor"))
-        .select(
-            "period_start",
-            calendar.period_end(grain, "period_start").alias("period_end"),
-            "kpi_name",
-            "label",
-            fraction_value(F.col("dividend"), F.col("divisor"), 6).alias("value"),
-        )
+    periods = values.unionByName(zeros).select(
+        calendar.period_start(grain, "full_date").alias("period_start"),
+        calendar.period_end(grain, "full_date").alias("period_end"),
+        "kpi_name",
+        "label",
+        "value",
     )
+    return period_values(periods, kpis, STORED_PLACES)

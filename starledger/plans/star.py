@@ -7,16 +7,23 @@ A query names the columns it needs and gets a lazy DataFrame. The same query run
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_parts
 from starledger.functions.money import line_revenue
-from starledger.operators.frames import tagged, union_all
+from starledger.operators.frames import sum_by, tagged, union_all
 from starledger.periods import DEFAULT_CALENDAR, GRAINS, Calendar, DateRange
-from starledger.plans.kpis import Kpi, daily_values, input_columns, roll_up, terms_by_table
+from starledger.plans.kpis import (
+    Kpi,
+    additive_terms,
+    daily_totals,
+    period_values,
+    roll_up,
+    terms_by_table,
+)
 from starledger.plans.layout import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -24,6 +31,7 @@ from starledger.plans.layout import (
     FACT_SALES,
     FACT_TICKETS,
     LOOKUPS,
+    TOTAL_LABEL,
     RowTable,
 )
 from starledger.plans.measures import COMPLETED
@@ -53,18 +61,28 @@ def loaded_rows(
     Spark splits the partition of a guest account, a best seller or a giant order.
     """
     if table is FACT_SALES:
-        orders = dated_rows(sources, ORDERS, days).join(_lent(parent(DIM_CUSTOMER)), "customer_id")
-        lines = sources[ORDER_ITEMS].join(orders, "order_id")
+        lines, orders = sources[ORDER_ITEMS], dated_rows(sources, ORDERS, days)
+        customers = _lent(parent(DIM_CUSTOMER))
+        if lines.isStreaming:
+            # A micro-batch names few orders, so it picks them out before anything is shuffled.
+            lines = lines.join(orders, "order_id").join(customers, "customer_id")
+        else:
+            lines = _with_orders(lines, orders.join(customers, "customer_id"))
         return lines.join(_lent(parent(DIM_PRODUCT)), "product_id")
     rows = dated_rows(sources, table.source, days)
     if table is FACT_PAYMENTS:
         owners = sources[ORDERS].select("order_id", "customer_id")
-        return rows.join(owners.join(_lent(parent(DIM_CUSTOMER)), "customer_id"), "order_id")
+        return _with_orders(rows, owners.join(_lent(parent(DIM_CUSTOMER)), "customer_id"))
     if table is FACT_TICKETS:
         return rows.join(_lent(parent(DIM_CUSTOMER)), "customer_id")
     return rows
 
 
+def _with_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Both sides grow with the business, so neither is broadcast, however well its files compress."""
+    return rows.join(orders.hint("merge"), "order_id")
+
+
 def _lent(parent_rows: DataFrame) -> DataFrame:
     """What a customer or product passes on to a fact: everything but its own date."""
     return parent_rows.drop("full_date")
@@ -87,16 +105,35 @@ class Star(ABC):
     def kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
         """``period_start, period_end, kpi_name, label, value`` of periods that start in ``days``."""
 
-    def kpis_by_grain(self, kpis: Sequence[Kpi], grains: Sequence[str] = GRAINS) -> DataFrame:
-        """All periods of several grains in one table, told apart by the column ``grain``."""
-        return union_all(tagged(self.kpis(grain, kpis), grain=grain) for grain in grains)
+    def stand_in(self, table: RowTable, column: str) -> str:
+        """The column of ``table`` that determines ``column`` and is the cheapest to read.
 
-    def daily_values(self, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
-        """The daily values of the terms of ``kpis``, computed from the loaded rows."""
-        return union_all(
-            daily_values(self.select(table, *input_columns(terms), days=days), terms)
-            for table, terms in terms_by_table(kpis).items()
-        )
+        Aggregating by stand-ins and calling ``label`` on the result joins totals to a dimension
+        instead of rows.
+        """
+        return column
+
+    def label(self, table: RowTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``columns`` for ``rows`` that have either these or their stand-ins."""
+        return rows.select(*dict.fromkeys(columns))
+
+    def sums(
+        self, table: RowTable, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Column | str]
+    ) -> DataFrame:
+        """Sum ``terms`` per group ``by``, for ``rows`` that have those columns or their stand-ins."""
+        keys = [name if name in rows.columns else self.stand_in(table, name) for name in by]
+        totals = sum_by(rows, dict.fromkeys(keys), terms)
+        if keys == list(by):
+            return totals
+        return sum_by(self.label(table, totals, [*by, *terms]), by, {name: name for name in terms})
+
+    def reported_kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
+        """Like ``kpis``, with values as doubles of two places.
+
+        A ratio is taken from its terms again, because the stored one is already rounded.
+        """
+        periods = period_values(self.kpis(grain, additive_terms(kpis), days), kpis, 2)
+        return periods.withColumn("value", F.col("value").cast("double"))
 
     def sold_lines(self, *columns: str, days: DateRange | None = None) -> DataFrame:
         """The loaded lines of completed orders."""
@@ -143,8 +180,17 @@ class SourceStar(Star):
             return self._rollups.kpis(grain, kpis, days)
         days = days or self.calendar.span
         covered = days if grain == "day" else DateRange(days.first, self.calendar.end)
-        periods = roll_up(self.daily_values(kpis, covered), self.calendar, grain, kpis)
-        return periods.where(days.holds("period_start"))
+        values = union_all(self.daily_values(terms, covered) for terms in terms_by_table(kpis).values())
+        return roll_up(values, self.calendar, grain, kpis).where(days.holds("period_start"))
+
+    def daily_values(self, terms: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
+        """``full_date, kpi_name, label, value`` of additive KPIs that share a table."""
+        labels = [term.lookup.label for term in terms if term.lookup]
+        measured = (column for term in terms for column in term.measure.columns)
+        rows = self.select(terms[0].measure.table, "full_date", *labels, *measured, days=days)
+        totals = daily_totals(rows, terms, "full_date", lambda lookup: lookup.label)
+        label = F.coalesce("member", F.lit(TOTAL_LABEL))
+        return totals.select("full_date", "kpi_name", label.alias("label"), "value")
 
     def orders(self) -> DataFrame:
         """Orders of any status that are dated in the calendar and have a loaded customer."""
@@ -168,6 +214,11 @@ class SourceStar(Star):
         return loaded_rows(table, self.sources, self.calendar.span, self._loaded)
 
 
+def every_grain(read: Callable[[str, Sequence[Kpi]], DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
+    """A star's ``kpis`` or ``reported_kpis`` of all grains, told apart by the column ``grain``."""
+    return union_all(tagged(read(grain, kpis), grain=grain) for grain in GRAINS)
+
+
 def _order_totals(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.groupBy("order_id", *columns).agg(
         F.count("*").alias("line_count"), F.sum("net_revenue").alias("net_revenue")

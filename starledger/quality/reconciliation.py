@@ -10,7 +10,7 @@ from starledger.operators.frames import mapped
 from starledger.plans.kpis import RATIOS, SLICED_KPIS, TOTAL_KPIS, find_kpi
 from starledger.plans.layout import TOTAL_LABEL
 from starledger.plans.measures import COMPLETED, PAID
-from starledger.plans.star import Star
+from starledger.plans.star import Star, every_grain
 from starledger.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS
 from starledger.sources.tables import Sources
 
@@ -26,7 +26,7 @@ def grain_totals(star: Star) -> DataFrame:
     }
     daily, weekly, monthly = totals.values()
     return (
-        star.kpis_by_grain(ADDITIVE_TOTALS)
+        every_grain(star.kpis, ADDITIVE_TOTALS)
         .groupBy("kpi_name")
         .agg(
             *(reported(total).alias(name) for name, total in totals.items()),
@@ -47,7 +47,7 @@ def slice_gaps(star: Star) -> DataFrame:
     is_total = F.col("kpi_name") != F.col("sliced")
     is_shown = F.col("label") != TOTAL_LABEL
     return (
-        star.kpis_by_grain(SLICES_AND_THEIR_TOTALS)
+        every_grain(star.kpis, SLICES_AND_THEIR_TOTALS)
         .withColumn("sliced", F.explode(mapped("kpi_name", compared_with)))
         .groupBy("grain", "period_start", "sliced")
         .agg(

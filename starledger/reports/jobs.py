@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.metrics.batch import run_metric_queries
-from starledger.metrics.jobs import star_for
 from starledger.metrics.model import DEFAULT_MODEL
 from starledger.metrics.query import MetricQuery
 from starledger.operators.frames import tagged, union_all
@@ -17,7 +16,7 @@ from starledger.plans.star import SourceStar
 from starledger.reports import standard, summary
 from starledger.reports.questions import EXAMPLES, answer_sheet, match_question
 from starledger.sources.tables import Sources
-from starledger.warehouse.transient import transient_kpis
+from starledger.warehouse.transient import star_for, transient_kpis
 
 
 def report_week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.money import reported
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
-from starledger.plans.kpis import KPIS, TOTAL_KPIS, Kpi, additive_terms, as_fractions, fraction_value
+from starledger.plans.kpis import KPIS, TOTAL_KPIS, Kpi, additive_terms, fraction_value, period_fractions
 from starledger.plans.star import Star
 from starledger.sources.schemas import OPERATIONAL_TABLES
 from starledger.sources.tables import Sources
@@ -25,8 +24,8 @@ def source_row_counts(sources: Sources) -> DataFrame:
 
 def snapshot(star: Star, grain: str) -> DataFrame:
     """``period_start, period_end, kpi_name, kpi_value`` of the latest day, week or month."""
-    latest = star.kpis(grain, SNAPSHOTS[grain], star.calendar.latest(grain))
-    return latest.select("period_start", "period_end", "kpi_name", reported("value").alias("kpi_value"))
+    latest = star.reported_kpis(grain, SNAPSHOTS[grain], star.calendar.latest(grain))
+    return latest.drop("label").withColumnRenamed("value", "kpi_value")
 
 
 def summary(star: Star, sources: Sources) -> DataFrame:
@@ -55,9 +54,8 @@ def kpi_series(star: Star, grain: str, kpis: Sequence[Kpi], last: int | None = N
     ages = local_table(star.spark, enumerate(newest_first), "periods_ago int, period_start date")
     days = None if last is None else star.calendar.latest(grain, last)
     return (
-        star.kpis(grain, kpis, days)
+        star.reported_kpis(grain, kpis, days)
         .join(ages, "period_start")
-        .withColumn("value", reported("value"))
         .select("kpi_name", "label", "period_start", "period_end", "periods_ago", "value")
     )
 
@@ -67,11 +65,8 @@ def trailing_trends(star: Star, lengths: Sequence[int] = (7, 30)) -> DataFrame:
 
     Whole-business KPIs have exactly one row a day, so a window holds no more than the calendar.
     """
-    daily = (
-        as_fractions(star.kpis("day", additive_terms(TOTAL_KPIS)), TOTAL_KPIS)
-        .groupBy(F.col("kpi_name").alias("metric"), F.col("period_start").alias("kpi_date"))
-        .agg(F.sum("dividend").alias("dividend"), F.sum("divisor").alias("divisor"))
-    )
+    daily = period_fractions(star.kpis("day", additive_terms(TOTAL_KPIS)), TOTAL_KPIS)
+    daily = daily.withColumnsRenamed({"kpi_name": "metric", "period_start": "kpi_date"})
     values = []
     for days in lengths:
         window = Window.partitionBy("metric").orderBy("kpi_date").rowsBetween(1 - days, 0)

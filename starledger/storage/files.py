@@ -50,6 +50,13 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
+def move_if_present(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder within its file system, unless there is none."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder under a fresh name. That folder alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -1,11 +1,9 @@
-"""Landing folders as streams, and backfilling a streaming job from an archived table."""
+"""Landing folders as streams, and backfilling a streaming job from archived tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
-from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.session import side_by_side
 from starledger.sources.schemas import TableSchema
 from starledger.sources.tables import Sources
+from starledger.storage.files import move_if_present
 from starledger.storage.scratch import scratch_folder
 
 
 def landing_stream(spark: SparkSession, table: TableSchema, folder: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, read under the schema of ``table``."""
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
-
-
-def split_into_deliveries(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """All of ``rows`` as about equal, consecutive ranges of a non-null numeric ``column``."""
-    cuts = rows.approxQuantile(column, [part / count for part in range(1, count)], 0.01)
-    bounds = pairwise([-inf, *(cuts or [0.0] * (count - 1)), inf])
-    return [rows.where((F.col(column) > low) & (F.col(column) <= high)) for low, high in bounds]
+    """The Parquet files that arrive anywhere under ``folder``, read with the schema of ``table``."""
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
 
 
 def replay(
@@ -35,16 +28,25 @@ def replay(
     start: Callable[..., StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Feed whole archived ``tables`` to a streaming job, in order of their first column.
+    """Feed whole archived ``tables`` to a streaming job, in the order of their first column.
 
     ``start`` is given one stream per table. The job is started when a delivery has landed and
     stops when it has caught up, as a scheduled one would, so every delivery but the first is
     consumed by a restart from the checkpoint.
     """
     spark = sources.spark
-    folders = [scratch_folder(spark, f"landing-{table.name}") for table in tables]
-    splits = (partial(split_into_deliveries, sources[t], t.key, deliveries) for t in tables)
-    for parts in zip(*side_by_side(spark, splits), strict=True):
-        arrivals = zip(parts, folders, strict=True)
-        side_by_side(spark, (partial(rows.write.parquet, to, "append") for rows, to in arrivals))
-        start(*map(partial(landing_stream, spark), tables, folders)).awaitTermination()
+    packed = side_by_side(spark, (partial(_pack, sources[t], t.key, deliveries) for t in tables))
+    landings = [scratch_folder(spark, "landing") for _ in tables]
+    for number in range(deliveries):
+        for waiting, landing in zip(packed, landings, strict=True):
+            move_if_present(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
+        start(*map(partial(landing_stream, spark), tables, landings)).awaitTermination()
+
+
+def _pack(rows: DataFrame, column: str, deliveries: int) -> str:
+    """Copy ``rows`` into one folder per delivery, as about equal ranges of a numeric column."""
+    cuts = rows.approxQuantile(column, [part / deliveries for part in range(1, deliveries)], 0.01)
+    number = sum((F.when(F.col(column) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    folder = f"{scratch_folder(rows.sparkSession, 'deliveries')}/waiting"
+    rows.withColumn("delivery", number).write.parquet(folder, partitionBy="delivery")
+    return folder

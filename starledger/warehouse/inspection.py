@@ -11,6 +11,7 @@ from starledger.functions.money import or_zero
 from starledger.operators.frames import each_dimension, first_reason, tagged, union_all
 from starledger.plans.kpis import KPIS, Kpi
 from starledger.plans.layout import FACT_SALES, KPI_TABLES, LABEL_COLUMNS, RowTable
+from starledger.plans.star import every_grain
 from starledger.sources.feeds import ORDER_FEED, Feed
 from starledger.sources.schemas import ORDERS, TableSchema
 from starledger.warehouse.reader import Warehouse
@@ -48,10 +49,16 @@ def member_changes(before: Warehouse, after: Warehouse) -> DataFrame:
     return old.join(new, ["dimension", "label"], "right")
 
 
-def kpis_before_and_after(before: Warehouse, after: Warehouse, kpis: Sequence[Kpi]) -> DataFrame:
+def kpis_before_and_after(
+    before: Warehouse, after: Warehouse, kpis: Sequence[Kpi], as_reported: bool = False
+) -> DataFrame:
     """Every KPI row of either release with ``old_value`` and ``new_value``, null where absent."""
-    old = before.kpis_by_grain(kpis).withColumnRenamed("value", "old_value").drop("period_end")
-    new = after.kpis_by_grain(kpis).withColumnRenamed("value", "new_value")
+
+    def values(warehouse: Warehouse, name: str) -> DataFrame:
+        read = warehouse.reported_kpis if as_reported else warehouse.kpis
+        return every_grain(read, kpis).withColumnRenamed("value", name)
+
+    old, new = values(before, "old_value").drop("period_end"), values(after, "new_value")
     return old.join(new, ["grain", "period_start", "kpi_name", "label"], "full")
 
 

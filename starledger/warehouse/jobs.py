@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.money import reported
 from starledger.operators.frames import tagged
 from starledger.periods import DEFAULT_CALENDAR, Calendar
 from starledger.plans.kpis import KPIS, TOTAL_KPIS
@@ -95,13 +94,9 @@ def append_next_day(spark: SparkSession, source_dir: str) -> DataFrame:
     until_yesterday = DEFAULT_CALENDAR.through(today - timedelta(days=1))
     before = load_warehouse(sources, until_yesterday, scratch_folder(spark, "warehouse"))
     after = extend_calendar(before, sources, today)
-    return inspection.kpis_before_and_after(before, after, TOTAL_KPIS).select(
-        "grain",
-        "period_start",
-        "period_end",
-        F.col("kpi_name").alias("metric"),
-        *(reported(name).alias(name) for name in ("old_value", "new_value")),
-    )
+    figures = inspection.kpis_before_and_after(before, after, TOTAL_KPIS, as_reported=True)
+    metric = F.col("kpi_name").alias("metric")
+    return figures.select("grain", "period_start", "period_end", metric, "old_value", "new_value")
 
 
 def load_lookup_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from functools import partial
+from functools import cache, partial
+
+from pyspark.sql import DataFrame
 
 from starledger.operators.frames import union_all
-from starledger.operators.numbering import number_by_id
+from starledger.operators.numbering import id_numbering
 from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import KPIS, Kpi, additive_terms, terms_by_table
@@ -88,6 +90,8 @@ class WarehouseLoad:
         self.writer = WarehouseWriter(draft)
         self.writer.set_calendar(calendar)
         self.writer.set_kpis(kpis)
+        self.unstored, self.terms = SourceStar(sources, calendar), terms_by_table(self.writer.held_kpis)
+        self._numbering, self._daily_values = cache(self._count_ids), cache(self._aggregate_days)
         self.finished: list[str] = []
         if run_id is not None and (saved := draft.saved(run_id)):
             finished = saved.properties.pop("finished")
@@ -118,30 +122,32 @@ class WarehouseLoad:
     def _lookup_actions(self) -> Iterator[Action]:
         if self.validate:
             yield partial(require_valid, self.sources, self._inputs())
-        yield self.writer.write_dates
-        yield self.writer.write_catalogue
         if self.lookups:
             labels = keyed.source_labels(self.sources, self.lookups)
             yield partial(self.writer.add_members, self.lookups, labels)
+        yield self.writer.write_dates
+        yield self.writer.write_catalogue
+        # Later stages need these, but they need only the sources, so they can start now.
+        yield from (partial(self._numbering, table) for table in self.row_tables)
+        yield from (partial(self._daily_values, t) for t in self.terms if t not in self.row_tables)
 
     def _row_actions(self, facts: bool) -> list[Action]:
         return [partial(self._load_rows, table) for table in self.row_tables if table.is_fact == facts]
 
     def _load_rows(self, table: RowTable) -> None:
-        numbered = number_by_id(self.writer.loadable(table, self.sources), table.id, table.key)
+        numbered = self._numbering(table)(self.writer.loadable(table, self.sources), table.key)
         self.writer.replace_rows(table, keyed.stored_rows(table, numbered, self.writer.table))
 
     def _kpi_actions(self) -> list[Action]:
-        if not self.writer.held_kpis:
-            return []
-        unstored = SourceStar(self.sources, self.writer.calendar)
-        daily_values = materialize(
-            union_all(
-                (self.writer if table in self.row_tables else unstored).daily_values(terms)
-                for table, terms in terms_by_table(self.writer.held_kpis).items()
-            )
-        )
-        return [partial(self.writer.write_kpis, table, daily_values) for table in self.kpi_tables]
+        parts = side_by_side(self.writer.spark, (partial(self._daily_values, t) for t in self.terms))
+        return [partial(self.writer.write_kpis, table, union_all(parts)) for table in self.kpi_tables]
+
+    def _count_ids(self, table: RowTable) -> Callable[[DataFrame, str], DataFrame]:
+        return id_numbering(self.unstored.select(table, table.id))
+
+    def _aggregate_days(self, table: RowTable) -> DataFrame:
+        star = self.writer if table in self.row_tables else self.unstored
+        return materialize(star.daily_values(self.terms[table]))
 
     def _inputs(self) -> list[TableSchema]:
         """The operational tables that this load reads."""

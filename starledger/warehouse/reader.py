@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_from_key, key_of
-from starledger.operators.frames import count_rows, local_table, mapped, tagged, union_all
+from starledger.operators.frames import count_rows, local_table, tagged, union_all
 from starledger.periods import Calendar, DateRange
 from starledger.plans.keyed import MEMBER_SCHEMA
-from starledger.plans.kpis import KPIS, Kpi
+from starledger.plans.kpis import KPIS, Kpi, daily_totals
 from starledger.plans.layout import (
     DIM_DATE,
     KPI_TABLES,
     LOOKUPS,
     MONTH_PARTITION,
     ROW_TABLES,
+    SLICE_LOOKUPS,
     TABLE_NAMES,
     TOTAL_LABEL,
     KpiTable,
@@ -107,22 +108,45 @@ class Warehouse(Star):
         rows = self._read(table.name).where(F.col(MONTH_PARTITION).isin(list(months)))
         return rows.drop(MONTH_PARTITION)
 
+    def stand_in(self, table: RowTable, column: str) -> str:
+        if column in table.columns or column == "full_date":
+            return column
+        keys = [lookup.key for lookup in table.lookups if lookup.label == column]
+        keys += [parent.key for parent in table.parents if column in parent.selectable]
+        return keys[0] if keys else column
+
     def label(self, table: RowTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """``columns`` for stored ``rows`` of ``table``, joining only the dimensions that hold one."""
+        """Joins only the dimensions that hold a missing column."""
         missing = set(columns) - set(rows.columns)
         for lookup in table.lookups:
             if lookup.label in missing:
-                rows = rows.join(self.table(lookup.table), lookup.key)
-        if missing & {"full_date", "year", "month", "day"}:
+                rows = rows.join(self.table(lookup.table), lookup.key, "left")
+        if missing & {"year", "month", "day"}:
             dates = self.table(DIM_DATE).withColumnRenamed("date_key", table.date_key)
             rows = rows.join(dates, table.date_key)
-        if table.source.date_column in missing:
-            rows = rows.withColumn(table.source.date_column, date_from_key(table.date_key))
+        for name in {"full_date", table.source.date_column} & missing:
+            rows = rows.withColumn(name, date_from_key(table.date_key))
         for parent in table.parents:
             if wanted := sorted((missing - set(rows.columns)) & parent.selectable):
                 rows = rows.join(self.select(parent, parent.key, *wanted), parent.key)
         return rows.select(*dict.fromkeys(columns))
 
+    def daily_values(self, terms: Sequence[Kpi], date_keys: Collection[int] | None = None) -> DataFrame:
+        """``full_date, kpi_name, label, value`` of additive KPIs that share a table, from its rows.
+
+        Rows are added up by key, and only the totals are labelled.
+        """
+        table = terms[0].measure.table
+        rows = self.table(table.name)
+        if date_keys is not None:
+            if table.is_fact:
+                rows = self.rows_in_months(table, {key // 100 for key in date_keys})
+            rows = rows.where(F.col(table.date_key).isin(sorted(date_keys)))
+        totals = daily_totals(rows, terms, table.date_key, lambda lookup: lookup.key)
+        return self._with_member_labels(totals, terms).select(
+            date_from_key(table.date_key).alias("full_date"), "kpi_name", "label", "value"
+        )
+
     def kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
         table = KPI_TABLES[grain]
         rows = self.table(table.name).where(F.col("kpi_key").isin([kpi.key for kpi in kpis]))
@@ -131,22 +155,28 @@ class Warehouse(Star):
         if days is not None:
             rows = rows.where(F.col(table.start_key).between(key_of(days.first), key_of(days.last)))
 
-        label = F.lit(TOTAL_LABEL)
-        if sliced := {kpi.key: kpi.lookup for kpi in kpis if kpi.lookup}:
-            member = {
-                "dimension": mapped("kpi_key", {key: by.name for key, by in sliced.items()}),
-                "member_key": mapped("kpi_key", {key: F.col(by.key) for key, by in sliced.items()}),
-            }
-            rows = rows.withColumns(member).join(self.members(sliced.values()), list(member), "left")
-            label = F.coalesce("label", label)
-        return rows.select(
+        # At most one slice key of a row is above the total member's.
+        member = F.greatest(*(lookup.key for lookup in SLICE_LOOKUPS))
+        name = F.element_at(F.lit(list(KPIS)), F.col("kpi_key").cast("int"))
+        return self._with_member_labels(rows.withColumns({"kpi_name": name, "member": member}), kpis).select(
             date_from_key(table.start_key).alias("period_start"),
             date_from_key(table.end_key).alias("period_end"),
-            mapped("kpi_key", {kpi.key: kpi.name for kpi in kpis}).alias("kpi_name"),
-            label.alias("label"),
+            "kpi_name",
+            "label",
             F.col("kpi_value").alias("value"),
         )
 
+    def _with_member_labels(self, rows: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
+        """Add the ``label`` that the key in ``member`` has in the lookup of each row's KPI."""
+        labels = [
+            tagged(self.table(kpi.lookup.table).toDF("member", "label"), kpi_name=kpi.name)
+            for kpi in kpis
+            if kpi.lookup
+        ]
+        if not labels:
+            return tagged(rows, label=TOTAL_LABEL)
+        return rows.join(union_all(labels), ["kpi_name", "member"], "left").fillna({"label": TOTAL_LABEL})
+
     def _read(self, name: str) -> DataFrame:
         if name not in self.release:
             raise NotLoadedError(f"{name} has not been loaded into {self.folder}.")

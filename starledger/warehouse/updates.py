@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_key
+from starledger.functions.money import or_zero
 from starledger.operators.frames import any_of, each_dimension, union_all
-from starledger.operators.numbering import number_by_id
+from starledger.operators.numbering import id_numbering
 from starledger.periods import DateRange
 from starledger.plans import keyed
-from starledger.plans.kpis import Kpi, daily_values, input_columns, terms_by_table
+from starledger.plans.kpis import terms_by_table
 from starledger.plans.layout import ENTITY_DIMENSIONS, KPI_TABLES, TRANSACTION_FACTS, RowTable
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
@@ -211,18 +212,21 @@ def _reload_rows(writer: WarehouseWriter, table: RowTable, scope: Sources) -> se
         table.id, table.key, F.col(table.date_key).alias("old_date_key")
     )
     delta = materialize(writer.loadable(table, scope).join(old, table.id, "full"))
-    old_days, new_days = delta.agg(
-        F.collect_set("old_date_key"), F.collect_set(date_key("full_date"))
-    ).first()
-    if not old_days and not new_days:
-        return set()
-
     loading = delta.where(F.col("full_date").isNotNull())
-    last_key = stored.agg(F.max(table.key)).first()[0] or 0
     newcomers = loading.where(F.isnull(table.key)).drop(table.key)
-    numbered = loading.where(F.col(table.key).isNotNull()).unionByName(
-        number_by_id(newcomers, table.id, table.key, after=last_key)
+    (old_days, new_days), (last_key,), number = side_by_side(
+        writer.spark,
+        [
+            delta.agg(F.collect_set("old_date_key"), F.collect_set(date_key("full_date"))).first,
+            stored.agg(or_zero(F.max(table.key))).first,
+            partial(id_numbering, newcomers.select(table.id)),
+        ],
     )
+    if not old_days and not new_days:
+        return set()
+
+    added = number(newcomers, table.key).withColumn(table.key, F.col(table.key) + last_key)
+    numbered = loading.where(F.col(table.key).isNotNull()).unionByName(added)
     fresh = keyed.stored_rows(table, numbered, writer.table)
 
     if not old_days:
@@ -244,13 +248,6 @@ def _restate_kpis(writer: WarehouseWriter, touched_days: Mapping[RowTable, set[i
         kept = writer.kpis("day", terms).where(~date_key("period_start").isin(days))
         parts.append(kept.withColumnRenamed("period_start", "full_date").drop("period_end"))
         if days:
-            parts.append(_values_on(writer, table, terms, days))
+            parts.append(writer.daily_values(terms, days))
     values = materialize(union_all(parts))
     side_by_side(writer.spark, (partial(writer.write_kpis, t, values) for t in writer.held_kpi_tables))
-
-
-def _values_on(writer: Warehouse, table: RowTable, terms: Sequence[Kpi], days: list[int]) -> DataFrame:
-    months = {day // 100 for day in days}
-    rows = writer.rows_in_months(table, months) if table.is_fact else writer.table(table.name)
-    rows = rows.where(F.col(table.date_key).isin(days))
-    return daily_values(writer.label(table, rows, input_columns(terms)), terms)

@@ -1,28 +1,33 @@
-"""Helpers shared by the tests: finding jobs, and comparing Spark results with DuckDB's."""
+"""Helpers shared by the tests: comparing results with each other and with DuckDB's."""
 
 from __future__ import annotations
 
-import importlib
 import math
 import re
-from collections.abc import Callable
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import redirect_stdout
+from functools import partial
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from starledger import Star, Warehouse
 from starledger.expected import expected_sql
+from starledger.operators.frames import struct_of
+from starledger.periods import GRAINS
+from starledger.plans.kpis import KPIS
+from starledger.plans.layout import ROW_TABLES
+from starledger.session import side_by_side
+from starledger.sources.schemas import TableSchema
 
-JOB_PACKAGES = ("warehouse", "sources", "quality", "metrics", "reports", "analytics", "streaming")
 SPARK_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
 
-def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    modules = (importlib.import_module(f"starledger.{package}.jobs") for package in JOB_PACKAGES)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every Parquet table in ``folder``."""
     connection = duckdb.connect()
@@ -78,17 +83,35 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str | Path) -> None:
     assert_same_rows(arrange(listed(result)), arrange(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings that hold only inside the block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def write_tables(folder: Path, tables: Mapping[TableSchema, list[tuple]]) -> str:
+    """Store rows as one Parquet file per table, and return the folder."""
+    for table, rows in tables.items():
+        records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+        arrow = pa.Table.from_pylist(records, to_arrow_schema(struct_of(table.ddl)))
+        pq.write_table(arrow, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def contents(star: Star) -> dict[str, list[tuple]]:
+    """All rows and KPIs of a star, with labels and ids, so that surrogate keys do not matter."""
+    views = {name: star.select(table, *table.view_columns) for name, table in ROW_TABLES.items()}
+    views |= {grain: star.kpis(grain, list(KPIS.values())) for grain in GRAINS}
+    return _collected(star.spark, views)
+
+
+def stored_tables(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """Every stored row of a warehouse, keys included."""
+    return _collected(warehouse.spark, {name: warehouse.table(name) for name in warehouse.release.tables})
+
+
+def _collected(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, list[tuple]]:
+    rows = side_by_side(spark, (partial(rows_of, frame) for frame in frames.values()))
+    return dict(zip(frames, rows, strict=True))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark settled on while running ``frame``."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
