@@ -111,8 +111,8 @@ def _announce(warehouse: Warehouse) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    for line in questions.Answer(rows, questions.NO_DATA).lines():
-        print(line)
+    for row in rows.toLocalIterator():
+        print(", ".join(f"{name}={value}" for name, value in zip(rows.columns, row, strict=True)))
 
 
 def _parser() -> ArgumentParser:

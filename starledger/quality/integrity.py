@@ -41,7 +41,7 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
     parts = [local_table(warehouse.spark, checks, schema), _repeats(_values(warehouse, unique))]
     if any(foreign.values()):
         known = _values(warehouse, {name: [key] for key, name in owners.items()})
-        parts.append(_unresolved(_values(warehouse, foreign), known))
+        parts.append(_unresolved(_values(warehouse, foreign), known.distinct()))
     return sum_by(union_all(parts), _CHECK, {"row_count": "row_count", "violations": "violations"})
 
 

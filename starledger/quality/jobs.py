@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.periods import DEFAULT_CALENDAR
-from starledger.quality import constraints, reconciliation
+from starledger.quality import constraints, integrity, reconciliation
 from starledger.sources.feeds import FEEDS
 from starledger.sources.schemas import OPERATIONAL_TABLES
 from starledger.sources.tables import Sources
-from starledger.warehouse.transient import transient_kpis
+from starledger.warehouse.transient import transient_kpis, transient_warehouse
 
 _TABLES_AND_FEEDS = (*OPERATIONAL_TABLES, *FEEDS)
 
@@ -39,6 +39,11 @@ def audit_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.dropped_rows(Sources.from_folder(spark, source_dir), DEFAULT_CALENDAR)
 
 
+def check_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse and verify that its keys are unique and resolve in their dimensions."""
+    return integrity.key_violations(transient_warehouse(spark, source_dir))
+
+
 def reconcile_grains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show that each additive KPI has one total in the stored daily, weekly and monthly facts."""
     stored = transient_kpis(spark, source_dir, reconciliation.ADDITIVE_TOTALS)

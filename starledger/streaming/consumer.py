@@ -50,14 +50,12 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming ``stream``, or go on from where an earlier run stopped."""
-        if self.published().version == 0:
-            draft = self.published().draft()
-            self.seed(draft)
-            draft.publish()
+        self._seeded()
         return triggered(stream.writeStream.foreachBatch(self.process), self.folder, every).start()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        draft = self.published().draft()
+        """Apply one micro-batch, unless it has been applied already."""
+        draft = self._seeded().draft()
         if batch_id <= draft.properties.get("batch_id", -1):
             return
         self.apply(draft, batch)
@@ -70,6 +68,14 @@ class Consumer(ABC):
     def published(self) -> Release:
         return Release.open(self.spark, self.folder)
 
+    def _seeded(self) -> Release:
+        release = self.published()
+        if release.version > 0:
+            return release
+        draft = release.draft()
+        self.seed(draft)
+        return draft.publish()
+
 
 class FeedConsumer(Consumer):
     """Follows a change feed on top of the ``current`` rows of its table, which must stand still.

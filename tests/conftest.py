@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starledger import SourceStar, Sources, Star, Warehouse, build_session, load_warehouse
+from starledger.warehouse.transient import transient_warehouse
 from tests.odd_shop import OddShop
 from tests.small_shop import WEEK, shop
 from tests.support import write_tables
@@ -15,7 +16,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.shuffle.partitions": "8",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -32,6 +37,11 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd_shop"), OddShop(seed=1).tables)
 
 
+@pytest.fixture(scope="session")
+def odd_warehouse(spark: SparkSession, odd_dir: str) -> Warehouse:
+    return transient_warehouse(spark, odd_dir)
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> str:
     return str(tmp_path / "tables")

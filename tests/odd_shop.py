@@ -100,7 +100,7 @@ class OddShop:
 
     def _feed(self, feed: Feed) -> list[tuple]:
         target, rows = feed.target, []
-        for change_id in self._ids(SIZES[target] // 2):
+        for change_id in self._ids(40 + SIZES[target] // 3):
             row = self._row(target, self._value(target, target.key, []), [*LABELS, "unseen"])
             if self.random.random() < 0.15:
                 row = self.random.choice(self.tables[target])

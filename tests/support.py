@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starledger import Star, Warehouse
-from starledger.expected import expected_sql
+from starledger.expected import expected_sql, with_shared_definitions
 from starledger.operators.frames import struct_of
 from starledger.periods import GRAINS
 from starledger.plans.kpis import KPIS
@@ -37,6 +37,12 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(folder: str | Path, select: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared definitions, such as ``sold_lines``."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(with_shared_definitions(select)).fetchall()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as sorted tuples. Doubles sort last, so that a last-digit difference cannot reorder."""
 

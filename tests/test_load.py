@@ -12,7 +12,6 @@ from starledger import (
     create_views,
     load_warehouse,
 )
-from starledger.periods import DEFAULT_CALENDAR
 from starledger.plans.kpis import KPIS
 from starledger.plans.layout import TABLE_NAMES
 from starledger.quality.integrity import key_violations
@@ -51,14 +50,13 @@ def test_tables_and_labelled_views_answer_sql(spark, warehouse):
     assert rows_of(spark.sql(by_keys)) == rows_of(spark.sql(by_view)) == [("acme", 125), ("zenith", 40)]
 
 
-def test_a_full_load_of_odd_rows_matches_the_sql_of_each_table(spark, odd_dir, folder):
-    loaded = load_warehouse(Sources.from_folder(spark, odd_dir), DEFAULT_CALENDAR, folder)
-    for table in loaded.held_row_tables:
-        assert_matches_sql(loaded.table(table.name), f"load_{table.name}", odd_dir)
-    for table in loaded.held_kpi_tables:
-        rows = loaded.table(table.name).drop("kpi_fact_key")
+def test_a_full_load_of_odd_rows_matches_the_sql_of_each_table(odd_warehouse, odd_dir):
+    for table in odd_warehouse.held_row_tables:
+        assert_matches_sql(odd_warehouse.table(table.name), f"load_{table.name}", odd_dir)
+    for table in odd_warehouse.held_kpi_tables:
+        rows = odd_warehouse.table(table.name).drop("kpi_fact_key")
         assert_matches_sql(rows, table.name.replace("fact", "load"), odd_dir)
-    assert key_violations(loaded).where("violations > 0").isEmpty()
+    assert key_violations(odd_warehouse).where("violations > 0").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -84,7 +82,7 @@ def test_a_warehouse_that_was_never_loaded_lists_zeros(spark, folder):
 
 def test_a_rerun_gives_the_same_tables_however_it_is_partitioned(fine_grained, own_warehouse):
     reloaded = load_warehouse(shop(fine_grained), WEEK, own_warehouse.folder)
-    assert reloaded.release.version == 2
+    assert reodd_warehouse.release.version == 2
     assert stored_tables(reloaded) == stored_tables(own_warehouse)
 
 
