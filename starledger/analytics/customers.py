@@ -32,7 +32,9 @@ def best_customers(star: Star, count: int = 10) -> DataFrame:
 
 def ranked_orders(star: Star) -> DataFrame:
     """Every sold order with its ``value_rank`` and ``order_number`` among its customer's."""
-    orders = star.sold_orders("customer_id", "full_date").withColumnRenamed("full_date", "order_date")
+    orders = star.sold_orders("customer_id", "full_date").withColumnRenamed(
+        "full_date", "order_date"
+    )
     orderings = {
         "value_rank": [F.desc("net_revenue"), "order_id"],
         "order_number": ["order_date", "order_id"],
@@ -66,7 +68,9 @@ def overview(star: Star) -> DataFrame:
         star.select(FACT_TICKETS, "customer_id", "ticket_status"),
     ]
     payments = (
-        or_zero(F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount")))).cast(CENTS).alias(name)
+        or_zero(F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount")))).cast(
+            CENTS
+        ).alias(name)
         for name in ("payments_collected", "refund_amount")
     )
     return (
@@ -89,7 +93,9 @@ def cohorts(star: Star) -> DataFrame:
     customers = star.select(DIM_CUSTOMER, "signup_date")
     sizes = customers.groupBy(cohort).agg(F.count("*").alias("cohort_size"))
     lines = star.sold_lines("signup_date", "full_date", "customer_id", "net_revenue")
-    lines = lines.select("*", cohort, months_apart("full_date", "signup_date").alias("months_since"))
+    lines = lines.select(
+        "*", cohort, months_apart("full_date", "signup_date").alias("months_since")
+    )
     by = ["cohort_month", "months_since"]
     activity = count_distinct(lines, by, "customer_id", "buyers", {"net_revenue": "net_revenue"})
     retention = F.col("buyers") / F.col("cohort_size")

@@ -102,7 +102,7 @@ def support_load_by_shipment_mode(spark: SparkSession, source_dir: str) -> DataF
 def approx_completed_orders(
     spark: SparkSession, source_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store order sketches, and estimate monthly distinct orders by brand and category from them."""
+    """Store order sketches, and from them estimate monthly orders by brand and category."""
     cells = sketches.order_sketches(SourceStar.from_folder(spark, source_dir))
     stored = publish_table(folder or scratch_folder(spark, "sketches"), "order_sketches", cells)
     return sketches.orders_from_sketches(stored)

@@ -41,13 +41,18 @@ def return_scores(sources: Sources, learn_from: DateRange, score: DateRange) ->
         return recent.select("order_id", "returned", F.lit(smoothed_rate).alias("return_score"))
 
     hasher = FeatureHasher(
-        inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features"
+        inputCols=FEATURES,
+        categoricalCols=FEATURES,
+        numFeatures=HASHED_FEATURES,
+        outputCol="features",
     )
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_ORDERS / seen, standardization=False, maxIter=50, tol=1e-5
     )
     scored = regression.fit(hasher.transform(patterns)).transform(hasher.transform(recent))
-    return scored.select("order_id", "returned", vector_to_array("probability")[1].alias("return_score"))
+    return scored.select(
+        "order_id", "returned", vector_to_array("probability")[1].alias("return_score")
+    )
 
 
 def order_features(sources: Sources) -> DataFrame:

@@ -59,7 +59,9 @@ def monthly_category_leaders(star: Star, count: int = 5) -> DataFrame:
     Spark applies the cut-off on both sides of the shuffle, so a large category stays cheap.
     """
     labels = ["category_name", "product_name"]
-    lines = star.sold_lines("full_date", *(star.stand_in(FACT_SALES, n) for n in labels), "quantity")
+    lines = star.sold_lines(
+        "full_date", *(star.stand_in(FACT_SALES, n) for n in labels), "quantity"
+    )
     by = ["month_start", *labels]
     units = star.sums(FACT_SALES, lines.select("*", order_month()), by, {"items_sold": "quantity"})
     contest = Window.partitionBy("month_start", "category_name")
@@ -82,7 +84,11 @@ def category_discounts(star: Star) -> DataFrame:
 def breakdowns(star: Star, dimensions: Sequence[str] = (*SLICE_DIMENSIONS, "product")) -> DataFrame:
     """The four sales metrics per ``dimension`` and ``label``, from one pass over the lines."""
     labels = {dimension: LABEL_COLUMNS[dimension] for dimension in dimensions}
-    sums = {"gross_revenue": "gross_revenue", "net_revenue": "net_revenue", "items_sold": "quantity"}
+    sums = {
+        "gross_revenue": "gross_revenue",
+        "net_revenue": "net_revenue",
+        "items_sold": "quantity",
+    }
     lines = star.sold_lines(*labels.values(), "order_id", *sums.values())
     spread = lines.select(each_dimension(labels), "order_id", *sums.values())
     totals = count_distinct(spread, ["dimension", "label"], "order_id", "completed_orders", sums)
@@ -122,7 +128,9 @@ def monthly_cube(star: Star) -> DataFrame:
     category has to be cut both ways on the lines; the other three are cubed on the totals.
     """
     per_order = ["country_code", "segment_name", "channel_name"]
-    lines = star.sold_lines("full_date", *per_order, "category_name", "order_id", "net_revenue", "quantity")
+    lines = star.sold_lines(
+        "full_date", *per_order, "category_name", "order_id", "net_revenue", "quantity"
+    )
     both_ways = lines.select("*", order_month()).withColumn(
         "category_name", F.explode(F.array("category_name", F.lit(None)))
     )
@@ -135,21 +143,28 @@ def monthly_cube(star: Star) -> DataFrame:
     return (
         cells.groupingSets(subsets, *always, *per_order)
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .select("month_start", "country_code", "segment_name", "category_name", "channel_name", *figures)
+        .select(
+            "month_start", "country_code", "segment_name", "category_name", "channel_name", *figures
+        )
     )
 
 
 def brand_returns(star: Star) -> DataFrame:
     """Completed and returned orders, returned revenue and the return rate per month and brand."""
     status = F.col("order_status")
-    lines = star.select(FACT_SALES, "full_date", "brand_name", "order_status", "order_id", "net_revenue")
+    lines = star.select(
+        FACT_SALES, "full_date", "brand_name", "order_status", "order_id", "net_revenue"
+    )
     lines = lines.where(status.isin(COMPLETED, RETURNED)).select("*", order_month())
     by = ["month_start", "brand_name"]
     sums = {"returned_revenue": F.when(status == RETURNED, F.col("net_revenue"))}
     per_status = count_distinct(lines, [*by, "order_status"], "order_id", "orders", sums)
 
     completed, returned = (
-        F.sum(F.when(status == name, F.col("orders")).otherwise(0)) for name in (COMPLETED, RETURNED)
+        F.sum(F.when(status == name, F.col("orders")).otherwise(0)) for name in (
+            COMPLETED,
+            RETURNED,
+        )
     )
     return per_status.groupBy(by).agg(
         completed.alias("completed_orders"),

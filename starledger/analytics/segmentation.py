@@ -30,13 +30,17 @@ def value_clusters(star: Star, clusters: int = 5, starts: int = 3) -> DataFrame:
 
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread]
+    scaled = [
+        (log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread
+    ]
     if not scaled:
         return buyers.withColumn("cluster", F.lit(0))
 
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     estimators = (
-        KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=0.01, predictionCol="cluster")
+        KMeans(
+            k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=1e-3, predictionCol="cluster"
+        )
         for seed in range(starts)
     )
     models = side_by_side(star.spark, (partial(each.fit, points) for each in estimators))

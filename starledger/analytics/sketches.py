@@ -75,7 +75,7 @@ def order_value_quantiles(star: Star) -> DataFrame:
 
 
 def frequent_products(star: Star, one_in: int = 10_000) -> DataFrame:
-    """``product_id, approx_lines, total_lines`` of products on one in ``one_in`` sold lines or more.
+    """``product_id, approx_lines, total_lines`` of products on at least 1 in ``one_in`` lines.
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail is never counted.
     With ``N`` lines, a count is never too low and at most ``N / (2 * one_in)`` too high.
@@ -99,7 +99,9 @@ def frequent_products(star: Star, one_in: int = 10_000) -> DataFrame:
         F.sum("lines").alias("total_lines"),
     )
     frequent = (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_lines")
+        merged.select(
+            F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_lines"
+        )
         .toDF(product, "approx_lines", "total_lines")
         .where(F.col("approx_lines") * one_in >= F.col("total_lines"))
     )

@@ -15,7 +15,7 @@ from starledger.metrics.query import DIRECTIONS, MetricQuery, MetricQueryError,
 from starledger.periods import GRAINS, Calendar
 from starledger.quality.constraints import InvalidSourceError
 from starledger.ready_made import ready_made_jobs
-from starledger.reports import questions
+from starledger.reports.questions import NO_DATA, Answer, ask
 from starledger.reports.summary import summary
 from starledger.session import build_session
 from starledger.sources.feeds import FEEDS
@@ -26,7 +26,13 @@ from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.updates import extend_calendar, merge_feeds
 from starledger.warehouse.views import create_views
 
-_USER_ERRORS = (ConcurrentPublishError, InvalidSourceError, MetricQueryError, ModelError, NotLoadedError)
+_USER_ERRORS = (
+    ConcurrentPublishError,
+    InvalidSourceError,
+    MetricQueryError,
+    ModelError,
+    NotLoadedError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -73,8 +79,7 @@ def _star(spark: SparkSession, options: Namespace) -> None:
 
 def _ask(spark: SparkSession, options: Namespace) -> None:
     """Answer a question in plain words."""
-    for line in questions.ask(Warehouse.open(spark, options.warehouse), options.question).lines():
-        print(line)
+    _say(ask(Warehouse.open(spark, options.warehouse), options.question))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -82,7 +87,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     given = {field.name: getattr(options, field.name) for field in fields(MetricQuery)}
     query = MetricQuery(**given | {"dimensions": tuple(options.dimensions)})
     model = SemanticModel.load(options.model) if options.model else DEFAULT_MODEL
-    _show(run_metric_query(Warehouse.open(spark, options.warehouse), query, model))
+    _say(Answer(run_metric_query(Warehouse.open(spark, options.warehouse), query, model), NO_DATA))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -91,6 +96,12 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _show(spark.sql(options.statement))
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that the latest release no longer uses."""
+    for path in Warehouse.open(spark, options.warehouse).release.superseded_folders():
+        print(path)
+
+
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job on a folder of Parquet source tables."""
     result = ready_made_jobs()[options.name](spark, options.sources)
@@ -110,6 +121,11 @@ def _announce(warehouse: Warehouse) -> None:
     print(f"Release {warehouse.release.version} covers {calendar.start} to {calendar.end}.")
 
 
+def _say(answer: Answer) -> None:
+    for line in answer.lines():
+        print(line)
+
+
 def _show(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(", ".join(f"{name}={value}" for name, value in zip(rows.columns, row, strict=True)))
@@ -126,12 +142,16 @@ def _parser() -> ArgumentParser:
     with_sources.add_argument("--format", default="parquet", help="their file format")
 
     def command(name: str, run, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=parents
+        )
         added.set_defaults(run=run)
         return added
 
     load = command("load", _load, with_sources)
-    load.add_argument("--start", type=date.fromisoformat, required=True, help="first day, yyyy-mm-dd")
+    load.add_argument(
+        "--start", type=date.fromisoformat, required=True, help="first day, yyyy-mm-dd"
+    )
     load.add_argument("--days", type=int, required=True)
     load.add_argument("--reset", action="store_true", help="assign lookup keys afresh")
     load.add_argument("--run-id", help="repeat it to resume an interrupted load")
@@ -157,6 +177,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--model", help="a model file to use instead of the built-in one")
 
     command("sql", _sql, with_warehouse).add_argument("statement")
+    command("superseded", _superseded, with_warehouse)
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="%(choices)s")

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_SHARED = [_PACKAGE / "plans" / "sql" / f"{name}.sql" for name in ("loaded_rows", "kpi_rows", "merged_rows")]
+_SHARED = [
+    _PACKAGE / "plans" / "sql" / f"{name}.sql"
+    for name in ("loaded_rows", "kpi_rows", "merged_rows")
+]
 
 
 def _statements() -> dict[str, Path]:

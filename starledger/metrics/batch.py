@@ -1,9 +1,7 @@
-"""Answering many metric requests with one scan of each table that they need.
+"""Answering a whole table of metric requests at once.
 
-Requests stay a DataFrame throughout. Those that differ only in id, order or limit share a
-*question*. Each question is expanded to the days of its window, rows are joined to these by
-date, and one aggregate per table computes all questions at once. The plan therefore has the
-same size for ten requests as for a million.
+Requests stay a DataFrame throughout, so the number of Spark jobs does not depend on how many
+there are. Those that differ only in id, order or limit are computed once.
 """
 
 from __future__ import annotations
@@ -11,31 +9,37 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
-from starledger.functions.money import CENTS, change_between, or_zero
+from starledger.functions.money import change_between, or_zero
+from starledger.metrics.batch_values import question_values
 from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
 from starledger.metrics.query import MetricQuery
-from starledger.metrics.requests import FACTS, ROLLUP, check_requests
-from starledger.operators.distinct import count_distinct
-from starledger.operators.frames import local_table, mapped, tagged, union_all
+from starledger.metrics.requests import check_requests
+from starledger.operators.frames import local_table, mapped, union_all
 from starledger.operators.numbering import number_rows
-from starledger.periods import GRAINS, Calendar, DateRange
-from starledger.plans.kpis import KPIS, additive_terms, as_fractions, fraction_value
-from starledger.plans.layout import TOTAL_LABEL, RowTable
+from starledger.periods import GRAINS, Calendar
 from starledger.plans.star import Star
 from starledger.sources.schemas import METRIC_REQUESTS
 from starledger.storage.scratch import materialize
 
-# Up to this many (question, day) pairs are broadcast. More are joined through a shuffle.
-MAX_BROADCAST_DAYS = 500_000
 # The largest rank filter that Spark by default applies on both sides of a window's shuffle.
 SHORTLIST = 1_000
 
-_QUESTION = ["metric", "source", "grain", "dimensions", "first_day", "last_day", "dated", "compares"]
+_QUESTION = [
+    "metric",
+    "source",
+    "grain",
+    "dimensions",
+    "first_day",
+    "last_day",
+    "dated",
+    "compares",
+]
 _IDENTITY = ["request_id", "metric", "source", "error"]
+_PRESENTATION = ["grain", "compares", "sign", "row_limit"]
 
 
 def answer_requests(
@@ -53,11 +57,11 @@ def answer_requests(
     questions = asked.where(F.col("request_id") == F.col("question"))
     ranked = F.col("order_by_metric").isNotNull() | F.col("row_limit").isNotNull()
     sign = F.when(ranked, F.when(F.col("order_direction") == "asc", 1).otherwise(-1)).otherwise(0)
-    askers = asked.select(*_IDENTITY, "question", "grain", "compares", "row_limit", sign.alias("sign"))
+    askers = asked.withColumn("sign", sign).select(*_IDENTITY, *_PRESENTATION, "question")
 
     ordering = [F.col("sign") * F.col("value"), "kpi_date", "labels"]
-    answers = _question_values(star, questions, model).join(askers, "question")
-    answers = number_rows(_shortlisted(answers, ordering), {"position": ordering}, within="request_id")
+    answers = question_values(star, questions, model).join(askers, "question")
+    answers = number_rows(_shortlisted(answers, ordering), {"position": ordering}, "request_id")
 
     within_limit = F.col("position") <= F.coalesce("row_limit", "position")
     listings = answers.where(~F.col("compares") & within_limit).select(
@@ -131,131 +135,6 @@ def _with_questions(checked: DataFrame, calendar: Calendar) -> DataFrame:
     return described.join(firsts, _QUESTION, "left")
 
 
-def _question_values(star: Star, questions: DataFrame, model: SemanticModel) -> DataFrame:
-    """``question, kpi_date, labels, value`` for all questions."""
-    # One row per metric, grain and KPI, so the model bounds what is collected.
-    needs = (
-        questions.groupBy("source", "metric", "grain", "kpi_name")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.sum(F.datediff("last_day", "first_day") + 1).alias("days"),
-            F.flatten(F.collect_set(F.sort_array(F.array_distinct("dimensions")))).alias("dimensions"),
-        )
-        .collect()
-    )
-    by_table: dict[RowTable | None, list[Row]] = {}
-    for need in sorted(needs, key=lambda need: need.metric):
-        table = model.metrics[need.metric].measure.table if need.source == FACTS else None
-        by_table.setdefault(table, []).append(need)
-
-    schema = f"question bigint, kpi_date date, labels array<string>, value {CENTS}"
-    parts = [local_table(star.spark, [], schema)]
-    for table, own in by_table.items():
-        if table is None:
-            parts.append(_from_rollups(star, questions.where(F.col("source") == ROLLUP), own))
-        else:
-            metrics = list({need.metric for need in own})
-            asking = questions.where((F.col("source") == FACTS) & F.col("metric").isin(metrics))
-            parts.append(_from_facts(star, table, asking, own, model))
-    return union_all(parts)
-
-
-def _span(needs: Sequence[Row]) -> DateRange:
-    return DateRange(min(need.first_day for need in needs), max(need.last_day for need in needs))
-
-
-def _question_days(
-    questions: DataFrame, needs: Sequence[Row], calendar: Calendar, *columns: Column | str
-) -> DataFrame:
-    """One row per question and ``full_date`` of its window, with the ``kpi_date`` it counts for."""
-    starts = {grain: calendar.period_start(grain, "full_date") for grain in GRAINS}
-    kpi_date = F.when(F.col("dated"), mapped("grain", starts))
-    days = questions.withColumn("full_date", F.explode(F.sequence("first_day", "last_day")))
-    days = days.select("question", "full_date", kpi_date.alias("kpi_date"), *columns)
-    return days.hint("broadcast" if sum(need.days for need in needs) <= MAX_BROADCAST_DAYS else "merge")
-
-
-def _blank_rows(questions: DataFrame, *columns: str) -> DataFrame:
-    """A row that adds nothing for each question that has an answer even without any data."""
-    one_row = F.col("compares") | ~F.col("dated")
-    return questions.where(one_row & (F.array_size("dimensions") == 0)).select("question", *columns)
-
-
-def _from_rollups(star: Star, questions: DataFrame, needs: Sequence[Row]) -> DataFrame:
-    periods = []
-    for grain in GRAINS:
-        if own := [need for need in needs if need.grain == grain]:
-            kpis = [KPIS[name] for name in sorted({need.kpi_name for need in own})]
-            stored = star.kpis(grain, additive_terms(kpis), _span(own))
-            periods.append(tagged(as_fractions(stored, kpis), grain=grain))
-
-    sliced = (F.array_size("dimensions") > 0).alias("sliced")
-    days = _question_days(questions, needs, star.calendar, "grain", "kpi_name", sliced)
-    label = F.nullif(F.col("label"), F.lit(TOTAL_LABEL))
-    value = fraction_value(F.sum("dividend"), F.sum("divisor"), 2).cast(CENTS)
-    return (
-        union_all(periods)
-        .withColumns({"full_date": F.col("period_start"), "label": label})
-        .join(days, ["grain", "kpi_name", "full_date"])
-        .where(F.col("sliced") == F.col("label").isNotNull())
-        .unionByName(_blank_rows(questions), allowMissingColumns=True)
-        .groupBy("question", "kpi_date", "label")
-        .agg(value.alias("value"))
-        .select("question", "kpi_date", F.array_compact(F.array("label")).alias("labels"), "value")
-    )
-
-
-def _from_facts(
-    star: Star, table: RowTable, questions: DataFrame, needs: Sequence[Row], model: SemanticModel
-) -> DataFrame:
-    measures = {need.metric: model.metrics[need.metric].measure for need in needs}
-    dimensions = sorted({dimension for need in needs for dimension in need.dimensions})
-    read = [column for measure in measures.values() for column in measure.columns]
-    rows = star.select(table, "full_date", *model.labels(dimensions), *read, days=_span(needs))
-
-    slots = {dimension: f"label_{place}" for place, dimension in enumerate(dimensions)}
-    wanted = (F.array_contains("dimensions", name).alias(f"wants_{slot}") for name, slot in slots.items())
-    labels = (
-        F.when(F.col(f"wants_{slot}"), F.col(model.dimensions[name]).cast("string")).alias(slot)
-        for name, slot in slots.items()
-    )
-    terms = (
-        rows.join(_question_days(questions, needs, star.calendar, "metric", *wanted), "full_date")
-        .where(mapped("metric", {name: m.qualifies for name, m in measures.items()}))
-        .select(
-            "question",
-            "kpi_date",
-            *labels,
-            mapped("metric", {name: m.amount for name, m in measures.items()}).alias("amount"),
-            mapped("metric", {name: m.weight for name, m in measures.items()}).alias("weight"),
-            _member(rows, {name: m.distinct_column for name, m in measures.items()}).alias("member"),
-        )
-        .unionByName(_blank_rows(questions), allowMissingColumns=True)
-    )
-    by = ["question", "kpi_date", *slots.values()]
-    totals = count_distinct(terms, by, "member", "members", {"amount": "amount", "weight": "weight"})
-
-    amount, count = F.col("amount"), F.col("members") + or_zero("weight")
-    value = mapped("metric", {name: m.value(amount, count) for name, m in measures.items()})
-    label_of = F.create_map(*(c for name, slot in slots.items() for c in (F.lit(name), F.col(slot))))
-    label_of = label_of.cast("map<string, string>")
-    in_order = F.transform("dimensions", lambda name: F.element_at(label_of, name))
-    return totals.join(questions.select("question", "metric", "dimensions"), "question").select(
-        "question", "kpi_date", in_order.alias("labels"), value.alias("value")
-    )
-
-
-def _member(rows: DataFrame, distinct_columns: Mapping[str, str | None]) -> Column:
-    """The value that each metric counts distinctly, as text only if their types differ."""
-    counted = {name: column for name, column in distinct_columns.items() if column}
-    if not counted:
-        return F.lit(None).cast("long")
-    kinds = {rows.schema[column].dataType for column in counted.values()}
-    kind = kinds.pop() if len(kinds) == 1 else "string"
-    return mapped("metric", {name: F.col(column).cast(kind) for name, column in counted.items()})
-
-
 def _comparisons(periods: DataFrame, calendar: Calendar) -> DataFrame:
     """Fold the two period values of every comparison into one answer row."""
     current, previous = (

@@ -86,7 +86,10 @@ def metric_grain_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     star = star_for(spark, source_dir, (query for _, query in queries))
     case = ["metric", "grain", "time_window"]
     rollups, facts = side_by_side(
-        spark, (partial(run_metric_queries, star, queries, model) for model in (DEFAULT_MODEL, FACTS_ONLY))
+        spark, (
+            partial(run_metric_queries, star, queries, model)
+            for model in (DEFAULT_MODEL, FACTS_ONLY)
+        )
     )
     return rollups.select(*case, F.col("value").alias("rollup_value")).join(
         facts.select(*case, F.col("value").alias("facts_value")), case
@@ -132,7 +135,9 @@ def rollup_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def custom_metrics(spark: SparkSession, source_dir: str, model_file: str | Path = EXAMPLE_MODEL) -> DataFrame:
+def custom_metrics(
+    spark: SparkSession, source_dir: str, model_file: str | Path = EXAMPLE_MODEL
+) -> DataFrame:
     """Every metric of a caller's model file, by the first dimension that it allows."""
     model, star = SemanticModel.load(model_file), SourceStar.from_folder(spark, source_dir)
 
@@ -141,7 +146,9 @@ def custom_metrics(spark: SparkSession, source_dir: str, model_file: str | Path
         query = MetricQuery(name, dimensions=dimensions, aggregate_over_time=True)
         label = F.col(*model.labels(dimensions)) if dimensions else F.lit(None)
         values = run_metric_query(star, query, model)
-        return values.select(F.lit(name).alias("metric"), label.cast("string").alias("label"), "value")
+        return values.select(
+            F.lit(name).alias("metric"), label.cast("string").alias("label"), "value"
+        )
 
     return union_all(map(evaluate, model.metrics))
 

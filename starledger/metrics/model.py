@@ -77,7 +77,9 @@ class SemanticModel:
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> SemanticModel:
-        _check_keys("The model", document, {"metrics", "dimensions", "prefer_rollups", "extends_default"})
+        _check_keys(
+            "The model", document, {"metrics", "dimensions", "prefer_rollups", "extends_default"}
+        )
         inherited = DEFAULT_MODEL.metrics if document.get("extends_default") else {}
         own = {name: _metric(name, entry) for name, entry in document.get("metrics", {}).items()}
         return cls(
@@ -101,7 +103,9 @@ def _read_yaml(text: str) -> Mapping[str, Any]:
     try:
         import yaml
     except ImportError as error:
-        raise ModelError("Reading a YAML model needs PyYAML; TOML and JSON need nothing.") from error
+        raise ModelError(
+            "Reading a YAML model needs PyYAML; TOML and JSON need nothing."
+        ) from error
     return yaml.safe_load(text)
 
 
@@ -111,7 +115,16 @@ def _check_keys(owner: str, entry: Mapping[str, Any], known: set[str]) -> None:
 
 
 def _metric(name: str, entry: Mapping[str, Any]) -> Metric:
-    known = {"table", "aggregate", "column", "per", "filters", "dimensions", "grains", "description"}
+    known = {
+        "table",
+        "aggregate",
+        "column",
+        "per",
+        "filters",
+        "dimensions",
+        "grains",
+        "description",
+    }
     _check_keys(f"Metric '{name}'", entry, known)
     if entry.get("table") not in ROW_TABLES:
         raise ModelError(f"Metric '{name}' needs one of these tables: {', '.join(ROW_TABLES)}.")

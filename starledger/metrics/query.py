@@ -84,7 +84,9 @@ class MetricQuery:
         """Raise ``MetricQueryError`` for the first rule that this query breaks."""
         if self.metric not in model.metrics:
             known = ", ".join(model.metrics)
-            raise MetricQueryError("metric", f"Unknown metric {self.metric!r}; choose from {known}.")
+            raise MetricQueryError(
+                "metric", f"Unknown metric {self.metric!r}; choose from {known}."
+            )
         metric = model.metrics[self.metric]
         comparing = self.compare_to is not None
         windowed = self.trailing_days is not None or self.day_offset is not None
@@ -177,7 +179,9 @@ def _from_facts(
     if member is None:
         # Not for distinct counts: they do not add up over the products that share a name.
         labels = [star.stand_in(table, label) for label in labels]
-    rows = star.select(table, "full_date", *labels, *measure.columns, days=days).where(measure.qualifies)
+    rows = star.select(table, "full_date", *labels, *measure.columns, days=days).where(
+        measure.qualifies
+    )
     rows = rows.withColumn("kpi_date", star.calendar.period_start(grain, "full_date"))
     if member is None:
         totals = star.sums(table, rows, by, {"_amount": measure.amount, "_count": measure.weight})

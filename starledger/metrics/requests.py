@@ -20,7 +20,9 @@ def check_requests(requests: DataFrame, model: SemanticModel = DEFAULT_MODEL) ->
     stops nothing. A valid request's ``source`` is ``rollup``, with the KPI that answers it, or
     ``facts``.
     """
-    filled = requests.fillna({"grain": "day", "aggregate_over_time": False, "order_direction": "desc"})
+    filled = requests.fillna(
+        {"grain": "day", "aggregate_over_time": False, "order_direction": "desc"}
+    )
     filled = filled.withColumn("dimensions", F.coalesce("dimensions", F.array()))
 
     comparing = F.col("compare_to").isNotNull()
@@ -33,7 +35,9 @@ def check_requests(requests: DataFrame, model: SemanticModel = DEFAULT_MODEL) ->
             "grain": ~F.array_contains("allowed_grains", F.col("grain")),
             "dimensions": F.array_size(F.array_except("dimensions", "allowed_dimensions")) > 0,
             "window": (F.col("trailing_days") < 1) | (F.col("day_offset") < 0),
-            "comparison": comparing & ((F.col("compare_to") != PREVIOUS_PERIOD) | grouped | windowed),
+            "comparison": comparing & (
+                (F.col("compare_to") != PREVIOUS_PERIOD) | grouped | windowed
+            ),
             "ranking": ~F.col("order_direction").isin(*DIRECTIONS)
             | (F.col("row_limit") < 1)
             | (F.col("order_by_metric") != F.col("metric"))

@@ -6,7 +6,7 @@ and add the number of rows in the pieces before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,23 +21,29 @@ MAX_GROUP_ROWS = 100_000
 Ordering = Sequence[Column | str]
 
 
-def id_numbering(ids: DataFrame, block_bits: int = BLOCK_BITS) -> Callable[[DataFrame, str], DataFrame]:
-    """Count a one-column table of unique integer ids, and return a function that numbers them.
+class IdNumbering:
+    """Numbers rows by a unique integer id. Creating it counts a one-column table of those ids.
 
-    That function takes rows with exactly these ids, and the name of a new first column that
-    counts them from 1 by id. Ids that differ only in their low ``block_bits`` bits form a block,
-    so a block never exceeds ``2 ** block_bits`` rows, however the ids are spread.
+    Ids that differ only in their low ``block_bits`` bits form a block, so a block never exceeds
+    ``2 ** block_bits`` rows, however the ids are spread. Nothing is sampled, so a task that is
+    run again gives the same numbers.
     """
-    (id_column,) = ids.columns
-    block = F.shiftright(id_column, block_bits).alias("_block")
-    offsets = _rows_before(ids.groupBy(block).agg(F.count("*").alias("_size")), block_bits)
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(id_column))
 
-    def number(rows: DataFrame, alias: str) -> DataFrame:
-        blocks = rows.select("*", block).withColumn("_in_block", in_block).join(offsets, "_block")
-        return blocks.select((F.col("_before") + F.col("_in_block")).alias(alias), *rows.columns)
+    def __init__(self, ids: DataFrame, block_bits: int = BLOCK_BITS) -> None:
+        (self._id,) = ids.columns
+        self._block = F.shiftright(self._id, block_bits).alias("_block")
+        sizes = ids.groupBy(self._block).agg(F.count("*").alias("_size"))
+        self._offsets = _rows_before(sizes, block_bits)
 
-    return number
+    def apply(self, rows: DataFrame, alias: str, after: int = 0) -> DataFrame:
+        """Put a column that counts from ``after + 1`` before rows that have exactly these ids."""
+        in_block = F.row_number().over(Window.partitionBy("_block").orderBy(self._id))
+        return (
+            rows.select("*", self._block)
+            .withColumn("_in_block", in_block)
+            .join(self._offsets, "_block")
+            .select((F.col("_before") + F.col("_in_block") + after).alias(alias), *rows.columns)
+        )
 
 
 def _rows_before(sizes: DataFrame, block_bits: int) -> DataFrame:
@@ -100,7 +106,9 @@ def _number_in_ranges(rows: DataFrame, within: str, ordering: Ordering, alias: s
     )
     piece = [within, "_range"]
     running = F.sum("count").over(Window.partitionBy(within).orderBy("_range"))
-    offsets = ranged.groupBy(piece).count().select(*piece, (running - F.col("count")).alias("_before"))
+    offsets = ranged.groupBy(piece).count().select(
+        *piece, (running - F.col("count")).alias("_before")
+    )
     return (
         ranged.withColumn(alias, F.row_number().over(Window.partitionBy(piece).orderBy(*ordering)))
         .join(offsets, piece)

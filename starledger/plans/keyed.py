@@ -45,7 +45,9 @@ def calendar_rows(spark: SparkSession, calendar: Calendar) -> DataFrame:
 def catalogue_rows(spark: SparkSession) -> DataFrame:
     """The rows of ``dim_kpi``."""
     rows = [(kpi.key, kpi.name, kpi.description) for kpi in KPIS.values()]
-    return local_table(spark, rows, "kpi_key bigint, kpi_name string, description string").coalesce(1)
+    return local_table(
+        spark, rows, "kpi_key bigint, kpi_name string, description string"
+    ).coalesce(1)
 
 
 def source_labels(sources: Sources, lookups: Sequence[Lookup]) -> DataFrame:
@@ -78,12 +80,13 @@ def extended_members(lookups: Sequence[Lookup], stored: DataFrame, labels: DataF
 
 
 def stored_rows(table: RowTable, rows: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Loaded ``rows`` that have their surrogate key, as the columns of ``table``."""
+    """Loaded ``rows`` as the columns of ``table``, with the surrogate key if they have one."""
     for lookup in table.lookups:
         if lookup.key not in rows.columns:
             rows = rows.join(read(lookup.table), lookup.label)
     derived = line_revenue() if table is FACT_SALES else {}
-    return rows.withColumns({table.date_key: date_key("full_date"), **derived}).select(*table.columns)
+    rows = rows.withColumns({table.date_key: date_key("full_date"), **derived})
+    return rows.select(*(table.columns if table.key in rows.columns else table.columns[1:]))
 
 
 def stored_kpis(
@@ -104,7 +107,9 @@ def stored_kpis(
     )
     bounds = {table.start_key: "period_start", table.end_key: "period_end"}
     slice_keys = (
-        F.when(F.col("dimension") == lookup.name, F.col("member_key")).otherwise(total).alias(lookup.key)
+        F.when(F.col("dimension") == lookup.name, F.col("member_key")).otherwise(total).alias(
+            lookup.key
+        )
         for lookup in SLICE_LOOKUPS
     )
     return keyed.select(

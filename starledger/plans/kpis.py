@@ -35,7 +35,7 @@ class Kpi:
 
     @property
     def terms(self) -> list[Kpi]:
-        """The KPIs to add up when this one is wanted over several days: itself, or its two parts."""
+        """What to add up to get this KPI over several days: itself, or its two parts."""
         return [KPIS[name] for name in RATIOS.get(self.name, [self.name])]
 
 
@@ -113,7 +113,9 @@ def daily_totals(
         counts = measure.qualifies & in_cuts_of(kpis)
         columns[measure] = name = f"_{kpis[0].name}"
         if measure.distinct_column:
-            counted, cuts = name, cuts.withColumn(name, F.when(counts, F.col(measure.distinct_column)))
+            counted, cuts = name, cuts.withColumn(
+                name, F.when(counts, F.col(measure.distinct_column))
+            )
         else:
             sums[name] = F.when(counts, measure.amount if measure.summed_column else 1)
     by = [day, "_cut", "member"]
@@ -153,7 +155,7 @@ def as_fractions(values: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
 
 
 def period_fractions(periods: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
-    """``dividend`` and ``divisor`` of ``kpis``, summed over the rows that agree in all but value."""
+    """``dividend`` and ``divisor`` of ``kpis``, summed over rows that differ only in value."""
     keys = [column for column in periods.columns if column != "value"]
     sums = (F.sum(part).alias(part) for part in ("dividend", "divisor"))
     return as_fractions(periods, kpis).groupBy(keys).agg(*sums)

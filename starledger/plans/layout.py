@@ -58,7 +58,9 @@ LOOKUPS = {
 SLICE_LOOKUPS = tuple(lookup for lookup in LOOKUPS.values() if lookup.has_total)
 
 # The column that holds each dimension's label. Products that share a name are reported as one.
-LABEL_COLUMNS = {name: lookup.label for name, lookup in LOOKUPS.items()} | {"product": "product_name"}
+LABEL_COLUMNS = {name: lookup.label for name, lookup in LOOKUPS.items()} | {
+    "product": "product_name"
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,6 +87,10 @@ class RowTable:
     def id(self) -> str:
         return self.source.key
 
+    @property
+    def changes_table(self) -> str:
+        return f"{self.name}_changes"
+
     @property
     def inputs(self) -> tuple[TableSchema, ...]:
         return (self.source, ORDERS) if self.through_order else (self.source,)
@@ -112,7 +118,9 @@ DIM_CUSTOMER = RowTable(
     name="dim_customer",
     source=CUSTOMERS,
     date_key="signup_date_key",
-    columns=_names("customer_key customer_id signup_date_key country_key segment_key customer_status"),
+    columns=_names(
+        "customer_key customer_id signup_date_key country_key segment_key customer_status"
+    ),
     view_columns=_names("customer_id full_date country_code segment_name customer_status"),
 )
 DIM_PRODUCT = RowTable(

@@ -38,7 +38,9 @@ from starledger.plans.measures import COMPLETED
 from starledger.sources.schemas import ORDER_ITEMS, ORDERS, TableSchema
 from starledger.sources.tables import Sources
 
-_VIEW_NAMES = {name: lookup.label for name, lookup in LOOKUPS.items()} | {"status": "customer_status"}
+_VIEW_NAMES = {name: lookup.label for name, lookup in LOOKUPS.items()} | {
+    "status": "customer_status"
+}
 
 
 def dated_rows(sources: Sources, source: TableSchema, days: DateRange) -> DataFrame:
@@ -79,7 +81,7 @@ def loaded_rows(
 
 
 def _with_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Both sides grow with the business, so neither is broadcast, however well its files compress."""
+    """Both sides grow with the business, so neither is broadcast, however small its files."""
     return rows.join(orders.hint("merge"), "order_id")
 
 
@@ -103,7 +105,7 @@ class Star(ABC):
 
     @abstractmethod
     def kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
-        """``period_start, period_end, kpi_name, label, value`` of periods that start in ``days``."""
+        """``period_start, period_end, kpi_name, label, value`` of periods starting in ``days``."""
 
     def stand_in(self, table: RowTable, column: str) -> str:
         """The column of ``table`` that determines ``column`` and is the cheapest to read.
@@ -120,14 +122,16 @@ class Star(ABC):
     def sums(
         self, table: RowTable, rows: DataFrame, by: Sequence[str], terms: Mapping[str, Column | str]
     ) -> DataFrame:
-        """Sum ``terms`` per group ``by``, for ``rows`` that have those columns or their stand-ins."""
+        """Sum ``terms`` per group ``by``, for ``rows`` with those columns or their stand-ins."""
         keys = [name if name in rows.columns else self.stand_in(table, name) for name in by]
         totals = sum_by(rows, dict.fromkeys(keys), terms)
         if keys == list(by):
             return totals
         return sum_by(self.label(table, totals, [*by, *terms]), by, {name: name for name in terms})
 
-    def reported_kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
+    def reported_kpis(
+        self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None
+    ) -> DataFrame:
         """Like ``kpis``, with values as doubles of two places.
 
         A ratio is taken from its terms again, because the stored one is already rounded.
@@ -145,7 +149,9 @@ class Star(ABC):
 
         One row per completed order that has a loaded line.
         """
-        return _order_totals(self.sold_lines("order_id", *columns, "net_revenue"), columns)
+        keys = list(dict.fromkeys(self.stand_in(FACT_SALES, column) for column in columns))
+        totals = _order_totals(self.sold_lines("order_id", *keys, "net_revenue"), keys)
+        return self.label(FACT_SALES, totals, ["order_id", *columns, "line_count", "net_revenue"])
 
 
 class SourceStar(Star):
@@ -180,7 +186,9 @@ class SourceStar(Star):
             return self._rollups.kpis(grain, kpis, days)
         days = days or self.calendar.span
         covered = days if grain == "day" else DateRange(days.first, self.calendar.end)
-        values = union_all(self.daily_values(terms, covered) for terms in terms_by_table(kpis).values())
+        values = union_all(
+            self.daily_values(terms, covered) for terms in terms_by_table(kpis).values()
+        )
         return roll_up(values, self.calendar, grain, kpis).where(days.holds("period_start"))
 
     def daily_values(self, terms: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:

@@ -51,7 +51,9 @@ def require_valid(sources: Sources, tables: Sequence[TableSchema]) -> None:
     problems = []
     for tally in count_distinct(rows, ["table_name"], "id", "ids", sums).collect():
         if tally.incomplete_rows:
-            problems.append(f"{tally.table_name}: {tally.incomplete_rows} rows lack a required value")
+            problems.append(
+                f"{tally.table_name}: {tally.incomplete_rows} rows lack a required value"
+            )
         if repeats := tally.keyed_rows - tally.ids:
             problems.append(f"{tally.table_name}: {repeats} rows repeat a primary key")
     if problems:

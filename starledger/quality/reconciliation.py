@@ -22,7 +22,9 @@ def grain_totals(star: Star) -> DataFrame:
     """Each additive KPI summed over its daily, weekly and monthly rows, and whether they agree."""
     names = {"day": "daily_total", "week": "weekly_total", "month": "monthly_total"}
     totals = {
-        name: F.sum(F.when(F.col("grain") == grain, F.col("value"))) for grain, name in names.items()
+        name: F.sum(
+            F.when(F.col("grain") == grain, F.col("value"))
+        ) for grain, name in names.items()
     }
     daily, weekly, monthly = totals.values()
     return (
@@ -66,7 +68,9 @@ def unbalanced_orders(sources: Sources) -> DataFrame:
     Lines and payments are added up per order before they are shuffled, and the joins reuse that
     partitioning.
     """
-    due = sources[ORDER_ITEMS].groupBy("order_id").agg(F.sum(line_revenue()["net_revenue"]).alias("due"))
+    due = sources[ORDER_ITEMS].groupBy("order_id").agg(
+        F.sum(line_revenue()["net_revenue"]).alias("due")
+    )
     paid = (
         sources[PAYMENTS]
         .where(F.col("payment_status") == PAID)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.metrics.batch import run_metric_queries
 from starledger.metrics.model import DEFAULT_MODEL
 from starledger.metrics.query import MetricQuery
 from starledger.operators.frames import tagged, union_all
@@ -53,9 +52,10 @@ def report_daily_trend(
     days: int = 14,
 ) -> DataFrame:
     """Each of ``metrics`` on each of the last ``days`` days."""
-    trends = [standard.daily_trend(metric, days) for metric in metrics]
-    answers = run_metric_queries(star_for(spark, source_dir, trends), [({}, each) for each in trends])
-    return answers.select("metric", "kpi_date", "value")
+    kpis = [standard.daily_trend(metric, days).stored_kpi() for metric in metrics]
+    stored = transient_kpis(spark, source_dir, kpis, ["day"])
+    trends = stored.reported_kpis("day", kpis, stored.calendar.trailing(days))
+    return trends.select("kpi_name", "period_start", "value").toDF("metric", "kpi_date", "value")
 
 
 def ask_question(
@@ -80,7 +80,9 @@ def period_series(spark: SparkSession, source_dir: str) -> DataFrame:
         tagged(summary.kpi_series(stored, grain, TOTAL_KPIS), grain=grain) for grain in grains
     )
     return series.select(
-        F.col("kpi_name").alias("metric"), "grain", "period_start", "period_end", "periods_ago", "value"
+        F.col(
+            "kpi_name"
+        ).alias("metric"), "grain", "period_start", "period_end", "periods_ago", "value"
     )
 
 

@@ -20,7 +20,10 @@ from starledger.reports import standard
 # The wordings that select a report, tried in this order. Named groups are its parameters.
 WORDINGS = (
     (r"week (vs|over) week revenue", standard.week_over_week),
-    (r"best selling products( top (?P<count>\d+))?( last (?P<days>\d+) days)?", standard.best_sellers),
+    (
+        r"best selling products( top (?P<count>\d+))?( last (?P<days>\d+) days)?",
+        standard.best_sellers,
+    ),
     (r"^(?=.*net revenue)(?=.*last 7 days)", standard.recent_revenue),
     (r"^(?=.*payments by method)(?=.*yesterday)", standard.payments_yesterday),
     (r"^(?=.*tickets by type)(?=.*yesterday)", standard.tickets_yesterday),
@@ -92,7 +95,9 @@ def answer_sheet(
     answers = {question: ask(star, question, model) for question in questions}
     messages = [(question, answer.otherwise) for question, answer in answers.items()]
     reports = (
-        tagged(as_text(answer.rows), question=question).withColumn("order", F.monotonically_increasing_id())
+        tagged(as_text(answer.rows), question=question).withColumn(
+            "order", F.monotonically_increasing_id()
+        )
         for question, answer in answers.items()
         if answer.rows is not None
     )

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
-from starledger.plans.kpis import KPIS, TOTAL_KPIS, Kpi, additive_terms, fraction_value, period_fractions
+from starledger.plans.kpis import (
+    KPIS,
+    TOTAL_KPIS,
+    Kpi,
+    additive_terms,
+    fraction_value,
+    period_fractions,
+)
 from starledger.plans.star import Star
 from starledger.sources.schemas import OPERATIONAL_TABLES
 from starledger.sources.tables import Sources
@@ -29,12 +36,14 @@ def snapshot(star: Star, grain: str) -> DataFrame:
 
 
 def summary(star: Star, sources: Sources) -> DataFrame:
-    """``section, name, period_start, period_end, value``: source sizes, then the three snapshots."""
+    """``section, name, period_start, period_end, value``: source sizes, then the snapshots."""
     no_date = F.lit(None).cast("date")
     sections = {
         "source": source_row_counts(sources).select("table_name", no_date, no_date, "row_count"),
         **{
-            grain: snapshot(star, grain).select("kpi_name", "period_start", "period_end", "kpi_value")
+            grain: snapshot(star, grain).select(
+                "kpi_name", "period_start", "period_end", "kpi_value"
+            )
             for grain in SNAPSHOTS
         },
     }
@@ -46,9 +55,10 @@ def summary(star: Star, sources: Sources) -> DataFrame:
 
 
 def kpi_series(star: Star, grain: str, kpis: Sequence[Kpi], last: int | None = None) -> DataFrame:
-    """``kpi_name, label, period_start, period_end, periods_ago, value``, for all or the ``last`` periods.
+    """``kpi_name, label, period_start, period_end, periods_ago, value`` of every period.
 
-    ``periods_ago`` is 0 for "this week" or "this month" and 1 for the one before.
+    ``periods_ago`` is 0 for "this week" or "this month" and 1 for the one before. With ``last``,
+    only that many of the latest periods are read.
     """
     newest_first = reversed(star.calendar.period_starts(grain))
     ages = local_table(star.spark, enumerate(newest_first), "periods_ago int, period_start date")

@@ -75,7 +75,9 @@ class Feed(TableSchema):
 
     def as_versions(self, current: DataFrame) -> DataFrame:
         """Rows of the operational table as versions that lose against every feed row."""
-        return current.withColumns({name: F.lit(None).cast(ENVELOPE[name]) for name in VERSION_ORDER})
+        return current.withColumns(
+            {name: F.lit(None).cast(ENVELOPE[name]) for name in VERSION_ORDER}
+        )
 
     def overlay(self, current: DataFrame, winners: DataFrame) -> DataFrame:
         """The operational table after ``winners`` have replaced or added their rows."""

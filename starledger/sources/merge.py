@@ -21,7 +21,10 @@ def record_delivery(draft: Draft, feed: Feed, delivery: DataFrame) -> DataFrame
     """
     _, winners = side_by_side(
         draft.spark,
-        [lambda: _quarantine(draft, feed, delivery), lambda: _record_winners(draft, feed, delivery)],
+        [
+            lambda: _quarantine(draft, feed, delivery),
+            lambda: _record_winners(draft, feed, delivery),
+        ],
     )
     return winners
 

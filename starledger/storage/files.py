@@ -17,15 +17,15 @@ def _sorted_matches(spark: SparkSession, pattern: str):
     return system.globStatus(location) or []
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files and folders that match a glob pattern."""
-    return [match.getPath().getName() for match in _sorted_matches(spark, pattern)]
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the files and folders that match a glob pattern."""
+    return [match.getPath().toString() for match in _sorted_matches(spark, pattern)]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern."""
-    matches = _sorted_matches(spark, pattern)
-    return matches[-1].getPath().toString() if matches else None
+    found = _sorted_matches(spark, pattern)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

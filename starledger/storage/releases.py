@@ -5,18 +5,19 @@ table. Creating that one file publishes all tables together, so a reader never s
 and a job that dies leaves nothing to repair. Nothing is overwritten or deleted::
 
     <folder>/_releases/0000000002.json
-    <folder>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <folder>/<table>/write=v<version>_<id>/[<partition column>=<value>/]part-*.parquet
 
 A folder takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 from typing import Any
-from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,9 @@ class Release:
         path = files.last_match(spark, f"{listing}/{_file_name(version) if version else '*.json'}")
         if path is None and version:
             raise LookupError(f"{folder} has no release {version}.")
-        return Release(spark, folder, **_read_state(spark, path)) if path else Release(spark, folder)
+        return Release(spark, folder, **_read_state(spark, path)) if path else Release(
+            spark, folder
+        )
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -73,8 +76,22 @@ class Release:
 
     def added(self, name: str) -> DataFrame:
         """The rows of a table that were written for this release and not for an earlier one."""
-        own = f"write=v{self.version}_"
-        return self._scan(name, [each for each in self.tables[name].folders if each.startswith(own)])
+        folders = self.tables[name].folders
+        return self._scan(name, [each for each in folders if _written_for(each) == self.version])
+
+    def superseded_folders(self) -> list[str]:
+        """The writes up to this version, finished or not, that this release does not use.
+
+        They are safe to delete once no reader holds an older release. That is left to the owner.
+        """
+        used = {
+            (name, f.split("/")[0]) for name, table in self.tables.items() for f in table.folders
+        }
+        return [
+            path
+            for path in files.matches(self.spark, f"{self.folder}/*/write=v*")
+            if PurePosixPath(path).parts[-2:] not in used and _written_for(path) <= self.version
+        ]
 
     def draft(self) -> Draft:
         """Start the next release as a copy of this one."""
@@ -113,20 +130,30 @@ class Draft(Release):
         kept = [folder for folder in table.folders if not folder.endswith(dropped)]
         self._write(name, rows.select(*struct_of(table.schema).names), table.partition_column, kept)
 
+    def compact(self, name: str, newest: int) -> None:
+        """Rewrite the ``newest`` folders of a table as one write, which makes for fewer files."""
+        table = self.tables[name]
+        rows = self._scan(name, table.folders[-newest:])
+        self._write(name, rows, table.partition_column, kept=list(table.folders[:-newest]))
+
     def keep_only(self, names: Collection[str]) -> None:
         """Leave every other table out of the next release."""
         self.tables = {name: table for name, table in self.tables.items() if name in names}
 
-    def save(self, run_id: str) -> None:
-        """Record the tables written so far, so that a restart of this run can go on from them."""
-        journal = self._journal(run_id)
-        entry = _file_name(len(files.matching_names(self.spark, f"{journal}/*.json")) + 1)
-        files.create_text(self.spark, journal, entry, self._to_json())
+    def save(self, run_id: str, step: int) -> None:
+        """Record the tables written up to ``step``, so that a restart can go on from there."""
+        files.create_text(self.spark, self._journal(run_id), _file_name(step), self._to_json())
+
+    def resume(self, run_id: str) -> int:
+        """Take over the tables that this run last saved, and return that step, or 0.
 
-    def saved(self, run_id: str) -> Draft | None:
-        """What an earlier attempt of this run saved, unless something was published since."""
+        A save counts only if the draft had the same properties and nothing was published since.
+        """
         path = files.last_match(self.spark, f"{self._journal(run_id)}/*.json")
-        return Draft(self.spark, self.folder, **_read_state(self.spark, path)) if path else None
+        if path is None:
+            return 0
+        self.tables = _read_state(self.spark, path)["tables"]
+        return int(PurePosixPath(path).stem)
 
     def publish(self) -> Release:
         """Make all tables of the draft visible in one step."""
@@ -144,12 +171,13 @@ class Draft(Release):
         rows.write.parquet(path, partitionBy=partition_by)
         written = [write]
         if partition_by:
-            partitions = files.matching_names(self.spark, f"{path}/{partition_by}=*")
-            written = [f"{write}/{partition}" for partition in partitions]
+            partitions = files.matches(self.spark, f"{path}/{partition_by}=*")
+            written = [f"{write}/{PurePosixPath(partition).name}" for partition in partitions]
         self.tables[name] = StoredTable(_ddl(rows), partition_by, kept + written)
 
     def _journal(self, run_id: str) -> str:
-        return f"{self.folder}/_drafts/{self.version}-{quote(run_id, safe='')}"
+        attempt = json.dumps([run_id, self.properties], sort_keys=True).encode()
+        return f"{self.folder}/_drafts/{self.version}-{hashlib.sha256(attempt).hexdigest()}"
 
     def _to_json(self) -> str:
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
@@ -168,6 +196,11 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 
 
+def _written_for(path: str) -> int:
+    """The version whose draft made a write folder."""
+    return int(path.rpartition("write=v")[2].partition("_")[0])
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 

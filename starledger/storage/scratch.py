@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.session import side_by_side
 from starledger.storage.files import create_transient_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Key = TypeVar("Key")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
@@ -36,3 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_each(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
+    """``materialize`` several tables side by side."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    stored = side_by_side(spark, (partial(materialize, rows) for rows in frames.values()))
+    return dict(zip(frames, stored, strict=True))

@@ -19,8 +19,9 @@ from starledger.session import side_by_side
 from starledger.sources.feeds import Feed
 from starledger.storage.releases import Draft, Release
 
-# A table that has gathered more folders than this is rewritten as one.
-MAX_FOLDERS = 32
+# Every so many appends to a table are rewritten as one, and every so many of those again. A row
+# is thus rewritten only a few times, and a table never has more than a few dozen folders.
+COMPACT_EVERY = 16
 
 
 def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -44,10 +45,6 @@ class Consumer(ABC):
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         """Update the tables with one micro-batch."""
 
-    def compacted(self, name: str, rows: DataFrame) -> DataFrame:
-        """What is worth keeping of a table when it is rewritten."""
-        return rows
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming ``stream``, or go on from where an earlier run stopped."""
         self._seeded()
@@ -59,9 +56,7 @@ class Consumer(ABC):
         if batch_id <= draft.properties.get("batch_id", -1):
             return
         self.apply(draft, batch)
-        for name, table in list(draft.tables.items()):
-            if table.partition_column is None and len(table.folders) > MAX_FOLDERS:
-                draft.replace(name, self.compacted(name, draft.read(name)))
+        _compact(draft, batches=batch_id + 1)
         draft.properties["batch_id"] = batch_id
         draft.publish()
 
@@ -77,6 +72,14 @@ class Consumer(ABC):
         return draft.publish()
 
 
+def _compact(draft: Draft, batches: int) -> None:
+    while batches % COMPACT_EVERY == 0:
+        batches //= COMPACT_EVERY
+        for name, table in list(draft.tables.items()):
+            if table.partition_column is None and len(table.folders) >= COMPACT_EVERY:
+                draft.compact(name, newest=COMPACT_EVERY)
+
+
 class FeedConsumer(Consumer):
     """Follows a change feed on top of the ``current`` rows of its table, which must stand still.
 
@@ -105,9 +108,6 @@ class FeedConsumer(Consumer):
             ],
         )
 
-    def compacted(self, name: str, rows: DataFrame) -> DataFrame:
-        return tagged(self.feed.latest(rows), sign=1) if name == self.feed.versions_table else rows
-
     def _log_changes(self, draft: Draft, incoming: DataFrame) -> DataFrame:
         log, key = self.feed.versions_table, self.feed.target.key
         held = self.initial

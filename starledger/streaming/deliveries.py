@@ -16,8 +16,10 @@ from starledger.storage.files import move_if_present
 from starledger.storage.scratch import scratch_folder
 
 
-def landing_stream(spark: SparkSession, table: TableSchema, folder: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, read with the schema of ``table``."""
+def landing_stream(
+    spark: SparkSession, table: TableSchema, folder: str, **options: str
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``folder``, as rows of ``table``."""
     reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options)
     return reader.parquet(folder)
 

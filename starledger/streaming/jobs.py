@@ -51,7 +51,9 @@ def stream_ticket_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the customer dimension at its current state from the customer feed."""
     sources = Sources.from_folder(spark, source_dir)
-    job = CustomerDimension(sources[CUSTOMERS], DEFAULT_CALENDAR, scratch_folder(spark, "customers"))
+    job = CustomerDimension(
+        sources[CUSTOMERS], DEFAULT_CALENDAR, scratch_folder(spark, "customers")
+    )
     replay(sources, [CUSTOMER_FEED], job.start)
     return job.result()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
 from starledger.plans.measures import COMPLETED, PAID
+from starledger.session import side_by_side
 from starledger.sources.schemas import ORDERS, PAYMENTS
 from starledger.storage.releases import Draft
 from starledger.streaming.consumer import Consumer
@@ -39,21 +40,28 @@ class PaymentMatcher(Consumer):
     def seed(self, draft: Draft) -> None:
         empty = (local_table(self.spark, [], table.ddl) for table in (ORDERS, PAYMENTS))
         nothing = orders_and_payments(*empty)
-        draft.declare("attempts", nothing)
+        draft.declare("waiting", nothing.select(*_PAYMENT))
         draft.declare("matches", self._matches(nothing))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         draft.append("orders_seen", batch.where(F.isnull("payment_id")).select(*_ORDER))
-        waiting = draft.read("attempts").where(F.isnull("completed"))
-        arrived = batch.where(F.col("payment_id").isNotNull())
-        payments = waiting.select(*_PAYMENT).unionByName(arrived.select(*_PAYMENT))
-        draft.replace("attempts", payments.join(draft.read("orders_seen"), "order_id", "left"))
-        draft.append("matches", self._matches(draft.read("attempts")))
+        arrived = batch.where(F.col("payment_id").isNotNull()).select(*_PAYMENT)
+        payments = draft.read("waiting").unionByName(arrived)
+        # An inner join, so that a few payments can be broadcast against all the orders.
+        draft.replace("decided", payments.join(draft.read("orders_seen"), "order_id"))
+        decided = draft.read("decided")
+        side_by_side(
+            self.spark,
+            [
+                lambda: draft.append("matches", self._matches(decided)),
+                lambda: draft.replace("waiting", payments.join(decided, "payment_id", "left_anti")),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.published().read("matches")
 
-    def _matches(self, attempts: DataFrame) -> DataFrame:
+    def _matches(self, pairs: DataFrame) -> DataFrame:
         days = F.datediff("payment_date", "order_date")
-        in_time = attempts.where(F.col("completed") & days.between(0, self.max_days))
+        in_time = pairs.where(F.col("completed") & days.between(0, self.max_days))
         return in_time.select(*_MATCH, days.alias("days_to_pay"))

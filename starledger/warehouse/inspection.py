@@ -12,7 +12,7 @@ from starledger.operators.frames import each_dimension, first_reason, tagged, un
 from starledger.plans.kpis import KPIS, Kpi
 from starledger.plans.layout import FACT_SALES, KPI_TABLES, LABEL_COLUMNS, RowTable
 from starledger.plans.star import every_grain
-from starledger.sources.feeds import ORDER_FEED, Feed
+from starledger.sources.feeds import Feed
 from starledger.sources.schemas import ORDERS, TableSchema
 from starledger.warehouse.reader import Warehouse
 
@@ -28,7 +28,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         .agg(F.sum("amount").alias("net_revenue"))
     )
     net_revenue = F.when(F.col("table_name").isin(list(revenue)), or_zero("net_revenue"))
-    return warehouse.row_counts().join(totals, "table_name", "left").withColumn("net_revenue", net_revenue)
+    return warehouse.row_counts().join(totals, "table_name", "left").withColumn(
+        "net_revenue", net_revenue
+    )
 
 
 def member_usage(warehouse: Warehouse) -> DataFrame:
@@ -39,7 +41,9 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
         )
         for table in warehouse.held_row_tables
     )
-    return members.groupBy("dimension", "label").count().toDF("dimension", "member_key", "row_count")
+    return members.groupBy("dimension", "label").count().toDF(
+        "dimension", "member_key", "row_count"
+    )
 
 
 def member_changes(before: Warehouse, after: Warehouse) -> DataFrame:
@@ -63,33 +67,35 @@ def kpis_before_and_after(
 
 
 def line_changes(before: Warehouse, after: Warehouse) -> DataFrame:
-    """The lines that merging the order feed ``inserted``, ``updated`` or ``deleted``.
+    """The lines that one update ``inserted``, ``updated`` or ``deleted``.
 
-    A line shows its order as it now is, or as it was if the line is gone. Only the lines of
-    orders that have a feed version are compared.
+    A line shows its order as it now is, or as it was if the line is gone.
     """
-    versions = after.release.read(ORDER_FEED.versions_table)
-
-    def lines(warehouse: Warehouse, name: str) -> DataFrame:
-        rows = warehouse.table(FACT_SALES.name).join(versions, "order_id", "left_semi")
-        rows = _in_source_terms(warehouse, FACT_SALES, rows, ORDERS, ["order_item_id", "net_revenue"])
-        return rows.select("order_item_id", F.struct(*ORDERS.columns, "net_revenue").alias(name))
-
-    old, new = F.col("old"), F.col("new")
-    action = first_reason({"inserted": old.isNull(), "deleted": new.isNull(), "updated": old != new})
-    return (
-        lines(before, "old")
-        .join(lines(after, "new"), "order_item_id", "full")
-        .select("order_item_id", action.alias("action"), F.coalesce(new, old).alias("line"))
-        .dropna(subset="action")
-        .select("order_item_id", "action", "line.*")
-    )
+
+    def described(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+        columns = ["order_item_id", "action", *ORDERS.columns, "net_revenue"]
+        return _in_source_terms(warehouse, FACT_SALES, lines, ORDERS, columns).select(columns)
+
+    updated = after.release.version > before.release.version
+    if not updated or FACT_SALES.changes_table not in after.release:
+        return described(after, tagged(after.table(FACT_SALES.name), action="").where(F.lit(False)))
+
+    changes = after.release.added(FACT_SALES.changes_table)
+    gone = F.isnull("new")
+    action = first_reason({"inserted": F.isnull("old"), "deleted": gone}).otherwise("updated")
+    deleted = described(before, changes.where(gone).select(action.alias("action"), "old.*"))
+    others = described(after, changes.where(~gone).select(action.alias("action"), "new.*"))
+    return others.unionByName(deleted)
 
 
 def rows_with_origin(warehouse: Warehouse, fact: RowTable, feed: Feed) -> DataFrame:
     """A fact as source rows with their ``customer_id``, and whether each came ``from_feed``."""
-    rows = _in_source_terms(warehouse, fact, warehouse.table(fact.name), feed.target, ["customer_id"])
-    versions = warehouse.release.read(feed.versions_table).select(fact.id, F.lit(True).alias("from_feed"))
+    rows = _in_source_terms(
+        warehouse, fact, warehouse.table(fact.name), feed.target, ["customer_id"]
+    )
+    versions = warehouse.release.read(feed.versions_table).select(
+        fact.id, F.lit(True).alias("from_feed")
+    )
     return rows.join(versions, fact.id, "left").fillna({"from_feed": False})
 
 

@@ -23,7 +23,14 @@ from starledger.plans.layout import (
     RowTable,
 )
 from starledger.plans.measures import MEASURES
-from starledger.sources.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PAYMENT_FEED, TICKET_FEED, Feed
+from starledger.sources.feeds import (
+    CUSTOMER_FEED,
+    FEEDS,
+    ORDER_FEED,
+    PAYMENT_FEED,
+    TICKET_FEED,
+    Feed,
+)
 from starledger.sources.tables import Sources
 from starledger.storage.scratch import scratch_folder
 from starledger.warehouse import inspection
@@ -48,7 +55,9 @@ def build_warehouse(
 ) -> DataFrame:
     """Publish all 19 tables, register them for SQL, and list their sizes and revenue totals."""
     folder = folder or scratch_folder(spark, "warehouse")
-    warehouse = load_warehouse(Sources.from_folder(spark, source_dir), Calendar(start, days), folder)
+    warehouse = load_warehouse(
+        Sources.from_folder(spark, source_dir), Calendar(start, days), folder
+    )
     create_views(warehouse)
     return inspection.control_totals(warehouse)
 
@@ -79,7 +88,9 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, folder = Sources.from_folder(spark, source_dir), scratch_folder(spark, "warehouse")
 
     def visible(stage: str) -> DataFrame:
-        return tagged(Warehouse.open(spark, folder).row_counts([DIM_DATE, *ROW_TABLES]), stage=stage)
+        return tagged(
+            Warehouse.open(spark, folder).row_counts([DIM_DATE, *ROW_TABLES]), stage=stage
+        )
 
     load_warehouse(sources, FIRST_QUARTER, folder)
     WarehouseLoad(sources, DEFAULT_CALENDAR, folder, run_id="reload").run_through("facts")
@@ -89,7 +100,7 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_next_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The nightly run: add the last day to yesterday's warehouse; list every KPI before and after."""
+    """The nightly run: add a day to yesterday's warehouse; list every metric before and after."""
     sources, today = Sources.from_folder(spark, source_dir), DEFAULT_CALENDAR.end
     until_yesterday = DEFAULT_CALENDAR.through(today - timedelta(days=1))
     before = load_warehouse(sources, until_yesterday, scratch_folder(spark, "warehouse"))
@@ -206,7 +217,9 @@ def restate_revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the order and customer feeds and list every stored revenue figure that changed."""
     revenue = [kpi for kpi in KPIS.values() if kpi.measure == MEASURES["net_revenue"]]
     before, after = _load_and_merge(
-        spark, source_dir, [ORDER_FEED, CUSTOMER_FEED], tables=[FACT_SALES.name, *_KPI_FACTS], kpis=revenue
+        spark, source_dir, [ORDER_FEED, CUSTOMER_FEED], tables=[
+            FACT_SALES.name, *_KPI_FACTS
+        ], kpis=revenue
     )
     figures = inspection.kpis_before_and_after(before, after, revenue).drop("period_end")
     return figures.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -8,24 +8,18 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from starledger.operators.frames import union_all
-from starledger.operators.numbering import id_numbering
+from starledger.operators.numbering import IdNumbering
 from starledger.periods import Calendar
 from starledger.plans import keyed
-from starledger.plans.kpis import KPIS, Kpi, additive_terms, terms_by_table
-from starledger.plans.layout import (
-    KPI_TABLES,
-    LOOKUPS,
-    ROW_TABLES,
-    TABLE_NAMES,
-    RowTable,
-)
+from starledger.plans.kpis import KPIS, Kpi
+from starledger.plans.layout import ENTITY_DIMENSIONS, TABLE_NAMES, TRANSACTION_FACTS, RowTable
 from starledger.plans.star import SourceStar
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
-from starledger.sources.schemas import OPERATIONAL_TABLES, TableSchema
 from starledger.sources.tables import Sources
 from starledger.storage.scratch import materialize
 from starledger.warehouse.reader import Warehouse
+from starledger.warehouse.scope import LoadScope
 from starledger.warehouse.writer import WarehouseWriter
 
 STAGES = ("lookups", "entities", "facts", "kpis")
@@ -42,8 +36,8 @@ class WarehouseLoad:
     """Rebuilds the warehouse in ``folder``. Readers see the previous one until it is published.
 
     The calendar, entities, facts and KPI facts are replaced, and lookups only gain members, so
-    their keys never change. The sources are taken as the whole truth: feed versions merged
-    earlier are forgotten.
+    their keys never change. The sources must not change during the load, and are taken as the
+    whole truth: feed versions that were merged earlier are forgotten.
 
     Args:
         tables: Load only these tables, what they depend on and what the warehouse already holds.
@@ -62,57 +56,47 @@ class WarehouseLoad:
         folder: str,
         *,
         tables: Collection[str] = TABLE_NAMES,
-        kpis: Collection[Kpi] = KPIS.values(),
+        kpis: Collection[Kpi] = tuple(KPIS.values()),
         reset: bool = False,
         validate: bool = True,
         run_id: str | None = None,
     ) -> None:
         if unknown := set(tables) - set(TABLE_NAMES):
             raise ValueError(f"Not warehouse tables: {', '.join(sorted(unknown))}.")
-        self.sources, self.validate, self.run_id = sources, validate, run_id
+        self.sources = sources
+        self.validate = validate
+        self.run_id = run_id
+        self.unstored = SourceStar(sources, calendar)
+
         current = Warehouse.open(sources.spark, folder)
-        names = set(tables) if reset else {*tables, *current.release.tables}
-        kpis = set(kpis) if reset else {*kpis, *current.held_kpis}
-
-        self.kpi_tables = [table for table in KPI_TABLES.values() if table.name in names]
-        kpis = {*kpis, *additive_terms(kpis)} if self.kpi_tables else set()
-        for table in ROW_TABLES.values():
-            if table.name in names:
-                names.update(parent.name for parent in table.parents)
-        self.row_tables = [table for table in ROW_TABLES.values() if table.name in names]
-        names.update(lookup.table for table in self.row_tables for lookup in table.lookups)
-        names.update(kpi.lookup.table for kpi in kpis if kpi.lookup)
-        self.lookups = [lookup for lookup in LOOKUPS.values() if lookup.table in names]
-
-        draft = current.release.draft()
-        draft.keep_only([] if reset else [lookup.table for lookup in self.lookups])
-        draft.properties = {"reset": reset, "tables": [name for name in TABLE_NAMES if name in names]}
-        self.writer = WarehouseWriter(draft)
+        if not reset:
+            tables, kpis = {*tables, *current.release.tables}, {*kpis, *current.held_kpis}
+        self.scope = LoadScope.covering(tables, kpis)
+
+        self.draft = current.release.draft()
+        self.draft.keep_only([] if reset else [lookup.table for lookup in self.scope.lookups])
+        self.draft.properties = {"reset": reset, "scope": self.scope.table_names}
+        self.writer = WarehouseWriter(self.draft)
         self.writer.set_calendar(calendar)
-        self.writer.set_kpis(kpis)
-        self.unstored, self.terms = SourceStar(sources, calendar), terms_by_table(self.writer.held_kpis)
-        self._numbering, self._daily_values = cache(self._count_ids), cache(self._aggregate_days)
-        self.finished: list[str] = []
-        if run_id is not None and (saved := draft.saved(run_id)):
-            finished = saved.properties.pop("finished")
-            if saved.properties == draft.properties:
-                draft.tables, self.finished = saved.tables, finished
+        self.writer.set_kpis(self.scope.kpis)
+        self.stages_done = 0 if run_id is None else self.draft.resume(run_id)
+
+        self._numbering = cache(self._count_ids)
+        self._daily_values = cache(self._aggregate_days)
 
     def run_through(self, last_stage: str) -> None:
         """Write the tables of every stage up to ``last_stage``, without publishing them."""
-        draft = self.writer.release
         actions_of = {
             "lookups": self._lookup_actions,
-            "entities": partial(self._row_actions, facts=False),
-            "facts": partial(self._row_actions, facts=True),
+            "entities": partial(self._row_actions, ENTITY_DIMENSIONS),
+            "facts": partial(self._row_actions, TRANSACTION_FACTS),
             "kpis": self._kpi_actions,
         }
-        for stage in STAGES[len(self.finished) : STAGES.index(last_stage) + 1]:
-            side_by_side(draft.spark, actions_of[stage]())
-            self.finished.append(stage)
+        for stage in STAGES[self.stages_done : STAGES.index(last_stage) + 1]:
+            side_by_side(self.draft.spark, actions_of[stage]())
+            self.stages_done += 1
             if self.run_id is not None:
-                draft.properties["finished"] = self.finished
-                draft.save(self.run_id)
+                self.draft.save(self.run_id, self.stages_done)
 
     def publish(self) -> Warehouse:
         """Finish the remaining stages and publish all tables at once."""
@@ -120,39 +104,37 @@ class WarehouseLoad:
         return self.writer.publish()
 
     def _lookup_actions(self) -> Iterator[Action]:
+        scope = self.scope
         if self.validate:
-            yield partial(require_valid, self.sources, self._inputs())
-        if self.lookups:
-            labels = keyed.source_labels(self.sources, self.lookups)
-            yield partial(self.writer.add_members, self.lookups, labels)
+            yield partial(require_valid, self.sources, scope.inputs)
+        if scope.lookups:
+            labels = keyed.source_labels(self.sources, scope.lookups)
+            yield partial(self.writer.add_members, scope.lookups, labels)
         yield self.writer.write_dates
         yield self.writer.write_catalogue
-        # Later stages need these, but they need only the sources, so they can start now.
-        yield from (partial(self._numbering, table) for table in self.row_tables)
-        yield from (partial(self._daily_values, t) for t in self.terms if t not in self.row_tables)
 
-    def _row_actions(self, facts: bool) -> list[Action]:
-        return [partial(self._load_rows, table) for table in self.row_tables if table.is_fact == facts]
+        # Later stages use these results, but they depend only on the sources and can start now.
+        for table in scope.row_tables:
+            yield partial(self._numbering, table)
+        for table in scope.terms.keys() - scope.row_tables:
+            yield partial(self._daily_values, table)
 
-    def _load_rows(self, table: RowTable) -> None:
-        numbered = self._numbering(table)(self.writer.loadable(table, self.sources), table.key)
-        self.writer.replace_rows(table, keyed.stored_rows(table, numbered, self.writer.table))
+    def _row_actions(self, tables: Collection[RowTable]) -> list[Action]:
+        return [partial(self._load_rows, each) for each in self.scope.row_tables if each in tables]
 
-    def _kpi_actions(self) -> list[Action]:
-        parts = side_by_side(self.writer.spark, (partial(self._daily_values, t) for t in self.terms))
-        return [partial(self.writer.write_kpis, table, union_all(parts)) for table in self.kpi_tables]
+    def _kpi_actions(self) -> Iterator[Action]:
+        per_table = (partial(self._daily_values, table) for table in self.scope.terms)
+        values = side_by_side(self.draft.spark, per_table)
+        for table in self.scope.kpi_tables:
+            yield partial(self.writer.write_kpis, table, union_all(values))
+
+    def _load_rows(self, table: RowTable) -> None:
+        rows = self._numbering(table).apply(self.writer.loadable(table, self.sources), table.key)
+        self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
 
-    def _count_ids(self, table: RowTable) -> Callable[[DataFrame, str], DataFrame]:
-        return id_numbering(self.unstored.select(table, table.id))
+    def _count_ids(self, table: RowTable) -> IdNumbering:
+        return IdNumbering(self.unstored.select(table, table.id))
 
     def _aggregate_days(self, table: RowTable) -> DataFrame:
-        star = self.writer if table in self.row_tables else self.unstored
-        return materialize(star.daily_values(self.terms[table]))
-
-    def _inputs(self) -> list[TableSchema]:
-        """The operational tables that this load reads."""
-        built = [*self.row_tables, *terms_by_table(self.writer.held_kpis)]
-        built += [parent for table in built for parent in table.parents]
-        used = {source for table in built for source in table.inputs}
-        used |= {lookup.source for lookup in self.lookups}
-        return [table for table in OPERATIONAL_TABLES if table in used]
+        star = self.writer if table in self.scope.row_tables else self.unstored
+        return materialize(star.daily_values(self.scope.terms[table]))

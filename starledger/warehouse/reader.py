@@ -131,7 +131,9 @@ class Warehouse(Star):
                 rows = rows.join(self.select(parent, parent.key, *wanted), parent.key)
         return rows.select(*dict.fromkeys(columns))
 
-    def daily_values(self, terms: Sequence[Kpi], date_keys: Collection[int] | None = None) -> DataFrame:
+    def daily_values(
+        self, terms: Sequence[Kpi], date_keys: Collection[int] | None = None
+    ) -> DataFrame:
         """``full_date, kpi_name, label, value`` of additive KPIs that share a table, from its rows.
 
         Rows are added up by key, and only the totals are labelled.
@@ -158,7 +160,8 @@ class Warehouse(Star):
         # At most one slice key of a row is above the total member's.
         member = F.greatest(*(lookup.key for lookup in SLICE_LOOKUPS))
         name = F.element_at(F.lit(list(KPIS)), F.col("kpi_key").cast("int"))
-        return self._with_member_labels(rows.withColumns({"kpi_name": name, "member": member}), kpis).select(
+        rows = rows.withColumns({"kpi_name": name, "member": member})
+        return self._with_member_labels(rows, kpis).select(
             date_from_key(table.start_key).alias("period_start"),
             date_from_key(table.end_key).alias("period_end"),
             "kpi_name",
@@ -175,7 +178,9 @@ class Warehouse(Star):
         ]
         if not labels:
             return tagged(rows, label=TOTAL_LABEL)
-        return rows.join(union_all(labels), ["kpi_name", "member"], "left").fillna({"label": TOTAL_LABEL})
+        return rows.join(union_all(labels), ["kpi_name", "member"], "left").fillna(
+            {"label": TOTAL_LABEL}
+        )
 
     def _read(self, name: str) -> DataFrame:
         if name not in self.release:

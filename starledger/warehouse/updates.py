@@ -3,11 +3,12 @@
 An update works out which source rows are affected, sends only those through the load rule,
 rewrites only the months that held them and recomputes KPIs only for the days they touch. The
 result has the rows and KPI values of a full reload, while surrogate keys stay as they were.
+What an update changed in a table is published beside it, as ``<table>_changes``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_key
 from starledger.functions.money import or_zero
-from starledger.operators.frames import any_of, each_dimension, union_all
-from starledger.operators.numbering import id_numbering
+from starledger.operators.frames import each_dimension, union_all
+from starledger.operators.numbering import IdNumbering
 from starledger.periods import DateRange
 from starledger.plans import keyed
 from starledger.plans.kpis import terms_by_table
@@ -26,29 +27,14 @@ from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.feeds import FEEDS, Feed
 from starledger.sources.merge import record_delivery
-from starledger.sources.schemas import (
-    CUSTOMERS,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    TICKETS,
-    TableSchema,
-)
+from starledger.sources.schemas import TableSchema
 from starledger.sources.tables import Sources
 from starledger.storage.releases import Draft
-from starledger.storage.scratch import materialize
+from starledger.storage.scratch import materialize, materialize_each
+from starledger.warehouse.impact import affected_rows
 from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.writer import WarehouseWriter
 
-# The tables whose changes reach a source's rows. The order that a ticket names is not one.
-_DEPENDS_ON = {
-    ORDERS: (CUSTOMERS,),
-    ORDER_ITEMS: (ORDERS, PRODUCTS),
-    PAYMENTS: (ORDERS,),
-    TICKETS: (CUSTOMERS,),
-}
-
 
 def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Warehouse:
     """Add the days up to ``through``. Nothing happens if the calendar already reaches that far.
@@ -68,7 +54,7 @@ def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Wa
         for source in _inputs(warehouse)
         if source.date_column
     }
-    _reload(writer, sources, _materialize_all(changed))
+    _reload(writer, sources, materialize_each(changed))
     return writer.publish()
 
 
@@ -83,9 +69,8 @@ def merge_feeds(
     """
     writer = _begin_update(warehouse)
     draft, inputs = writer.release, _inputs(warehouse)
-    recorded = side_by_side(
-        writer.spark, (partial(record_delivery, draft, *delivery) for delivery in deliveries.items())
-    )
+    recordings = (partial(record_delivery, draft, *delivery) for delivery in deliveries.items())
+    recorded = side_by_side(writer.spark, recordings)
     if draft.tables == warehouse.release.tables:
         return warehouse
     changed = {
@@ -124,7 +109,8 @@ def _begin_update(warehouse: Warehouse) -> WarehouseWriter:
 
 
 def _inputs(warehouse: Warehouse) -> list[TableSchema]:
-    return list(dict.fromkeys(source for table in warehouse.held_row_tables for source in table.inputs))
+    tables = warehouse.held_row_tables
+    return list(dict.fromkeys(source for table in tables for source in table.inputs))
 
 
 def _with_merged_versions(sources: Sources, draft: Draft) -> Sources:
@@ -137,24 +123,16 @@ def _with_merged_versions(sources: Sources, draft: Draft) -> Sources:
     )
 
 
-def _materialize_all(frames: Mapping[TableSchema, DataFrame]) -> dict[TableSchema, DataFrame]:
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    stored = side_by_side(spark, (partial(materialize, rows) for rows in frames.values()))
-    return dict(zip(frames, stored, strict=True))
-
-
 def _reload(
     writer: WarehouseWriter, sources: Sources, changed: Mapping[TableSchema, DataFrame]
 ) -> None:
     """Bring the draft up to date with ``sources``, given the ids of the rows that changed."""
-    affected = _affected_rows(sources, changed, _inputs(writer))
+    affected = affected_rows(sources, changed, _inputs(writer))
     scope = sources.replace(affected)
-    checks = [partial(require_valid, scope, list(affected))]
+    actions = [partial(require_valid, scope, list(affected))]
     if lookups := [lookup for lookup in writer.held_lookups if lookup.source in affected]:
-        checks.append(partial(writer.add_members, lookups, keyed.source_labels(scope, lookups)))
-    side_by_side(writer.spark, checks)
+        actions.append(partial(writer.add_members, lookups, keyed.source_labels(scope, lookups)))
+    side_by_side(writer.spark, actions)
 
     touched_days: dict[RowTable, set[int]] = {}
     for stage in (ENTITY_DIMENSIONS, TRANSACTION_FACTS):
@@ -165,81 +143,52 @@ def _reload(
         _restate_kpis(writer, touched_days)
 
 
-def _affected_rows(
-    sources: Sources, changed: Mapping[TableSchema, DataFrame], inputs: Sequence[TableSchema]
-) -> dict[TableSchema, DataFrame]:
-    """The source rows that changed or hang on a changed row, and the orders needed to load them.
-
-    Every set is stored before it is used, so that Spark sees its size and can scan the large
-    tables against a broadcast instead of shuffling them.
-    """
-    changed = dict(changed)
-
-    def reached(source: TableSchema) -> DataFrame | None:
-        causes = [cause for cause in (source, *_DEPENDS_ON.get(source, ())) if cause in changed]
-        return _matching_any(sources[source], [changed[c] for c in causes]) if causes else None
-
-    orders = reached(ORDERS) if ORDERS in inputs else None
-    if orders is not None:
-        orders = materialize(orders)
-        changed[ORDERS] = orders.select("order_id")
-    others = {source: reached(source) for source in inputs if source is not ORDERS}
-    affected = _materialize_all({s: rows for s, rows in others.items() if rows is not None})
-
-    # A changed product or payment leads to orders that did not change themselves.
-    children = [child for child, own in ((ORDER_ITEMS, PRODUCTS), (PAYMENTS, PAYMENTS))
-                if child in affected and own in changed]
-    if children:
-        named = [affected[child] for child in children] + ([] if orders is None else [orders])
-        order_ids = union_all(rows.select("order_id") for rows in named).distinct()
-        orders = materialize(sources[ORDERS].join(order_ids, "order_id", "left_semi"))
-    return affected if orders is None else {**affected, ORDERS: orders}
-
-
-def _matching_any(rows: DataFrame, id_sets: Sequence[DataFrame]) -> DataFrame:
-    """The rows that name an id from any of the one-column, duplicate-free ``id_sets``."""
-    marked = rows
-    for ids in id_sets:
-        (column,) = ids.columns
-        marked = marked.join(ids.withColumn(f"_{column}", F.lit(True)), column, "left")
-    return marked.where(any_of(F.col(f"_{ids.columns[0]}") for ids in id_sets)).select(rows.columns)
-
-
 def _reload_rows(writer: WarehouseWriter, table: RowTable, scope: Sources) -> set[int]:
-    """Replace the stored rows of the ids in ``scope``. Returns their old and new date keys."""
-    stored, ids = writer.table(table.name), scope[table.source].select(table.id)
-    old = stored.join(ids, table.id, "left_semi").select(
-        table.id, table.key, F.col(table.date_key).alias("old_date_key")
-    )
-    delta = materialize(writer.loadable(table, scope).join(old, table.id, "full"))
-    loading = delta.where(F.col("full_date").isNotNull())
-    newcomers = loading.where(F.isnull(table.key)).drop(table.key)
-    (old_days, new_days), (last_key,), number = side_by_side(
+    """Reload the ids in ``scope``. Returns the old and new date keys of the rows that differ."""
+    stored = writer.table(table.name)
+    changes = _record_changes(writer, table, scope)
+    entering = changes.where(F.col("new").isNotNull()).select(table.key, "new.*")
+    unkeyed = entering.where(F.isnull(table.key)).drop(table.key)
+    days = (F.collect_set(f"{side}.{table.date_key}") for side in ("old", "new"))
+    (old_days, new_days), (last_key,), numbering = side_by_side(
         writer.spark,
         [
-            delta.agg(F.collect_set("old_date_key"), F.collect_set(date_key("full_date"))).first,
+            changes.agg(*days).first,
             stored.agg(or_zero(F.max(table.key))).first,
-            partial(id_numbering, newcomers.select(table.id)),
+            partial(IdNumbering, unkeyed.select(table.id)),
         ],
     )
-    if not old_days and not new_days:
-        return set()
-
-    added = number(newcomers, table.key).withColumn(table.key, F.col(table.key) + last_key)
-    numbered = loading.where(F.col(table.key).isNotNull()).unionByName(added)
-    fresh = keyed.stored_rows(table, numbered, writer.table)
+    fresh = entering.dropna(subset=table.key).unionByName(
+        numbering.apply(unkeyed, table.key, after=last_key)
+    )
 
-    if not old_days:
-        writer.append_rows(table, fresh)
-    elif table.is_fact:
+    if old_days and table.is_fact:
         months = {day // 100 for day in old_days}
-        survivors = writer.rows_in_months(table, months).join(ids, table.id, "left_anti")
+        survivors = writer.rows_in_months(table, months).join(changes, table.id, "left_anti")
         writer.append_rows(table, fresh.unionByName(survivors), replacing=months)
-    else:
-        writer.replace_rows(table, fresh.unionByName(stored.join(ids, table.id, "left_anti")))
+    elif old_days:
+        writer.replace_rows(table, fresh.unionByName(stored.join(changes, table.id, "left_anti")))
+    elif new_days:
+        writer.append_rows(table, fresh)
     return {*old_days, *new_days}
 
 
+def _record_changes(writer: WarehouseWriter, table: RowTable, scope: Sources) -> DataFrame:
+    """Store the id, key and ``old`` and ``new`` content of every row that the update changes.
+
+    Most affected rows turn out the same, like the payments of an order that only changed its
+    status, and so cause no rewrite.
+    """
+    content = F.struct(*table.columns[1:])
+    old = writer.table(table.name).join(scope[table.source], table.id, "left_semi")
+    new = keyed.stored_rows(table, writer.loadable(table, scope), writer.table)
+    pairs = old.select(table.id, table.key, content.alias("old")).join(
+        new.select(table.id, content.alias("new")), table.id, "full"
+    )
+    writer.release.replace(table.changes_table, pairs.where(~F.col("old").eqNullSafe(F.col("new"))))
+    return writer.release.read(table.changes_table)
+
+
 def _restate_kpis(writer: WarehouseWriter, touched_days: Mapping[RowTable, set[int]]) -> None:
     """Recompute the touched days from the facts, keep the other days, and roll up again."""
     parts = []
@@ -250,4 +199,5 @@ def _restate_kpis(writer: WarehouseWriter, touched_days: Mapping[RowTable, set[i
         if days:
             parts.append(writer.daily_values(terms, days))
     values = materialize(union_all(parts))
-    side_by_side(writer.spark, (partial(writer.write_kpis, t, values) for t in writer.held_kpi_tables))
+    writes = (partial(writer.write_kpis, table, values) for table in writer.held_kpi_tables)
+    side_by_side(writer.spark, writes)

@@ -16,7 +16,11 @@ from starledger.plans.layout import (
 )
 from starledger.warehouse.reader import Warehouse
 
-FACT_VIEWS = {"star_sales": FACT_SALES, "star_payments": FACT_PAYMENTS, "star_support": FACT_TICKETS}
+FACT_VIEWS = {
+    "star_sales": FACT_SALES,
+    "star_payments": FACT_PAYMENTS,
+    "star_support": FACT_TICKETS,
+}
 KPI_VIEW = "star_kpis"
 
 

@@ -55,7 +55,9 @@ class WarehouseWriter(Warehouse):
 
     def loadable(self, table: RowTable, sources: Sources) -> DataFrame:
         """The source rows that load, given this draft's calendar, customers and products."""
-        return loaded_rows(table, sources, self.calendar.span, lambda parent: self.table(parent.name))
+        return loaded_rows(
+            table, sources, self.calendar.span, lambda parent: self.table(parent.name)
+        )
 
     def replace_rows(self, table: RowTable, rows: DataFrame) -> None:
         """Make ``rows``, in their stored form, the whole table."""
@@ -63,7 +65,9 @@ class WarehouseWriter(Warehouse):
             table.name, _laid_out(table, rows), MONTH_PARTITION if table.is_fact else None
         )
 
-    def append_rows(self, table: RowTable, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+    def append_rows(
+        self, table: RowTable, rows: DataFrame, replacing: Collection[int] = ()
+    ) -> None:
         """Add ``rows`` to a table, in place of the ``yyyymm`` partitions in ``replacing``."""
         self.release.append(table.name, _laid_out(table, rows), replacing)
 

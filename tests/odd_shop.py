@@ -33,20 +33,39 @@ LABELS = ["all", "All", " all", "", " ", "b", "B ", "\tb", "é", "é", "～", "
 CHOICES = {
     "status": ["active", "inactive", "Inactive"],
     "product_status": ["active", "retired"],
-    "order_status": [*["completed"] * 6, "returned", "returned", "Completed", "completed ", "pending"],
+    "order_status": [
+        *["completed"] * 6,
+        "returned",
+        "returned",
+        "Completed",
+        "completed ",
+        "pending",
+    ],
     "payment_status": ["paid", "paid", "paid", "refunded", "Paid", "failed"],
     "ticket_status": ["open", "open", "Open", "solved"],
     "product_name": [*LABELS, "a|b", 'say "x"', "long " * 900, *(f"item {n}" for n in range(25))],
     "quantity": [1, 1, 1, 2, 3, 0, -1, -2, 1_000_000],
-    "discount_rate": [Decimal(rate) for rate in ("0", "0", "0.5", "0.3333", "1", "1.25", "-0.0001")],
+    "discount_rate": [
+        Decimal(rate) for rate in ("0", "0", "0.5", "0.3333", "1", "1.25", "-0.0001")
+    ],
 }
-AMOUNTS = [Decimal(amount) for amount in ("0", "0.01", "0.03", "10", "10", "19.99", "-4.05", "99999.99")]
+AMOUNTS = [
+    Decimal(amount) for amount in ("0", "0.01", "0.03", "10", "10", "19.99", "-4.05", "99999.99")
+]
 
 # Deliberately corrupted field values.
 BAD_FIELDS = [
     *("", " 1", "1 ", "1\n", "+1", "-0", "007", "1e3", "1.", ".5", "1.5", "1.555", "9.99999", "١"),
     *("9" * 18, "9" * 19, "10.0", "12345678901.00", "0000000000000001.5", "a|b", '"quoted'),
-    *("2025-02-30", "2024-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2025-1-1", "01.02.2025"),
+    *(
+        "2025-02-30",
+        "2024-02-29",
+        "0000-01-01",
+        "0001-01-01",
+        "1582-10-10",
+        "2025-1-1",
+        "01.02.2025",
+    ),
 ]
 
 
@@ -62,7 +81,9 @@ class OddShop:
         }
         self.tables |= {feed: self._feed(feed) for feed in FEEDS}
         self.tables[EXPORT_LINES] = [(line_id, *self._export_line()) for line_id in self._ids(900)]
-        self.tables[METRIC_REQUESTS] = [(request_id, *self._request()) for request_id in self._ids(150)]
+        self.tables[METRIC_REQUESTS] = [
+            (request_id, *self._request()) for request_id in self._ids(150)
+        ]
 
     def _ids(self, count: int) -> list[int]:
         ids = {0, -1, 2**63 - 1, -(2**63)}
@@ -141,9 +162,17 @@ class OddShop:
         ]
         if self.random.random() < 0.15:
             valid[2:] = [[], None, None, None, "previous_period", None, None, None]
-        broken = [pick([None, "Net_Revenue"]), "year", pick([[None], ["shipment_mode"]]), -(2**31), -1]
+        broken = [
+            pick([None, "Net_Revenue"]),
+            "year",
+            pick([[None], ["shipment_mode"]]),
+            -(2**31),
+            -1,
+        ]
         broken += [None, pick(["previous_period", "last_year"]), "value", "DESC", 0]
-        return tuple(bad if self.random.random() < 0.03 else good for good, bad in zip(valid, broken))
+        return tuple(
+            bad if self.random.random() < 0.03 else good for good, bad in zip(valid, broken)
+        )
 
     def _mostly(self, usual: str, *unusual: str | None) -> str | None:
         return self.random.choice(unusual) if self.random.random() < 0.08 else usual

@@ -83,14 +83,17 @@ def frame(spark: SparkSession, table: TableSchema, text: str) -> DataFrame:
     """Whitespace-separated rows of comma-separated fields. An empty field is null."""
     readers = [_READERS.get(kind, Decimal) for kind in table.columns.values()]
     rows = [
-        [read(field) if field else None for read, field in zip(readers, row.split(","), strict=True)]
+        [
+            read(field) if field else None
+            for read, field in zip(readers, row.split(","), strict=True)
+        ]
         for row in text.split()
     ]
     return local_table(spark, rows, table.ddl)
 
 
 def delivery(spark: SparkSession, feed: Feed, text: str) -> DataFrame:
-    """Feed rows written as ``change_id@hour:fields``, where the hour is when the change was made."""
+    """Feed rows written as ``change_id@hour:fields``, with the hour of the change."""
     rows = []
     for row in text.split():
         envelope, fields = row.split(":")
@@ -102,4 +105,6 @@ def delivery(spark: SparkSession, feed: Feed, text: str) -> DataFrame:
 def shop(spark: SparkSession, more: Mapping[TableSchema, str] | None = None) -> Sources:
     """The small shop, with ``more`` rows in some tables."""
     more = more or {}
-    return Sources(spark, lambda table: frame(spark, table, f"{ROWS.get(table, '')} {more.get(table, '')}"))
+    return Sources(
+        spark, lambda table: frame(spark, table, f"{ROWS.get(table, '')} {more.get(table, '')}")
+    )

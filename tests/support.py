@@ -38,7 +38,7 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def exact_rows(folder: str | Path, select: str) -> list[tuple]:
-    """The rows of a DuckDB statement that may use the shared definitions, such as ``sold_lines``."""
+    """The rows of a DuckDB statement that may use shared definitions such as ``sold_lines``."""
     with duckdb_over(folder) as connection:
         return connection.sql(with_shared_definitions(select)).fetchall()
 
@@ -107,7 +107,9 @@ def contents(star: Star) -> dict[str, list[tuple]]:
 
 def stored_tables(warehouse: Warehouse) -> dict[str, list[tuple]]:
     """Every stored row of a warehouse, keys included."""
-    return _collected(warehouse.spark, {name: warehouse.table(name) for name in warehouse.release.tables})
+    return _collected(
+        warehouse.spark, {name: warehouse.table(name) for name in warehouse.release.tables}
+    )
 
 
 def _collected(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, list[tuple]]:

@@ -34,10 +34,17 @@ def test_the_cube_counts_an_order_once_across_its_categories(star):
     january = sales.monthly_cube(star).where(
         "month_start = '2025-01-01' AND coalesce(country_code, segment_name, channel_name) IS NULL"
     )
-    assert rows_of(january, "category_name", "completed_orders") == [(None, 1), ("kitchen", 1), ("lighting", 1)]
+    assert rows_of(january, "category_name", "completed_orders") == [
+        (None, 1),
+        ("kitchen", 1),
+        ("lighting", 1),
+    ]
 
 
 def test_counts_and_windows_are_parameters(star):
-    assert rows_of(sales.shipment_mode_revenue(star, trailing_days=2)) == [("pickup", 40), ("standard", 30)]
+    assert rows_of(sales.shipment_mode_revenue(star, trailing_days=2)) == [
+        ("pickup", 40),
+        ("standard", 30),
+    ]
     assert rows_of(sales.leading_brands(star, count=2)) == [("acme", 87), ("zenith", 40)]
     assert rows_of(customers.best_customers(star, count=1)) == [(1, 2, 97)]

@@ -34,7 +34,9 @@ def test_load_append_merge_and_read(spark, sources, tmp_path, folder, run):
     assert run("merge", "payment_feed", *both) == ["Release 3 covers 2025-01-29 to 2025-02-04."]
 
     assert len(run("summary", *both)) == 23
-    assert run("ask", "Payments by method yesterday", *at)[0].endswith("card, payments_collected=31.00")
+    assert run("ask", "Payments by method yesterday", *at)[0].endswith(
+        "card, payments_collected=31.00"
+    )
     assert run("query", "net_revenue", "--by", "brand", "--limit", "1", *at) == [
         "kpi_date=2025-02-01, brand_name=acme, value=57.00"
     ]

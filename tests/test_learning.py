@@ -35,7 +35,8 @@ def cluster_fit(rows):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_tight_and_built_on_exact_features(spark, data_dir, scale):
     rows = rows_of(jobs.customer_value_clusters(spark, str(data_dir / scale)))
-    sql = "SELECT customer_id, DATE '2026-06-18' - max(dated), count(*), sum(net) FROM sold_orders GROUP BY 1"
+    sql = """SELECT customer_id, DATE '2026-06-18' - max(dated), count(*), sum(net)
+        FROM sold_orders GROUP BY customer_id"""
     assert [row[:4] for row in rows] == sorted(exact_rows(data_dir / scale, sql))
     settled, unexplained = cluster_fit(rows)
     print(scale, settled, unexplained)
@@ -75,7 +76,9 @@ def test_the_forecast_holds_up_against_the_recent_mean(spark, data_dir, scale, a
         sql = f"SELECT millionths / 1e6 FROM metric_days WHERE metric = '{metric}' ORDER BY dated"
         history = np.array(exact_rows(data_dir / scale, sql))[:, 0]
         assert list(days.kpi_date) == [CUTOFF + timedelta(days=n) for n in range(1, 29)]
-        assert np.allclose(days.actual, history[-28:]) and np.allclose(days.baseline, history[-56:-28].mean())
+        assert np.allclose(days.actual, history[-28:]) and np.allclose(
+            days.baseline, history[-56:-28].mean()
+        )
         errors = {name: (days[name] - days.actual).abs().sum() for name in ("forecast", "baseline")}
         print(scale, metric, errors["forecast"] / errors["baseline"])
         assert (days.forecast >= 0).all() and errors["forecast"] <= allowed * errors["baseline"]
@@ -91,7 +94,9 @@ def test_the_forecast_ignores_orders_after_the_cutoff(spark, data_dir):
 
 
 def test_a_forecast_can_reach_beyond_a_short_calendar(star):
-    rows = forecast_kpis(star, [KPIS["net_revenue"]], WEEK.end, horizon=7).orderBy("kpi_date").collect()
+    rows = forecast_kpis(
+        star, [KPIS["net_revenue"]], WEEK.end, horizon=7
+    ).orderBy("kpi_date").collect()
     assert [row.actual for row in rows] == [None] * 7
     assert np.allclose([row.forecast for row in rows], [38, 0, 0, 57, 0, 70, 0])
 
@@ -107,8 +112,10 @@ def test_return_scores_rank_held_out_orders_and_are_calibrated(spark, data_dir):
 
 def test_every_odd_order_is_scored_without_a_look_at_its_own_status(spark, odd_dir):
     scored = rows_of(jobs.predict_order_returns(spark, odd_dir))
-    sql = """SELECT order_id, order_status = 'returned' FROM shop_orders JOIN customers USING (customer_id)
-        WHERE order_status IN ('completed', 'returned') AND order_date BETWEEN '2026-03-01' AND '2026-06-18'"""
+    sql = """SELECT order_id, order_status = 'returned'
+        FROM shop_orders JOIN customers USING (customer_id)
+        WHERE order_status IN ('completed', 'returned')
+            AND order_date BETWEEN '2026-03-01' AND '2026-06-18'"""
     assert [row[:2] for row in scored] == sorted(exact_rows(odd_dir, sql))
     assert all(0 <= row[2] <= 1 for row in scored)
 
@@ -116,7 +123,9 @@ def test_every_odd_order_is_scored_without_a_look_at_its_own_status(spark, odd_d
     past = DateRange(DEFAULT_CALENDAR.start, date(2026, 2, 28))
     recent = DateRange(date(2026, 3, 1), DEFAULT_CALENDAR.end)
     status = F.col("order_status")
-    flipped = F.when(recent.holds("order_date") & (status == "completed"), "returned").otherwise(status)
+    flipped = F.when(
+        recent.holds("order_date") & (status == "completed"), "returned"
+    ).otherwise(status)
     all_returned = sources.replace({ORDERS: sources[ORDERS].withColumn("order_status", flipped)})
     rescored = rows_of(return_scores(all_returned, past, recent))
     assert np.allclose([row[2] for row in scored], [row[2] for row in rescored], atol=1e-4)

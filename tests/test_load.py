@@ -27,7 +27,14 @@ def test_rows_outside_the_calendar_drop_out_with_their_facts(warehouse):
     counts = dict(listed(warehouse.row_counts()))
     assert set(counts) == set(TABLE_NAMES) and len(counts) == 19
     assert [counts[name] for name in ("dim_date", "dim_kpi", "dim_customer")] == [7, 17, 2]
-    assert [counts[name] for name in TABLE_NAMES if name.startswith("fact")] == [7, 6, 3, 100, 44, 41]
+    assert [counts[name] for name in TABLE_NAMES if name.startswith("fact")] == [
+        7,
+        6,
+        3,
+        100,
+        44,
+        41,
+    ]
 
 
 def test_lookups_are_keyed_in_label_order_after_the_total_member(warehouse):
@@ -39,15 +46,19 @@ def test_lookups_are_keyed_in_label_order_after_the_total_member(warehouse):
 def test_the_calendar_and_the_catalogue_are_stored(warehouse):
     assert rows_of(warehouse.table("dim_date"))[3] == (20250201, day("02-01"), 2025, 2, 1)
     catalogue = dict(rows_of(warehouse.table("dim_kpi"), "kpi_key", "kpi_name"))
-    assert [catalogue[key] for key in (1, 7, 17)] == ["new_customers", "avg_order_value", "tickets_by_type"]
+    assert [catalogue[key] for key in (1, 7, 17)] == [
+        "new_customers",
+        "avg_order_value",
+        "tickets_by_type",
+    ]
 
 
 def test_tables_and_labelled_views_answer_sql(spark, warehouse):
     create_views(warehouse)
-    by_keys = """SELECT brand_name, sum(net_revenue) FROM fact_order_items JOIN dim_brand USING (brand_key)
-        WHERE order_status = 'completed' GROUP BY ALL"""
-    by_view = "SELECT brand_name, sum(net_revenue) FROM star_sales WHERE order_status = 'completed' GROUP BY ALL"
-    assert rows_of(spark.sql(by_keys)) == rows_of(spark.sql(by_view)) == [("acme", 125), ("zenith", 40)]
+    revenue = "SELECT brand_name, sum(net_revenue) FROM {} WHERE order_status = 'completed'"
+    for lines in ("star_sales", "fact_order_items JOIN dim_brand USING (brand_key)"):
+        by_brand = spark.sql(revenue.format(lines) + " GROUP BY brand_name")
+        assert rows_of(by_brand) == [("acme", 125), ("zenith", 40)]
 
 
 def test_a_full_load_of_odd_rows_matches_the_sql_of_each_table(odd_warehouse, odd_dir):
@@ -82,25 +93,35 @@ def test_a_warehouse_that_was_never_loaded_lists_zeros(spark, folder):
 
 def test_a_rerun_gives_the_same_tables_however_it_is_partitioned(fine_grained, own_warehouse):
     reloaded = load_warehouse(shop(fine_grained), WEEK, own_warehouse.folder)
-    assert reodd_warehouse.release.version == 2
+    assert reloaded.release.version == 2
     assert stored_tables(reloaded) == stored_tables(own_warehouse)
 
 
 def test_a_reload_keeps_lookup_keys_and_rebuilds_everything_that_is_held(spark, own_warehouse):
-    grown = load_warehouse(shop(spark, NEW_COUNTRY), WEEK, own_warehouse.folder, tables=["dim_customer"])
+    grown = load_warehouse(
+        shop(spark, NEW_COUNTRY), WEEK, own_warehouse.folder, tables=["dim_customer"]
+    )
     assert rows_of(grown.table("dim_country")) == [(1, "all"), (2, "DE"), (3, "US"), (4, "CH")]
-    assert rows_of(grown.table("dim_customer"), "customer_key", "customer_id") == [(1, 0), (2, 1), (3, 2)]
+    assert rows_of(grown.table("dim_customer"), "customer_key", "customer_id") == [
+        (1, 0),
+        (2, 1),
+        (3, 2),
+    ]
     assert rows_of(grown.table("fact_support_tickets"), "customer_key") == [(2,), (2,), (3,)]
 
 
 def test_a_reset_numbers_lookups_afresh_and_may_shorten_the_calendar(spark, own_warehouse):
-    rebuilt = load_warehouse(shop(spark, NEW_COUNTRY), Calendar(WEEK.start, 2), own_warehouse.folder, reset=True)
+    rebuilt = load_warehouse(
+        shop(spark, NEW_COUNTRY), Calendar(WEEK.start, 2), own_warehouse.folder, reset=True
+    )
     assert rows_of(rebuilt.table("dim_country")) == [(1, "all"), (2, "CH"), (3, "DE"), (4, "US")]
     assert rebuilt.table("dim_date").count() == 2
     assert set(rebuilt.release.tables) == set(TABLE_NAMES)
 
 
-def test_a_crashed_load_resumes_from_its_finished_stages(spark, sources, warehouse, folder, monkeypatch):
+def test_a_crashed_load_resumes_from_its_finished_stages(
+    spark, sources, warehouse, folder, monkeypatch
+):
     def crash(*_):
         raise OSError("lost the cluster")
 
@@ -123,7 +144,9 @@ def test_saved_stages_of_another_calendar_are_not_reused(sources, folder):
 def test_a_partial_load_reads_only_what_it_needs_and_says_what_it_lacks(spark, sources, folder):
     opened = set()
     watched = Sources(spark, lambda table: opened.add(table.name) or sources[table])
-    partial = load_warehouse(watched, WEEK, folder, tables=["fact_daily_kpis"], kpis=[KPIS["tickets_by_type"]])
+    partial = load_warehouse(
+        watched, WEEK, folder, tables=["fact_daily_kpis"], kpis=[KPIS["tickets_by_type"]]
+    )
     assert opened == {"support_tickets", "customers"}
     with pytest.raises(NotLoadedError, match="net_revenue"):
         partial.kpis("day", [KPIS["net_revenue"]])

@@ -46,12 +46,18 @@ TOTALS = {
 
 @pytest.mark.parametrize("metric", TOTALS)
 def test_both_sources_give_the_same_total(star, metric):
-    assert answer(star, total(metric)) == answer(star, total(metric), FACTS_ONLY) == [(TOTALS[metric],)]
+    assert answer(star, total(metric)) == answer(star, total(metric), FACTS_ONLY) == [
+        (TOTALS[metric],)
+    ]
 
 
 def test_all_allowed_breakdowns_add_up_except_orders_across_products(warehouse):
-    pairs = [(name, by) for name, metric in DEFAULT_MODEL.metrics.items() for by in metric.dimensions]
-    answers = side_by_side(warehouse.spark, (partial(answer, warehouse, total(*pair)) for pair in pairs))
+    pairs = [
+        (name, by) for name, metric in DEFAULT_MODEL.metrics.items() for by in metric.dimensions
+    ]
+    answers = side_by_side(
+        warehouse.spark, (partial(answer, warehouse, total(*pair)) for pair in pairs)
+    )
     assert len(pairs) == 36
     for (metric, by), rows in zip(pairs, answers, strict=True):
         counted_twice = metric == "completed_orders" and by in ("category", "product")
@@ -61,7 +67,11 @@ def test_all_allowed_breakdowns_add_up_except_orders_across_products(warehouse):
 def test_kpi_facts_show_empty_days_and_transaction_facts_do_not(star):
     daily = MetricQuery("net_revenue")
     assert [value for _, value in answer(star, daily)] == [38, 0, 0, 57, 0, 70, 0]
-    assert answer(star, daily, FACTS_ONLY) == [(day("01-29"), 38), (day("02-01"), 57), (day("02-03"), 70)]
+    assert answer(star, daily, FACTS_ONLY) == [
+        (day("01-29"), 38),
+        (day("02-01"), 57),
+        (day("02-03"), 70),
+    ]
 
 
 def test_a_window_keeps_stored_weeks_whole_but_cuts_facts_by_day(star):
@@ -86,7 +96,9 @@ def test_trailing_days_win_over_a_day_offset(star):
 
 
 def test_columns_follow_the_request_and_rows_are_sorted_by_them(star):
-    result = run_metric_query(star, MetricQuery("items_sold", dimensions=("channel", "brand"), day_offset=1))
+    result = run_metric_query(
+        star, MetricQuery("items_sold", dimensions=("channel", "brand"), day_offset=1)
+    )
     assert result.columns == ["kpi_date", "channel_name", "brand_name", "value"]
     assert listed(result) == [(day("02-03"), "web", "acme", 3), (day("02-03"), "web", "zenith", 1)]
 
@@ -130,7 +142,9 @@ def test_the_latest_period_is_compared_even_if_unfinished(star, metric, grain, e
 def test_a_comparison_needs_two_periods(sources):
     three_days = SourceStar(sources, Calendar(WEEK.start, 3))
     with pytest.raises(MetricQueryError, match="no earlier week"):
-        run_metric_query(three_days, MetricQuery("net_revenue", "week", compare_to="previous_period"))
+        run_metric_query(
+            three_days, MetricQuery("net_revenue", "week", compare_to="previous_period")
+        )
 
 
 @pytest.mark.parametrize(

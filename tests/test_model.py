@@ -23,7 +23,12 @@ DOCUMENT = {
     "extends_default": True,
     "dimensions": {"standing": "customer_status"},
     "metrics": {
-        "lines": {**LINES, "aggregate": "count", "dimensions": ["standing"], "grains": ["day", "week"]},
+        "lines": {
+            **LINES,
+            "aggregate": "count",
+            "dimensions": ["standing"],
+            "grains": ["day", "week"],
+        },
         "names": {**LINES, "aggregate": "count_distinct", "column": "product_name"},
         "shoppers": {**LINES, "aggregate": "count_distinct", "column": "customer_id"},
         "mean_units": {**LINES, "aggregate": "mean", "column": "quantity"},
@@ -36,12 +41,21 @@ DOCUMENT = {
     },
 }
 MODEL = SemanticModel.from_dict(DOCUMENT)
-EXPECTED = {"lines": 7, "mean_units": 1.71, "names": 2, "net_revenue": 78, "shoppers": 2, "ticket_count": 3}
+EXPECTED = {
+    "lines": 7,
+    "mean_units": 1.71,
+    "names": 2,
+    "net_revenue": 78,
+    "shoppers": 2,
+    "ticket_count": 3,
+}
 
 
 def test_own_metrics_need_no_code_and_a_redefined_one_ignores_the_kpi_facts(star):
     queries = [MetricQuery(metric, aggregate_over_time=True) for metric in EXPECTED]
-    assert {query.metric: run_metric_query(star, query, MODEL).first().value for query in queries} == EXPECTED
+    assert {
+        query.metric: run_metric_query(star, query, MODEL).first().value for query in queries
+    } == EXPECTED
     together = run_metric_queries(star, [({}, query) for query in queries], MODEL)
     assert dict(rows_of(together, "metric", "value")) == EXPECTED
 
@@ -50,7 +64,9 @@ def test_own_metrics_can_be_grouped_by_own_dimensions_and_compared(star):
     grouped = MetricQuery("lines", dimensions=("standing",), aggregate_over_time=True)
     assert listed(run_metric_query(star, grouped, MODEL)) == [("active", 5), ("inactive", 2)]
     compared = MetricQuery("lines", compare_to="previous_period")
-    assert listed(run_metric_query(star, compared, MODEL)) == [(day("02-04"), day("02-03"), 0, 3, -3, -100)]
+    assert listed(run_metric_query(star, compared, MODEL)) == [
+        (day("02-04"), day("02-03"), 0, 3, -3, -100)
+    ]
     together = run_metric_queries(star, [({}, compared)], MODEL)
     assert rows_of(together, "source", "value", "previous_value") == [("facts", 0, 3)]
 
@@ -59,7 +75,9 @@ def test_the_rules_come_from_the_model(spark):
     with pytest.raises(MetricQueryError, match="grain"):
         MetricQuery("lines", "month").check(MODEL)
     asked = [("lines", "month"), ("lines", None), ("net_revenue", None), ("items_sold", None)]
-    requests = local_table(spark, [(n, *ask, *[None] * 8) for n, ask in enumerate(asked)], METRIC_REQUESTS.ddl)
+    requests = local_table(
+        spark, [(n, *ask, *[None] * 8) for n, ask in enumerate(asked)], METRIC_REQUESTS.ddl
+    )
     assert rows_of(check_requests(requests, MODEL), "request_id", "error", "source") == [
         (0, "grain", None),
         (1, None, "facts"),

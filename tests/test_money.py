@@ -25,7 +25,9 @@ def exact_ratio(dividend: Decimal, divisor: Decimal, places: int) -> Fraction |
 @pytest.mark.parametrize("places", [2, 6])
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(amounts, amounts), min_size=20, max_size=40))
-@example(pairs=[(Decimal("49.996"), 10_000), (1, 200), (-1, 200), (1, -200), (1, 2_000_000), (5, 0)])
+@example(
+    pairs=[(Decimal("49.996"), 10_000), (1, 200), (-1, 200), (1, -200), (1, 2_000_000), (5, 0)]
+)
 def test_a_ratio_is_rounded_once_and_away_from_zero(spark, places, pairs):
     ratios = local_table(spark, pairs, PAIR).select(rounded_ratio(F.col("a"), F.col("b"), places))
     assert listed(ratios) == [(exact_ratio(a, b, places),) for a, b in pairs]
@@ -34,7 +36,10 @@ def test_a_ratio_is_rounded_once_and_away_from_zero(spark, places, pairs):
 def test_the_largest_prices_and_odd_rates_keep_every_digit(spark):
     lines = local_table(
         spark,
-        [(10**15, Decimal("9999999999.99"), Decimal("0.0001")), (-3, Decimal("0.01"), Decimal("1.2501"))],
+        [
+            (10**15, Decimal("9999999999.99"), Decimal("0.0001")),
+            (-3, Decimal("0.01"), Decimal("1.2501")),
+        ],
         "quantity bigint, unit_price decimal(12,2), discount_rate decimal(5,4)",
     )
     assert listed(lines.select(*line_revenue().values())) == [

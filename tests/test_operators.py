@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct, words_with_repeats
 from starledger.operators.frames import local_table
-from starledger.operators.numbering import id_numbering, number_rows
+from starledger.operators.numbering import IdNumbering, number_rows
 from tests.support import rows_of
 
 EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
@@ -25,8 +25,10 @@ EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     ids=["one level", "blocks of blocks", "no rows"],
 )
 def test_ids_are_numbered_without_gaps(spark, ids, block_bits):
-    rows = local_table(spark, [(each, str(each)) for each in ids], "id long, text string").repartition(5)
-    numbered = id_numbering(rows.select("id"), block_bits)(rows, "key")
+    rows = local_table(
+        spark, [(each, str(each)) for each in ids], "id long, text string"
+    ).repartition(5)
+    numbered = IdNumbering(rows.select("id"), block_bits).apply(rows, "key")
     assert rows_of(numbered) == [(key, each, str(each)) for key, each in enumerate(sorted(ids), 1)]
 
 
@@ -34,7 +36,10 @@ def test_ids_are_numbered_without_gaps(spark, ids, block_bits):
 @pytest.mark.parametrize("within", ["owner", None])
 def test_rows_are_numbered_alike_however_groups_are_split(fine_grained, within, max_group_rows):
     draw = random.Random(3)
-    rows = [(n, draw.choice([0, 0, 1, draw.randrange(200)]), draw.choice([0, 0, n % 17])) for n in range(600)]
+    rows = [
+        (n, draw.choice([0, 0, 1, draw.randrange(200)]), draw.choice([0, 0, n % 17]))
+        for n in range(600)
+    ]
     table = local_table(fine_grained, rows, "id long, owner long, score long")
     orderings = {"by_score": [F.desc("score"), "id"], "by_id": ["id"]}
 
@@ -60,11 +65,15 @@ def test_distinct_counts_and_sums_are_exact(spark, kind):
         seen[shop].add(member)
         units[shop] += sold
     counted = count_distinct(table, ["shop"], "member", "members", {"units": "units"})
-    assert rows_of(counted) == [(shop, len(seen[shop] - {None}), units[shop]) for shop in sorted(seen)]
+    assert rows_of(counted) == [
+        (shop, len(seen[shop] - {None}), units[shop]) for shop in sorted(seen)
+    ]
 
 
 def test_only_words_with_a_repeated_id_are_suspect(spark):
-    ids = local_table(spark, [(each,) for each in (1, 2, 63, 64, 64, -1, -1, 640, None, None)], "id long")
+    ids = local_table(
+        spark, [(each,) for each in (1, 2, 63, 64, 64, -1, -1, 640, None, None)], "id long"
+    )
     assert rows_of(words_with_repeats(ids, [], "id")) == [(-1,), (1,)]
 
 
@@ -96,7 +105,9 @@ def awkward_graph():
     ]
 
 
-@pytest.mark.parametrize("pairs", [awkward_graph(), [(1, 3), (2, 3)], []], ids=["mixed", "fork", "empty"])
+@pytest.mark.parametrize(
+    "pairs", [awkward_graph(), [(1, 3), (2, 3)], []], ids=["mixed", "fork", "empty"]
+)
 def test_components_cover_chains_hubs_and_loops(spark, pairs):
     found = connected_components(local_table(spark, pairs, "one long, other long"))
     assert rows_of(found) == components_by_flooding(pairs)

@@ -15,8 +15,14 @@ def periods(spark, calendar, grain):
 
 
 def test_periods_are_cut_to_the_calendar_at_both_ends(spark):
-    assert periods(spark, WEEK, "week") == [(day("01-29"), day("02-02")), (day("02-03"), day("02-04"))]
-    assert periods(spark, WEEK, "month") == [(day("01-29"), day("01-31")), (day("02-01"), day("02-04"))]
+    assert periods(spark, WEEK, "week") == [
+        (day("01-29"), day("02-02")),
+        (day("02-03"), day("02-04")),
+    ]
+    assert periods(spark, WEEK, "month") == [
+        (day("01-29"), day("01-31")),
+        (day("02-01"), day("02-04")),
+    ]
 
 
 @pytest.mark.parametrize("grain", GRAINS)

@@ -18,12 +18,12 @@ FILLERS = {"date": "DATE '2025-02-01'", "string": "'completed'"}
 
 @pytest.fixture
 def hot_star(fine_grained):
-    """A made-up shop in which customer, product and order 0 are each named by a third of all rows."""
+    """A made-up shop in which customer, product and order 0 each have a third of all rows."""
 
     def generate(table):
         def value(column, kind):
             if column != table.key and column.endswith("_id"):
-                return f"if(pmod(hash(id, '{column}'), 3) = 0, 0, pmod(hash('{column}', id), 30000))"
+                return f"greatest(0, pmod(hash('{column}', id), 45000) - 15000)"
             return FILLERS.get(kind, "id" if kind == "bigint" else "0")
 
         columns = (f"{value(column, kind)} AS {column}" for column, kind in table.columns.items())
@@ -41,20 +41,28 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("table", "joins"), [(FACT_SALES, 3), (FACT_PAYMENTS, 2), (FACT_TICKETS, 1)])
+@pytest.mark.parametrize(
+    ("table", "joins"), [(FACT_SALES, 3), (FACT_PAYMENTS, 2), (FACT_TICKETS, 1)]
+)
 def test_every_join_of_the_load_rule_splits_its_hot_key(hot_star, table, joins):
     plan = final_plan(hot_star.select(table, *table.view_columns))
     assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == joins
 
 
 def test_grouping_by_a_hot_customer_does_not_stop_its_joins_from_being_split(hot_star):
-    joins = re.findall(r"SortMergeJoin(\S*) \[customer_id", final_plan(customers.overview(hot_star)))
+    joins = re.findall(
+        r"SortMergeJoin(\S*) \[customer_id", final_plan(customers.overview(hot_star))
+    )
     assert joins.count("(skew=true)") >= 2
 
 
 def test_a_hot_group_of_equal_values_is_ranked_by_many_tasks(fine_grained):
-    rows = fine_grained.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS owner", "1 AS score")
-    assert largest_share(number_rows(rows, {"place": ["score", "id"]}, "owner", 1_000).where("place > 0")) < 0.1
+    rows = fine_grained.range(30_000).selectExpr(
+        "id", "if(id < 10000, 0, id) AS owner", "1 AS score"
+    )
+    assert largest_share(
+        number_rows(rows, {"place": ["score", "id"]}, "owner", 1_000).where("place > 0")
+    ) < 0.1
 
 
 def test_feed_versions_are_reduced_before_the_shuffle(spark, odd_dir):
@@ -63,10 +71,13 @@ def test_feed_versions_are_reduced_before_the_shuffle(spark, odd_dir):
 
 
 def test_a_time_window_skips_months_and_reaches_the_scan(warehouse):
-    query = MetricQuery("gross_revenue", dimensions=("brand",), trailing_days=2, aggregate_over_time=True)
+    query = MetricQuery(
+        "gross_revenue", dimensions=("brand",), trailing_days=2, aggregate_over_time=True
+    )
     fact, lookup = scans(final_plan(run_metric_query(warehouse, query)))
     assert re.search(r"PartitionFilters: \[[^]]*month_key#\d+ >= 202502", fact)
-    assert "GreaterThanOrEqual(order_date_key,20250203)" in fact and "EqualTo(order_status,completed)" in fact
+    assert "GreaterThanOrEqual(order_date_key,20250203)" in fact
+    assert "EqualTo(order_status,completed)" in fact
     assert "net_revenue" not in fact and "brand_name" in lookup
 
 
@@ -76,14 +87,22 @@ def test_a_covered_query_reads_one_kpi_fact_and_an_uncovered_one_reads_none(ware
         return {re.search(r"/(\w+)/write=", file).group(1) for file in files}
 
     assert tables_read(MetricQuery("avg_order_value", "week")) == {"fact_weekly_kpis"}
-    assert tables_read(MetricQuery("net_revenue", dimensions=("country",))) == {"fact_daily_kpis", "dim_country"}
-    assert tables_read(MetricQuery("items_sold", dimensions=("country",))) == {"fact_order_items", "dim_country"}
+    assert tables_read(MetricQuery("net_revenue", dimensions=("country",))) == {
+        "fact_daily_kpis",
+        "dim_country",
+    }
+    assert tables_read(MetricQuery("items_sold", dimensions=("country",))) == {
+        "fact_order_items",
+        "dim_country",
+    }
 
 
 def test_limits_are_applied_before_rows_meet(star):
     top = MetricQuery("items_sold", dimensions=("product",), limit=3)
     assert "TakeOrderedAndProject" in final_plan(run_metric_query(star, top))
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(sales.monthly_category_leaders(star)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", final_plan(sales.monthly_category_leaders(star))
+    )
 
 
 @pytest.mark.parametrize("analysis", [sales.breakdowns, sales.monthly_cube, sales.monthly_growth])
@@ -94,4 +113,6 @@ def test_many_breakdowns_share_one_scan_and_need_no_python(spark, odd_dir, analy
 
 
 def test_stored_buyers_are_sketched_without_the_customer_dimension(warehouse):
-    assert not any("dim_customer" in file for file in sketches.trailing_buyers(warehouse).inputFiles())
+    assert not any(
+        "dim_customer" in file for file in sketches.trailing_buyers(warehouse).inputFiles()
+    )

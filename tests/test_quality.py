@@ -33,7 +33,10 @@ def test_copies_are_told_from_conflicting_rows_and_null_keys_are_left_out(spark)
 
 def test_a_row_with_two_broken_keys_is_listed_twice(spark):
     orphans = constraints.source_orphans(shop(spark, {ORDER_ITEMS: "9,70,80,1,1.00,0"}))
-    assert rows_of(orphans) == [("order_items", 9, "order_id", 70), ("order_items", 9, "product_id", 80)]
+    assert rows_of(orphans) == [
+        ("order_items", 9, "order_id", 70),
+        ("order_items", 9, "product_id", 80),
+    ]
 
 
 def test_the_total_label_is_reserved_only_where_there_is_a_total_member(spark):
@@ -47,7 +50,11 @@ def test_the_total_label_is_reserved_only_where_there_is_a_total_member(spark):
 
 def test_dropped_and_loaded_rows_add_up_to_each_source(sources, warehouse):
     dropped = rows_of(constraints.dropped_rows(sources, WEEK))
-    assert dropped == [("customers", 3, "date"), ("order_items", 8, "customer"), ("payments", 7, "customer")]
+    assert dropped == [
+        ("customers", 3, "date"),
+        ("order_items", 8, "customer"),
+        ("payments", 7, "customer"),
+    ]
     loaded = dict(listed(warehouse.row_counts()))
     for table in warehouse.held_row_tables:
         left_out = sum(row[0] == table.source.name for row in dropped)
@@ -65,7 +72,9 @@ def test_an_order_is_rounded_once_before_it_is_compared_with_its_payments(spark)
 
 def test_a_damaged_kpi_fact_no_longer_reconciles(own_warehouse):
     inflated = F.when(F.col("kpi_key") == 4, F.col("kpi_value") + 1).otherwise(F.col("kpi_value"))
-    damaged = tampered(own_warehouse, "fact_weekly_kpis", lambda rows: rows.withColumn("kpi_value", inflated))
+    damaged = tampered(
+        own_warehouse, "fact_weekly_kpis", lambda rows: rows.withColumn("kpi_value", inflated)
+    )
     assert rows_of(reconciliation.grain_totals(damaged).where("NOT agrees")) == [
         ("net_revenue", 165, 167, 165, False)
     ]
@@ -74,7 +83,9 @@ def test_a_damaged_kpi_fact_no_longer_reconciles(own_warehouse):
 
 
 def test_repeated_and_dangling_warehouse_keys_are_counted(own_warehouse):
-    damaged = tampered(own_warehouse, "dim_brand", lambda rows: rows.withColumn("brand_key", F.lit(1)))
+    damaged = tampered(
+        own_warehouse, "dim_brand", lambda rows: rows.withColumn("brand_key", F.lit(1))
+    )
     assert rows_of(key_violations(damaged).where("violations > 0")) == [
         ("dim_brand", "brand_key", "unique", 2, 1),
         ("dim_product", "brand_key", "resolves", 3, 1),

@@ -24,7 +24,10 @@ from tests.support import assert_matches_sql, listed, rows_of
         ("daily net revenue for the last 7 days", standard.recent_revenue()),
         ("Yesterday's payments by method", standard.payments_yesterday()),
         ("tickets by type\nyesterday", standard.tickets_yesterday()),
-        ("Show daily open ticket count for the last 21 days", standard.daily_trend("open_ticket_count", 21)),
+        (
+            "Show daily open ticket count for the last 21 days",
+            standard.daily_trend("open_ticket_count", 21),
+        ),
         ("daily weather for the last 3 days", None),
         ("payments by method", None),
         ("", None),
@@ -90,7 +93,9 @@ def test_the_ready_made_sheet_has_the_lines_of_each_answer(spark, odd_dir, odd_w
 def test_a_sheet_tells_the_three_outcomes_apart(warehouse):
     questions = ["a riddle", "best selling products last 1 days", "best selling products top 1"]
     sheet = answer_sheet(warehouse, questions)
-    assert rows_of(sheet, "question", "outcome") == list(zip(questions, ["help", "no_data", "rows"]))
+    assert rows_of(sheet, "question", "outcome") == list(
+        zip(questions, ["help", "no_data", "rows"])
+    )
 
 
 def test_the_summary_lists_sources_and_then_the_latest_periods(star, sources):

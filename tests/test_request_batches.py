@@ -15,7 +15,7 @@ from starledger import (
     run_metric_queries,
     run_metric_query,
 )
-from starledger.metrics import batch
+from starledger.metrics import batch, batch_values
 from starledger.metrics.jobs import answer_metric_requests
 from starledger.operators.frames import local_table
 from starledger.sources.schemas import METRIC_REQUESTS
@@ -36,7 +36,11 @@ def one_at_a_time(star, request):
         return [(start, [], value, before, *rest) for start, before, value, *rest in rows]
     place = {name: query.is_daily + n for n, name in enumerate(dict.fromkeys(query.dimensions))}
     return [
-        (row[0] if query.is_daily else None, [row[place[name]] for name in query.dimensions], row[-1])
+        (
+            row[0] if query.is_daily else None,
+            [row[place[name]] for name in query.dimensions],
+            row[-1],
+        )
         + (None,) * 4
         for row in rows
     ]
@@ -70,16 +74,32 @@ def test_the_ready_made_job_answers_every_odd_request(spark, odd_dir, expected):
     assert by_request(answer_metric_requests(spark, odd_dir)) == expected
 
 
-def test_answers_do_not_depend_on_broadcasts_or_shortlists(odd_warehouse, requests, expected, monkeypatch):
-    monkeypatch.setattr(batch, "MAX_BROADCAST_DAYS", 0)
+def test_answers_do_not_depend_on_broadcasts_or_shortlists(
+    odd_warehouse, requests, expected, monkeypatch
+):
+    monkeypatch.setattr(batch_values, "MAX_BROADCAST_DAYS", 0)
     monkeypatch.setattr(batch, "SHORTLIST", 2)
     assert by_request(answer_requests(odd_warehouse, requests)) == expected
 
 
 def test_a_comparison_without_two_periods_is_reported_or_raised(spark, sources):
     three_days = SourceStar(sources, Calendar(WEEK.start, 3))
-    request = (1, "net_revenue", "week", None, None, None, None, "previous_period", None, None, None)
+    request = (
+        1,
+        "net_revenue",
+        "week",
+        None,
+        None,
+        None,
+        None,
+        "previous_period",
+        None,
+        None,
+        None,
+    )
     answers = answer_requests(three_days, local_table(spark, [request], METRIC_REQUESTS.ddl))
     assert rows_of(answers, "error", "source") == [("periods", None)]
     with pytest.raises(MetricQueryError):
-        run_metric_queries(three_days, [({}, MetricQuery("net_revenue", "week", compare_to="previous_period"))])
+        run_metric_queries(
+            three_days, [({}, MetricQuery("net_revenue", "week", compare_to="previous_period"))]
+        )

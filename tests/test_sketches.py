@@ -51,13 +51,18 @@ def test_trailing_buyers(spark, tables):
 
 
 def test_order_value_quantiles(spark, tables):
-    sql = "SELECT month_start, segment, list(net::DOUBLE ORDER BY net) FROM sold_orders GROUP BY ALL"
+    sql = """SELECT month_start, segment, list(net::DOUBLE ORDER BY net)
+        FROM sold_orders GROUP BY ALL"""
     exact = {(month, segment): values for month, segment, values in exact_rows(tables, sql)}
-    for month, segment, count, *estimates in listed(jobs.approx_order_value_quantiles(spark, tables)):
+    for month, segment, count, *estimates in listed(
+        jobs.approx_order_value_quantiles(spark, tables)
+    ):
         values = exact.pop((month, segment))
         assert count == len(values) and estimates == sorted(estimates)
         for share, estimate in zip(sketches.QUANTILES.values(), estimates, strict=True):
-            first, last = bisect_left(values, estimate - 0.01) + 1, bisect_right(values, estimate + 0.01)
+            first, last = bisect_left(values, estimate - 0.01) + 1, bisect_right(
+                values, estimate + 0.01
+            )
             slack = 0.005 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
     assert not exact
@@ -77,7 +82,9 @@ def test_frequent_products(spark, tables):
     assert_finds_the_frequent(listed(jobs.approx_best_sellers(spark, tables)), lines, 10_000)
 
 
-def test_frequent_products_when_the_range_overflows_the_sketches(fine_grained, sources, monkeypatch):
+def test_frequent_products_when_the_range_overflows_the_sketches(
+    fine_grained, sources, monkeypatch
+):
     monkeypatch.setattr(sketches, "MERGE_FAN_IN", 4)
     share = F.col("id") / 60_000
     lines = fine_grained.range(60_000).select(
@@ -91,5 +98,9 @@ def test_frequent_products_when_the_range_overflows_the_sketches(fine_grained, s
 
 
 @pytest.mark.parametrize("estimate", [sketches.frequent_products, sketches.trailing_buyers])
-def test_sketching_stored_keys_gives_what_sketching_ids_gives(spark, odd_dir, odd_warehouse, estimate):
-    assert rows_of(estimate(odd_warehouse)) == rows_of(estimate(SourceStar.from_folder(spark, odd_dir)))
+def test_sketching_stored_keys_gives_what_sketching_ids_gives(
+    spark, odd_dir, odd_warehouse, estimate
+):
+    assert rows_of(estimate(odd_warehouse)) == rows_of(
+        estimate(SourceStar.from_folder(spark, odd_dir))
+    )

@@ -10,7 +10,13 @@ from starledger.operators.frames import local_table
 from starledger.sources.exports import QUARANTINE, ingest_exports, judge_lines, line_outcomes
 from starledger.sources.feeds import CUSTOMER_FEED, TICKET_FEED
 from starledger.sources.merge import merge_actions, merge_into_table
-from starledger.sources.schemas import CUSTOMERS, EXPORT_LINES, OPERATIONAL_TABLES, ORDER_ITEMS, TICKETS
+from starledger.sources.schemas import (
+    CUSTOMERS,
+    EXPORT_LINES,
+    OPERATIONAL_TABLES,
+    ORDER_ITEMS,
+    TICKETS,
+)
 from tests.small_shop import day, delivery
 from tests.support import rows_of
 
@@ -20,11 +26,16 @@ def test_tables_read_alike_from_every_format(spark, sources, folder, file_format
     for table in (TICKETS, ORDER_ITEMS):
         sources[table].write.format(file_format).save(f"{folder}/{table.name}.{file_format}")
         restored = Sources.from_folder(spark, folder, file_format)[table]
-        assert (restored.dtypes, rows_of(restored)) == (sources[table].dtypes, rows_of(sources[table]))
+        assert (restored.dtypes, rows_of(restored)) == (
+            sources[table].dtypes,
+            rows_of(sources[table]),
+        )
 
 
 def test_catalog_tables_are_cast_to_the_declared_schema(spark, sources):
-    loose = sources[CUSTOMERS].selectExpr("1 AS extra", *(f"string({c}) {c}" for c in CUSTOMERS.columns))
+    loose = sources[CUSTOMERS].selectExpr(
+        "1 AS extra", *(f"string({c}) {c}" for c in CUSTOMERS.columns)
+    )
     loose.createOrReplaceTempView(CUSTOMERS.name)
     assert rows_of(Sources.from_catalog(spark)[CUSTOMERS]) == rows_of(sources[CUSTOMERS])
 
@@ -108,8 +119,12 @@ def test_the_latest_complete_version_wins_and_merging_again_changes_nothing(spar
     ]
     quarantine = merged.read(CUSTOMER_FEED.quarantine_table)
     assert rows_of(quarantine, "change_id", "reason") == [(4, "missing country")]
-    assert merge_into_table(CUSTOMER_FEED, sources[CUSTOMERS], changes, folder).version == merged.version
+    assert merge_into_table(
+        CUSTOMER_FEED, sources[CUSTOMERS], changes, folder
+    ).version == merged.version
 
-    later = delivery(spark, CUSTOMER_FEED, "7@2:1,2025-01-29,UK,s,active 8@2:2,2025-02-01,UK,s,active")
+    later = delivery(
+        spark, CUSTOMER_FEED, "7@2:1,2025-01-29,UK,s,active 8@2:2,2025-02-01,UK,s,active"
+    )
     merged = merge_into_table(CUSTOMER_FEED, sources[CUSTOMERS], later, folder)
     assert rows_of(merged.read("customers"), "customer_id", "country")[:2] == [(1, "FR"), (2, "UK")]

@@ -46,6 +46,14 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):
     assert draft.publish().read("numbers").dtypes == numbers(spark).dtypes
 
 
+def test_superseded_writes_are_listed_but_not_those_of_a_running_job(spark, folder):
+    (old_file, *_) = publish_table(folder, "numbers", numbers(spark, (1, 1))).inputFiles()
+    publish_table(folder, "numbers", numbers(spark, (2, 1)))
+    Release.open(spark, folder).draft().replace("numbers", numbers(spark, (3, 1)))
+    (superseded,) = Release.open(spark, folder).superseded_folders()
+    assert Path(superseded).name == Path(old_file).parent.name
+
+
 def test_the_slower_of_two_writers_is_refused(spark, folder):
     slow = Release.open(spark, folder).draft()
     slow.replace("numbers", numbers(spark, (1, 1)))

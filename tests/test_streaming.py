@@ -23,7 +23,10 @@ from tests.support import assert_matches_sql, rows_of
 FEED_JOBS = {
     "stream_daily_sales_kpis": (ORDER_FEED, DailySales),
     "stream_ticket_kpis": (TICKET_FEED, WeeklyTickets),
-    "stream_payments_by_method": (PAYMENT_FEED, lambda star, folder: PaymentsByMethod(star.spark, folder)),
+    "stream_payments_by_method": (
+        PAYMENT_FEED,
+        lambda star, folder: PaymentsByMethod(star.spark, folder),
+    ),
     "stream_customer_dimension": (
         CUSTOMER_FEED,
         lambda star, folder: CustomerDimension(star.sources[CUSTOMERS], star.calendar, folder),
@@ -37,7 +40,9 @@ def shuffled_stream(spark, tables, table, landing: Path, deliveries=5):
     order = random.Random(2).sample(range(len(rows)), len(rows))
     (landing / table.name).mkdir()
     for number in range(deliveries):
-        pq.write_table(rows.take(order[number::deliveries]), landing / table.name / f"{number}.parquet")
+        pq.write_table(
+            rows.take(order[number::deliveries]), landing / table.name / f"{number}.parquet"
+        )
     return landing_stream(spark, table, str(landing / table.name), maxFilesPerTrigger="1")
 
 
@@ -63,8 +68,10 @@ def run_through_two_crashes(job, stream, monkeypatch):
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
-def test_a_shuffled_feed_survives_crashes_and_compaction(spark, odd_dir, tmp_path, folder, monkeypatch, name):
-    monkeypatch.setattr(consumer, "MAX_FOLDERS", 2)
+def test_a_shuffled_feed_survives_crashes_and_compaction(
+    spark, odd_dir, tmp_path, folder, monkeypatch, name
+):
+    monkeypatch.setattr(consumer, "COMPACT_EVERY", 2)
     feed, make = FEED_JOBS[name]
     star = SourceStar.from_folder(spark, odd_dir)
     job = make(star, folder)
@@ -72,10 +79,13 @@ def test_a_shuffled_feed_survives_crashes_and_compaction(spark, odd_dir, tmp_pat
     assert_matches_sql(job.result(), name, odd_dir)
     rejected = rows_of(feed.rejected(star.sources[feed]))
     assert rejected and rows_of(job.published().read(feed.quarantine_table)) == rejected
+    assert len(job.published().tables[feed.versions_table].folders) == 2
 
 
-def test_shuffled_orders_and_payments_are_matched_once(spark, odd_dir, tmp_path, folder, monkeypatch):
-    monkeypatch.setattr(consumer, "MAX_FOLDERS", 2)
+def test_shuffled_orders_and_payments_are_matched_once(
+    spark, odd_dir, tmp_path, folder, monkeypatch
+):
+    monkeypatch.setattr(consumer, "COMPACT_EVERY", 2)
     job = PaymentMatcher(spark, folder)
     streams = (shuffled_stream(spark, odd_dir, table, tmp_path) for table in (ORDERS, PAYMENTS))
     run_through_two_crashes(job, orders_and_payments(*streams), monkeypatch)
@@ -107,7 +117,10 @@ def test_a_total_that_loses_its_last_payment_disappears(spark, folder):
 def test_a_late_older_version_does_not_bring_a_removed_customer_back(spark, sources, folder):
     job = CustomerDimension(sources[CUSTOMERS], WEEK, folder)
     job.process(delivery(spark, CUSTOMER_FEED, "1@5:1,1970-01-01,US,consumer,active"), 0)
-    job.process(delivery(spark, CUSTOMER_FEED, "2@4:1,2025-01-30,US,s,active 3@4:3,2025-01-30,US,s,active"), 1)
+    job.process(
+        delivery(spark, CUSTOMER_FEED, "2@4:1,2025-01-30,US,s,active 3@4:3,2025-01-30,US,s,active"),
+        1,
+    )
     assert rows_of(job.result(), "customer_id", "last_change_id") == [(2, None), (3, 3)]
 
 
@@ -117,8 +130,10 @@ def test_a_payment_waits_for_its_order_and_no_longer(spark, folder):
 
     job = PaymentMatcher(spark, folder)
     job.process(arrivals("", "1,1,2025-01-31,card,1.00,paid 2,1,2025-02-01,card,1.00,paid"), 0)
-    assert rows_of(job.result()) == []
-    job.process(arrivals("1,1,2025-01-01,web,standard,completed", "3,1,2024-12-31,card,1.00,paid"), 1)
+    assert (rows_of(job.result()), job.published().read("waiting").count()) == ([], 2)
+    job.process(
+        arrivals("1,1,2025-01-01,web,standard,completed", "3,1,2024-12-31,card,1.00,paid"), 1
+    )
     job.process(arrivals("", "4,1,2025-01-01,card,1.00,paid"), 2)
     assert rows_of(job.result(), "payment_id", "days_to_pay") == [(1, 30), (4, 0)]
-    assert rows_of(job.published().read("attempts"), "payment_id") == [(4,)]
+    assert job.published().read("waiting").isEmpty()

@@ -72,14 +72,17 @@ def test_order_changes_insert_move_and_delete_lines(spark, sources, own_warehous
         ORDER_FEED: delivery(
             spark,
             ORDER_FEED,
-            """1@1:1,1,2025-02-04,phone,standard,completed  2@1:3,2,2099-12-31,partner,standard,completed
-               3@1:7,1,2025-02-03,web,standard,completed    4@1:5,1,2025-02-03,web,standard,completed
+            """1@1:1,1,2025-02-04,phone,standard,completed
+               2@1:3,2,2099-12-31,partner,standard,completed
+               3@1:7,1,2025-02-03,web,standard,completed
+               4@1:5,1,2025-02-03,web,standard,completed
                5@2:4,2,2025-02-03,web,,cancelled""",
         )
     }
     merged = merge_feeds(own_warehouse, sources, changes)
     assert_equals_full_reload(merged, after_feeds(sources, changes))
-    assert rows_of(line_changes(own_warehouse, merged), "order_item_id", "action", "order_date") == [
+    differences = line_changes(own_warehouse, merged)
+    assert rows_of(differences, "order_item_id", "action", "order_date") == [
         (1, "updated", day("02-04")),
         (2, "updated", day("02-04")),
         (4, "deleted", day("02-01")),
@@ -103,13 +106,27 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, sources, own_warehou
     assert shared.endswith("month_key=202501")
 
 
+def test_a_change_that_no_fact_carries_rewrites_no_fact(spark, sources, own_warehouse):
+    change = delivery(spark, CUSTOMER_FEED, "1@1:1,2025-01-29,US,consumer,suspended")
+    before = own_warehouse.release.tables
+    after = merge_feeds(own_warehouse, sources, {CUSTOMER_FEED: change}).release.tables
+    rewritten = {name for name in before if after[name] != before[name] and "kpis" not in name}
+    assert rewritten == {"dim_customer"}
+
+
 def test_feeds_and_new_days_can_come_in_any_order(spark, odd_dir, folder):
     sources, end = Sources.from_folder(spark, odd_dir), DEFAULT_CALENDAR.end
     updated = load_warehouse(sources, DEFAULT_CALENDAR.through(end - timedelta(days=20)), folder)
-    updated = merge_feeds(updated, sources, {feed: sources[feed].where("change_id >= 0") for feed in FEEDS})
+    updated = merge_feeds(
+        updated, sources, {feed: sources[feed].where("change_id >= 0") for feed in FEEDS}
+    )
     updated = extend_calendar(updated, sources, end)
-    updated = merge_feeds(updated, sources, {feed: sources[feed].where("change_id < 99") for feed in FEEDS})
-    assert_equals_full_reload(updated, after_feeds(sources, {feed: sources[feed] for feed in FEEDS}))
+    updated = merge_feeds(
+        updated, sources, {feed: sources[feed].where("change_id < 99") for feed in FEEDS}
+    )
+    assert_equals_full_reload(
+        updated, after_feeds(sources, {feed: sources[feed] for feed in FEEDS})
+    )
 
 
 def test_feed_labels_are_added_once_even_from_incomplete_rows(spark, own_warehouse):
