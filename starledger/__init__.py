@@ -4,7 +4,8 @@ from starledger.metrics.batch import answer_requests, run_metric_queries
 from starledger.metrics.model import DEFAULT_MODEL, ModelError, SemanticModel
 from starledger.metrics.query import MetricQuery, MetricQueryError, run_metric_query
 from starledger.periods import Calendar, DateRange
-from starledger.plans.star import SourceStar, Star
+from starledger.plans.source_star import SourceStar
+from starledger.plans.star import Star
 from starledger.quality.constraints import InvalidSourceError
 from starledger.reports.questions import ask
 from starledger.session import build_session

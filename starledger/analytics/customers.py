@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.analytics.sales import revenue_by
@@ -23,10 +23,11 @@ def best_customers(star: Star, count: int = 10) -> DataFrame:
     """``position, customer_id, net_revenue`` of the ``count`` customers who bring in the most."""
     ordering = [F.desc("net_revenue"), "customer_id"]
     leaders = revenue_by(star, "customer_id").orderBy(*ordering).limit(count)
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*ordering)).alias("position"),
-        "customer_id",
-        reported("net_revenue").alias("net_revenue"),
+    return (
+        number_rows(leaders, {"position": ordering})
+        .withColumn("net_revenue", reported("net_revenue"))
+        .select(F.col("position").cast("int"), "customer_id", "net_revenue")
+        .orderBy("position")
     )
 
 
@@ -67,12 +68,10 @@ def overview(star: Star) -> DataFrame:
         star.select(FACT_PAYMENTS, "customer_id", "payment_status", "payment_amount"),
         star.select(FACT_TICKETS, "customer_id", "ticket_status"),
     ]
-    payments = (
-        or_zero(F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount")))).cast(
-            CENTS
-        ).alias(name)
+    amounts = {
+        name: F.sum(F.when(MEASURES[name].qualifies, F.col("payment_amount")))
         for name in ("payments_collected", "refund_amount")
-    )
+    }
     return (
         union_all(activities, fill_missing=True)
         .groupBy("customer_id")
@@ -80,7 +79,7 @@ def overview(star: Star) -> DataFrame:
             F.count("order_id").alias("completed_orders"),
             or_zero(F.sum("net_revenue")).alias("net_revenue"),
             F.max("full_date").alias("last_order_date"),
-            *payments,
+            *(or_zero(amount).cast(CENTS).alias(name) for name, amount in amounts.items()),
             F.count("ticket_status").alias("ticket_count"),
             F.count_if(MEASURES["open_ticket_count"].qualifies).alias("open_ticket_count"),
         )
@@ -109,10 +108,10 @@ def linked_groups(sources: Sources) -> DataFrame:
 
     A group is everyone connected through such tickets, and is named by its smallest id.
     """
-    askers = sources[TICKETS].select("order_id", F.col("customer_id").alias("asker"))
+    askers = sources[TICKETS].withColumnRenamed("customer_id", "asker")
     owners = sources[ORDERS].select("order_id", F.col("customer_id").alias("owner"))
-    links = askers.join(owners, "order_id").where(F.col("asker") != F.col("owner"))
+    links = sources.link(TICKETS, ORDERS).join(askers, owners)
+    links = links.where(F.col("asker") != F.col("owner")).select("asker", "owner").distinct()
     for side in ("asker", "owner"):
         links = links.join(sources[CUSTOMERS].select(F.col("customer_id").alias(side)), side)
-    groups = connected_components(links.select("asker", "owner"))
-    return groups.toDF("customer_id", "group_id", "group_size")
+    return connected_components(links).toDF("customer_id", "group_id", "group_size")

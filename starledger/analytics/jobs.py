@@ -12,7 +12,7 @@ from starledger.analytics.returns import return_scores
 from starledger.analytics.segmentation import value_clusters
 from starledger.periods import DEFAULT_CALENDAR, DateRange
 from starledger.plans.kpis import KPIS
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.sources.tables import Sources
 from starledger.storage.releases import publish_table
 from starledger.storage.scratch import scratch_folder

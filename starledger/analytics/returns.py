@@ -64,10 +64,10 @@ def order_features(sources: Sources) -> DataFrame:
         F.bool_or(F.col("discount_rate") > 0).alias("discounted"),
     )
     status = F.col("order_status")
+    decided = sources[ORDERS].where(status.isin(COMPLETED, RETURNED))
     return (
-        sources[ORDERS]
-        .where(status.isin(COMPLETED, RETURNED))
-        .join(sources[CUSTOMERS], "customer_id")
+        sources.link(ORDERS, CUSTOMERS)
+        .join(decided, sources[CUSTOMERS])
         .join(baskets, "order_id", "left")
         .select("order_id", "order_date", *FEATURES, (status == RETURNED).alias("returned"))
     )

@@ -11,7 +11,8 @@ from starledger.functions.money import or_zero
 from starledger.operators.frames import each_dimension
 from starledger.plans.layout import FACT_TICKETS, LABEL_COLUMNS
 from starledger.plans.measures import MEASURES
-from starledger.plans.star import SourceStar, Star
+from starledger.plans.source_star import SourceStar
+from starledger.plans.star import Star
 
 SUPPORT_METRICS = ("ticket_count", "open_ticket_count")
 SUPPORT_DIMENSIONS = ("country", "segment", "ticket_type", "priority")

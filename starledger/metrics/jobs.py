@@ -18,7 +18,7 @@ from starledger.metrics.requests import check_requests
 from starledger.operators.frames import tagged, union_all
 from starledger.periods import GRAINS
 from starledger.plans.kpis import KPIS
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.session import side_by_side
 from starledger.sources.schemas import METRIC_REQUESTS
 from starledger.sources.tables import Sources
@@ -85,12 +85,9 @@ def metric_grain_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     queries = _totals(["net_revenue", "new_customers"], ["week", "month"], windows)
     star = star_for(spark, source_dir, (query for _, query in queries))
     case = ["metric", "grain", "time_window"]
-    rollups, facts = side_by_side(
-        spark, (
-            partial(run_metric_queries, star, queries, model)
-            for model in (DEFAULT_MODEL, FACTS_ONLY)
-        )
-    )
+    models = (DEFAULT_MODEL, FACTS_ONLY)
+    runs = (partial(run_metric_queries, star, queries, model) for model in models)
+    rollups, facts = side_by_side(spark, runs)
     return rollups.select(*case, F.col("value").alias("rollup_value")).join(
         facts.select(*case, F.col("value").alias("facts_value")), case
     )

@@ -48,6 +48,16 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` lies between its least and greatest value in ``others``.
+
+    Ahead of a join on that column this loses nothing, and where ids grow with time it lets the
+    scan skip most of a table.
+    """
+    least, greatest = (others.select(bound(column)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -45,9 +45,8 @@ def calendar_rows(spark: SparkSession, calendar: Calendar) -> DataFrame:
 def catalogue_rows(spark: SparkSession) -> DataFrame:
     """The rows of ``dim_kpi``."""
     rows = [(kpi.key, kpi.name, kpi.description) for kpi in KPIS.values()]
-    return local_table(
-        spark, rows, "kpi_key bigint, kpi_name string, description string"
-    ).coalesce(1)
+    schema = "kpi_key bigint, kpi_name string, description string"
+    return local_table(spark, rows, schema).coalesce(1)
 
 
 def source_labels(sources: Sources, lookups: Sequence[Lookup]) -> DataFrame:

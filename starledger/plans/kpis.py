@@ -100,22 +100,20 @@ def daily_totals(
     qualifying row is absent, and one that sums to 0 stays.
     """
     lookups = list(dict.fromkeys(term.lookup for term in terms))
+    column_of = {term.measure: f"_{term.name}" for term in terms}
     members = F.array(*(member_of(lookup) if lookup else F.lit(None) for lookup in lookups))
-    cuts = rows.where(any_of(measure.qualifies for measure in _by_measure(terms))).select(
-        "*", F.posexplode(members).alias("_cut", "member")
-    )
+    relevant = rows.where(any_of(measure.qualifies for measure in column_of))
+    cuts = relevant.select("*", F.posexplode(members).alias("_cut", "member"))
 
-    def in_cuts_of(kpis: Sequence[Kpi]) -> Column:
+    def in_cuts_of(kpis: Iterable[Kpi]) -> Column:
         return F.col("_cut").isin([lookups.index(kpi.lookup) for kpi in kpis])
 
-    columns, sums, counted = {}, {}, None
-    for measure, kpis in _by_measure(terms).items():
-        counts = measure.qualifies & in_cuts_of(kpis)
-        columns[measure] = name = f"_{kpis[0].name}"
+    sums, counted = {}, None
+    for measure, name in column_of.items():
+        counts = measure.qualifies & in_cuts_of(term for term in terms if term.measure == measure)
         if measure.distinct_column:
-            counted, cuts = name, cuts.withColumn(
-                name, F.when(counts, F.col(measure.distinct_column))
-            )
+            cuts = cuts.withColumn(name, F.when(counts, F.col(measure.distinct_column)))
+            counted = name
         else:
             sums[name] = F.when(counts, measure.amount if measure.summed_column else 1)
     by = [day, "_cut", "member"]
@@ -124,18 +122,13 @@ def daily_totals(
     values = (
         F.struct(
             F.lit(term.name).alias("kpi_name"),
-            F.when(in_cuts_of([term]), F.col(columns[term.measure])).cast(EXACT).alias("value"),
+            F.when(in_cuts_of([term]), F.col(column_of[term.measure])).cast(EXACT).alias("value"),
         )
         for term in terms
     )
     return totals.select(day, "member", F.inline(F.array(*values))).dropna(subset="value")
 
 
-def _by_measure(kpis: Sequence[Kpi]) -> dict[Measure, list[Kpi]]:
-    measures = dict.fromkeys(kpi.measure for kpi in kpis)
-    return {measure: [kpi for kpi in kpis if kpi.measure == measure] for measure in measures}
-
-
 def as_fractions(values: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
     """Hand the ``value`` of each term to the KPIs that need it, as ``dividend`` or ``divisor``.
 

@@ -12,82 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_parts
-from starledger.functions.money import line_revenue
 from starledger.operators.frames import sum_by, tagged, union_all
-from starledger.periods import DEFAULT_CALENDAR, GRAINS, Calendar, DateRange
-from starledger.plans.kpis import (
-    Kpi,
-    additive_terms,
-    daily_totals,
-    period_values,
-    roll_up,
-    terms_by_table,
-)
-from starledger.plans.layout import (
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    FACT_PAYMENTS,
-    FACT_SALES,
-    FACT_TICKETS,
-    LOOKUPS,
-    TOTAL_LABEL,
-    RowTable,
-)
+from starledger.periods import GRAINS, Calendar, DateRange
+from starledger.plans.kpis import Kpi, additive_terms, period_values
+from starledger.plans.layout import FACT_SALES, RowTable
 from starledger.plans.measures import COMPLETED
-from starledger.sources.schemas import ORDER_ITEMS, ORDERS, TableSchema
-from starledger.sources.tables import Sources
-
-_VIEW_NAMES = {name: lookup.label for name, lookup in LOOKUPS.items()} | {
-    "status": "customer_status"
-}
-
-
-def dated_rows(sources: Sources, source: TableSchema, days: DateRange) -> DataFrame:
-    """The source rows dated in ``days``, under the star's column names and with ``full_date``."""
-    rows = sources[source].where(days.holds(source.date_column))
-    return rows.withColumn("full_date", F.col(source.date_column)).withColumnsRenamed(_VIEW_NAMES)
-
-
-def loaded_rows(
-    table: RowTable, sources: Sources, days: DateRange, parent: Callable[[RowTable], DataFrame]
-) -> DataFrame:
-    """The load rule: the rows of ``table`` dated in ``days`` whose parents are loaded.
-
-    Lines and payments find their customer through their order. A line also takes the order's
-    date, while a payment keeps its own, whatever the order's is. ``parent`` supplies the loaded
-    customers and products.
-
-    Orders meet their customers before they meet their lines, so the largest table is shuffled
-    twice at most. Both inputs of every join are plain shuffles, which is the shape in which
-    Spark splits the partition of a guest account, a best seller or a giant order.
-    """
-    if table is FACT_SALES:
-        lines, orders = sources[ORDER_ITEMS], dated_rows(sources, ORDERS, days)
-        customers = _lent(parent(DIM_CUSTOMER))
-        if lines.isStreaming:
-            # A micro-batch names few orders, so it picks them out before anything is shuffled.
-            lines = lines.join(orders, "order_id").join(customers, "customer_id")
-        else:
-            lines = _with_orders(lines, orders.join(customers, "customer_id"))
-        return lines.join(_lent(parent(DIM_PRODUCT)), "product_id")
-    rows = dated_rows(sources, table.source, days)
-    if table is FACT_PAYMENTS:
-        owners = sources[ORDERS].select("order_id", "customer_id")
-        return _with_orders(rows, owners.join(_lent(parent(DIM_CUSTOMER)), "customer_id"))
-    if table is FACT_TICKETS:
-        return rows.join(_lent(parent(DIM_CUSTOMER)), "customer_id")
-    return rows
-
-
-def _with_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Both sides grow with the business, so neither is broadcast, however small its files."""
-    return rows.join(orders.hint("merge"), "order_id")
-
-
-def _lent(parent_rows: DataFrame) -> DataFrame:
-    """What a customer or product passes on to a fact: everything but its own date."""
-    return parent_rows.drop("full_date")
 
 
 class Star(ABC):
@@ -150,84 +79,17 @@ class Star(ABC):
         One row per completed order that has a loaded line.
         """
         keys = list(dict.fromkeys(self.stand_in(FACT_SALES, column) for column in columns))
-        totals = _order_totals(self.sold_lines("order_id", *keys, "net_revenue"), keys)
+        totals = order_totals(self.sold_lines("order_id", *keys, "net_revenue"), keys)
         return self.label(FACT_SALES, totals, ["order_id", *columns, "line_count", "net_revenue"])
 
 
-class SourceStar(Star):
-    """The star computed from the operational tables on demand, with nothing stored."""
-
-    def __init__(self, sources: Sources, calendar: Calendar, rollups: Star | None = None) -> None:
-        self.spark = sources.spark
-        self.sources = sources
-        self.calendar = calendar
-        self._rollups = rollups
-
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR
-    ) -> SourceStar:
-        return cls(Sources.from_folder(spark, source_dir), calendar)
-
-    def with_kpis_from(self, rollups: Star) -> SourceStar:
-        """Rows from these sources, but KPIs from a warehouse that need not store any rows."""
-        return SourceStar(self.sources, rollups.calendar, rollups)
-
-    def select(self, table: RowTable, *columns: str, days: DateRange | None = None) -> DataFrame:
-        rows = self._loaded(table)
-        if days is not None:
-            rows = rows.where(days.holds("full_date"))
-        if table is FACT_SALES:
-            rows = rows.withColumns(line_revenue() | date_parts("full_date"))
-        return rows.select(*dict.fromkeys(columns))
-
-    def kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
-        if self._rollups is not None:
-            return self._rollups.kpis(grain, kpis, days)
-        days = days or self.calendar.span
-        covered = days if grain == "day" else DateRange(days.first, self.calendar.end)
-        values = union_all(
-            self.daily_values(terms, covered) for terms in terms_by_table(kpis).values()
-        )
-        return roll_up(values, self.calendar, grain, kpis).where(days.holds("period_start"))
-
-    def daily_values(self, terms: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
-        """``full_date, kpi_name, label, value`` of additive KPIs that share a table."""
-        labels = [term.lookup.label for term in terms if term.lookup]
-        measured = (column for term in terms for column in term.measure.columns)
-        rows = self.select(terms[0].measure.table, "full_date", *labels, *measured, days=days)
-        totals = daily_totals(rows, terms, "full_date", lambda lookup: lookup.label)
-        label = F.coalesce("member", F.lit(TOTAL_LABEL))
-        return totals.select("full_date", "kpi_name", label.alias("label"), "value")
-
-    def orders(self) -> DataFrame:
-        """Orders of any status that are dated in the calendar and have a loaded customer."""
-        orders = dated_rows(self.sources, ORDERS, self.calendar.span)
-        return orders.join(_lent(self._loaded(DIM_CUSTOMER)), "customer_id")
-
-    def product_lines(self) -> DataFrame:
-        """Lines that have a loaded product, with their revenue, whatever their order is."""
-        products = self._loaded(DIM_PRODUCT)
-        lines = self.sources[ORDER_ITEMS].join(products, "product_id", "left_semi")
-        return lines.withColumns(line_revenue())
-
-    def sold_orders(self, *columns: str) -> DataFrame:
-        # Lines are added up per order before the shuffle that brings them to their order.
-        completed = self.orders().where(F.col("order_status") == COMPLETED)
-        return completed.select("order_id", *columns).join(
-            _order_totals(self.product_lines(), ()), "order_id"
-        )
-
-    def _loaded(self, table: RowTable) -> DataFrame:
-        return loaded_rows(table, self.sources, self.calendar.span, self._loaded)
-
-
 def every_grain(read: Callable[[str, Sequence[Kpi]], DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
     """A star's ``kpis`` or ``reported_kpis`` of all grains, told apart by the column ``grain``."""
     return union_all(tagged(read(grain, kpis), grain=grain) for grain in GRAINS)
 
 
-def _order_totals(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def order_totals(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``line_count`` and ``net_revenue`` per order, keeping ``columns`` of the order itself."""
     return lines.groupBy("order_id", *columns).agg(
         F.count("*").alias("line_count"), F.sum("net_revenue").alias("net_revenue")
     )

@@ -101,28 +101,20 @@ def repeated_keys(sources: Sources, tables: Sequence[TableSchema]) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, row_id: str, column: str, parent_ids: DataFrame) -> DataFrame:
-    """``row_id, column_name, missing_id`` of rows whose ``column`` is set but has no parent."""
-    links = child.select(
-        F.col(row_id).alias("row_id"),
-        F.lit(column).alias("column_name"),
-        F.col(column).cast("long").alias("missing_id"),
-    )
-    dangling = links.dropna(subset="missing_id").join(
-        parent_ids.toDF("missing_id"), "missing_id", "left_anti"
-    )
-    return dangling.select(links.columns)
-
-
 def source_orphans(sources: Sources) -> DataFrame:
-    """``table_name, row_id, column_name, missing_id`` for every broken foreign key."""
-    return union_all(
-        tagged(
-            orphans(sources[child], child.key, parent.key, sources[parent].select(parent.key)),
-            table_name=child.name,
+    """``table_name, row_id, column_name, missing_id`` of every broken, non-null foreign key."""
+
+    def orphans(child: TableSchema, parent: TableSchema) -> DataFrame:
+        rows, known = sources[child].dropna(subset=parent.key), sources[parent].select(parent.key)
+        dangling = sources.link(child, parent).join(rows, known, "left_anti")
+        return dangling.select(
+            F.lit(child.name).alias("table_name"),
+            F.col(child.key).alias("row_id"),
+            F.lit(parent.key).alias("column_name"),
+            F.col(parent.key).alias("missing_id"),
         )
-        for child, parent in FOREIGN_KEYS
-    )
+
+    return union_all(orphans(child, parent) for child, parent in FOREIGN_KEYS)
 
 
 def label_problems(sources: Sources) -> DataFrame:
@@ -167,20 +159,24 @@ def dropped_rows(sources: Sources, calendar: Calendar) -> DataFrame:
     def loaded_ids(table: TableSchema, flag: str) -> DataFrame:
         return dated(table).where("date_ok").select(table.key, F.lit(True).alias(flag))
 
-    customers, products = loaded_ids(CUSTOMERS, "customer_ok"), loaded_ids(PRODUCTS, "product_ok")
-    orders = (
-        dated(ORDERS)
-        .join(customers, "customer_id", "left")
-        .select("order_id", F.lit(True).alias("order_ok"), "date_ok", "customer_ok")
-    )
+    def look_up(child: TableSchema, rows: DataFrame, parent: TableSchema) -> DataFrame:
+        """Add the parent's flags, except that a row with a date of its own keeps that one."""
+        unflagged = [name for name in parents[parent].columns if name not in rows.columns]
+        flags = parents[parent].select(parent.key, *unflagged)
+        return sources.link(child, parent).join(rows, flags, "left")
+
+    parents = {
+        CUSTOMERS: loaded_ids(CUSTOMERS, "customer_ok"),
+        PRODUCTS: loaded_ids(PRODUCTS, "product_ok"),
+    }
+    parents[ORDERS] = look_up(ORDERS, dated(ORDERS), CUSTOMERS).withColumn("order_ok", F.lit(True))
+    lines = look_up(ORDER_ITEMS, sources[ORDER_ITEMS], ORDERS)
     flagged = {
         CUSTOMERS: dated(CUSTOMERS),
         PRODUCTS: dated(PRODUCTS),
-        ORDER_ITEMS: sources[ORDER_ITEMS]
-        .join(orders, "order_id", "left")
-        .join(products, "product_id", "left"),
-        PAYMENTS: dated(PAYMENTS).join(orders.drop("date_ok"), "order_id", "left"),
-        TICKETS: dated(TICKETS).join(customers, "customer_id", "left"),
+        ORDER_ITEMS: look_up(ORDER_ITEMS, lines, PRODUCTS),
+        PAYMENTS: look_up(PAYMENTS, dated(PAYMENTS), ORDERS),
+        TICKETS: look_up(TICKETS, dated(TICKETS), CUSTOMERS),
     }
 
     def with_reason(table: TableSchema, rows: DataFrame) -> DataFrame:

@@ -15,16 +15,15 @@ from starledger.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS
 from starledger.sources.tables import Sources
 
 ADDITIVE_TOTALS = tuple(kpi for kpi in TOTAL_KPIS if kpi.name not in RATIOS)
-SLICES_AND_THEIR_TOTALS = (*SLICED_KPIS, *{find_kpi(kpi.measure): None for kpi in SLICED_KPIS})
+SLICES_AND_THEIR_TOTALS = (*SLICED_KPIS, *dict.fromkeys(find_kpi(k.measure) for k in SLICED_KPIS))
 
 
 def grain_totals(star: Star) -> DataFrame:
     """Each additive KPI summed over its daily, weekly and monthly rows, and whether they agree."""
     names = {"day": "daily_total", "week": "weekly_total", "month": "monthly_total"}
     totals = {
-        name: F.sum(
-            F.when(F.col("grain") == grain, F.col("value"))
-        ) for grain, name in names.items()
+        name: F.sum(F.when(F.col("grain") == grain, F.col("value")))
+        for grain, name in names.items()
     }
     daily, weekly, monthly = totals.values()
     return (

@@ -11,7 +11,7 @@ from starledger.metrics.model import DEFAULT_MODEL
 from starledger.metrics.query import MetricQuery
 from starledger.operators.frames import tagged, union_all
 from starledger.plans.kpis import TOTAL_KPIS
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.reports import standard, summary
 from starledger.reports.questions import EXAMPLES, answer_sheet, match_question
 from starledger.sources.tables import Sources
@@ -79,11 +79,8 @@ def period_series(spark: SparkSession, source_dir: str) -> DataFrame:
     series = union_all(
         tagged(summary.kpi_series(stored, grain, TOTAL_KPIS), grain=grain) for grain in grains
     )
-    return series.select(
-        F.col(
-            "kpi_name"
-        ).alias("metric"), "grain", "period_start", "period_end", "periods_ago", "value"
-    )
+    metric = F.col("kpi_name").alias("metric")
+    return series.select(metric, "grain", "period_start", "period_end", "periods_ago", "value")
 
 
 def trailing_window_trends(spark: SparkSession, source_dir: str) -> DataFrame:

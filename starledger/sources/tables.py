@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
+from starledger.operators.skew import ManyToOne
 from starledger.sources.schemas import OPERATIONAL_TABLES, TableSchema
 
 
@@ -23,6 +24,7 @@ class Sources:
     def __init__(self, spark: SparkSession, open_table: Callable[[TableSchema], DataFrame]) -> None:
         self.spark = spark
         self._open = cache(lambda table: conform(open_table(table), table))
+        self._link = cache(lambda child, parent: ManyToOne(self[child], parent.key, child.key))
 
     @classmethod
     def from_folder(
@@ -45,6 +47,10 @@ class Sources:
     def __getitem__(self, table: TableSchema) -> DataFrame:
         return self._open(table)
 
+    def link(self, child: TableSchema, parent: TableSchema) -> ManyToOne:
+        """The join along a foreign key. Its hot keys are looked for once and then remembered."""
+        return self._link(child, parent)
+
     def replace(self, frames: Mapping[TableSchema, DataFrame]) -> Sources:
         """These sources with some tables swapped for other DataFrames."""
         frames = dict(frames)

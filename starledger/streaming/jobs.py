@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.periods import DEFAULT_CALENDAR
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PAYMENT_FEED, TICKET_FEED
 from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from starledger.sources.tables import Sources

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.functions.dates import date_key, month_key
 from starledger.operators.frames import local_table
 from starledger.plans.layout import FACT_SALES, LABEL_COLUMNS, MONTH_PARTITION
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.sources.schemas import ORDER_ITEMS
 from starledger.streaming.consumer import triggered
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
+from starledger.operators.skew import ManyToOne
 from starledger.plans.measures import COMPLETED, PAID
 from starledger.session import side_by_side
 from starledger.sources.schemas import ORDERS, PAYMENTS
@@ -29,7 +30,7 @@ class PaymentMatcher(Consumer):
 
     Either side may arrive first, however late. A payment waits only until its order is seen,
     whatever that order turns out to be, so it is decided once and never matched twice. Being a
-    batch join, the match lets Spark split an order that draws very many payments, which the
+    batch join, the match can spread an order that draws very many payments, which the
     state store of a stream-to-stream join could not.
     """
 
@@ -48,7 +49,8 @@ class PaymentMatcher(Consumer):
         arrived = batch.where(F.col("payment_id").isNotNull()).select(*_PAYMENT)
         payments = draft.read("waiting").unionByName(arrived)
         # An inner join, so that a few payments can be broadcast against all the orders.
-        draft.replace("decided", payments.join(draft.read("orders_seen"), "order_id"))
+        link = ManyToOne(payments, "order_id", row_id="payment_id")
+        draft.replace("decided", link.join(payments, draft.read("orders_seen")))
         decided = draft.read("decided")
         side_by_side(
             self.spark,

@@ -11,7 +11,7 @@ from starledger.functions.money import CENTS, or_zero, reported, rounded_ratio
 from starledger.operators.frames import local_table
 from starledger.plans.layout import DIM_CUSTOMER
 from starledger.plans.measures import COMPLETED, OPEN, PAID, REFUNDED
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.sources.feeds import ORDER_FEED, PAYMENT_FEED, TICKET_FEED
 from starledger.sources.schemas import ORDERS, PAYMENTS, TICKETS
 from starledger.storage.releases import Draft

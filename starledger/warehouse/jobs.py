@@ -216,11 +216,8 @@ def merge_ticket_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def restate_revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the order and customer feeds and list every stored revenue figure that changed."""
     revenue = [kpi for kpi in KPIS.values() if kpi.measure == MEASURES["net_revenue"]]
-    before, after = _load_and_merge(
-        spark, source_dir, [ORDER_FEED, CUSTOMER_FEED], tables=[
-            FACT_SALES.name, *_KPI_FACTS
-        ], kpis=revenue
-    )
+    feeds, tables = [ORDER_FEED, CUSTOMER_FEED], [FACT_SALES.name, *_KPI_FACTS]
+    before, after = _load_and_merge(spark, source_dir, feeds, tables=tables, kpis=revenue)
     figures = inspection.kpis_before_and_after(before, after, revenue).drop("period_end")
     return figures.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 

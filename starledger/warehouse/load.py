@@ -13,7 +13,7 @@ from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import KPIS, Kpi
 from starledger.plans.layout import ENTITY_DIMENSIONS, TABLE_NAMES, TRANSACTION_FACTS, RowTable
-from starledger.plans.star import SourceStar
+from starledger.plans.source_star import SourceStar
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.tables import Sources

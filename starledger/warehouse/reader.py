@@ -178,9 +178,8 @@ class Warehouse(Star):
         ]
         if not labels:
             return tagged(rows, label=TOTAL_LABEL)
-        return rows.join(union_all(labels), ["kpi_name", "member"], "left").fillna(
-            {"label": TOTAL_LABEL}
-        )
+        labelled = rows.join(union_all(labels), ["kpi_name", "member"], "left")
+        return labelled.fillna({"label": TOTAL_LABEL})
 
     def _read(self, name: str) -> DataFrame:
         if name not in self.release:

@@ -14,7 +14,8 @@ from starledger.metrics.query import MetricQuery
 from starledger.periods import DEFAULT_CALENDAR, GRAINS
 from starledger.plans.kpis import Kpi
 from starledger.plans.layout import KPI_TABLES
-from starledger.plans.star import SourceStar, Star
+from starledger.plans.source_star import SourceStar
+from starledger.plans.star import Star
 from starledger.sources.tables import Sources
 from starledger.storage.scratch import scratch_folder
 from starledger.warehouse.load import load_warehouse

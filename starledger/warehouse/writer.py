@@ -13,7 +13,7 @@ from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import Kpi, roll_up
 from starledger.plans.layout import DIM_DATE, DIM_KPI, MONTH_PARTITION, KpiTable, Lookup, RowTable
-from starledger.plans.star import loaded_rows
+from starledger.plans.load_rule import loaded_rows
 from starledger.session import side_by_side
 from starledger.sources.tables import Sources
 from starledger.storage.releases import Draft

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starledger import SourceStar, Sources, Star, Warehouse, build_session, load_warehouse
+from starledger.operators import skew
 from starledger.warehouse.transient import transient_warehouse
 from tests.odd_shop import OddShop
 from tests.small_shop import WEEK, shop
@@ -86,3 +87,10 @@ def fine_grained(spark: SparkSession) -> SparkSession:
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@pytest.fixture
+def counts_every_row(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes a key hot from twelve rows on, so that small tables are salted too."""
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 12)

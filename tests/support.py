@@ -122,4 +122,4 @@ def final_plan(frame: DataFrame) -> str:
     frame.collect()
     with redirect_stdout(StringIO()) as text:
         frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]

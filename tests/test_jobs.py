@@ -53,3 +53,19 @@ def test_every_job_is_checked_and_documented():
     jobs = ready_made_jobs()
     assert set(jobs) == set(jobs_with_sql()) | JOBS_WITHOUT_SQL
     assert all(job.__doc__ for job in jobs.values())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "audit_dropped_rows",
+        "check_foreign_keys",
+        "customer_overview",
+        "merge_order_changes",
+        "report_best_sellers",
+        "stream_order_payment_match",
+    ],
+)
+def test_salting_changes_no_result(fine_grained, counts_every_row, odd_dir, job):
+    fine_grained.conf.set("spark.sql.shuffle.partitions", "4")
+    assert_matches_sql(ready_made_jobs()[job](fine_grained, odd_dir), job, odd_dir)

@@ -39,7 +39,6 @@ def test_clusters_are_tight_and_built_on_exact_features(spark, data_dir, scale):
         FROM sold_orders GROUP BY customer_id"""
     assert [row[:4] for row in rows] == sorted(exact_rows(data_dir / scale, sql))
     settled, unexplained = cluster_fit(rows)
-    print(scale, settled, unexplained)
     assert settled >= 0.97 and unexplained <= 0.35
 
 
@@ -80,7 +79,6 @@ def test_the_forecast_holds_up_against_the_recent_mean(spark, data_dir, scale, a
             days.baseline, history[-56:-28].mean()
         )
         errors = {name: (days[name] - days.actual).abs().sum() for name in ("forecast", "baseline")}
-        print(scale, metric, errors["forecast"] / errors["baseline"])
         assert (days.forecast >= 0).all() and errors["forecast"] <= allowed * errors["baseline"]
 
 
@@ -94,9 +92,8 @@ def test_the_forecast_ignores_orders_after_the_cutoff(spark, data_dir):
 
 
 def test_a_forecast_can_reach_beyond_a_short_calendar(star):
-    rows = forecast_kpis(
-        star, [KPIS["net_revenue"]], WEEK.end, horizon=7
-    ).orderBy("kpi_date").collect()
+    next_week = forecast_kpis(star, [KPIS["net_revenue"]], WEEK.end, horizon=7)
+    rows = next_week.orderBy("kpi_date").collect()
     assert [row.actual for row in rows] == [None] * 7
     assert np.allclose([row.forecast for row in rows], [38, 0, 0, 57, 0, 70, 0])
 
@@ -105,7 +102,6 @@ def test_return_scores_rank_held_out_orders_and_are_calibrated(spark, data_dir):
     scored = jobs.predict_order_returns(spark, str(data_dir / "sf0.1")).toPandas()
     returns, kept = scored.returned.sum(), (~scored.returned).sum()
     outranked = scored.return_score.rank()[scored.returned].sum() - returns * (returns + 1) / 2
-    print(outranked / (returns * kept), scored.return_score.mean() / scored.returned.mean())
     assert outranked / (returns * kept) >= 0.64
     assert 0.75 <= scored.return_score.mean() / scored.returned.mean() <= 1.25
 
@@ -123,9 +119,8 @@ def test_every_odd_order_is_scored_without_a_look_at_its_own_status(spark, odd_d
     past = DateRange(DEFAULT_CALENDAR.start, date(2026, 2, 28))
     recent = DateRange(date(2026, 3, 1), DEFAULT_CALENDAR.end)
     status = F.col("order_status")
-    flipped = F.when(
-        recent.holds("order_date") & (status == "completed"), "returned"
-    ).otherwise(status)
+    recently_kept = recent.holds("order_date") & (status == "completed")
+    flipped = F.when(recently_kept, "returned").otherwise(status)
     all_returned = sources.replace({ORDERS: sources[ORDERS].withColumn("order_status", flipped)})
     rescored = rows_of(return_scores(all_returned, past, recent))
     assert np.allclose([row[2] for row in scored], [row[2] for row in rescored], atol=1e-4)

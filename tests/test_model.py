@@ -53,9 +53,8 @@ EXPECTED = {
 
 def test_own_metrics_need_no_code_and_a_redefined_one_ignores_the_kpi_facts(star):
     queries = [MetricQuery(metric, aggregate_over_time=True) for metric in EXPECTED]
-    assert {
-        query.metric: run_metric_query(star, query, MODEL).first().value for query in queries
-    } == EXPECTED
+    alone = {query.metric: run_metric_query(star, query, MODEL).first().value for query in queries}
+    assert alone == EXPECTED
     together = run_metric_queries(star, [({}, query) for query in queries], MODEL)
     assert dict(rows_of(together, "metric", "value")) == EXPECTED
 

@@ -10,6 +10,7 @@ from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct, words_with_repeats
 from starledger.operators.frames import local_table
 from starledger.operators.numbering import IdNumbering, number_rows
+from starledger.operators.skew import ManyToOne
 from tests.support import rows_of
 
 EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
@@ -25,10 +26,8 @@ EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     ids=["one level", "blocks of blocks", "no rows"],
 )
 def test_ids_are_numbered_without_gaps(spark, ids, block_bits):
-    rows = local_table(
-        spark, [(each, str(each)) for each in ids], "id long, text string"
-    ).repartition(5)
-    numbered = IdNumbering(rows.select("id"), block_bits).apply(rows, "key")
+    rows = local_table(spark, [(each, str(each)) for each in ids], "id long, text string")
+    numbered = IdNumbering(rows.select("id"), block_bits).apply(rows.repartition(5), "key")
     assert rows_of(numbered) == [(key, each, str(each)) for key, each in enumerate(sorted(ids), 1)]
 
 
@@ -77,6 +76,18 @@ def test_only_words_with_a_repeated_id_are_suspect(spark):
     assert rows_of(words_with_repeats(ids, [], "id")) == [(-1,), (1,)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(fine_grained, counts_every_row, how):
+    keys = [7] * 90 + [-8] * 50 + [None] * 40 + list(range(30))
+    rows = local_table(fine_grained, enumerate(keys), "id long, key long")
+    parents = local_table(
+        fine_grained, [(key, str(key)) for key in range(20)], "key long, name string"
+    )
+    link = ManyToOne(rows, "key", row_id="id")
+    assert link.hot_keys == [-8, 7]
+    assert rows_of(link.join(rows, parents, how)) == rows_of(rows.join(parents, "key", how))
+
+
 def components_by_flooding(pairs):
     neighbours = defaultdict(set)
     for one, other in pairs:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger import MetricQuery, Sources, SourceStar, run_metric_query
 from starledger.analytics import customers, sales, sketches
 from starledger.operators.numbering import number_rows
-from starledger.plans.layout import FACT_PAYMENTS, FACT_SALES, FACT_TICKETS
+from starledger.plans.layout import TRANSACTION_FACTS
 from starledger.sources.feeds import ORDER_FEED
 from tests.small_shop import WEEK
 from tests.support import final_plan
@@ -41,28 +41,34 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(
-    ("table", "joins"), [(FACT_SALES, 3), (FACT_PAYMENTS, 2), (FACT_TICKETS, 1)]
-)
-def test_every_join_of_the_load_rule_splits_its_hot_key(hot_star, table, joins):
-    plan = final_plan(hot_star.select(table, *table.view_columns))
-    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == joins
+@pytest.mark.parametrize("table", TRANSACTION_FACTS, ids=lambda table: table.name)
+def test_every_join_of_the_load_rule_salts_its_hot_key(hot_star, counts_every_row, table):
+    hot_star.spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    rows = hot_star.select(table, "full_date")
+    joins = re.findall(r"SortMergeJoin .*", final_plan(rows))
+    assert len(joins) == len(table.parents) + table.through_order
+    assert all("_salt" in join for join in joins)
+    assert rows.count() == 30_000 and largest_share(rows) < 0.1
 
 
-def test_grouping_by_a_hot_customer_does_not_stop_its_joins_from_being_split(hot_star):
-    joins = re.findall(
-        r"SortMergeJoin(\S*) \[customer_id", final_plan(customers.overview(hot_star))
-    )
-    assert joins.count("(skew=true)") >= 2
+@pytest.mark.parametrize("table", TRANSACTION_FACTS, ids=lambda table: table.name)
+def test_spark_can_still_split_a_key_that_is_not_salted(hot_star, table):
+    joins = re.findall(r"SortMergeJoin\S*", final_plan(hot_star.select(table, *table.view_columns)))
+    assert joins == ["SortMergeJoin(skew=true)"] * (len(table.parents) + table.through_order)
+
+
+def test_grouping_by_a_hot_customer_does_not_bring_its_rows_together(hot_star, counts_every_row):
+    plan = final_plan(customers.overview(hot_star))
+    joins = re.findall(r"SortMergeJoin\S* \[customer_id.*", plan)
+    assert len(joins) >= 2 and all("_salt" in join for join in joins)
 
 
 def test_a_hot_group_of_equal_values_is_ranked_by_many_tasks(fine_grained):
     rows = fine_grained.range(30_000).selectExpr(
         "id", "if(id < 10000, 0, id) AS owner", "1 AS score"
     )
-    assert largest_share(
-        number_rows(rows, {"place": ["score", "id"]}, "owner", 1_000).where("place > 0")
-    ) < 0.1
+    ranked = number_rows(rows, {"place": ["score", "id"]}, "owner", max_group_rows=1_000)
+    assert largest_share(ranked.where("place > 0")) < 0.1
 
 
 def test_feed_versions_are_reduced_before_the_shuffle(spark, odd_dir):
@@ -81,6 +87,12 @@ def test_a_time_window_skips_months_and_reaches_the_scan(warehouse):
     assert "net_revenue" not in fact and "brand_name" in lookup
 
 
+def test_a_time_window_on_the_sources_narrows_the_scan_of_the_lines(spark, odd_dir):
+    plan = final_plan(sales.leading_brands(SourceStar.from_folder(spark, odd_dir)))
+    (lines,) = (scan for scan in scans(plan) if "order_items" in scan)
+    assert re.search(r"DataFilters: .*order_id#\d+L >= (Reused)?Subquery", lines)
+
+
 def test_a_covered_query_reads_one_kpi_fact_and_an_uncovered_one_reads_none(warehouse):
     def tables_read(query):
         files = run_metric_query(warehouse, query).inputFiles()

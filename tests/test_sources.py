@@ -119,9 +119,8 @@ def test_the_latest_complete_version_wins_and_merging_again_changes_nothing(spar
     ]
     quarantine = merged.read(CUSTOMER_FEED.quarantine_table)
     assert rows_of(quarantine, "change_id", "reason") == [(4, "missing country")]
-    assert merge_into_table(
-        CUSTOMER_FEED, sources[CUSTOMERS], changes, folder
-    ).version == merged.version
+    again = merge_into_table(CUSTOMER_FEED, sources[CUSTOMERS], changes, folder)
+    assert again.version == merged.version
 
     later = delivery(
         spark, CUSTOMER_FEED, "7@2:1,2025-01-29,UK,s,active 8@2:2,2025-02-01,UK,s,active"
