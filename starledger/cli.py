@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.metrics.model import DEFAULT_MODEL, ModelError, SemanticModel
-from starledger.metrics.query import DIRECTIONS, MetricQuery, MetricQueryError, run_metric_query
+from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
+from starledger.metrics.query import DIRECTIONS, MetricQuery, run_metric_query
 from starledger.periods import GRAINS, Calendar
-from starledger.quality.constraints import InvalidSourceError
 from starledger.ready_made import ready_made_jobs
 from starledger.reports.questions import NO_DATA, Answer, ask
 from starledger.reports.summary import summary
@@ -26,13 +26,8 @@ from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.updates import extend_calendar, merge_feeds
 from starledger.warehouse.views import create_views
 
-_USER_ERRORS = (
-    ConcurrentPublishError,
-    InvalidSourceError,
-    MetricQueryError,
-    ModelError,
-    NotLoadedError,
-)
+# Invalid sources, queries, models and calendars are all value errors.
+_USER_ERRORS = (ValueError, NotLoadedError, ConcurrentPublishError, AnalysisException)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,6 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except _USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    except BrokenPipeError:
+        # The reader, such as `head`, has seen enough. Python must not try to flush to it at exit.
+        sys.stdout = None
     return 0
 
 

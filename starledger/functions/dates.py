@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ def date_from_key(key: str) -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
+def among_keys(key: str, keys: Collection[int]) -> Column:
+    """Whether column ``key`` holds one of ``keys``. Far quicker to build than ``isin``."""
+    return F.expr(f"{key} IN ({', '.join(map(str, sorted(keys)))})") if keys else F.lit(False)
+
+
 def date_parts(day: str) -> dict[str, Column]:
     """``year``, ``month`` and ``day`` of the date in column ``day``."""
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}

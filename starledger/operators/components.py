@@ -10,8 +10,6 @@ before it is joined back, which is what lets Spark broadcast it or split a hub's
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +25,24 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    for step in cycle((_large_star, _small_star)):
-        edges = materialize(edges.distinct())
-        minima = materialize(
-            edges.groupBy(F.col("high").alias("node")).agg(
-                F.min("low").alias("smallest"), F.count("*").alias("lower_neighbours")
-            )
-        )
-        if step is _large_star and _only_stars(edges, minima):
+    edges, minima = _stored(edges)
+    while True:
+        chains = _has_chains(edges, minima)
+        if chains:
+            edges, minima = _stored(_large_star(edges, minima))
+        if _has_forks(minima):
+            edges, minima = _stored(_small_star(edges, minima))
+        elif not chains:
             return _members(edges)
-        edges = step(edges, minima)
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct edges, and the smallest neighbour of every node that has a smaller one."""
+    edges = materialize(edges.distinct())
+    minima = edges.groupBy(F.col("high").alias("node")).agg(
+        F.min("low").alias("smallest"), F.count("*").alias("lower_neighbours")
+    )
+    return edges, materialize(minima)
 
 
 def _large_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
@@ -52,14 +58,18 @@ def _small_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
     return moved.select(attached.alias("high"), F.col("smallest").alias("low"))
 
 
-def _only_stars(edges: DataFrame, minima: DataFrame) -> bool:
-    """Whether every node has one smaller neighbour at most, which in turn has none."""
-    forks = minima.where(F.col("lower_neighbours") > 1).select("node")
-    chains = edges.select(F.col("low").alias("node")).distinct().join(minima, "node").select("node")
-    return forks.unionByName(chains).isEmpty()
+def _has_chains(edges: DataFrame, minima: DataFrame) -> bool:
+    """Whether some node has both a larger and a smaller neighbour."""
+    return not edges.select(F.col("low").alias("node")).distinct().join(minima, "node").isEmpty()
+
+
+def _has_forks(minima: DataFrame) -> bool:
+    """Whether some node has several smaller neighbours."""
+    return not minima.where(F.col("lower_neighbours") > 1).isEmpty()
 
 
 def _members(stars: DataFrame) -> DataFrame:
+    """Without chains and forks, every component is a star around its smallest node."""
     leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = materialize(leaves.groupBy("component").agg((F.count("*") + 1).alias("size")))
     centres = sizes.withColumn("node", F.col("component"))

@@ -52,10 +52,10 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     """The ``rows`` whose ``column`` lies between its least and greatest value in ``others``.
 
     Ahead of a join on that column this loses nothing, and where ids grow with time it lets the
-    scan skip most of a table.
+    scan skip most of a table. The bounds are computed now, as only literals reach the file reader.
     """
-    least, greatest = (others.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(column).between(least, greatest))
+    least, greatest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import date_parts
 from starledger.functions.money import line_revenue
 from starledger.operators.frames import union_all, within_range_of
+from starledger.operators.skew import is_small
 from starledger.periods import DEFAULT_CALENDAR, Calendar, DateRange
 from starledger.plans.kpis import Kpi, daily_totals, roll_up, terms_by_table
 from starledger.plans.layout import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, TOTAL_LABEL, RowTable
@@ -89,7 +90,7 @@ class SourceStar(Star):
 
     def _narrowed(self, table: RowTable, days: DateRange) -> SourceStar:
         """Carry a time window over to the side of the order join that has no date to filter on."""
-        if not table.through_order:
+        if not table.through_order or is_small(self.sources[table.source]):
             return self
         dated, undated = (ORDERS, table.source) if table is FACT_SALES else (table.source, ORDERS)
         in_window = self.sources[dated].where(days.holds(dated.date_column))

@@ -124,9 +124,8 @@ class WarehouseLoad:
 
     def _kpi_actions(self) -> Iterator[Action]:
         per_table = (partial(self._daily_values, table) for table in self.scope.terms)
-        values = side_by_side(self.draft.spark, per_table)
-        for table in self.scope.kpi_tables:
-            yield partial(self.writer.write_kpis, table, union_all(values))
+        if values := side_by_side(self.draft.spark, per_table):
+            yield partial(self.writer.write_kpis, self.scope.kpi_tables, union_all(values))
 
     def _load_rows(self, table: RowTable) -> None:
         rows = self._numbering(table).apply(self.writer.loadable(table, self.sources), table.key)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_from_key, key_of
+from starledger.functions.dates import among_keys, date_from_key, key_of
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
 from starledger.periods import Calendar, DateRange
 from starledger.plans.keyed import MEMBER_SCHEMA
@@ -143,7 +143,7 @@ class Warehouse(Star):
         if date_keys is not None:
             if table.is_fact:
                 rows = self.rows_in_months(table, {key // 100 for key in date_keys})
-            rows = rows.where(F.col(table.date_key).isin(sorted(date_keys)))
+            rows = rows.where(among_keys(table.date_key, date_keys))
         totals = daily_totals(rows, terms, table.date_key, lambda lookup: lookup.key)
         return self._with_member_labels(totals, terms).select(
             date_from_key(table.date_key).alias("full_date"), "kpi_name", "label", "value"

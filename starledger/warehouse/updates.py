@@ -8,21 +8,27 @@ What an update changed in a table is published beside it, as ``<table>_changes``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_key
+from starledger.functions.dates import among_keys, date_key
 from starledger.functions.money import or_zero
 from starledger.operators.frames import each_dimension, union_all
 from starledger.operators.numbering import IdNumbering
 from starledger.periods import DateRange
 from starledger.plans import keyed
-from starledger.plans.kpis import terms_by_table
-from starledger.plans.layout import ENTITY_DIMENSIONS, KPI_TABLES, TRANSACTION_FACTS, RowTable
+from starledger.plans.kpis import Kpi, terms_by_table
+from starledger.plans.layout import (
+    ENTITY_DIMENSIONS,
+    KPI_TABLES,
+    ROW_TABLES,
+    TRANSACTION_FACTS,
+    RowTable,
+)
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.feeds import FEEDS, Feed
@@ -127,6 +133,8 @@ def _reload(
     writer: WarehouseWriter, sources: Sources, changed: Mapping[TableSchema, DataFrame]
 ) -> None:
     """Bring the draft up to date with ``sources``, given the ids of the rows that changed."""
+    earlier_changes = {table.changes_table for table in ROW_TABLES.values()}
+    writer.release.keep_only(writer.release.tables.keys() - earlier_changes)
     affected = affected_rows(sources, changed, _inputs(writer))
     scope = sources.replace(affected)
     actions = [partial(require_valid, scope, list(affected))]
@@ -191,13 +199,15 @@ def _record_changes(writer: WarehouseWriter, table: RowTable, scope: Sources) ->
 
 def _restate_kpis(writer: WarehouseWriter, touched_days: Mapping[RowTable, set[int]]) -> None:
     """Recompute the touched days from the facts, keep the other days, and roll up again."""
-    parts = []
-    for table, terms in terms_by_table(writer.held_kpis).items():
-        days = sorted(touched_days.get(table, ()))
-        kept = writer.kpis("day", terms).where(~date_key("period_start").isin(days))
-        parts.append(kept.withColumnRenamed("period_start", "full_date").drop("period_end"))
-        if days:
-            parts.append(writer.daily_values(terms, days))
-    values = materialize(union_all(parts))
-    writes = (partial(writer.write_kpis, table, values) for table in writer.held_kpi_tables)
-    side_by_side(writer.spark, writes)
+
+    def restated(table: RowTable, terms: Sequence[Kpi]) -> DataFrame:
+        stored = writer.kpis("day", terms).withColumnRenamed("period_start", "full_date")
+        values = stored.drop("period_end")
+        if days := touched_days.get(table):
+            keyed_days = values.withColumn("date_key", date_key("full_date"))
+            untouched = keyed_days.where(~among_keys("date_key", days)).drop("date_key")
+            values = materialize(untouched.unionByName(writer.daily_values(terms, days)))
+        return values
+
+    per_table = (partial(restated, *entry) for entry in terms_by_table(writer.held_kpis).items())
+    writer.write_kpis(writer.held_kpi_tables, union_all(side_by_side(writer.spark, per_table)))

@@ -71,12 +71,16 @@ class WarehouseWriter(Warehouse):
         """Add ``rows`` to a table, in place of the ``yyyymm`` partitions in ``replacing``."""
         self.release.append(table.name, _laid_out(table, rows), replacing)
 
-    def write_kpis(self, table: KpiTable, daily_values: DataFrame) -> None:
-        """Replace a KPI fact by the roll-up of ``daily_values``."""
-        periods = roll_up(daily_values, self.calendar, table.grain, self.held_kpis)
+    def write_kpis(self, tables: Sequence[KpiTable], daily_values: DataFrame) -> None:
+        """Replace KPI facts by the roll-ups of ``daily_values``."""
         members = self.members(kpi.lookup for kpi in self.held_kpis if kpi.lookup)
-        rows = keyed.stored_kpis(table, periods, members, self.calendar)
-        self.release.replace(table.name, rows.sortWithinPartitions("kpi_key", table.start_key))
+
+        def write(table: KpiTable) -> None:
+            periods = roll_up(daily_values, self.calendar, table.grain, self.held_kpis)
+            rows = keyed.stored_kpis(table, periods, members, self.calendar)
+            self.release.replace(table.name, rows.sortWithinPartitions("kpi_key", table.start_key))
+
+        side_by_side(self.spark, (partial(write, table) for table in tables))
 
     def publish(self) -> Warehouse:
         return Warehouse(self.release.publish())

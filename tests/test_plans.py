@@ -87,10 +87,10 @@ def test_a_time_window_skips_months_and_reaches_the_scan(warehouse):
     assert "net_revenue" not in fact and "brand_name" in lookup
 
 
-def test_a_time_window_on_the_sources_narrows_the_scan_of_the_lines(spark, odd_dir):
-    plan = final_plan(sales.leading_brands(SourceStar.from_folder(spark, odd_dir)))
+def test_a_time_window_on_the_sources_narrows_the_scan_of_the_lines(fine_grained, odd_dir):
+    plan = final_plan(sales.leading_brands(SourceStar.from_folder(fine_grained, odd_dir)))
     (lines,) = (scan for scan in scans(plan) if "order_items" in scan)
-    assert re.search(r"DataFilters: .*order_id#\d+L >= (Reused)?Subquery", lines)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id,-?\d+\)", lines)
 
 
 def test_a_covered_query_reads_one_kpi_fact_and_an_uncovered_one_reads_none(warehouse):
