@@ -36,8 +36,8 @@ class ManyToOne:
 
     @cached_property
     def may_overload(self) -> bool:
-        """A small table cannot overload a task, and a stream cannot be counted in advance."""
-        return not self.table.isStreaming and not is_small(self.table)
+        """Not through a unique key or from a small table. A stream cannot be counted ahead."""
+        return self.key != self.row_id and not self.table.isStreaming and not is_small(self.table)
 
     @cached_property
     def hot_keys(self) -> list[int]:

@@ -61,10 +61,15 @@ def ingest_exports(lines: DataFrame, folder: str) -> Release:
 
     Typed rows end with the ``line_id`` they came from.
     """
-    judged = materialize(judge_lines(lines))
     accepted = F.col("verdict") == ACCEPTED
-    tables = {table.name: _typed(judged.where(accepted), table) for table in OPERATIONAL_TABLES}
-    tables[QUARANTINE] = judged.where(~accepted)
+    destination = F.when(accepted, F.col("table_name")).otherwise(QUARANTINE)
+    judged = materialize(judge_lines(lines).withColumn("destination", destination), "destination")
+
+    def bound_for(name: str) -> DataFrame:
+        return judged.where(F.col("destination") == name).drop("destination")
+
+    tables = {table.name: _typed(bound_for(table.name), table) for table in OPERATIONAL_TABLES}
+    tables[QUARANTINE] = bound_for(QUARANTINE)
     draft = Release.open(lines.sparkSession, folder).draft()
     side_by_side(draft.spark, (partial(draft.replace, *table) for table in tables.items()))
     return draft.publish()
@@ -112,4 +117,4 @@ def _typed(accepted: DataFrame, table: TableSchema) -> DataFrame:
         F.when(text != "", text.cast(table.columns[column])).alias(column)
         for column, text in _fields(table).items()
     )
-    return _split(accepted.where(F.col("table_name") == table.name)).select(*values, "line_id")
+    return _split(accepted).select(*values, "line_id")

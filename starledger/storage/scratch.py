@@ -33,14 +33,14 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result.
 
     This cuts the lineage like a checkpoint, but later steps can prune columns and see the real
     size, which lets Spark decide for itself whether the table is small enough to broadcast.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

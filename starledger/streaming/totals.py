@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.money import CENTS, or_zero, reported, rounded_ratio
 from starledger.operators.frames import local_table
+from starledger.operators.skew import ManyToOne
 from starledger.plans.layout import DIM_CUSTOMER
 from starledger.plans.measures import COMPLETED, OPEN, PAID, REFUNDED
 from starledger.plans.source_star import SourceStar
@@ -73,10 +74,10 @@ class DailySales(RunningTotals):
 
     def contributions(self, draft: Draft, changes: DataFrame) -> DataFrame:
         counts = (F.col("order_status") == COMPLETED) & self.star.calendar.span.holds("order_date")
+        orders = changes.where(counts).join(draft.read("order_totals"), "order_id")
         return (
-            changes.where(counts)
-            .join(draft.read("order_totals"), "order_id")
-            .join(self.star.select(DIM_CUSTOMER, "customer_id"), "customer_id")
+            ManyToOne(changes, "customer_id", row_id="order_id")
+            .join(orders, self.star.select(DIM_CUSTOMER, "customer_id"))
             .withColumnRenamed("order_date", "kpi_date")
             .select("sign", "kpi_date", "gross_revenue", "net_revenue", "items_sold")
         )
@@ -128,9 +129,10 @@ class WeeklyTickets(RunningTotals):
 
     def contributions(self, draft: Draft, changes: DataFrame) -> DataFrame:
         calendar = self.star.calendar
+        tickets = changes.where(calendar.span.holds("created_date"))
         return (
-            changes.where(calendar.span.holds("created_date"))
-            .join(self.star.select(DIM_CUSTOMER, "customer_id", "segment_name"), "customer_id")
+            ManyToOne(changes, "customer_id", row_id="ticket_id")
+            .join(tickets, self.star.select(DIM_CUSTOMER, "customer_id", "segment_name"))
             .select(
                 "sign",
                 calendar.period_start("week", "created_date").alias("week_start"),

@@ -65,7 +65,7 @@ def _reached(
         rows = sources[table]
         for cause in causes:
             marked_ids = changed_ids[cause].withColumn(f"_{cause.name}", F.lit(True))
-            rows = rows.join(marked_ids, cause.key, "left")
+            rows = sources.link(table, cause).join(rows, marked_ids, "left")
         if causes:
             marked = any_of(F.col(f"_{cause.name}") for cause in causes)
             reached[table] = rows.where(marked).select(*table.columns)

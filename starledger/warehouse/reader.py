@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import among_keys, date_from_key, key_of
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
+from starledger.operators.skew import ManyToOne
 from starledger.periods import Calendar, DateRange
 from starledger.plans.keyed import MEMBER_SCHEMA
 from starledger.plans.kpis import KPIS, Kpi, daily_totals
@@ -108,6 +109,17 @@ class Warehouse(Star):
         rows = self._read(table.name).where(F.col(MONTH_PARTITION).isin(list(months)))
         return rows.drop(MONTH_PARTITION)
 
+    def rows_with_ids(self, table: RowTable, ids: DataFrame) -> DataFrame:
+        """The stored rows whose source id is in ``ids``.
+
+        A fact's id column is searched first, so whole rows are read only in months that have one.
+        """
+        rows = self._read(table.name)
+        if table.is_fact:
+            found = rows.join(ids, table.id, "left_semi")
+            rows = self.rows_in_months(table, found.agg(F.collect_set(MONTH_PARTITION)).first()[0])
+        return rows.join(ids, table.id, "left_semi")
+
     def stand_in(self, table: RowTable, column: str) -> str:
         if column in table.columns or column == "full_date":
             return column
@@ -128,7 +140,7 @@ class Warehouse(Star):
             rows = rows.withColumn(name, date_from_key(table.date_key))
         for parent in table.parents:
             if wanted := sorted((missing - set(rows.columns)) & parent.selectable):
-                rows = rows.join(self.select(parent, parent.key, *wanted), parent.key)
+                rows = self._join_parent(table, rows, parent, wanted)
         return rows.select(*dict.fromkeys(columns))
 
     def daily_values(
@@ -169,6 +181,16 @@ class Warehouse(Star):
             F.col("kpi_value").alias("value"),
         )
 
+    def _join_parent(
+        self, table: RowTable, rows: DataFrame, parent: RowTable, columns: Sequence[str]
+    ) -> DataFrame:
+        """Single rows and orders can pile up on a hot key. Totals per key cannot."""
+        parents = self.select(parent, parent.key, *columns)
+        for row_id in (table.id, "order_id"):
+            if row_id in rows.columns:
+                return ManyToOne(self.table(table.name), parent.key, row_id).join(rows, parents)
+        return rows.join(parents, parent.key)
+
     def _with_member_labels(self, rows: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
         """Add the ``label`` that the key in ``member`` has in the lookup of each row's KPI."""
         labels = [

@@ -188,7 +188,7 @@ def _record_changes(writer: WarehouseWriter, table: RowTable, scope: Sources) ->
     status, and so cause no rewrite.
     """
     content = F.struct(*table.columns[1:])
-    old = writer.table(table.name).join(scope[table.source], table.id, "left_semi")
+    old = writer.rows_with_ids(table, scope[table.source].select(table.id))
     new = keyed.stored_rows(table, writer.loadable(table, scope), writer.table)
     pairs = old.select(table.id, table.key, content.alias("old")).join(
         new.select(table.id, content.alias("new")), table.id, "full"

@@ -63,6 +63,8 @@ def test_every_job_is_checked_and_documented():
         "customer_overview",
         "merge_order_changes",
         "report_best_sellers",
+        "star_sales",
+        "stream_daily_sales_kpis",
         "stream_order_payment_match",
     ],
 )
