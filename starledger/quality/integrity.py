@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.distinct import count_distinct
 from starledger.operators.frames import local_table, sum_by, tagged, union_all
-from starledger.plans.layout import DIM_DATE, DIM_KPI, ENTITY_DIMENSIONS
+from starledger.plans.layout import DIM_DATE, DIM_KPI
 from starledger.warehouse.reader import Warehouse
 
 _CHECK = ["table_name", "column_name", "rule"]
@@ -21,9 +21,7 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
     """
     owners = {"date_key": DIM_DATE, "kpi_key": DIM_KPI}
     owners |= {lookup.key: lookup.table for lookup in warehouse.held_lookups}
-    owners |= {
-        table.key: table.name for table in ENTITY_DIMENSIONS if table.name in warehouse.release
-    }
+    owners |= {table.key: table.name for table in warehouse.held_row_tables if not table.is_fact}
 
     unique = {name: [key] for key, name in owners.items()}
     unique |= {table.name: [table.key, table.id] for table in warehouse.held_row_tables}
@@ -62,19 +60,16 @@ def _values(warehouse: Warehouse, columns: dict[str, list[str]]) -> DataFrame:
 
 
 def _repeats(values: DataFrame) -> DataFrame:
-    counts = count_distinct(
-        tagged(values, rule="unique"), _CHECK, "value", "keys", {"row_count": F.lit(1)}
-    )
-    return counts.select(
-        *_CHECK, "row_count", (F.col("row_count") - F.col("keys")).alias("violations")
-    )
+    rows = {"row_count": F.lit(1)}
+    counts = count_distinct(tagged(values, rule="unique"), _CHECK, "value", "keys", rows)
+    surplus = F.col("row_count") - F.col("keys")
+    return counts.select(*_CHECK, "row_count", surplus.alias("violations"))
 
 
 def _unresolved(values: DataFrame, known: DataFrame) -> DataFrame:
     """Each value is counted first and looked up once, however many rows carry it."""
-    target = F.when(F.col("column_name").endswith("date_key"), "date_key").otherwise(
-        F.col("column_name")
-    )
+    column = F.col("column_name")
+    target = F.when(column.endswith("date_key"), "date_key").otherwise(column)
     used = tagged(values, rule="resolves").groupBy(*_CHECK, target.alias("target"), "value").count()
     found = used.join(known.toDF("owner", "target", "value"), ["target", "value"], "left")
     lost = F.when(F.isnull("owner"), F.col("count")).otherwise(0)

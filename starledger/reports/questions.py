@@ -47,17 +47,16 @@ def match_question(question: str, model: SemanticModel = DEFAULT_MODEL) -> Metri
     words = re.sub(r"\s+", " ", question.strip().lower())
     for wording, report in WORDINGS:
         if found := re.search(wording, words):
-            given = {name: text for name, text in found.groupdict().items() if text}
-            query = report(
-                **{
-                    name: text.replace(" ", "_") if name == "metric" else int(text)
-                    for name, text in given.items()
-                }
-            )
+            given = found.groupdict()
+            query = report(**{name: _parameter(name, given[name]) for name in given if given[name]})
             return query if query.metric in model.metrics else None
     return None
 
 
+def _parameter(name: str, text: str) -> str | int:
+    return text.replace(" ", "_") if name == "metric" else int(text)
+
+
 @dataclass(frozen=True)
 class Answer:
     """A report's lazy ``rows``, if there is a report to run, and what to say without any."""
@@ -94,10 +93,9 @@ def answer_sheet(
     """
     answers = {question: ask(star, question, model) for question in questions}
     messages = [(question, answer.otherwise) for question, answer in answers.items()]
+    order = F.monotonically_increasing_id()
     reports = (
-        tagged(as_text(answer.rows), question=question).withColumn(
-            "order", F.monotonically_increasing_id()
-        )
+        tagged(as_text(answer.rows), question=question).withColumn("order", order)
         for question, answer in answers.items()
         if answer.rows is not None
     )

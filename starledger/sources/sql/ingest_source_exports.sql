@@ -9,7 +9,7 @@ WITH layouts(table_name, kinds) AS (
 ), split AS (
     SELECT line_id, table_name, kinds, string_split(line_text, '|') AS fields
     FROM export_lines LEFT JOIN layouts USING (table_name)
-), field_checks AS (
+), field_tests AS (
     SELECT line_id,
         bool_or(field = '' AND kind <> 'optional') AS lacks_value,
         bool_and(CASE kind
@@ -32,7 +32,7 @@ WITH layouts(table_name, kinds) AS (
             WHEN NOT well_formed THEN 'bad_value'
         END AS defect,
         CASE WHEN defect IS NULL THEN try_cast(fields[1] AS BIGINT) END AS record_id
-    FROM split LEFT JOIN field_checks USING (line_id)
+    FROM split LEFT JOIN field_tests USING (line_id)
 )
 SELECT line_id, table_name,
     coalesce(
