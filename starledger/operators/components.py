@@ -4,8 +4,8 @@ The method alternates the large-star and small-star steps of Kiveris et al., "Co
 Components in MapReduce and Beyond" (2014). Neither step adds edges, and the number of steps
 grows with the logarithm of a component's size rather than with its diameter.
 
-No step gathers a node's neighbours: their minimum is a partial aggregate, and it is stored
-before it is joined back, which is what lets Spark broadcast it or split a hub's partition.
+No step gathers a node's neighbours: their minimum is a partial aggregate, and a hub is salted in
+proportion to its degree when that minimum is joined back. Each step frees the one before it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.storage.scratch import materialize
+from starledger.operators.skew import salted_join
+from starledger.storage.scratch import discard, materialize
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -22,55 +23,62 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     A component is named by its smallest node.
     """
     left, right = pairs.columns
-    edges = pairs.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    graph = _Graph(
+        pairs.where(F.col(left) != F.col(right)).select(
+            F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+        )
     )
-    edges, minima = _stored(edges)
-    while True:
-        chains = _has_chains(edges, minima)
-        if chains:
-            edges, minima = _stored(_large_star(edges, minima))
-        if _has_forks(minima):
-            edges, minima = _stored(_small_star(edges, minima))
-        elif not chains:
-            return _members(edges)
-
-
-def _stored(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct edges, and the smallest neighbour of every node that has a smaller one."""
-    edges = materialize(edges.distinct())
-    minima = edges.groupBy(F.col("high").alias("node")).agg(
-        F.min("low").alias("smallest"), F.count("*").alias("lower_neighbours")
-    )
-    return edges, materialize(minima)
-
-
-def _large_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
-    """Move the larger neighbours of every node to its smallest neighbour."""
-    moved = edges.join(minima.withColumnRenamed("node", "low"), "low", "left")
-    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
-
+    while graph.has_chains or graph.has_forks:
+        if graph.has_chains:
+            graph = graph.large_star()
+        if graph.has_forks:
+            graph = graph.small_star()
+    return graph.members()
 
-def _small_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
-    """Attach every node, and its other smaller neighbours, to its smallest neighbour."""
-    moved = edges.join(minima.withColumnRenamed("node", "high"), "high")
-    attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(attached.alias("high"), F.col("smallest").alias("low"))
 
+class _Graph:
+    """Stored edges from a higher to a lower node, and a summary of every node's neighbours.
 
-def _has_chains(edges: DataFrame, minima: DataFrame) -> bool:
-    """Whether some node has both a larger and a smaller neighbour."""
-    return not edges.select(F.col("low").alias("node")).distinct().join(minima, "node").isEmpty()
-
-
-def _has_forks(minima: DataFrame) -> bool:
-    """Whether some node has several smaller neighbours."""
-    return not minima.where(F.col("lower_neighbours") > 1).isEmpty()
-
+    A chain is a node with both a higher and a lower neighbour; a fork has several lower ones.
+    """
 
-def _members(stars: DataFrame) -> DataFrame:
-    """Without chains and forks, every component is a star around its smallest node."""
-    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    sizes = materialize(leaves.groupBy("component").agg((F.count("*") + 1).alias("size")))
-    centres = sizes.withColumn("node", F.col("component"))
-    return leaves.join(sizes, "component").unionByName(centres).select("node", "component", "size")
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = materialize(edges.distinct())
+        ends = self.edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+        below = F.col("low") < F.col("node")
+        self.nodes = materialize(
+            ends.groupBy("node").agg(
+                F.min("low").alias("smallest"),
+                F.count_if(below).alias("lower"),
+                F.count_if(~below).alias("higher"),
+            )
+        )
+        self.has_chains, self.has_forks = self.nodes.agg(
+            F.bool_or((F.col("lower") > 0) & (F.col("higher") > 0)), F.bool_or(F.col("lower") > 1)
+        ).first()
+
+    def large_star(self) -> _Graph:
+        """Move the higher neighbours of every node to its smallest neighbour."""
+        moved = self._with_summary_of("low", "high")
+        return self._replaced_by(moved.select("high", F.col("smallest").alias("low")))
+
+    def small_star(self) -> _Graph:
+        """Attach every node, and its other lower neighbours, to its smallest neighbour."""
+        attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+        moved = self._with_summary_of("high", "low")
+        return self._replaced_by(moved.select(attached, "smallest").toDF("high", "low"))
+
+    def members(self) -> DataFrame:
+        """Without chains and forks, every component is a star around its smallest node."""
+        size = F.col("higher") + 1
+        leaves = self._with_summary_of("low", "high").select("high", "low", size)
+        centres = self.nodes.where(F.col("higher") > 0).select("node", "smallest", size)
+        return leaves.union(centres).toDF("node", "component", "size")
+
+    def _with_summary_of(self, end: str, other_end: str) -> DataFrame:
+        return salted_join(self.edges, self.nodes.withColumnRenamed("node", end), end, other_end)
+
+    def _replaced_by(self, edges: DataFrame) -> _Graph:
+        successor = _Graph(edges)
+        discard(self.edges, self.nodes)
+        return successor

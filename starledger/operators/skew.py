@@ -1,23 +1,36 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a partition by its compressed size, so it misses a hot key whose rows
-look alike. Here the hottest keys are found by counting and salted: their rows are dealt out over
-many partitions, and their one partner row is copied to each. Every row is joined either way;
-which keys are salted changes only where the work is done.
+look alike. Here hot keys are found by counting and salted: their rows are dealt out over many
+partitions, and their one partner row is copied to each. Every row is joined either way; which
+keys are salted changes only where the work is done.
+
+A key is hot if it holds half of a partition's fair share of the rows. So there are at most about
+twice as many hot keys as partitions, and their list can be collected and broadcast without a cap.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_ROWS = 100_000
-SAMPLED_SHARE = 0.002
-# Keys beyond the hottest hundred hold under 1% of the rows each, and are left to Spark.
-MAX_HOT_KEYS = 100
-SALTS_PER_PARTITION = 4
+from starledger.operators.frames import local_table
+
+# Fewer rows than this cost a task next to nothing, however small the other tasks are.
+HOT_ROWS = 200
+# A key on the verge of being hot appears about this often in the sample that is counted.
+SIGHTINGS = 100
+SALTS_PER_HOT_SHARE = 4
+
+HotKeys = Mapping[int, int]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,36 +39,69 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def find_hot_keys(table: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The number of salts that each hot key needs, by the key's 64-bit hash."""
+    threshold = max(HOT_ROWS, table.count() / (2 * shuffle_partitions(table.sparkSession)))
+    share = min(1.0, SIGHTINGS / threshold)
+    sample = table.select(*keys).dropna().sample(share, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys)).count()
+    return {
+        key_hash: math.ceil(SALTS_PER_HOT_SHARE * seen / (threshold * share))
+        for key_hash, seen in counts.where(F.col("count") >= threshold * share).collect()
+    }
+
+
 class ManyToOne:
-    """The link through ``key`` from a ``table``, whose rows differ in ``row_id``, to its parent."""
+    """The link through ``key`` from a ``table``, whose rows differ in ``row_id``, to its parent.
 
-    def __init__(self, table: DataFrame, key: str, row_id: str) -> None:
-        self.table = table
-        self.key = key
-        self.row_id = row_id
+    Both may be one column or several. Hot keys are counted when a join first needs them, unless
+    they are already ``known``.
+    """
 
-    @cached_property
-    def may_overload(self) -> bool:
-        """Not through a unique key or from a small table. A stream cannot be counted ahead."""
-        return self.key != self.row_id and not self.table.isStreaming and not is_small(self.table)
+    def __init__(
+        self,
+        table: DataFrame,
+        key: str | Sequence[str],
+        row_id: str | Sequence[str],
+        known: HotKeys | None = None,
+    ) -> None:
+        self.table = table
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.row_id = [row_id] if isinstance(row_id, str) else list(row_id)
+        self._known = known
 
     @cached_property
-    def hot_keys(self) -> list[int]:
-        """The keys on about ``HOT_ROWS`` rows or more, estimated from a sample of that column."""
-        sample = self.table.select(self.key).dropna().sample(SAMPLED_SHARE, seed=0)
-        counts = sample.groupBy(self.key).count().where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE)
-        return sorted(key for key, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    def hot_keys(self) -> HotKeys:
+        if self._known is not None:
+            return self._known
+        return {} if self.keys == self.row_id else find_hot_keys(self.table, self.keys)
 
     def join(self, rows: DataFrame, parents: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of any kind, of ``rows`` drawn from the table with ``parents``.
 
-        Small ``parents`` are broadcast by Spark, so then there is nothing to count or salt.
+        Small ``parents`` are broadcast by Spark and a small table overloads no task, so in both
+        cases there is nothing to count or salt. A stream cannot be counted ahead.
         """
-        if not self.may_overload or is_small(parents) or not self.hot_keys:
-            return rows.join(parents, self.key, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = F.col(self.key).isin(self.hot_keys)
-        salts = F.when(hot, SALTS_PER_PARTITION * partitions).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(self.row_id), salts))
-        copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
+        if self.table.isStreaming or is_small(self.table) or is_small(parents) or not self.hot_keys:
+            return rows.join(parents, self.keys, how)
+        salts = F.coalesce("_salts", F.lit(1))
+        dealt = self._salted(rows, F.pmod(F.hash(*self.row_id), salts))
+        copied = self._salted(parents, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        hot = local_table(side.sparkSession, self.hot_keys.items(), "_hash long, _salts int")
+        key_hash = F.xxhash64(*(F.col(k).cast(self.table.schema[k].dataType) for k in self.keys))
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+
+def salted_join(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str | Sequence[str],
+    row_id: str | Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join all ``rows`` with ``parents``. They are read more than once, so store them first."""
+    return ManyToOne(rows, key, row_id).join(rows, parents, how)

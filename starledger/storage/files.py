@@ -57,10 +57,15 @@ def move_if_present(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Could not move {path} to {target}.")
 
 
-def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder under a fresh name. That folder alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """A folder made under a fresh name. It alone is removed, at the latest when Spark stops."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Mapping
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.session import side_by_side
-from starledger.storage.files import create_transient_folder
+from starledger.storage.files import TransientFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Key = TypeVar("Key")
 
+_folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
-    return create_transient_folder(spark, _shared_root(spark), f"starledger-{purpose}")
+    return TransientFolder(spark, _shared_root(spark), f"starledger-{purpose}").path
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a session within one process can do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -39,9 +43,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint, but later steps can prune columns and see the real
     size, which lets Spark decide for itself whether the table is small enough to broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = TransientFolder(spark, _shared_root(spark), "starledger-stage")
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once no plan will read them again."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 def materialize_each(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:

@@ -92,5 +92,4 @@ def fine_grained(spark: SparkSession) -> SparkSession:
 @pytest.fixture
 def counts_every_row(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes a key hot from twelve rows on, so that small tables are salted too."""
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_ROWS", 12)

@@ -10,7 +10,7 @@ from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct, words_with_repeats
 from starledger.operators.frames import local_table
 from starledger.operators.numbering import IdNumbering, number_rows
-from starledger.operators.skew import ManyToOne
+from starledger.operators.skew import ManyToOne, salted_join
 from tests.support import rows_of
 
 EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
@@ -84,10 +84,22 @@ def test_a_salted_join_equals_a_plain_one(fine_grained, counts_every_row, how):
         fine_grained, [(key, str(key)) for key in range(20)], "key long, name string"
     )
     link = ManyToOne(rows, "key", row_id="id")
-    assert link.hot_keys == [-8, 7]
+    assert sorted(link.hot_keys.values()) == [17, 31]
     assert rows_of(link.join(rows, parents, how)) == rows_of(rows.join(parents, "key", how))
 
 
+def test_any_number_of_hot_keys_is_salted(fine_grained, counts_every_row):
+    fine_grained.conf.set("spark.sql.shuffle.partitions", "128")
+    rows = fine_grained.range(3000).withColumn("key", F.col("id") % 150)
+    assert len(ManyToOne(rows, "key", row_id="id").hot_keys) == 150
+
+
+def test_a_salted_join_matches_keys_of_different_widths(fine_grained, counts_every_row):
+    rows = fine_grained.range(100).withColumn("key", F.lit(7).cast("long"))
+    parents = local_table(fine_grained, [(7, "seven")], "key int, name string")
+    assert salted_join(rows, parents, "key", row_id="id").count() == 100
+
+
 def components_by_flooding(pairs):
     neighbours = defaultdict(set)
     for one, other in pairs:

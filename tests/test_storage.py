@@ -5,7 +5,7 @@ import pytest
 
 from starledger.operators.frames import local_table
 from starledger.storage.releases import ConcurrentPublishError, Release, publish_table
-from starledger.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starledger.storage.scratch import CHECKPOINT_SETTING, discard, materialize, scratch_folder
 from tests.support import rows_of
 
 
@@ -63,11 +63,16 @@ def test_the_slower_of_two_writers_is_refused(spark, folder):
     assert rows_of(Release.open(spark, folder).read("numbers")) == [(2, 1)]
 
 
-def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
-    stored = materialize(numbers(spark, (1, 1)))
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(root).name in file for file in stored.inputFiles())
+def test_intermediate_tables_go_to_the_checkpoint_folder_until_discarded(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    (tmp_path / "unrelated").touch()
+    stored = materialize(numbers(session, (1, 1)))
+    assert all(tmp_path.name in file for file in stored.inputFiles())
     assert rows_of(stored) == [(1, 1)]
+    discard(stored)
+    assert [path.name for path in tmp_path.iterdir()] == ["unrelated"]
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
