@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.corpus import read_table, single_spaced, texts_of
 from starledger.llm.exact_dedup import find_exact_copies
+from starledger.llm.html_extraction import extract_main_text
+from starledger.llm.lexicon import Lexicon
+from starledger.llm.lexicon_learning import learn_lexicon
 from starledger.llm.mixing import plan_mix
+from starledger.llm.piece_encoding import encode_documents, read_model
 from starledger.llm.search import quantized, top_k_inner_products
 from starledger.llm.simhash import find_near_copies
 from starledger.llm.substring_dedup import remove_repeated_passages
+from starledger.llm.toxicity import score_toxicity
 from starledger.llm.url_filter import Rule, judge_urls
 from starledger.storage.scratch import materialize
 
@@ -60,7 +65,37 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to exactly its text."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), read_model())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches among all embeddings for each one whose id is divisible by 50."""
     vectors = materialize(quantized(read_table(spark, folder, "embeddings"), scale=256))
     return top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def trained_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The toxicity lexicon learned from the folder's labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return learn_lexicon(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and its predicted label at a threshold of 0.3."""
+    documents = read_table(spark, folder, "documents")
+    scored = score_toxicity(documents, trained_lexicon(spark, folder), threshold=0.3)
+    predicted = F.col("toxic").cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
