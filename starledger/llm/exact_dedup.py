@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.corpus import identified, single_spaced, texts_of
+from starledger.llm.id_filter import joined_by_id, without_ids
 from starledger.operators.frames import union_all
 from starledger.operators.skew import salted_join
 from starledger.storage.scratch import discard, materialize
@@ -64,7 +65,7 @@ def find_exact_copies(
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents that ``find_exact_copies`` keeps, with all their columns unchanged."""
     dropped = materialize(find_exact_copies(documents).where(~F.col("kept")).select("doc_id"))
-    return identified(documents).join(dropped, "doc_id", "left_anti")
+    return without_ids(identified(documents), dropped)
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, base: int = BASE) -> DataFrame:
@@ -122,7 +123,7 @@ def _suspects(prints: DataFrame) -> DataFrame:
 
 def _unlike_their_first(suspects: DataFrame, texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """The fingerprints of suspects with a chunk that differs from that of their ``keep_id``."""
-    chunks = materialize(_chunks(texts.join(suspects, "doc_id"), chunk_bytes))
+    chunks = materialize(_chunks(joined_by_id(texts, suspects), chunk_bytes))
     firsts = chunks.where(F.col("doc_id") == F.col("keep_id"))
     expected = firsts.select("keep_id", "offset", F.col("chunk").alias("expected"))
     paired = salted_join(chunks, expected, ["keep_id", "offset"], "doc_id")
