@@ -73,8 +73,9 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every document as often as its ``plan_mix`` row says, with all its columns unchanged."""
     rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    chosen = rows.join(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "doc_id")
-    return chosen.select(F.inline(F.array_repeat("row", "copies")))
+    # The plan grows with the corpus, so it is not broadcast, however well it compresses.
+    chosen = plan.where(F.col("copies") > 0).select("doc_id", "copies").hint("merge")
+    return rows.join(chosen, "doc_id").select(F.inline(F.array_repeat("row", "copies")))
 
 
 def _stratum() -> Column:

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from starledger.llm.batches import flat_map
 from starledger.llm.corpus import identified, texts_of
+from starledger.llm.id_filter import without_ids
 from starledger.operators.components import connected_components
 from starledger.operators.frames import local_table, union_all
 from starledger.operators.skew import salted_join
@@ -64,7 +65,7 @@ def drop_near_copies(
     """The first document of each ``find_near_copies`` component, with all its columns unchanged."""
     found = find_near_copies(documents, shingle_words, max_distance)
     dropped = materialize(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return identified(documents).join(dropped, "doc_id", "left_anti")
+    return without_ids(identified(documents), dropped)
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -99,7 +100,8 @@ def _links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFram
     """Pairs of nodes that connect exactly what all close pairs of fingerprints would connect."""
     # Any more distinct fingerprints than this leave enough free bits for another split.
     bucket_rows = max(bucket_rows, 2**max_distance)
-    members = _in_buckets(distinct.withColumn("mask", F.lit(0)), [0], max_distance, agreeing=3)
+    first_masks = F.lit(_wider_masks(0, max_distance, agreeing=3)).cast("array<long>")
+    members = _in_buckets(distinct, F.explode(first_masks))
     buckets = []
     while True:
         shared = materialize(members.groupBy(_BUCKET).count().where(F.col("count") > 1))
@@ -109,7 +111,9 @@ def _links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFram
         masks = [mask for (mask,) in shared.where(crowded).select("mask").distinct().collect()]
         if not masks:
             break
-        finer = _in_buckets(met.where(crowded), masks, max_distance, agreeing=1)
+        splits = [(m, wider) for m in masks for wider in _wider_masks(m, max_distance, agreeing=1)]
+        split_of = local_table(distinct.sparkSession, splits, "mask long, wider long")
+        finer = _in_buckets(met.where(crowded).join(F.broadcast(split_of), "mask"), F.col("wider"))
         members = materialize(finer.distinct())
     return flat_map(
         union_all(buckets).select("bucket.node", "bucket.fingerprint"),
@@ -118,21 +122,17 @@ def _links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFram
     )
 
 
-def _in_buckets(members: DataFrame, masks: list[int], max_distance: int, agreeing: int) -> DataFrame:
-    """Each member once per choice of ``agreeing`` blocks among the bits that its mask leaves free."""
-    choices = []
-    for mask in masks:
-        free = [bit for bit in (np.int64(1) << np.arange(64)).tolist() if not mask & bit]
-        n_blocks = max_distance + agreeing
-        blocks = [sum(free[first::n_blocks]) for first in range(n_blocks)]
-        choices += [(mask, mask + sum(chosen)) for chosen in combinations(blocks, agreeing)]
-    wider = local_table(members.sparkSession, choices, "mask long, wider long")
-    return members.join(F.broadcast(wider), "mask").select(
-        "node",
-        "fingerprint",
-        F.col("wider").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("wider")).alias("blocks"),
-    )
+def _wider_masks(mask: int, max_distance: int, agreeing: int) -> list[int]:
+    """The mask with each choice of ``agreeing`` blocks among the bits that it leaves free."""
+    free = [bit for bit in (np.int64(1) << np.arange(64)).tolist() if not mask & bit]
+    n_blocks = max_distance + agreeing
+    blocks = [sum(free[first::n_blocks]) for first in range(n_blocks)]
+    return [mask + sum(chosen) for chosen in combinations(blocks, agreeing)]
+
+
+def _in_buckets(members: DataFrame, mask: Column) -> DataFrame:
+    masked = members.select("node", "fingerprint", mask.alias("mask"))
+    return masked.withColumn("blocks", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _spanning_forest(
