@@ -59,10 +59,7 @@ def answer_requests(
     sign = F.when(ranked, F.when(F.col("order_direction") == "asc", 1).otherwise(-1)).otherwise(0)
     askers = asked.withColumn("sign", sign).select(*_IDENTITY, *_PRESENTATION, "question")
 
-    ordering = [F.col("sign") * F.col("value"), "kpi_date", "labels"]
-    answers = question_values(star, questions, model).join(askers, "question")
-    answers = number_rows(_shortlisted(answers, ordering), {"position": ordering}, "request_id")
-
+    answers = _positioned(materialize(question_values(star, questions, model)), askers)
     within_limit = F.col("position") <= F.coalesce("row_limit", "position")
     listings = answers.where(~F.col("compares") & within_limit).select(
         *_IDENTITY, "position", "kpi_date", "labels", F.col("value").cast("double")
@@ -84,7 +81,9 @@ def run_metric_queries(
     for _, query in queries:
         query.check(model, star.calendar)
     rows = [(number, *astuple(query)) for number, (_, query) in enumerate(queries)]
-    answers = answer_requests(star, local_table(star.spark, rows, METRIC_REQUESTS.ddl), model)
+    columns = {**METRIC_REQUESTS.columns, "row_limit": "bigint"}
+    ddl = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+    answers = answer_requests(star, local_table(star.spark, rows, ddl), model)
 
     names = list(dict.fromkeys(name for tags, _ in queries for name in tags))
     rows = [(number, *map(tags.get, names)) for number, (tags, _) in enumerate(queries)]
@@ -92,15 +91,19 @@ def run_metric_queries(
     return answers.join(local_table(star.spark, rows, schema), "request_id")
 
 
-def _shortlisted(answers: DataFrame, ordering: Sequence[Column | str]) -> DataFrame:
-    """Discard, before the shuffle, most rows that a request's own small limit excludes anyway.
+def _positioned(values: DataFrame, askers: DataFrame) -> DataFrame:
+    """Each request's values with their ``position``.
 
-    Each row of a request without such a limit competes only with itself, and so stays.
+    Under a small limit, most of the rows that it excludes are discarded before the shuffle.
     """
+    ordering = [F.col("sign") * F.col("value"), "kpi_date", "labels"]
     limited = F.coalesce(F.col("row_limit") <= SHORTLIST, F.lit(False))
-    contest = Window.partitionBy("request_id", F.when(~limited, F.struct("kpi_date", "labels")))
-    placed = answers.withColumn("place", F.row_number().over(contest.orderBy(*ordering)))
-    return placed.where(F.col("place") <= SHORTLIST).drop("place")
+    position = F.row_number().over(Window.partitionBy("request_id").orderBy(*ordering))
+    short = values.join(askers.where(limited), "question").withColumn("position", position)
+    long = values.join(askers.where(~limited), "question")
+    return number_rows(long, {"position": ordering}, "request_id", stored=True).unionByName(
+        short.where(F.col("position") <= SHORTLIST)
+    )
 
 
 def _with_questions(checked: DataFrame, calendar: Calendar) -> DataFrame:

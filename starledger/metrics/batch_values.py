@@ -1,48 +1,50 @@
 """Computing the values of many questions with one scan of each table.
 
-A question is what a request asks, without its id, order and limit. Each is expanded to the days
-of its window, rows are joined to those by date, and one aggregate per table computes all of
-them. A row is thus read once, and aggregated once for each question whose window it falls in.
+A question is what a request asks, without its id, order and limit. Rows are added up first,
+without regard to single questions. Each question is then expanded to the days of its window and
+joined to those totals, or to the stored KPIs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.money import CENTS, or_zero
+from starledger.functions.money import CENTS
+from starledger.metrics.cuts import Cut, CutTotals
 from starledger.metrics.model import SemanticModel
 from starledger.metrics.requests import FACTS, ROLLUP
-from starledger.operators.distinct import count_distinct
 from starledger.operators.frames import local_table, mapped, tagged, union_all
 from starledger.periods import GRAINS, Calendar, DateRange
 from starledger.plans.kpis import KPIS, additive_terms, as_fractions, fraction_value
-from starledger.plans.layout import ROW_TABLES, TOTAL_LABEL, RowTable
-from starledger.plans.measures import Measure
+from starledger.plans.layout import ROW_TABLES, TOTAL_LABEL
 from starledger.plans.star import Star
 
-# Up to this many (question, day) pairs are broadcast. More are joined through a shuffle.
+# Up to this many (question, day) pairs are broadcast. More meet the totals in a salted shuffle.
 MAX_BROADCAST_DAYS = 500_000
+SALTS = 16
+# The days of this many cuts are broadcast to one scan. The built-in model has at most 128 a table.
+CUTS_PER_SCAN = 256
 
 _SCHEMA = f"question bigint, kpi_date date, labels array<string>, value {CENTS}"
 
 
 @dataclass(frozen=True)
 class _Need:
-    """What all questions about one metric, grain and source need to have read."""
+    """What all questions of one kind need to have read."""
 
     source: str
     metric: str
     grain: str
     kpi_name: str | None
-    first_day: date
-    last_day: date
+    dimension_set: list[str]
+    dated: bool
+    windows: list[list[date]]
     question_days: int
-    dimensions: list[str]
 
 
 def question_values(star: Star, questions: DataFrame, model: SemanticModel) -> DataFrame:
@@ -51,46 +53,80 @@ def question_values(star: Star, questions: DataFrame, model: SemanticModel) -> D
     Besides a request's own columns, these have ``first_day``, ``last_day``, whether the answer is
     ``dated`` and whether it ``compares`` periods.
     """
+    questions = _routed(star, questions)
     needs = _needs(questions)
     parts = [local_table(star.spark, [], _SCHEMA)]
     if of_rollups := [need for need in needs if need.source == ROLLUP]:
         parts.append(_from_rollups(star, questions.where(F.col("source") == ROLLUP), of_rollups))
+    of_facts = [need for need in needs if need.source == FACTS]
+    asking = questions.where(F.col("source") == FACTS)
     for table in ROW_TABLES.values():
-        metrics = [name for name, metric in model.metrics.items() if metric.measure.table is table]
-        if of_table := [need for need in needs if need.source == FACTS and need.metric in metrics]:
-            asking = questions.where((F.col("source") == FACTS) & F.col("metric").isin(metrics))
-            parts.append(_from_facts(star, table, asking, of_table, model))
+        of_table = [need for need in of_facts if model.metrics[need.metric].measure.table is table]
+        cuts = _cuts(of_table, model)
+        for first in range(0, len(cuts), CUTS_PER_SCAN):
+            totals = CutTotals(table, cuts[first : first + CUTS_PER_SCAN], model)
+            parts.append(_from_facts(star, asking, of_table, totals))
     return union_all(parts)
 
 
-def _needs(questions: DataFrame) -> list[_Need]:
-    """The model, and not the number of requests, bounds what this collects."""
-    dimension_sets = F.collect_set(F.sort_array(F.array_distinct("dimensions")))
-    summary = questions.groupBy("source", "metric", "grain", "kpi_name").agg(
-        F.min("first_day"),
-        F.max("last_day"),
-        F.sum(F.datediff("last_day", "first_day") + 1),
-        F.flatten(dimension_sets),
-    )
-    return sorted((_Need(*row) for row in summary.collect()), key=lambda need: need.metric)
-
+def _routed(star: Star, questions: DataFrame) -> DataFrame:
+    """Where no KPIs are stored, daily slices share the scan of the facts instead of adding one.
 
-def _span(needs: Sequence[_Need]) -> DateRange:
-    return DateRange(min(need.first_day for need in needs), max(need.last_day for need in needs))
+    They differ from a breakdown of the facts only in hiding a label spelled like the total member.
+    """
+    daily = (F.col("source") == ROLLUP) & (F.col("grain") == "day")
+    sliced = daily & (F.array_size("dimensions") > 0)
+    moved = sliced & F.lit(not star.stores_kpis)
+    return questions.withColumns(
+        {
+            "source": F.when(moved, FACTS).otherwise(F.col("source")),
+            "hides_total": moved,
+            "dimension_set": F.sort_array(F.array_distinct("dimensions")),
+        }
+    )
 
 
-def _question_days(
-    questions: DataFrame, needs: Sequence[_Need], calendar: Calendar, *columns: Column | str
+def _needs(questions: DataFrame) -> list[_Need]:
+    """The model and the calendar, and not the number of requests, bound what this collects."""
+    kind = ["source", "metric", "grain", "kpi_name", "dimension_set", "dated"]
+    summary = questions.groupBy(kind).agg(
+        F.collect_set(F.array("first_day", "last_day")),
+        F.sum(F.datediff("last_day", "first_day") + 1),
+    )
+    needs = (_Need(*row) for row in summary.collect())
+    return sorted(needs, key=lambda need: (need.metric, need.dimension_set))
+
+
+def _cuts(needs: Sequence[_Need], model: SemanticModel) -> list[Cut]:
+    cuts: dict[tuple, Cut] = {}
+    for need in needs:
+        measure, dimensions = model.metrics[need.metric].measure, tuple(need.dimension_set)
+        key = (measure.filters, measure.distinct_column, dimensions)
+        cut = cuts.setdefault(key, Cut(dimensions))
+        for first, last in need.windows:
+            cut.require(need.metric, first, last, need.dated)
+    return list(cuts.values())
+
+
+def _in_windows(
+    totals: DataFrame,
+    labels: Sequence[str],
+    questions: DataFrame,
+    on: Sequence[str],
+    needs: Sequence[_Need],
+    calendar: Calendar,
 ) -> DataFrame:
-    """One row per question and ``full_date`` of its window, with the ``kpi_date`` it counts for."""
+    """Each total with every ``question`` whose window holds it, and the ``kpi_date`` it is for."""
     starts = {grain: calendar.period_start(grain, "full_date") for grain in GRAINS}
-    kpi_date = F.when(F.col("dated"), mapped("grain", starts))
-    few = sum(need.question_days for need in needs) <= MAX_BROADCAST_DAYS
-    return (
-        questions.withColumn("full_date", F.explode(F.sequence("first_day", "last_day")))
-        .select("question", "full_date", kpi_date.alias("kpi_date"), *columns)
-        .hint("broadcast" if few else "merge")
+    kpi_date = F.when(F.col("dated"), mapped("grain", starts)).alias("kpi_date")
+    days = questions.withColumn("full_date", F.explode(F.sequence("first_day", "last_day"))).select(
+        "question", "full_date", kpi_date, *on
     )
+    if sum(need.question_days for need in needs) <= MAX_BROADCAST_DAYS:
+        return totals.join(F.broadcast(days), [*on, "full_date"])
+    dealt = totals.withColumn("salt", F.pmod(F.hash("full_date", *labels), F.lit(SALTS)))
+    copied = days.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copied.hint("merge"), [*on, "full_date", "salt"])
 
 
 def _with_blank_rows(terms: DataFrame, questions: DataFrame) -> DataFrame:
@@ -104,18 +140,16 @@ def _from_rollups(star: Star, questions: DataFrame, needs: Sequence[_Need]) -> D
     for grain in GRAINS:
         if of_grain := [need for need in needs if need.grain == grain]:
             kpis = [KPIS[name] for name in sorted({need.kpi_name for need in of_grain})]
-            stored = star.kpis(grain, additive_terms(kpis), _span(of_grain))
+            days = [day for need in of_grain for window in need.windows for day in window]
+            stored = star.kpis(grain, additive_terms(kpis), DateRange(min(days), max(days)))
             periods.append(tagged(as_fractions(stored, kpis), grain=grain))
 
-    sliced = (F.array_size("dimensions") > 0).alias("sliced")
-    days = _question_days(questions, needs, star.calendar, "grain", "kpi_name", sliced)
-    terms = (
-        union_all(periods)
-        .withColumnRenamed("period_start", "full_date")
-        .withColumn("label", F.nullif(F.col("label"), F.lit(TOTAL_LABEL)))
-        .join(days, ["grain", "kpi_name", "full_date"])
-        .where(F.col("sliced") == F.col("label").isNotNull())
-    )
+    sliced = F.col("label") != TOTAL_LABEL
+    stored = union_all(periods).withColumnRenamed("period_start", "full_date")
+    totals = stored.withColumns({"sliced": sliced, "label": F.when(sliced, F.col("label"))})
+    asking = questions.withColumn("sliced", F.array_size("dimensions") > 0)
+    on = ["grain", "kpi_name", "sliced"]
+    terms = _in_windows(totals, ["label"], asking, on, needs, star.calendar)
     value = fraction_value(F.sum("dividend"), F.sum("divisor"), 2).cast(CENTS)
     return (
         _with_blank_rows(terms, questions)
@@ -126,58 +160,23 @@ def _from_rollups(star: Star, questions: DataFrame, needs: Sequence[_Need]) -> D
 
 
 def _from_facts(
-    star: Star, table: RowTable, questions: DataFrame, needs: Sequence[_Need], model: SemanticModel
+    star: Star, questions: DataFrame, needs: Sequence[_Need], cuts: CutTotals
 ) -> DataFrame:
-    measures = {need.metric: model.metrics[need.metric].measure for need in needs}
-    dimensions = sorted({dimension for need in needs for dimension in need.dimensions})
-    measured = [column for measure in measures.values() for column in measure.columns]
-    rows = star.select(table, "full_date", *model.labels(dimensions), *measured, days=_span(needs))
-
-    def per_metric(part: Callable[[Measure], Column]) -> Column:
-        return mapped("metric", {name: part(measure) for name, measure in measures.items()})
-
-    # Every dimension gets a grouping column, which is null for questions that do not ask for it.
-    slots = [f"label_{place}" for place in range(len(dimensions))]
-    wanted, labels = [], []
-    for slot, name in zip(slots, dimensions, strict=True):
-        wanted.append(F.array_contains("dimensions", name).alias(f"wants_{slot}"))
-        labels.append(F.when(F.col(f"wants_{slot}"), F.col(model.dimensions[name])).alias(slot))
-
-    terms = (
-        rows.join(_question_days(questions, needs, star.calendar, "metric", *wanted), "full_date")
-        .where(per_metric(lambda measure: measure.qualifies))
-        .select(
-            "question",
-            "kpi_date",
-            *labels,
-            per_metric(lambda measure: measure.amount).alias("amount"),
-            per_metric(lambda measure: measure.weight).alias("weight"),
-            _member(rows, measures).alias("member"),
-        )
-    )
-    by, sums = ["question", "kpi_date", *slots], {"amount": "amount", "weight": "weight"}
-    totals = count_distinct(_with_blank_rows(terms, questions), by, "member", "members", sums)
-
-    count = F.col("members") + or_zero("weight")
-    return totals.join(questions.select("question", "metric", "dimensions"), "question").select(
-        "question",
-        "kpi_date",
-        _in_request_order(dimensions, slots).alias("labels"),
-        per_metric(lambda measure: measure.value(F.col("amount"), count)).alias("value"),
+    served = [(m, cut.dimensions, at) for at, cut in enumerate(cuts.cuts) for m in cut.metrics]
+    cut_of = local_table(star.spark, served, "metric string, dimension_set array<string>, cut int")
+    asking, slots = questions.join(F.broadcast(cut_of), ["metric", "dimension_set"]), cuts.slots
+    stretches = cuts.per_stretch(star)
+    terms = _in_windows(stretches, [*slots.values()], asking, ["cut"], needs, star.calendar)
+    totals = cuts.added_up(_with_blank_rows(terms, asking), ["question", "kpi_date"])
+    return (
+        totals.join(questions.select("question", "metric", "dimensions", "hides_total"), "question")
+        .withColumn("labels", _in_request_order(slots))
+        .where(~(F.col("hides_total") & F.array_contains("labels", TOTAL_LABEL)))
+        .select("question", "kpi_date", "labels", cuts.value().alias("value"))
     )
 
 
-def _member(rows: DataFrame, measures: Mapping[str, Measure]) -> Column:
-    """The value that each metric counts distinctly, as text only if their types differ."""
-    counted = {name: m.distinct_column for name, m in measures.items() if m.distinct_column}
-    if not counted:
-        return F.lit(None).cast("long")
-    kinds = {rows.schema[column].dataType for column in counted.values()}
-    kind = kinds.pop() if len(kinds) == 1 else "string"
-    return mapped("metric", {name: F.col(column).cast(kind) for name, column in counted.items()})
-
-
-def _in_request_order(dimensions: Sequence[str], slots: Sequence[str]) -> Column:
-    texts = F.array(*(F.col(slot).cast("string") for slot in slots))
-    label_of = F.map_from_arrays(F.lit(dimensions), texts).cast("map<string, string>")
+def _in_request_order(slots: dict[str, str]) -> Column:
+    texts = F.array(*(F.col(slot).cast("string") for slot in slots.values()))
+    label_of = F.map_from_arrays(F.lit(list(slots)), texts).cast("map<string, string>")
     return F.transform("dimensions", lambda name: F.element_at(label_of, name))

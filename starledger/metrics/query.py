@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
 from starledger.functions.money import change_between, or_zero
 from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
 from starledger.operators.distinct import count_distinct
+from starledger.operators.numbering import MAX_GROUP_ROWS, number_rows
 from starledger.periods import Calendar, DateRange
 from starledger.plans.kpis import Kpi, as_fractions, fraction_value
 from starledger.plans.layout import TOTAL_LABEL
@@ -149,12 +151,21 @@ def run_metric_query(
     values = _values(star, query, model, query.window(star.calendar), by)
     if by:
         rank = F.asc("value") if query.order_direction == "asc" else F.desc("value")
-        values = values.orderBy(rank, *by) if query.is_ranked else values.orderBy(*by)
-        if query.limit is not None:
-            values = values.limit(query.limit)
+        values = _first_rows(values, [rank, *by] if query.is_ranked else by, query.limit)
     return values.withColumn("value", F.col("value").cast("double"))
 
 
+def _first_rows(rows: DataFrame, ordering: Sequence[Column | str], limit: int | None) -> DataFrame:
+    """Spark gathers a limit's rows in one task, so beyond a small one they are numbered instead."""
+    if limit is None:
+        return rows.orderBy(*ordering)
+    if limit <= MAX_GROUP_ROWS:
+        return rows.orderBy(*ordering).limit(limit)
+    numbered = number_rows(rows, {"_place": ordering})
+    within_limit = F.col("_place") <= min(limit, sys.maxsize)
+    return numbered.where(within_limit).orderBy("_place").drop("_place")
+
+
 def _values(
     star: Star, query: MetricQuery, model: SemanticModel, days: DateRange | None, by: Sequence[str]
 ) -> DataFrame:

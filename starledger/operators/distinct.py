@@ -23,6 +23,13 @@ def _id_bit(id_column: str) -> Column:
     return F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
 
 
+def word_and_bit(rows: DataFrame, member: str) -> tuple[Column, Column]:
+    """Where a member is marked. One that is not an integer takes a word of its own."""
+    if isinstance(rows.schema[member].dataType, IntegralType):
+        return id_word(member), _id_bit(member)
+    return F.col(member), F.when(F.col(member).isNotNull(), 1)
+
+
 def count_distinct(
     rows: DataFrame,
     by: Sequence[str],
@@ -30,15 +37,9 @@ def count_distinct(
     alias: str,
     sums: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Per group, the number of distinct non-null ``member`` values and the given ``sums``.
-
-    A member that is not an integer takes a word of its own.
-    """
+    """Per group, the number of distinct non-null ``member`` values and the given ``sums``."""
     sums = sums or {}
-    if isinstance(rows.schema[member].dataType, IntegralType):
-        word, bit = id_word(member), _id_bit(member)
-    else:
-        word, bit = F.col(member), F.when(F.col(member).isNotNull(), 1)
+    word, bit = word_and_bit(rows, member)
     words = rows.groupBy(*by, word.alias("_word")).agg(
         F.bit_or(bit).alias("_bits"), *(F.sum(term).alias(name) for name, term in sums.items())
     )

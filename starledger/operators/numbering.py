@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
+from starledger.operators.skew import shuffle_partitions
 from starledger.storage.scratch import materialize
 
 BLOCK_BITS = 16
@@ -33,37 +34,46 @@ class IdNumbering:
         (self._id,) = ids.columns
         self._block = F.shiftright(self._id, block_bits).alias("_block")
         sizes = ids.groupBy(self._block).agg(F.count("*").alias("_size"))
-        self._offsets = _rows_before(sizes, block_bits)
+        self._offsets, self.count = _rows_before(sizes, block_bits)
+        self._block_rows = 2**block_bits
 
     def apply(self, rows: DataFrame, alias: str, after: int = 0) -> DataFrame:
-        """Put a column that counts from ``after + 1`` before rows that have exactly these ids."""
-        in_block = F.row_number().over(Window.partitionBy("_block").orderBy(self._id))
+        """Put a column that counts from ``after + 1`` before rows that have exactly these ids.
+
+        Each partition gets one range of ids, and so, where ids grow with time, one stretch of time.
+        """
+        n_tasks = min(shuffle_partitions(rows.sparkSession), 2 * self.count // self._block_rows + 1)
+        task = F.expr(f"int(_before div {self.count // n_tasks + 1})")
+        in_block = F.row_number().over(Window.partitionBy("_task", "_block").orderBy(self._id))
         return (
             rows.select("*", self._block)
-            .withColumn("_in_block", in_block)
             .join(self._offsets, "_block")
-            .select((F.col("_before") + F.col("_in_block") + after).alias(alias), *rows.columns)
+            .withColumn("_task", task)
+            .repartitionById(n_tasks, "_task")
+            .select((F.col("_before") + in_block + after).alias(alias), *rows.columns)
         )
 
 
-def _rows_before(sizes: DataFrame, block_bits: int) -> DataFrame:
-    """Running total of block sizes. Too many blocks to broadcast are themselves put in blocks."""
+def _rows_before(sizes: DataFrame, block_bits: int) -> tuple[DataFrame, int]:
+    """Running and grand total of block sizes. Too many blocks to broadcast are put in blocks."""
     sizes, most_blocks = materialize(sizes), 2**block_bits
     head = sorted(sizes.take(most_blocks + 1))
     if len(head) <= most_blocks:
-        before = accumulate((size for _, size in head), initial=0)
-        offsets = zip((block for block, _ in head), before, strict=False)
-        return F.broadcast(local_table(sizes.sparkSession, offsets, "_block long, _before long"))
+        *before, total = accumulate((size for _, size in head), initial=0)
+        rows = zip((block for block, _ in head), before, strict=True)
+        offsets = local_table(sizes.sparkSession, rows, "_block long, _before long")
+        return F.broadcast(offsets), total
 
     nested = sizes.withColumn("_parent", F.shiftright("_block", block_bits))
     parent_sizes = nested.groupBy("_parent").agg(F.sum("_size")).toDF("_block", "_size")
-    parents = _rows_before(parent_sizes, block_bits).toDF("_parent", "_before_parent")
+    parents, total = _rows_before(parent_sizes, block_bits)
     running = F.sum("_size").over(Window.partitionBy("_parent").orderBy("_block"))
-    return (
+    offsets = (
         nested.withColumn("_in_parent", running - F.col("_size"))
-        .join(parents, "_parent")
+        .join(parents.toDF("_parent", "_before_parent"), "_parent")
         .select("_block", (F.col("_before_parent") + F.col("_in_parent")).alias("_before"))
     )
+    return offsets, total
 
 
 def number_rows(
@@ -71,18 +81,20 @@ def number_rows(
     orderings: Mapping[str, Ordering],
     within: str | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
+    stored: bool = False,
 ) -> DataFrame:
     """Add one column per ordering that numbers the rows of each group from 1.
 
     ``within`` names the non-null column that forms the groups; without it the whole table is one
     group. Each ordering must be free of ties. Groups of up to ``max_group_rows`` rows use a
-    plain window, and larger ones are split into sorted ranges.
+    plain window, and larger ones are split into sorted ranges. The rows are read several times,
+    and so are written down first unless they already come from ``stored`` tables.
     """
     if within is None:
         whole = rows.withColumn("_whole", F.lit(True))
-        return number_rows(whole, orderings, "_whole", max_group_rows).drop("_whole")
+        return number_rows(whole, orderings, "_whole", max_group_rows, stored).drop("_whole")
 
-    rows = materialize(rows)
+    rows = rows if stored else materialize(rows)
     plain = {
         alias: F.row_number().over(Window.partitionBy(within).orderBy(*ordering)).cast("long")
         for alias, ordering in orderings.items()

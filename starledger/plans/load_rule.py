@@ -60,16 +60,16 @@ def loaded_rows(
         orders = sources.link(ORDERS, CUSTOMERS).join(orders, customers)
         return _with_orders(sources, PAYMENTS, dated_rows(sources, PAYMENTS, days), orders)
 
-    lines, orders = sources[ORDER_ITEMS], dated_rows(sources, ORDERS, days)
-    if lines.isStreaming:
-        # A micro-batch names few orders, so it picks them out before anything is shuffled.
-        lines = lines.join(orders, "order_id").join(customers, "customer_id")
-    else:
-        orders = sources.link(ORDERS, CUSTOMERS).join(orders, customers)
-        lines = _with_orders(sources, ORDER_ITEMS, lines, orders)
+    lines = ordered_lines(sources, days, customers)
     return sources.link(ORDER_ITEMS, PRODUCTS).join(lines, parent(DIM_PRODUCT).drop("full_date"))
 
 
+def ordered_lines(sources: Sources, days: DateRange, customers: DataFrame) -> DataFrame:
+    """The lines that load if their product does, with their order and customer."""
+    orders = sources.link(ORDERS, CUSTOMERS).join(dated_rows(sources, ORDERS, days), customers)
+    return _with_orders(sources, ORDER_ITEMS, sources[ORDER_ITEMS], orders)
+
+
 def _with_orders(
     sources: Sources, child: TableSchema, rows: DataFrame, orders: DataFrame
 ) -> DataFrame:

@@ -14,12 +14,16 @@ from starledger.operators.skew import is_small
 from starledger.periods import DEFAULT_CALENDAR, Calendar, DateRange
 from starledger.plans.kpis import Kpi, daily_totals, roll_up, terms_by_table
 from starledger.plans.layout import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, TOTAL_LABEL, RowTable
-from starledger.plans.load_rule import dated_rows, loaded_rows
+from starledger.plans.load_rule import dated_rows, loaded_rows, ordered_lines
 from starledger.plans.measures import COMPLETED
 from starledger.plans.star import Star, order_totals
 from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from starledger.sources.tables import Sources
 
+# Stands in for the columns of a line's product. Whether that product loads is settled by ``label``.
+_NAMED_PRODUCT = "named_product_id"
+_PRODUCT_COLUMNS = DIM_PRODUCT.selectable - {"product_id", "full_date"}
+
 
 class SourceStar(Star):
     """Rows joined from ``sources``, and KPIs computed from them or read from ``rollups``."""
@@ -40,15 +44,37 @@ class SourceStar(Star):
         """Rows from these sources, but KPIs from a warehouse that need not store any rows."""
         return SourceStar(self.sources, rollups.calendar, rollups)
 
+    @property
+    def stores_kpis(self) -> bool:
+        return self._rollups is not None
+
     def select(self, table: RowTable, *columns: str, days: DateRange | None = None) -> DataFrame:
-        if days in (None, self.calendar.span):
-            rows = self._loaded(table)
+        whole = days in (None, self.calendar.span)
+        star = self if whole else self._narrowed(table, days)
+        if _NAMED_PRODUCT in columns and _PRODUCT_COLUMNS.isdisjoint(columns):
+            customers = star._loaded(DIM_CUSTOMER).drop("full_date")
+            rows = ordered_lines(star.sources, self.calendar.span, customers)
         else:
-            rows = self._narrowed(table, days)._loaded(table).where(days.holds("full_date"))
+            rows = star._loaded(table)
+        if not whole:
+            rows = rows.where(days.holds("full_date"))
         if table is FACT_SALES:
-            rows = rows.withColumns(line_revenue() | date_parts("full_date"))
+            named = {_NAMED_PRODUCT: F.col("product_id")}
+            rows = rows.withColumns(line_revenue() | date_parts("full_date") | named)
         return rows.select(*dict.fromkeys(columns))
 
+    def stand_in(self, table: RowTable, column: str) -> str:
+        """Products that are too many to broadcast are joined to totals, and not to lines."""
+        of_product = table is FACT_SALES and column in _PRODUCT_COLUMNS
+        return _NAMED_PRODUCT if of_product and not is_small(self.sources[PRODUCTS]) else column
+
+    def label(self, table: RowTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if _NAMED_PRODUCT in rows.columns:
+            wanted = sorted(_PRODUCT_COLUMNS.intersection(columns).difference(rows.columns))
+            products = self.select(DIM_PRODUCT, "product_id", *wanted)
+            rows = rows.join(products.toDF(_NAMED_PRODUCT, *wanted), _NAMED_PRODUCT)
+        return super().label(table, rows, columns)
+
     def kpis(self, grain: str, kpis: Sequence[Kpi], days: DateRange | None = None) -> DataFrame:
         if self._rollups is not None:
             return self._rollups.kpis(grain, kpis, days)

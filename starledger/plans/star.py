@@ -24,6 +24,7 @@ class Star(ABC):
 
     spark: SparkSession
     calendar: Calendar
+    stores_kpis: bool = True
 
     @abstractmethod
     def select(self, table: RowTable, *columns: str, days: DateRange | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger import MetricQuery, Sources, SourceStar, run_metric_query
 from starledger.analytics import customers, sales, sketches
+from starledger.operators import skew
 from starledger.operators.numbering import number_rows
 from starledger.plans.layout import TRANSACTION_FACTS
 from starledger.sources.feeds import ORDER_FEED
@@ -52,7 +53,8 @@ def test_every_join_of_the_load_rule_salts_its_hot_key(hot_star, counts_every_ro
 
 
 @pytest.mark.parametrize("table", TRANSACTION_FACTS, ids=lambda table: table.name)
-def test_spark_can_still_split_a_key_that_is_not_salted(hot_star, table):
+def test_spark_can_still_split_a_key_that_is_not_salted(hot_star, table, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100_000)
     joins = re.findall(r"SortMergeJoin\S*", final_plan(hot_star.select(table, *table.view_columns)))
     assert joins == ["SortMergeJoin(skew=true)"] * (len(table.parents) + table.through_order)
 
@@ -93,6 +95,13 @@ def test_a_time_window_on_the_sources_narrows_the_scan_of_the_lines(fine_grained
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id,-?\d+\)", lines)
 
 
+def test_lines_are_added_up_before_they_meet_many_products(fine_grained, odd_dir):
+    query = MetricQuery("items_sold", dimensions=("product",), aggregate_over_time=True)
+    plan = final_plan(run_metric_query(SourceStar.from_folder(fine_grained, odd_dir), query))
+    assert re.search(r"(?s)Join \[named_product_id.*HashAggregate\(keys=\[named_product_id", plan)
+    assert sum("products.parquet" in scan for scan in scans(plan)) == 1
+
+
 def test_a_covered_query_reads_one_kpi_fact_and_an_uncovered_one_reads_none(warehouse):
     def tables_read(query):
         files = run_metric_query(warehouse, query).inputFiles()

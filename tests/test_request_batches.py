@@ -2,13 +2,16 @@
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from starledger import (
+    DEFAULT_MODEL,
     Calendar,
     MetricQuery,
     MetricQueryError,
+    SemanticModel,
     Sources,
     SourceStar,
     answer_requests,
@@ -16,8 +19,10 @@ from starledger import (
     run_metric_query,
 )
 from starledger.metrics import batch, batch_values
+from starledger.metrics.cuts import Cut, CutTotals
 from starledger.metrics.jobs import answer_metric_requests
 from starledger.operators.frames import local_table
+from starledger.plans.layout import FACT_SALES
 from starledger.sources.schemas import METRIC_REQUESTS
 from tests.small_shop import WEEK
 from tests.support import listed, rows_of
@@ -82,6 +87,33 @@ def test_answers_do_not_depend_on_broadcasts_or_shortlists(
     assert by_request(answer_requests(odd_warehouse, requests)) == expected
 
 
+def test_more_windows_over_the_same_dimensions_add_up_no_line_twice(star):
+    cut = Cut(("brand",))
+    for days in range(1, 8):
+        cut.require("items_sold", WEEK.trailing(days).first, WEEK.end, dated=days % 2 == 0)
+    totals = CutTotals(FACT_SALES, [cut], DEFAULT_MODEL).per_stretch(star)
+    assert sum(row.amount_0 for row in totals.collect()) == 10
+
+
+def test_distinct_counts_that_span_days_are_not_added_up(star, monkeypatch):
+    monkeypatch.setattr(batch_values, "CUTS_PER_SCAN", 2)
+    buyers = {"table": FACT_SALES.name, "aggregate": "count_distinct", "column": "customer_id"}
+    brands = buyers | {"column": "brand_name"}
+    metrics = {"buyers": buyers | {"dimensions": ["brand"]}, "brands": brands}
+    model = SemanticModel.from_dict({"metrics": metrics, "extends_default": True})
+    total = partial(MetricQuery, aggregate_over_time=True)
+    queries = [
+        total("buyers"),
+        total("buyers", trailing_days=3),
+        total("buyers", dimensions=("brand",)),
+        total("brands"),
+        total("completed_orders", dimensions=("brand",)),
+    ]
+    answers = run_metric_queries(star, [({}, query) for query in queries], model)
+    values = [value for *_, value in rows_of(answers, "request_id", "position", "value")]
+    assert values == [2, 2, 2, 1, 2, 3, 1]
+
+
 def test_a_comparison_without_two_periods_is_reported_or_raised(spark, sources):
     three_days = SourceStar(sources, Calendar(WEEK.start, 3))
     request = (
