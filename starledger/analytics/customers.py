@@ -12,11 +12,13 @@ from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct
 from starledger.operators.frames import union_all
 from starledger.operators.numbering import number_rows
+from starledger.operators.skew import ManyToOne
 from starledger.plans.layout import DIM_CUSTOMER, FACT_PAYMENTS, FACT_TICKETS
 from starledger.plans.measures import MEASURES
 from starledger.plans.star import Star
 from starledger.sources.schemas import CUSTOMERS, ORDERS, TICKETS
 from starledger.sources.tables import Sources
+from starledger.storage.scratch import materialize
 
 
 def best_customers(star: Star, count: int = 10) -> DataFrame:
@@ -112,6 +114,8 @@ def linked_groups(sources: Sources) -> DataFrame:
     owners = sources[ORDERS].select("order_id", F.col("customer_id").alias("owner"))
     links = sources.link(TICKETS, ORDERS).join(askers, owners)
     links = links.where(F.col("asker") != F.col("owner")).select("asker", "owner").distinct()
-    for side in ("asker", "owner"):
-        links = links.join(sources[CUSTOMERS].select(F.col("customer_id").alias(side)), side)
+    links = stored = materialize(links)
+    for side, other in (("asker", "owner"), ("owner", "asker")):
+        accounts = sources[CUSTOMERS].select(F.col("customer_id").alias(side))
+        links = ManyToOne(stored, side, row_id=other).join(links, accounts)
     return connected_components(links).toDF("customer_id", "group_id", "group_size")

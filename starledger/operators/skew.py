@@ -80,9 +80,9 @@ class ManyToOne:
         """An inner or left join of any kind, of ``rows`` drawn from the table with ``parents``.
 
         Small ``parents`` are broadcast by Spark and a small table overloads no task, so in both
-        cases there is nothing to count or salt. A stream cannot be counted ahead.
+        cases there is nothing to count or salt.
         """
-        if self.table.isStreaming or is_small(self.table) or is_small(parents) or not self.hot_keys:
+        if is_small(self.table) or is_small(parents) or not self.hot_keys:
             return rows.join(parents, self.keys, how)
         salts = F.coalesce("_salts", F.lit(1))
         dealt = self._salted(rows, F.pmod(F.hash(*self.row_id), salts))

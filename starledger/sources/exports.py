@@ -56,8 +56,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_exports(lines: DataFrame, folder: str) -> Release:
-    """Publish one delivery as six typed tables and the ``quarantine`` of all other lines.
+def sort_exports(lines: DataFrame) -> dict[str, DataFrame]:
+    """One delivery as six typed tables and the ``quarantine`` of all other lines, by name.
 
     Typed rows end with the ``line_id`` they came from.
     """
@@ -69,9 +69,13 @@ def ingest_exports(lines: DataFrame, folder: str) -> Release:
         return judged.where(F.col("destination") == name).drop("destination")
 
     tables = {table.name: _typed(bound_for(table.name), table) for table in OPERATIONAL_TABLES}
-    tables[QUARANTINE] = bound_for(QUARANTINE)
+    return tables | {QUARANTINE: bound_for(QUARANTINE)}
+
+
+def ingest_exports(lines: DataFrame, folder: str) -> Release:
+    """Publish the tables that ``sort_exports`` makes of one delivery."""
     draft = Release.open(lines.sparkSession, folder).draft()
-    side_by_side(draft.spark, (partial(draft.replace, *table) for table in tables.items()))
+    side_by_side(draft.spark, (partial(draft.replace, *t) for t in sort_exports(lines).items()))
     return draft.publish()
 
 

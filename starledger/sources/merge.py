@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import first_reason
+from starledger.operators.key_ranges import near
 from starledger.session import side_by_side
 from starledger.sources.feeds import Feed
 from starledger.sources.schemas import TableSchema
+from starledger.storage.keyed_tables import clustered, swap_rows
 from starledger.storage.releases import Draft, Release
 from starledger.storage.scratch import materialize
 
@@ -22,35 +24,37 @@ def record_delivery(draft: Draft, feed: Feed, delivery: DataFrame) -> DataFrame
     _, winners = side_by_side(
         draft.spark,
         [
-            lambda: _quarantine(draft, feed, delivery),
+            lambda: quarantine(draft, feed, delivery),
             lambda: _record_winners(draft, feed, delivery),
         ],
     )
     return winners
 
 
-def _quarantine(draft: Draft, feed: Feed, delivery: DataFrame) -> None:
-    rejected = feed.rejected(delivery).distinct()
+def quarantine(draft: Draft, feed: Feed, delivery: DataFrame) -> None:
+    """Set a delivery's incomplete rows aside, each once however often it is delivered."""
+    rejected = feed.rejected(delivery)
     if feed.quarantine_table in draft:
-        rejected = rejected.join(draft.read(feed.quarantine_table), "change_id", "left_anti")
+        known = near(draft.read(feed.quarantine_table), rejected, "change_id")
+        rejected = rejected.join(known, "change_id", "left_anti")
         if rejected.isEmpty():
             return
-    draft.append(feed.quarantine_table, rejected)
+    draft.append(feed.quarantine_table, rejected.distinct())
 
 
 def _record_winners(draft: Draft, feed: Feed, delivery: DataFrame) -> DataFrame | None:
+    key, incoming = feed.target.key, feed.accepted(delivery)
     if feed.versions_table not in draft:
-        draft.replace(feed.versions_table, feed.latest(feed.accepted(delivery)))
+        draft.replace(feed.versions_table, clustered(feed.latest(incoming), key))
         winners = draft.read(feed.versions_table)
         return None if winners.isEmpty() else winners
 
-    held, incoming = draft.read(feed.versions_table), feed.accepted(delivery)
-    rivals = held.join(incoming.select(feed.target.key).distinct(), feed.target.key, "left_semi")
+    held = near(draft.read(feed.versions_table), incoming, key)
+    rivals = held.join(incoming.select(key).distinct(), key, "left_semi")
     winners = materialize(feed.replacements(rivals, incoming).select("after.*"))
     if winners.isEmpty():
         return None
-    unbeaten = held.join(winners, feed.target.key, "left_anti")
-    draft.replace(feed.versions_table, winners.unionByName(unbeaten))
+    swap_rows(draft, feed.versions_table, winners.select(key), winners)
     return winners
 
 

@@ -30,11 +30,22 @@ class Sources:
     def from_folder(
         cls, spark: SparkSession, folder: str, file_format: str = "parquet", **options: str
     ) -> Sources:
-        """Tables stored as ``<folder>/<name>.<file_format>``, each a file or a folder of files."""
+        """Tables stored as ``<folder>/<name>.<file_format>``, each a file or a folder of files.
+
+        The columns of a CSV file with a ``header`` are found by name. A malformed CSV or JSON
+        value is an error, and so is a CSV file whose header differs from those of its folder.
+        """
+        options = {"mode": "FAILFAST", "enforceSchema": "false", **options}
+        has_header = file_format == "csv" and str(options.get("header")).lower() == "true"
 
         def open_table(table: TableSchema) -> DataFrame:
-            reader = spark.read.format(file_format).schema(table.ddl).options(**options)
-            return reader.load(f"{folder}/{table.name}.{file_format}")
+            reader, schema = spark.read.format(file_format).options(**options), table.ddl
+            path = f"{folder}/{table.name}.{file_format}"
+            if has_header:
+                header = reader.load(path).columns
+                kinds = {name: table.columns.get(name.lower(), "string") for name in header}
+                schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+            return reader.schema(schema or table.ddl).load(path)
 
         return cls(spark, open_table)
 

@@ -7,6 +7,7 @@ and a job that dies leaves nothing to repair. Nothing is overwritten or deleted:
     <folder>/_releases/0000000002.json
     <folder>/<table>/write=v<version>_<id>/[<partition column>=<value>/]part-*.parquet
 
+Once some files of a folder have been replaced, its other files are listed in its place.
 A folder takes one writer at a time and any number of readers.
 """
 
@@ -15,16 +16,21 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table, struct_of
 from starledger.storage import files
 
+FILE_COLUMN = "file"
+# A filter on a sorted column skips whole pages, so this is the least that a lookup reads.
+PAGE_ROWS = 4096
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published to the same folder while this one was working."""
@@ -35,6 +41,7 @@ class StoredTable:
     schema: str
     partition_column: str | None
     folders: Sequence[str]
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Release:
@@ -72,12 +79,25 @@ class Release:
         """A table of this release. Filters on its partition column skip whole folders."""
         if name not in self:
             raise LookupError(f"No table '{name}' has been published in {self.folder}.")
-        return self._scan(name, self.tables[name].folders)
+        return self.read_files(name, self.tables[name].folders)
+
+    def read_with_files(self, name: str) -> DataFrame:
+        """A table with the ``file`` that holds each row, for ``read_files`` and ``append``."""
+        path = F.col("_metadata.file_path") if self.tables[name].folders else F.lit("")
+        return self.read(name).withColumn(FILE_COLUMN, F.regexp_extract(path, ".*/(write=.*)", 1))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some files or folders of a table."""
+        schema, base = self.tables[name].schema, f"{self.folder}/{name}"
+        if not paths:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", base)
+        return reader.parquet(*(f"{base}/{path}" for path in paths)).drop("write")
 
     def added(self, name: str) -> DataFrame:
         """The rows of a table that were written for this release and not for an earlier one."""
         folders = self.tables[name].folders
-        return self._scan(name, [each for each in folders if _written_for(each) == self.version])
+        return self.read_files(name, [f for f in folders if _written_for(f) == self.version])
 
     def superseded_folders(self) -> list[str]:
         """The writes up to this version, finished or not, that this release does not use.
@@ -97,14 +117,6 @@ class Release:
         """Start the next release as a copy of this one."""
         return Draft(self.spark, self.folder, self.version + 1, self.properties, self.tables)
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema, base = self.tables[name].schema, f"{self.folder}/{name}"
-        if not folders:
-            return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.drop("write")
-
 
 class Draft(Release):
     """The next release: readable by its writer, and by others only after ``publish``.
@@ -112,28 +124,33 @@ class Draft(Release):
     Different tables may be written from different threads.
     """
 
-    def declare(self, name: str, like: DataFrame) -> None:
+    def declare(self, name: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Make an empty table with the columns of ``like``, without running a job."""
-        self.tables[name] = StoredTable(_ddl(like), None, [])
+        self.tables[name] = StoredTable(_ddl(like), partition_by, [])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(name, rows, partition_by, kept=[])
 
-    def append(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """Add ``rows`` to a table, in place of the partitions whose value is in ``replacing``."""
+    def append(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add ``rows`` to a table, in place of its files in ``replacing``. Its notes stay."""
         if name not in self:
             self.replace(name, rows)
             return
         table = self.tables[name]
-        dropped = tuple(f"/{table.partition_column}={value}" for value in replacing)
-        kept = [folder for folder in table.folders if not folder.endswith(dropped)]
+        kept = self._without(name, set(replacing))
         self._write(name, rows.select(*struct_of(table.schema).names), table.partition_column, kept)
+        self.note(name, **table.notes)
+
+    def note(self, name: str, **notes: Any) -> None:
+        """Record small facts about a table, which its readers would otherwise have to scan for."""
+        table = self.tables[name]
+        self.tables[name] = replace(table, notes={**table.notes, **notes})
 
     def compact(self, name: str, newest: int) -> None:
         """Rewrite the ``newest`` folders of a table as one write, which makes for fewer files."""
         table = self.tables[name]
-        rows = self._scan(name, table.folders[-newest:])
+        rows = self.read_files(name, table.folders[-newest:])
         self._write(name, rows, table.partition_column, kept=list(table.folders[:-newest]))
 
     def keep_only(self, names: Collection[str]) -> None:
@@ -165,10 +182,22 @@ class Draft(Release):
             raise ConcurrentPublishError(message) from error
         return Release(self.spark, self.folder, self.version, self.properties, self.tables)
 
+    def _without(self, name: str, replaced: set[str]) -> list[str]:
+        """The folders and files that make up a table, apart from some files."""
+        broken_up, kept = {file.rpartition("/")[0] for file in replaced}, []
+        for path in self.tables[name].folders:
+            if path in broken_up:
+                inside = files.matches(self.spark, f"{self.folder}/{name}/{path}/*.parquet")
+                kept += [f"{path}/{PurePosixPath(file).name}" for file in inside]
+            else:
+                kept.append(path)
+        return [path for path in kept if path not in replaced]
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         write = f"write=v{self.version}_{uuid4().hex}"
         path = f"{self.folder}/{name}/{write}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(path, partitionBy=partition_by)
         written = [write]
         if partition_by:
             partitions = files.matches(self.spark, f"{path}/{partition_by}=*")

@@ -4,19 +4,29 @@ Rows may be weeks late and must still count, so no watermark could ever evict st
 therefore kept in Parquet tables and not in executors. Each micro-batch publishes its state, its
 results and its own id as one release, so a batch that Spark replays after a failure has either
 been applied completely, and is skipped, or has left no trace.
+
+State is stored in order of its key, and a micro-batch reads only the ranges that it names. Its
+cost therefore follows its own size and not the length of the history.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.frames import tagged
+from starledger.operators.key_ranges import near
+from starledger.operators.skew import ManyToOne
 from starledger.session import side_by_side
 from starledger.sources.feeds import Feed
+from starledger.sources.merge import quarantine
+from starledger.storage import files
+from starledger.storage.keyed_tables import clustered
 from starledger.storage.releases import Draft, Release
 
 # Every so many appends to a table are rewritten as one, and every so many of those again. A row
@@ -24,10 +34,8 @@ from starledger.storage.releases import Draft, Release
 COMPACT_EVERY = 16
 
 
-def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
-    """Checkpoint beside the output; run ``every`` so often, or until the input is used up."""
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+class ForeignCheckpointError(RuntimeError):
+    """The checkpoint is not the one under which the stored tables were written."""
 
 
 class Consumer(ABC):
@@ -37,9 +45,13 @@ class Consumer(ABC):
         self.spark = spark
         self.folder = folder
 
+    def reference_tables(self) -> dict[str, DataFrame]:
+        """Rows that stand still, to be stored once in order of their first column, by name."""
+        return {}
+
     @abstractmethod
     def seed(self, draft: Draft) -> None:
-        """Write the tables as they are before the first delivery."""
+        """Write the other tables as they are before the first delivery."""
 
     @abstractmethod
     def apply(self, draft: Draft, batch: DataFrame) -> None:
@@ -47,30 +59,57 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming ``stream``, or go on from where an earlier run stopped."""
-        self._seeded()
-        return triggered(stream.writeStream.foreachBatch(self.process), self.folder, every).start()
+        self._query_id(self._seeded())
+        writer = stream.writeStream.foreachBatch(self.process)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it has been applied already."""
         draft = self._seeded().draft()
+        query_id = self._query_id(draft)
         if batch_id <= draft.properties.get("batch_id", -1):
             return
         self.apply(draft, batch)
         _compact(draft, batches=batch_id + 1)
-        draft.properties["batch_id"] = batch_id
+        draft.properties.update(batch_id=batch_id, query_id=query_id)
         draft.publish()
 
     def published(self) -> Release:
         return Release.open(self.spark, self.folder)
 
+    def looked_up(self, draft: Draft, rows: DataFrame, row_id: str, *names: str) -> DataFrame:
+        """The inner join of ``rows`` with some reference tables, with its hot keys salted."""
+        tables = [draft.read(name) for name in names]
+        joined = rows
+        named = (partial(near, table, rows, table.columns[0]) for table in tables)
+        for table in side_by_side(self.spark, named):
+            joined = ManyToOne(rows, table.columns[0], row_id).join(joined, table)
+        return joined
+
     def _seeded(self) -> Release:
         release = self.published()
         if release.version > 0:
             return release
-        draft = release.draft()
+        draft, tables = release.draft(), self.reference_tables().items()
+        side_by_side(
+            self.spark,
+            (partial(draft.replace, name, clustered(t, t.columns[0])) for name, t in tables),
+        )
         self.seed(draft)
         return draft.publish()
 
+    def _query_id(self, release: Release) -> str | None:
+        """The checkpoint's id. Under any other than the release's, batch ids would start again."""
+        metadata = files.last_match(self.spark, f"{self.folder}/_checkpoint/metadata")
+        query_id = metadata and json.loads(files.read_text(self.spark, metadata))["id"]
+        if release.properties.get("query_id", query_id) != query_id:
+            raise ForeignCheckpointError(
+                f"{self.folder} was written under another checkpoint. Restore its _checkpoint"
+                " folder, or replay the whole input into a new folder."
+            )
+        return query_id
+
 
 def _compact(draft: Draft, batches: int) -> None:
     while batches % COMPACT_EVERY == 0:
@@ -81,7 +120,7 @@ def _compact(draft: Draft, batches: int) -> None:
 
 
 class FeedConsumer(Consumer):
-    """Follows a change feed on top of the ``current`` rows of its table, which must stand still.
+    """Follows a change feed on top of the rows that were ``current`` when it first started.
 
     Each delivery is turned into signed changes: +1 for a version that now wins, and -1 for the
     one it replaces. They are appended to a log, so a delivery writes only as much as it changes.
@@ -96,29 +135,33 @@ class FeedConsumer(Consumer):
     def update(self, draft: Draft, changes: DataFrame) -> None:
         """Apply signed changes to the result. The first call adds all current rows."""
 
+    def reference_tables(self) -> dict[str, DataFrame]:
+        key = self.feed.target.key
+        return {"initial": self.initial.select(key, *(c for c in self.initial.columns if c != key))}
+
     def seed(self, draft: Draft) -> None:
-        self.update(draft, self.initial)
+        self.update(draft, draft.read("initial"))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         side_by_side(
             self.spark,
             [
-                lambda: draft.append(self.feed.quarantine_table, self.feed.rejected(batch)),
+                lambda: quarantine(draft, self.feed, batch),
                 lambda: self.update(draft, self._log_changes(draft, self.feed.accepted(batch))),
             ],
         )
 
     def _log_changes(self, draft: Draft, incoming: DataFrame) -> DataFrame:
         log, key = self.feed.versions_table, self.feed.target.key
-        held = self.initial
+        held = draft.read("initial")
         if log in draft:
             held = held.unionByName(draft.read(log).where(F.col("sign") == 1))
-        rivals = held.join(incoming.select(key).distinct(), key, "left_semi")
+        rivals = near(held, incoming, key).join(incoming.select(key).distinct(), key, "left_semi")
         signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
         changes = (
             self.feed.replacements(rivals, incoming)
             .select(F.explode(signed).alias("sign", "version"))
             .where(F.col("version").isNotNull())
         )
-        draft.append(log, changes.select("sign", "version.*"))
+        draft.append(log, changes.select("sign", "version.*").sortWithinPartitions(key))
         return draft.added(log)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_key, month_key
 from starledger.periods import Calendar
 from starledger.sources.feeds import CUSTOMER_FEED
 from starledger.sources.schemas import CUSTOMERS
+from starledger.storage.keyed_tables import swap_rows
 from starledger.storage.releases import Draft
 from starledger.streaming.consumer import FeedConsumer
 
@@ -16,7 +16,7 @@ from starledger.streaming.consumer import FeedConsumer
 class CustomerDimension(FeedConsumer):
     """The current state of every customer who signed up in the calendar.
 
-    The table is split by signup month, and a delivery rewrites only the months it touches. A
+    The table is in order of id, and a delivery rewrites only the files that it touches. A
     customer who moves out of the calendar leaves the table but stays in the log, so an older
     version that arrives later cannot bring them back.
     """
@@ -28,23 +28,14 @@ class CustomerDimension(FeedConsumer):
         self.calendar = calendar
 
     def update(self, draft: Draft, changes: DataFrame) -> None:
-        changes = changes.where(self.calendar.span.holds("signup_date")).select(
-            "sign",
-            *CUSTOMERS.columns,
-            F.col("change_id").alias("last_change_id"),
-            month_key(date_key("signup_date")).alias("signup_month"),
-        )
-        entering = changes.where(F.col("sign") > 0).drop("sign")
-        if self.table not in draft:
-            draft.replace(self.table, entering, partition_by="signup_month")
-            return
-        months = changes.agg(F.collect_set("signup_month")).first()[0]
-        staying = (
-            draft.read(self.table)
-            .where(F.col("signup_month").isin(months))
-            .join(changes.where(F.col("sign") < 0), "customer_id", "left_anti")
-        )
-        draft.append(self.table, staying.unionByName(entering), replacing=months)
+        changes = changes.where(self.calendar.span.holds("signup_date"))
+        last_change = F.col("change_id").alias("last_change_id")
+        entering = changes.where(F.col("sign") > 0).select(*CUSTOMERS.columns, last_change)
+        if self.table in draft:
+            leaving = changes.where(F.col("sign") < 0).select(CUSTOMERS.key)
+            swap_rows(draft, self.table, leaving, entering)
+        else:
+            draft.replace(self.table, entering)
 
     def result(self) -> DataFrame:
-        return self.published().read(self.table).drop("signup_month")
+        return self.published().read(self.table)

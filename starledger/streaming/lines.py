@@ -3,45 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.dates import date_key, month_key
+from starledger.functions.money import line_revenue
 from starledger.operators.frames import local_table
-from starledger.plans.layout import FACT_SALES, LABEL_COLUMNS, MONTH_PARTITION
+from starledger.plans.layout import DIM_PRODUCT, FACT_SALES, LABEL_COLUMNS, MONTH_PARTITION
 from starledger.plans.source_star import SourceStar
 from starledger.sources.schemas import ORDER_ITEMS
-from starledger.streaming.consumer import triggered
+from starledger.storage.keyed_tables import clustered
+from starledger.storage.releases import Draft
+from starledger.streaming.consumer import Consumer
 
 COLUMNS = (
     *("order_item_id", "order_id", "order_date", "customer_id", "product_id"),
     *("country", "segment", "category", "brand", "channel"),
     *("quantity", "gross_revenue", "net_revenue", "order_status"),
 )
+_OF_ORDER = ("order_date", "customer_id", "country_code", "segment_name", "channel_name")
 
 
-class SalesLines:
-    """Loads a stream of lines against the other tables of ``star``, which stand still.
-
-    This is the batch load rule with a stream in place of the lines. It keeps no state, and
-    Spark's file sink commits every micro-batch exactly once.
-    """
+class SalesLines(Consumer):
+    """Loads a stream of lines against the orders and products of ``star``, which stand still."""
 
     def __init__(self, star: SourceStar, folder: str) -> None:
+        super().__init__(star.spark, folder)
         self.star = star
-        self.folder = folder
-        self.path = f"{folder}/{FACT_SALES.name}"
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start consuming ``lines``, or go on from where an earlier run stopped."""
-        sink = self._loaded(lines).writeStream.format("parquet").partitionBy(MONTH_PARTITION)
-        return triggered(sink, self.folder, every).start(self.path)
+    def reference_tables(self) -> dict[str, DataFrame]:
+        return {
+            "orders": self.star.orders().select("order_id", *_OF_ORDER, "order_status"),
+            "products": self.star.select(DIM_PRODUCT, "product_id", "category_name", "brand_name"),
+        }
+
+    def seed(self, draft: Draft) -> None:
+        lines = local_table(self.spark, [], ORDER_ITEMS.ddl)
+        orders, products = draft.read("orders"), draft.read("products")
+        nothing = lines.join(orders, "order_id").join(products, "product_id")
+        draft.declare(FACT_SALES.name, _fact_rows(nothing), partition_by=MONTH_PARTITION)
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        rows = _fact_rows(self.looked_up(draft, batch, ORDER_ITEMS.key, "orders", "products"))
+        draft.append(FACT_SALES.name, clustered(rows, MONTH_PARTITION, ORDER_ITEMS.key))
 
     def result(self) -> DataFrame:
-        schema = self._loaded(local_table(self.star.spark, [], ORDER_ITEMS.ddl)).schema
-        return self.star.spark.read.schema(schema).parquet(self.path).select(*COLUMNS)
-
-    def _loaded(self, lines: DataFrame) -> DataFrame:
-        star = SourceStar(self.star.sources.replace({ORDER_ITEMS: lines}), self.star.calendar)
-        view_names = {"order_date": "full_date", **LABEL_COLUMNS}
-        rows = star.select(FACT_SALES, *(view_names.get(name, name) for name in COLUMNS))
-        return rows.toDF(*COLUMNS).withColumn(MONTH_PARTITION, month_key(date_key("order_date")))
+        return self.published().read(FACT_SALES.name).select(*COLUMNS)
+
+
+def _fact_rows(lines: DataFrame) -> DataFrame:
+    rows = lines.withColumns(line_revenue()).select([LABEL_COLUMNS.get(c, c) for c in COLUMNS])
+    return rows.toDF(*COLUMNS).withColumn(MONTH_PARTITION, month_key(date_key("order_date")))

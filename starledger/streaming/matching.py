@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
-from starledger.operators.skew import ManyToOne
+from starledger.operators.key_ranges import near
+from starledger.operators.skew import salted_join
 from starledger.plans.measures import COMPLETED, PAID
 from starledger.session import side_by_side
 from starledger.sources.schemas import ORDERS, PAYMENTS
+from starledger.storage.keyed_tables import swap_rows
 from starledger.storage.releases import Draft
 from starledger.streaming.consumer import Consumer
 
@@ -45,18 +47,20 @@ class PaymentMatcher(Consumer):
         draft.declare("matches", self._matches(nothing))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        draft.append("orders_seen", batch.where(F.isnull("payment_id")).select(*_ORDER))
+        orders = batch.where(F.isnull("payment_id")).select(*_ORDER)
+        draft.append("orders_seen", orders.sortWithinPartitions("order_id"))
+        new_orders = draft.added("orders_seen").select("order_id")
         arrived = batch.where(F.col("payment_id").isNotNull()).select(*_PAYMENT)
-        payments = draft.read("waiting").unionByName(arrived)
-        # An inner join, so that a few payments can be broadcast against all the orders.
-        link = ManyToOne(payments, "order_id", row_id="payment_id")
-        draft.replace("decided", link.join(payments, draft.read("orders_seen")))
+        payments = near(draft.read("waiting"), new_orders, "order_id").unionByName(arrived)
+        named = near(draft.read("orders_seen"), payments, "order_id")
+        draft.replace("decided", salted_join(payments, named, "order_id", "payment_id"))
         decided = draft.read("decided")
+        undecided = arrived.join(decided, "payment_id", "left_anti")
         side_by_side(
             self.spark,
             [
                 lambda: draft.append("matches", self._matches(decided)),
-                lambda: draft.replace("waiting", payments.join(decided, "payment_id", "left_anti")),
+                lambda: swap_rows(draft, "waiting", new_orders, undecided),
             ],
         )
 

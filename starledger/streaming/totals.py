@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starledger.functions.money import CENTS, or_zero, reported, rounded_ratio
 from starledger.operators.frames import local_table
-from starledger.operators.skew import ManyToOne
 from starledger.plans.layout import DIM_CUSTOMER
 from starledger.plans.measures import COMPLETED, OPEN, PAID, REFUNDED
 from starledger.plans.source_star import SourceStar
@@ -62,22 +61,20 @@ class DailySales(RunningTotals):
         super().__init__(ORDER_FEED, star.sources[ORDERS], folder)
         self.star = star
 
-    def seed(self, draft: Draft) -> None:
-        # Stored once, so that no delivery has to read order lines.
+    def reference_tables(self) -> dict[str, DataFrame]:
+        # Lines are added up once, so that no delivery has to read them.
         totals = self.star.product_lines().groupBy("order_id").agg(
             F.sum("gross_revenue").alias("gross_revenue"),
             F.sum("net_revenue").alias("net_revenue"),
             F.sum("quantity").alias("items_sold"),
         )
-        draft.replace("order_totals", totals)
-        super().seed(draft)
+        customers = self.star.select(DIM_CUSTOMER, "customer_id")
+        return super().reference_tables() | {"order_totals": totals, "customers": customers}
 
     def contributions(self, draft: Draft, changes: DataFrame) -> DataFrame:
         counts = (F.col("order_status") == COMPLETED) & self.star.calendar.span.holds("order_date")
-        orders = changes.where(counts).join(draft.read("order_totals"), "order_id")
         return (
-            ManyToOne(changes, "customer_id", row_id="order_id")
-            .join(orders, self.star.select(DIM_CUSTOMER, "customer_id"))
+            self.looked_up(draft, changes.where(counts), "order_id", "order_totals", "customers")
             .withColumnRenamed("order_date", "kpi_date")
             .select("sign", "kpi_date", "gross_revenue", "net_revenue", "items_sold")
         )
@@ -127,19 +124,19 @@ class WeeklyTickets(RunningTotals):
         super().__init__(TICKET_FEED, star.sources[TICKETS], folder)
         self.star = star
 
+    def reference_tables(self) -> dict[str, DataFrame]:
+        customers = self.star.select(DIM_CUSTOMER, "customer_id", "segment_name")
+        return super().reference_tables() | {"customers": customers}
+
     def contributions(self, draft: Draft, changes: DataFrame) -> DataFrame:
         calendar = self.star.calendar
         tickets = changes.where(calendar.span.holds("created_date"))
-        return (
-            ManyToOne(changes, "customer_id", row_id="ticket_id")
-            .join(tickets, self.star.select(DIM_CUSTOMER, "customer_id", "segment_name"))
-            .select(
-                "sign",
-                calendar.period_start("week", "created_date").alias("week_start"),
-                "segment_name",
-                F.col("priority").alias("priority_name"),
-                (F.col("ticket_status") == OPEN).cast("int").alias("open_ticket_count"),
-            )
+        return self.looked_up(draft, tickets, "ticket_id", "customers").select(
+            "sign",
+            calendar.period_start("week", "created_date").alias("week_start"),
+            "segment_name",
+            F.col("priority").alias("priority_name"),
+            (F.col("ticket_status") == OPEN).cast("int").alias("open_ticket_count"),
         )
 
     def result(self) -> DataFrame:

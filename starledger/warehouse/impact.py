@@ -1,17 +1,21 @@
 """Finding the source rows that have to be loaded again after some rows have changed.
 
 Every set of rows is stored before it is used, so that Spark sees its size and, while it is
-small, scans the large tables against a broadcast instead of shuffling them.
+small, broadcasts it. The large tables are read only within the ranges of the changed ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import any_of, union_all
+from starledger.operators.key_ranges import covering, near
+from starledger.operators.skew import ManyToOne
+from starledger.session import side_by_side
 from starledger.sources.schemas import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -50,8 +54,9 @@ def affected_rows(sources: Sources, changed_ids: Frames, tables: Sequence[TableS
     # A changed product, line or payment leads to orders that did not change themselves.
     naming_orders = [affected[table] for table in affected if ORDERS in CAUSES[table]]
     if naming_orders and changed_ids.keys() & {PRODUCTS, ORDER_ITEMS, PAYMENTS}:
-        order_ids = union_all(rows.select(ORDERS.key) for rows in naming_orders).distinct()
-        affected[ORDERS] = materialize(sources[ORDERS].join(order_ids, ORDERS.key, "left_semi"))
+        order_ids = union_all(rows.select(ORDERS.key) for rows in naming_orders)
+        orders = near(sources[ORDERS], order_ids, ORDERS.key)
+        affected[ORDERS] = materialize(orders.join(order_ids.distinct(), ORDERS.key, "left_semi"))
     return affected
 
 
@@ -59,14 +64,17 @@ def _reached(
     sources: Sources, changed_ids: Frames, tables: Sequence[TableSchema]
 ) -> dict[TableSchema, DataFrame]:
     """The rows that name a changed id in any of their columns, from one scan of each table."""
+    causes_of = {table: [c for c in CAUSES[table] if c in changed_ids] for table in tables}
+    needed = list({cause for causes in causes_of.values() for cause in causes})
+    ranges = side_by_side(sources.spark, (partial(covering, changed_ids[c], c.key) for c in needed))
     reached = {}
-    for table in tables:
-        causes = [cause for cause in CAUSES[table] if cause in changed_ids]
-        rows = sources[table]
+    for table, causes in causes_of.items():
+        if not causes:
+            continue
+        rows = candidates = sources[table].where(any_of(ranges[needed.index(c)] for c in causes))
         for cause in causes:
             marked_ids = changed_ids[cause].withColumn(f"_{cause.name}", F.lit(True))
-            rows = sources.link(table, cause).join(rows, marked_ids, "left")
-        if causes:
-            marked = any_of(F.col(f"_{cause.name}") for cause in causes)
-            reached[table] = rows.where(marked).select(*table.columns)
+            rows = ManyToOne(candidates, cause.key, table.key).join(rows, marked_ids, "left")
+        marked = any_of(F.col(f"_{cause.name}") for cause in causes)
+        reached[table] = rows.where(marked).select(*table.columns)
     return materialize_each(reached)

@@ -18,6 +18,7 @@ from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.tables import Sources
 from starledger.storage.scratch import materialize
+from starledger.warehouse.corrections import CORRECTION_TABLES, with_corrections
 from starledger.warehouse.reader import Warehouse
 from starledger.warehouse.scope import LoadScope
 from starledger.warehouse.writer import WarehouseWriter
@@ -36,14 +37,14 @@ class WarehouseLoad:
     """Rebuilds the warehouse in ``folder``. Readers see the previous one until it is published.
 
     The calendar, entities, facts and KPI facts are replaced, and lookups only gain members, so
-    their keys never change. The sources must not change during the load, and are taken as the
-    whole truth: feed versions that were merged earlier are forgotten.
+    their keys never change. The sources must not change during the load. Feed versions and
+    exports that earlier updates took in still apply, and their quarantines are kept.
 
     Args:
         tables: Load only these tables, what they depend on and what the warehouse already holds.
             KPIs whose fact is not among them are computed straight from the sources.
         kpis: Store only these KPIs, their terms and those that the warehouse already holds.
-        reset: Start from nothing, so that lookup keys are assigned afresh.
+        reset: Start from the sources alone, forgetting all updates and lookup keys.
         validate: Refuse sources with a missing required value or a repeated primary key.
         run_id: Names this run. Started again under the same id, an interrupted load skips the
             stages it had finished, so reuse an id only while the sources are unchanged.
@@ -63,10 +64,8 @@ class WarehouseLoad:
     ) -> None:
         if unknown := set(tables) - set(TABLE_NAMES):
             raise ValueError(f"Not warehouse tables: {', '.join(sorted(unknown))}.")
-        self.sources = sources
         self.validate = validate
         self.run_id = run_id
-        self.unstored = SourceStar(sources, calendar)
 
         current = Warehouse.open(sources.spark, folder)
         if not reset:
@@ -74,7 +73,10 @@ class WarehouseLoad:
         self.scope = LoadScope.covering(tables, kpis)
 
         self.draft = current.release.draft()
-        self.draft.keep_only([] if reset else [lookup.table for lookup in self.scope.lookups])
+        lasting = [*(lookup.table for lookup in self.scope.lookups), *CORRECTION_TABLES]
+        self.draft.keep_only([] if reset else lasting)
+        self.sources = with_corrections(sources, self.draft)
+        self.unstored = SourceStar(self.sources, calendar)
         self.draft.properties = {"reset": reset, "scope": self.scope.table_names}
         self.writer = WarehouseWriter(self.draft)
         self.writer.set_calendar(calendar)
@@ -128,8 +130,12 @@ class WarehouseLoad:
             yield partial(self.writer.write_kpis, self.scope.kpi_tables, union_all(values))
 
     def _load_rows(self, table: RowTable) -> None:
-        rows = self._numbering(table).apply(self.writer.loadable(table, self.sources), table.key)
+        numbering = self._numbering(table)
+        rows = numbering.apply(self.writer.loadable(table, self.sources), table.key)
         self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
+        self.draft.note(table.name, last_key=numbering.count)
+        if table.is_fact:
+            self.writer.note_hot_keys(table)
 
     def _count_ids(self, table: RowTable) -> IdNumbering:
         return IdNumbering(self.unstored.select(table, table.id))

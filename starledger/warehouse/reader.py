@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import among_keys, date_from_key, key_of
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
+from starledger.operators.key_ranges import near
 from starledger.operators.skew import ManyToOne
 from starledger.periods import Calendar, DateRange
 from starledger.plans.keyed import MEMBER_SCHEMA
@@ -110,14 +111,8 @@ class Warehouse(Star):
         return rows.drop(MONTH_PARTITION)
 
     def rows_with_ids(self, table: RowTable, ids: DataFrame) -> DataFrame:
-        """The stored rows whose source id is in ``ids``.
-
-        A fact's id column is searched first, so whole rows are read only in months that have one.
-        """
-        rows = self._read(table.name)
-        if table.is_fact:
-            found = rows.join(ids, table.id, "left_semi")
-            rows = self.rows_in_months(table, found.agg(F.collect_set(MONTH_PARTITION)).first()[0])
+        """The stored rows whose source id is in ``ids``, each with the ``file`` that holds it."""
+        rows = near(self.release.read_with_files(table.name), ids, table.id)
         return rows.join(ids, table.id, "left_semi")
 
     def stand_in(self, table: RowTable, column: str) -> str:
@@ -184,11 +179,13 @@ class Warehouse(Star):
     def _join_parent(
         self, table: RowTable, rows: DataFrame, parent: RowTable, columns: Sequence[str]
     ) -> DataFrame:
-        """Single rows and orders can pile up on a hot key. Totals per key cannot."""
+        """Single rows and orders can pile up on a hot key that the load noted. Totals cannot."""
         parents = self.select(parent, parent.key, *columns)
+        hot_keys = dict(self.release.tables[table.name].notes.get(f"hot_{parent.key}s", ()))
         for row_id in (table.id, "order_id"):
             if row_id in rows.columns:
-                return ManyToOne(self.table(table.name), parent.key, row_id).join(rows, parents)
+                link = ManyToOne(self.table(table.name), parent.key, row_id, known=hot_keys)
+                return link.join(rows, parents)
         return rows.join(parents, parent.key)
 
     def _with_member_labels(self, rows: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:

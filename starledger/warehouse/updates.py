@@ -1,7 +1,7 @@
-"""Incremental updates: a longer calendar, change feeds and new lookup members.
+"""Incremental updates: a longer calendar, change feeds, text exports and new lookup members.
 
 An update works out which source rows are affected, sends only those through the load rule,
-rewrites only the months that held them and recomputes KPIs only for the days they touch. The
+rewrites only the files that held them and recomputes KPIs only for the days they touch. The
 result has the rows and KPI values of a full reload, while surrogate keys stay as they were.
 What an update changed in a table is published beside it, as ``<table>_changes``.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import among_keys, date_key
 from starledger.functions.money import or_zero
 from starledger.operators.frames import each_dimension, union_all
+from starledger.operators.key_ranges import near
 from starledger.operators.numbering import IdNumbering
 from starledger.periods import DateRange
 from starledger.plans import keyed
@@ -29,14 +30,17 @@ from starledger.plans.layout import (
     TRANSACTION_FACTS,
     RowTable,
 )
+from starledger.plans.load_rule import loaded_rows
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
-from starledger.sources.feeds import FEEDS, Feed
+from starledger.sources.feeds import Feed
 from starledger.sources.merge import record_delivery
 from starledger.sources.schemas import TableSchema
 from starledger.sources.tables import Sources
-from starledger.storage.releases import Draft
+from starledger.storage.keyed_tables import clustered
+from starledger.storage.releases import FILE_COLUMN
 from starledger.storage.scratch import materialize, materialize_each
+from starledger.warehouse.corrections import record_exports, with_corrections
 from starledger.warehouse.impact import affected_rows
 from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.writer import WarehouseWriter
@@ -51,16 +55,30 @@ def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Wa
     if through <= warehouse.calendar.end:
         return warehouse
     writer = _begin_update(warehouse)
-    writer.set_calendar(warehouse.calendar.through(through))
-    writer.write_dates()
-    sources = _with_merged_versions(sources, writer.release)
-    new_days = DateRange(warehouse.calendar.end + timedelta(days=1), through)
-    changed = {
-        source: sources[source].where(new_days.holds(source.date_column)).select(source.key)
-        for source in _inputs(warehouse)
-        if source.date_column
-    }
-    _reload(writer, sources, materialize_each(changed))
+    sources = with_corrections(sources, writer.release)
+    _reload(writer, sources, materialize_each(_add_days(writer, sources, through)))
+    return writer.publish()
+
+
+def load_exports(
+    warehouse: Warehouse, sources: Sources, lines: DataFrame, through: date
+) -> Warehouse:
+    """Add the new rows among export ``lines``, however late, and the days up to ``through``.
+
+    Source rows that were waiting for a delivered customer, product or order load too. Lines that
+    add no row go to the quarantine, and a delivery with nothing new publishes nothing.
+    """
+    writer = _begin_update(warehouse)
+    added = record_exports(writer.release, sources, lines)
+    sources = with_corrections(sources, writer.release)
+    changed = {table: ids for table, ids in added.items() if table in _inputs(warehouse)}
+    if through > warehouse.calendar.end:
+        for table, ids in _add_days(writer, sources, through).items():
+            changed[table] = ids.union(changed[table]).distinct() if table in changed else ids
+    if writer.release.tables == warehouse.release.tables:
+        return warehouse
+    if changed:
+        _reload(writer, sources, materialize_each(changed))
     return writer.publish()
 
 
@@ -85,7 +103,7 @@ def merge_feeds(
         if winners is not None and feed.target in inputs
     }
     if changed:
-        _reload(writer, _with_merged_versions(sources, draft), changed)
+        _reload(writer, with_corrections(sources, draft), changed)
     return writer.publish()
 
 
@@ -119,14 +137,18 @@ def _inputs(warehouse: Warehouse) -> list[TableSchema]:
     return list(dict.fromkeys(source for table in tables for source in table.inputs))
 
 
-def _with_merged_versions(sources: Sources, draft: Draft) -> Sources:
-    return sources.replace(
-        {
-            feed.target: feed.overlay(sources[feed.target], draft.read(feed.versions_table))
-            for feed in FEEDS
-            if feed.versions_table in draft
-        }
-    )
+def _add_days(
+    writer: WarehouseWriter, sources: Sources, through: date
+) -> dict[TableSchema, DataFrame]:
+    """Lengthen the draft's calendar. Returns the ids of the source rows dated on the new days."""
+    new_days = DateRange(writer.calendar.end + timedelta(days=1), through)
+    writer.set_calendar(writer.calendar.through(through))
+    writer.write_dates()
+    return {
+        source: sources[source].where(new_days.holds(source.date_column)).select(source.key)
+        for source in _inputs(writer)
+        if source.date_column
+    }
 
 
 def _reload(
@@ -153,44 +175,54 @@ def _reload(
 
 def _reload_rows(writer: WarehouseWriter, table: RowTable, scope: Sources) -> set[int]:
     """Reload the ids in ``scope``. Returns the old and new date keys of the rows that differ."""
-    stored = writer.table(table.name)
     changes = _record_changes(writer, table, scope)
     entering = changes.where(F.col("new").isNotNull()).select(table.key, "new.*")
     unkeyed = entering.where(F.isnull(table.key)).drop(table.key)
     days = (F.collect_set(f"{side}.{table.date_key}") for side in ("old", "new"))
-    (old_days, new_days), (last_key,), numbering = side_by_side(
-        writer.spark,
-        [
-            changes.agg(*days).first,
-            stored.agg(or_zero(F.max(table.key))).first,
-            partial(IdNumbering, unkeyed.select(table.id)),
-        ],
-    )
-    fresh = entering.dropna(subset=table.key).unionByName(
-        numbering.apply(unkeyed, table.key, after=last_key)
+    summary = changes.agg(*days, F.collect_set(FILE_COLUMN))
+    (old_days, new_days, files), numbering = side_by_side(
+        writer.spark, [summary.first, partial(IdNumbering, unkeyed.select(table.id))]
     )
-
-    if old_days and table.is_fact:
-        months = {day // 100 for day in old_days}
-        survivors = writer.rows_in_months(table, months).join(changes, table.id, "left_anti")
-        writer.append_rows(table, fresh.unionByName(survivors), replacing=months)
-    elif old_days:
-        writer.replace_rows(table, fresh.unionByName(stored.join(changes, table.id, "left_anti")))
-    elif new_days:
-        writer.append_rows(table, fresh)
+    if old_days or new_days:
+        last_key = _last_key(writer, table)
+        rows = union_all(
+            [
+                entering.dropna(subset=table.key),
+                numbering.apply(unkeyed, table.key, after=last_key),
+                writer.release.read_files(table.name, files)
+                .join(changes, table.id, "left_anti")
+                .select(*table.columns),
+            ]
+        )
+        writer.append_rows(table, clustered(rows, table.id), replacing=files)
+        writer.release.note(table.name, last_key=last_key + numbering.count)
     return {*old_days, *new_days}
 
 
+def _last_key(writer: WarehouseWriter, table: RowTable) -> int:
+    """The greatest surrogate key given out. Only a release that never noted it is scanned."""
+    notes = writer.release.tables[table.name].notes
+    if "last_key" in notes:
+        return notes["last_key"]
+    return writer.table(table.name).agg(or_zero(F.max(table.key))).first()[0]
+
+
 def _record_changes(writer: WarehouseWriter, table: RowTable, scope: Sources) -> DataFrame:
-    """Store the id, key and ``old`` and ``new`` content of every row that the update changes.
+    """Store the id, key, file and ``old`` and ``new`` content of every row that the update changes.
 
     Most affected rows turn out the same, like the payments of an order that only changed its
     status, and so cause no rewrite.
     """
+
+    def named_parents(parent: RowTable) -> DataFrame:
+        naming = next(source for source in table.inputs if parent.id in source.columns)
+        return near(writer.table(parent.name), scope[naming], parent.id)
+
     content = F.struct(*table.columns[1:])
     old = writer.rows_with_ids(table, scope[table.source].select(table.id))
-    new = keyed.stored_rows(table, writer.loadable(table, scope), writer.table)
-    pairs = old.select(table.id, table.key, content.alias("old")).join(
+    loaded = loaded_rows(table, scope, writer.calendar.span, named_parents)
+    new = keyed.stored_rows(table, loaded, writer.table)
+    pairs = old.select(table.id, table.key, FILE_COLUMN, content.alias("old")).join(
         new.select(table.id, content.alias("new")), table.id, "full"
     )
     writer.release.replace(table.changes_table, pairs.where(~F.col("old").eqNullSafe(F.col("new"))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import month_key
+from starledger.operators.skew import find_hot_keys, is_small
 from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import Kpi, roll_up
@@ -65,12 +66,17 @@ class WarehouseWriter(Warehouse):
             table.name, _laid_out(table, rows), MONTH_PARTITION if table.is_fact else None
         )
 
-    def append_rows(
-        self, table: RowTable, rows: DataFrame, replacing: Collection[int] = ()
-    ) -> None:
-        """Add ``rows`` to a table, in place of the ``yyyymm`` partitions in ``replacing``."""
+    def append_rows(self, table: RowTable, rows: DataFrame, replacing: Collection[str]) -> None:
+        """Add ``rows`` to a table, in place of its files in ``replacing``."""
         self.release.append(table.name, _laid_out(table, rows), replacing)
 
+    def note_hot_keys(self, fact: RowTable) -> None:
+        """Record a fact's busiest customers and products, so that no reader has to count them."""
+        rows = self.table(fact.name)
+        for parent in () if is_small(rows) else fact.parents:
+            found = [list(pair) for pair in find_hot_keys(rows, [parent.key]).items()]
+            self.release.note(fact.name, **{f"hot_{parent.key}s": found})
+
     def write_kpis(self, tables: Sequence[KpiTable], daily_values: DataFrame) -> None:
         """Replace KPI facts by the roll-ups of ``daily_values``."""
         members = self.members(kpi.lookup for kpi in self.held_kpis if kpi.lookup)
@@ -91,4 +97,4 @@ def _laid_out(table: RowTable, rows: DataFrame) -> DataFrame:
     if not table.is_fact:
         return rows
     by_month = rows.withColumn(MONTH_PARTITION, month_key(F.col(table.date_key)))
-    return by_month.sortWithinPartitions(MONTH_PARTITION, table.date_key)
+    return by_month.sortWithinPartitions(MONTH_PARTITION, table.date_key, table.id)

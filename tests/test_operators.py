@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.operators import key_ranges
 from starledger.operators.components import connected_components
 from starledger.operators.distinct import count_distinct, words_with_repeats
 from starledger.operators.frames import local_table
@@ -100,6 +101,16 @@ def test_a_salted_join_matches_keys_of_different_widths(fine_grained, counts_eve
     assert salted_join(rows, parents, "key", row_id="id").count() == 100
 
 
+def test_key_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 3)
+    monkeypatch.setattr(key_ranges, "MAX_BLOCKS", 5)
+    keys = [-(2**63), *range(0, 50_000, 5000), 2**63 - 1]
+    table = local_table(spark, [(key,) for key in (*keys, -7, 2500, 10**9, None)], "id long")
+    wanted = local_table(spark, [(key,) for key in (*keys, None)], "id long")
+    assert rows_of(key_ranges.near(table, wanted, "id")) == [(n,) for n in sorted([*keys, 2500])]
+    assert rows_of(key_ranges.near(table, wanted.limit(0), "id")) == []
+
+
 def components_by_flooding(pairs):
     neighbours = defaultdict(set)
     for one, other in pairs:

@@ -32,6 +32,24 @@ def test_tables_read_alike_from_every_format(spark, sources, folder, file_format
         )
 
 
+def test_csv_columns_are_bound_by_their_header(spark, tmp_path):
+    header = "customer_id,note,signup_date,segment,country,status"
+    (tmp_path / "customers.csv").write_text(f"{header}\n1,x,2025-01-29,consumer,US,active\n")
+    customers = Sources.from_folder(spark, str(tmp_path), "csv", header="true")[CUSTOMERS]
+    assert rows_of(customers, "customer_id", "country", "segment") == [(1, "US", "consumer")]
+
+
+@pytest.mark.parametrize(
+    "file_format, text",
+    [("csv", "1,1,12x,2025-01-30,delivery,high,open"), ("json", '{"order_id": "12x"}')],
+)
+def test_a_malformed_optional_field_is_an_error_and_not_a_null(spark, tmp_path, file_format, text):
+    # The order id is corrupted on purpose.
+    (tmp_path / f"{TICKETS.name}.{file_format}").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Sources.from_folder(spark, str(tmp_path), file_format)[TICKETS].collect()
+
+
 def test_catalog_tables_are_cast_to_the_declared_schema(spark, sources):
     loose = sources[CUSTOMERS].selectExpr(
         "1 AS extra", *(f"string({c}) {c}" for c in CUSTOMERS.columns)

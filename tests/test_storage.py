@@ -31,13 +31,17 @@ def test_an_open_release_is_not_changed_by_later_ones(spark, folder):
         Release.open(spark, folder, 3)
 
 
-def test_partitions_are_replaced_one_by_one(spark, folder):
+def test_files_are_replaced_one_by_one(spark, folder):
     draft = Release.open(spark, folder).draft()
-    draft.replace("numbers", numbers(spark, (1, 1), (2, 2), (3, 11), (4, 3)), partition_by="part")
+    rows = numbers(spark, (1, 1), (2, 1), (3, 11), (4, 3))
+    draft.replace("numbers", rows.repartitionById(5, rows[0].cast("int")), partition_by="part")
+    draft.note("numbers", last_key=4)
     draft = draft.publish().draft()
-    draft.append("numbers", numbers(spark, (5, 1), (6, 2)), replacing=[1, 3])
+    file_of = {row[0]: row.file for row in draft.read_with_files("numbers").collect()}
+    draft.append("numbers", numbers(spark, (5, 1), (6, 2)), replacing=[file_of[1], file_of[4]])
     assert rows_of(draft.added("numbers")) == [(5, 1), (6, 2)]
-    assert rows_of(draft.publish().read("numbers")) == [(2, 2), (3, 11), (5, 1), (6, 2)]
+    assert rows_of(draft.publish().read("numbers")) == [(2, 1), (3, 11), (5, 1), (6, 2)]
+    assert Release.open(spark, folder).tables["numbers"].notes == {"last_key": 4}
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):

@@ -1,6 +1,7 @@
 """Streams must reach the same tables for any split into deliveries, and across failures."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from starledger import SourceStar
 from starledger.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PAYMENT_FEED, TICKET_FEED
 from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from starledger.storage.files import create_text
 from starledger.storage.releases import Draft
 from starledger.streaming import consumer
 from starledger.streaming.customers import CustomerDimension
@@ -77,7 +79,7 @@ def test_a_shuffled_feed_survives_crashes_and_compaction(
     job = make(star, folder)
     run_through_two_crashes(job, shuffled_stream(spark, odd_dir, feed, tmp_path), monkeypatch)
     assert_matches_sql(job.result(), name, odd_dir)
-    rejected = rows_of(feed.rejected(star.sources[feed]))
+    rejected = rows_of(feed.rejected(star.sources[feed]).distinct())
     assert rejected and rows_of(job.published().read(feed.quarantine_table)) == rejected
     assert len(job.published().tables[feed.versions_table].folders) == 2
 
@@ -105,6 +107,19 @@ def test_lines_are_stored_once_when_the_last_batch_is_replayed(spark, odd_dir, t
     assert_matches_sql(job.result(), "stream_fact_order_items", odd_dir)
 
 
+def test_a_lost_or_rebuilt_checkpoint_is_refused(spark, odd_dir, tmp_path, folder):
+    job = PaymentsByMethod(spark, folder)
+    stream = shuffled_stream(spark, odd_dir, PAYMENT_FEED, tmp_path, deliveries=1)
+    job.start(stream).awaitTermination()
+    copy = PaymentsByMethod(spark, str(tmp_path / "without_checkpoint"))
+    shutil.copytree(folder, copy.folder, ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(consumer.ForeignCheckpointError):
+        copy.start(stream)
+    create_text(spark, f"{copy.folder}/_checkpoint", "metadata", '{"id": "another"}')
+    with pytest.raises(consumer.ForeignCheckpointError):
+        copy.process(delivery(spark, PAYMENT_FEED, "1@1:1,1,2025-02-01,card,5.00,paid"), 0)
+
+
 def test_a_total_that_loses_its_last_payment_disappears(spark, folder):
     job = PaymentsByMethod(spark, folder)
     job.process(delivery(spark, PAYMENT_FEED, "1@1:1,1,2025-02-01,card,5.00,paid"), 0)
