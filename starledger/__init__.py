@@ -1,5 +1,6 @@
 """A commerce star schema, KPI rollups and a metric layer on Apache Spark."""
 
+from starledger.inputs import JobInputs
 from starledger.metrics.batch import answer_requests, run_metric_queries
 from starledger.metrics.model import DEFAULT_MODEL, ModelError, SemanticModel
 from starledger.metrics.query import MetricQuery, MetricQueryError, run_metric_query
@@ -12,7 +13,7 @@ from starledger.session import build_session
 from starledger.sources.tables import Sources
 from starledger.warehouse.load import WarehouseLoad, load_warehouse
 from starledger.warehouse.reader import NotLoadedError, Warehouse
-from starledger.warehouse.updates import extend_calendar, merge_feeds
+from starledger.warehouse.updates import extend_calendar, load_exports, merge_feeds
 from starledger.warehouse.views import create_views
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "Calendar",
     "DateRange",
     "InvalidSourceError",
+    "JobInputs",
     "MetricQuery",
     "MetricQueryError",
     "ModelError",
@@ -35,6 +37,7 @@ __all__ = [
     "build_session",
     "create_views",
     "extend_calendar",
+    "load_exports",
     "load_warehouse",
     "merge_feeds",
     "run_metric_queries",

@@ -1,4 +1,4 @@
-"""Ready-made analyses, computed straight from a folder of source tables."""
+"""Ready-made analyses, from a published warehouse or straight from the source tables."""
 
 from __future__ import annotations
 
@@ -6,139 +6,152 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.analytics import customers, sales, sketches, support
+from starledger.analytics import customers, history, sales, sketches, support
 from starledger.analytics.forecast import forecast_kpis
 from starledger.analytics.returns import return_scores
 from starledger.analytics.segmentation import value_clusters
-from starledger.periods import DEFAULT_CALENDAR, DateRange
+from starledger.inputs import Inputs, calendar_of, source_star, sources_of, star_of
+from starledger.periods import DateRange
 from starledger.plans.kpis import KPIS
-from starledger.plans.source_star import SourceStar
-from starledger.sources.tables import Sources
+from starledger.sources.feeds import CUSTOMER_FEED
+from starledger.sources.schemas import CUSTOMERS
 from starledger.storage.releases import publish_table
 from starledger.storage.scratch import scratch_folder
 
 
-def revenue_by_shipment_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_shipment_mode(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Net revenue by shipment mode."""
-    return sales.shipment_mode_revenue(SourceStar.from_folder(spark, source_dir))
+    return sales.shipment_mode_revenue(star_of(spark, inputs))
 
 
-def avg_discount_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def avg_discount_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean discount rate of each product category."""
-    return sales.category_discounts(SourceStar.from_folder(spark, source_dir))
+    return sales.category_discounts(star_of(spark, inputs))
 
 
-def top_brand_this_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_brand_this_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The brand with the most net revenue in the latest month."""
-    return sales.leading_brands(SourceStar.from_folder(spark, source_dir))
+    return sales.leading_brands(star_of(spark, inputs))
 
 
-def rank_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def rank_products_by_revenue(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The whole product range ranked by net revenue."""
-    return sales.product_ranking(SourceStar.from_folder(spark, source_dir))
+    return sales.product_ranking(star_of(spark, inputs))
 
 
-def top_products_per_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_per_category_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five best-selling product names of every category and month."""
-    return sales.monthly_category_leaders(SourceStar.from_folder(spark, source_dir))
+    return sales.monthly_category_leaders(star_of(spark, inputs))
 
 
-def sales_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_breakdowns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The four sales metrics by each of their six dimensions."""
-    return sales.breakdowns(SourceStar.from_folder(spark, source_dir))
+    return sales.breakdowns(star_of(spark, inputs))
 
 
-def monthly_slice_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_slice_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Month-on-month net revenue of every country, segment, category, brand and channel."""
-    return sales.monthly_growth(SourceStar.from_folder(spark, source_dir))
+    return sales.monthly_growth(star_of(spark, inputs))
 
 
-def sales_cube(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+def sales_cube(spark: SparkSession, inputs: Inputs, folder: str | None = None) -> DataFrame:
     """Store monthly sales for every combination of country, segment, category and channel."""
-    cube = sales.monthly_cube(SourceStar.from_folder(spark, source_dir))
+    cube = sales.monthly_cube(star_of(spark, inputs))
     return publish_table(folder or scratch_folder(spark, "cube"), "sales_cube", cube)
 
 
-def return_rate_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+def return_rate_by_brand(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of each brand's business comes back, month by month."""
-    return sales.brand_returns(SourceStar.from_folder(spark, source_dir))
+    return sales.brand_returns(star_of(spark, inputs))
 
 
-def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten customers with the most net revenue."""
-    return customers.best_customers(SourceStar.from_folder(spark, source_dir))
+    return customers.best_customers(star_of(spark, inputs))
 
 
-def customer_order_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each customer's completed orders, ranked by value and numbered in time."""
-    return customers.ranked_orders(SourceStar.from_folder(spark, source_dir))
+    return customers.ranked_orders(star_of(spark, inputs))
 
 
-def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each customer's sales, payments and support load side by side."""
-    return customers.overview(SourceStar.from_folder(spark, source_dir))
+    return customers.overview(star_of(spark, inputs))
 
 
-def signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+def signup_cohorts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's new customers through the later months: how many buy, and for how much."""
-    return customers.cohorts(SourceStar.from_folder(spark, source_dir))
+    return customers.cohorts(star_of(spark, inputs))
 
 
-def linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_customer_history(
+    spark: SparkSession, inputs: Inputs, folder: str | None = None
+) -> DataFrame:
+    """Store every version of each customer, and credit it with the orders placed while it held."""
+    star = source_star(spark, inputs)
+    versions = history.customer_versions(star.sources[CUSTOMERS], star.sources[CUSTOMER_FEED])
+    stored = publish_table(folder or scratch_folder(spark, "history"), "customer_history", versions)
+    return history.sales_per_version(stored, star)
+
+
+def linked_customer_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Households and firms, seen as accounts that ask support about each other's orders."""
-    return customers.linked_groups(Sources.from_folder(spark, source_dir))
+    return customers.linked_groups(sources_of(spark, inputs))
 
 
-def support_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+def support_breakdowns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tickets and open tickets by country, segment, type and priority."""
-    return support.breakdowns(SourceStar.from_folder(spark, source_dir))
+    return support.breakdowns(star_of(spark, inputs))
 
 
-def support_load_by_shipment_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+def support_load_by_shipment_mode(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many orders lead to a ticket, and how soon, by shipment mode and channel."""
-    return support.load_per_shipment_mode(SourceStar.from_folder(spark, source_dir))
+    return support.load_per_shipment_mode(source_star(spark, inputs))
 
 
 def approx_completed_orders(
-    spark: SparkSession, source_dir: str, folder: str | None = None
+    spark: SparkSession, inputs: Inputs, folder: str | None = None
 ) -> DataFrame:
     """Store order sketches, and from them estimate monthly orders by brand and category."""
-    cells = sketches.order_sketches(SourceStar.from_folder(spark, source_dir))
+    cells = sketches.order_sketches(star_of(spark, inputs))
     stored = publish_table(folder or scratch_folder(spark, "sketches"), "order_sketches", cells)
     return sketches.orders_from_sketches(stored)
 
 
-def approx_trailing_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_trailing_buyers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated distinct buyers over the trailing 30 days, for every day and channel."""
-    return sketches.trailing_buyers(SourceStar.from_folder(spark, source_dir))
+    return sketches.trailing_buyers(star_of(spark, inputs))
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated median and upper quantiles of order value, by month and segment."""
-    return sketches.order_value_quantiles(SourceStar.from_folder(spark, source_dir))
+    return sketches.order_value_quantiles(star_of(spark, inputs))
 
 
-def approx_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The products on at least one sold line in 10,000, with estimated counts."""
-    return sketches.frequent_products(SourceStar.from_folder(spark, source_dir))
+    return sketches.frequent_products(star_of(spark, inputs))
 
 
-def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_value_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Buyers in five behavioural segments by recency, number of orders and revenue."""
-    return value_clusters(SourceStar.from_folder(spark, source_dir))
+    return value_clusters(star_of(spark, inputs))
 
 
-def forecast_daily_kpis(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+def forecast_daily_kpis(spark: SparkSession, inputs: Inputs, horizon: int = 28) -> DataFrame:
     """Hold back the last ``horizon`` days, forecast their revenue and orders, and compare."""
-    star = SourceStar.from_folder(spark, source_dir)
+    star = star_of(spark, inputs)
     kpis = [KPIS["net_revenue"], KPIS["completed_orders"]]
     return forecast_kpis(star, kpis, star.calendar.end - timedelta(days=horizon), horizon)
 
 
 def predict_order_returns(
-    spark: SparkSession, source_dir: str, first_scored_day: date = date(2026, 3, 1)
+    spark: SparkSession, inputs: Inputs, first_scored_day: date | None = None
 ) -> DataFrame:
-    """Learn from earlier orders which ones get returned, and score those from a given day on."""
-    earlier = DateRange(DEFAULT_CALENDAR.start, first_scored_day - timedelta(days=1))
-    recent = DateRange(first_scored_day, DEFAULT_CALENDAR.end)
-    return return_scores(Sources.from_folder(spark, source_dir), earlier, recent)
+    """Learn from earlier orders which get returned; score the rest, by default four months."""
+    calendar = calendar_of(inputs)
+    first_scored_day = first_scored_day or calendar.latest("month", 4).first
+    earlier = DateRange(calendar.start, first_scored_day - timedelta(days=1))
+    recent = DateRange(first_scored_day, calendar.end)
+    return return_scores(sources_of(spark, inputs), earlier, recent)

@@ -11,19 +11,22 @@ from datetime import date, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.inputs import JobInputs
 from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
 from starledger.metrics.query import DIRECTIONS, MetricQuery, run_metric_query
-from starledger.periods import GRAINS, Calendar
+from starledger.periods import DEFAULT_CALENDAR, GRAINS, Calendar
 from starledger.ready_made import ready_made_jobs
 from starledger.reports.questions import NO_DATA, Answer, ask
 from starledger.reports.summary import summary
 from starledger.session import build_session
 from starledger.sources.feeds import FEEDS
+from starledger.sources.schemas import EXPORT_LINES
 from starledger.sources.tables import Sources
 from starledger.storage.releases import ConcurrentPublishError
+from starledger.warehouse.guide import sql_guide
 from starledger.warehouse.load import load_warehouse
 from starledger.warehouse.reader import NotLoadedError, Warehouse
-from starledger.warehouse.updates import extend_calendar, merge_feeds
+from starledger.warehouse.updates import extend_calendar, load_exports, merge_feeds
 from starledger.warehouse.views import create_views
 
 # Invalid sources, queries, models and calendars are all value errors.
@@ -65,6 +68,18 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     _announce(merge_feeds(Warehouse.open(spark, options.warehouse), sources, deliveries))
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> None:
+    """Add the valid new rows of the text exports to the warehouse, and the days up to a date."""
+    warehouse, sources = Warehouse.open(spark, options.warehouse), _sources(spark, options)
+    through = options.through or warehouse.calendar.end
+    _announce(load_exports(warehouse, sources, sources[EXPORT_LINES], through))
+
+
+def _guide(spark: SparkSession, options: Namespace) -> None:
+    """Print a guide to SQL on the warehouse: columns, join paths, traps and examples."""
+    print(sql_guide(Warehouse.open(spark, options.warehouse)), end="")
+
+
 def _summary(spark: SparkSession, options: Namespace) -> None:
     """Show source row counts and the KPIs of the latest day, week and month."""
     _show(summary(Warehouse.open(spark, options.warehouse), _sources(spark, options)))
@@ -101,8 +116,9 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made job on a folder of Parquet source tables."""
-    result = ready_made_jobs()[options.name](spark, options.sources)
+    """Run a ready-made job on a folder of Parquet source tables or on a published warehouse."""
+    inputs = JobInputs(options.sources, Calendar(options.start, options.days), options.warehouse)
+    result = ready_made_jobs()[options.name](spark, inputs)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -151,12 +167,14 @@ def _parser() -> ArgumentParser:
         "--start", type=date.fromisoformat, required=True, help="first day, yyyy-mm-dd"
     )
     load.add_argument("--days", type=int, required=True)
-    load.add_argument("--reset", action="store_true", help="assign lookup keys afresh")
+    load.add_argument("--reset", action="store_true", help="forget all updates and lookup keys")
     load.add_argument("--run-id", help="repeat it to resume an interrupted load")
 
     command("append", _append, with_sources).add_argument("--through", type=date.fromisoformat)
     merge = command("merge", _merge, with_sources)
     merge.add_argument("feeds", nargs="+", choices=[feed.name for feed in FEEDS])
+    command("deliver", _deliver, with_sources).add_argument("--through", type=date.fromisoformat)
+    command("guide", _guide, with_warehouse)
     command("summary", _summary, with_sources)
     command("star", _star, with_warehouse)
     command("ask", _ask, with_warehouse).add_argument("question")
@@ -179,6 +197,10 @@ def _parser() -> ArgumentParser:
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="%(choices)s")
-    job.add_argument("--sources", required=True, help="folder of the source tables")
+    job.add_argument("--sources", help="folder of the source tables")
+    job.add_argument("--warehouse", help="folder of a warehouse to read, under its own calendar")
+    job.add_argument("--start", type=date.fromisoformat, help="first day (default: %(default)s)")
+    job.add_argument("--days", type=int, help="length of the calendar (default: %(default)s)")
+    job.set_defaults(start=DEFAULT_CALENDAR.start, days=DEFAULT_CALENDAR.days)
     job.add_argument("--output", help="write the result to this new folder instead of printing it")
     return parser

@@ -12,7 +12,7 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 _SHARED = [
     _PACKAGE / "plans" / "sql" / f"{name}.sql"
-    for name in ("loaded_rows", "kpi_rows", "merged_rows")
+    for name in ("loaded_rows", "kpi_rows", "merged_rows", "export_rows")
 ]
 
 

@@ -1,4 +1,4 @@
-"""Ready-made metric queries over a folder of source tables."""
+"""Ready-made metric queries, from a published warehouse or from the source tables."""
 
 from __future__ import annotations
 
@@ -11,40 +11,54 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.inputs import Inputs, sources_of, star_of
 from starledger.metrics.batch import answer_requests, run_metric_queries
 from starledger.metrics.model import DEFAULT_MODEL, SemanticModel
 from starledger.metrics.query import PREVIOUS_PERIOD, MetricQuery, run_metric_query
 from starledger.metrics.requests import check_requests
-from starledger.operators.frames import tagged, union_all
+from starledger.operators.frames import local_table, tagged, union_all
 from starledger.periods import GRAINS
 from starledger.plans.kpis import KPIS
-from starledger.plans.source_star import SourceStar
 from starledger.session import side_by_side
 from starledger.sources.schemas import METRIC_REQUESTS
-from starledger.sources.tables import Sources
-from starledger.warehouse.transient import star_for, transient_kpis
+from starledger.warehouse.transient import star_for, star_with_kpis
 
 EXAMPLE_MODEL = resources.files(__package__) / "custom_metrics.toml"
 FACTS_ONLY = replace(DEFAULT_MODEL, prefer_rollups=False)
 
 
-def validate_metric_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def describe_metrics(
+    spark: SparkSession, inputs: Inputs, model: SemanticModel = DEFAULT_MODEL
+) -> DataFrame:
+    """What each metric of a model measures, how it may be asked for, and how often it is."""
+    entries = [
+        (name, m.description, m.measure.table.name, sorted(m.dimensions), sorted(m.grains))
+        for name, m in model.metrics.items()
+    ]
+    texts, lists = ("metric", "description", "source_table"), ("dimensions", "grains")
+    ddl = ", ".join([*(f"{c} string" for c in texts), *(f"{c} array<string>" for c in lists)])
+    requests = sources_of(spark, inputs)[METRIC_REQUESTS]
+    uses = requests.groupBy("metric").agg(F.count("*").alias("request_count"))
+    described = local_table(spark, entries, ddl).join(uses, "metric", "left")
+    return described.fillna({"request_count": 0})
+
+
+def validate_metric_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each saved request its first ``error``, or the ``source`` that would answer it."""
-    requests = Sources.from_folder(spark, source_dir)[METRIC_REQUESTS]
+    requests = sources_of(spark, inputs)[METRIC_REQUESTS]
     return check_requests(requests).select("request_id", "error", "source")
 
 
-def answer_metric_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def answer_metric_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every saved request, from the KPI facts or the transaction facts, or say why not."""
-    star = SourceStar.from_folder(spark, source_dir)
-    stored = transient_kpis(spark, source_dir, KPIS.values())
-    return answer_requests(star.with_kpis_from(stored), star.sources[METRIC_REQUESTS])
+    requests = sources_of(spark, inputs)[METRIC_REQUESTS]
+    return answer_requests(star_with_kpis(spark, inputs, KPIS.values()), requests)
 
 
-def answer_revenue_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def answer_revenue_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer the valid saved requests that break net revenue down at day grain."""
-    star = SourceStar.from_folder(spark, source_dir)
-    requests = star.sources[METRIC_REQUESTS].where(
+    star = star_of(spark, inputs)
+    requests = sources_of(spark, inputs)[METRIC_REQUESTS].where(
         (F.col("metric") == "net_revenue")
         & (F.coalesce("grain", F.lit("day")) == "day")
         & (F.array_size("dimensions") > 0)
@@ -53,7 +67,7 @@ def answer_revenue_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return answers.select("request_id", "position", "kpi_date", "labels", "value")
 
 
-def metric_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def metric_window_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every metric for today, yesterday and trailing windows, from the daily KPI facts."""
     windows = {
         "today": {"day_offset": 0},
@@ -63,19 +77,19 @@ def metric_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         "both": {"trailing_days": 14, "day_offset": 1},
     }
     queries = _totals(DEFAULT_MODEL.metrics, ["day"], windows)
-    star = star_for(spark, source_dir, (query for _, query in queries))
+    star = star_for(spark, inputs, (query for _, query in queries))
     return run_metric_queries(star, queries).select("metric", "time_window", "value")
 
 
-def metric_totals_from_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def metric_totals_from_facts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every metric for the whole calendar and for one past day, without any KPI fact."""
     windows = {"calendar": {}, "offset_175": {"day_offset": 175}}
     queries = _totals(DEFAULT_MODEL.metrics, ["day"], windows)
-    star = SourceStar.from_folder(spark, source_dir)
+    star = star_of(spark, inputs)
     return run_metric_queries(star, queries, FACTS_ONLY).select("metric", "time_window", "value")
 
 
-def metric_grain_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def metric_grain_windows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weekly and monthly requests with a day window, from both sources, whose rules differ."""
     windows = {
         "last_21": {"trailing_days": 21},
@@ -83,7 +97,7 @@ def metric_grain_windows(spark: SparkSession, source_dir: str) -> DataFrame:
         "offset_3": {"day_offset": 3},
     }
     queries = _totals(["net_revenue", "new_customers"], ["week", "month"], windows)
-    star = star_for(spark, source_dir, (query for _, query in queries))
+    star = star_for(spark, inputs, (query for _, query in queries))
     case = ["metric", "grain", "time_window"]
     models = (DEFAULT_MODEL, FACTS_ONLY)
     runs = (partial(run_metric_queries, star, queries, model) for model in models)
@@ -93,14 +107,14 @@ def metric_grain_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def period_comparisons(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_comparisons(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest day, week and month against the one before, for every metric."""
     queries = [
         ({"grain": grain}, MetricQuery(metric, grain, compare_to=PREVIOUS_PERIOD))
         for metric in DEFAULT_MODEL.metrics
         for grain in GRAINS
     ]
-    star = star_for(spark, source_dir, (query for _, query in queries))
+    star = star_for(spark, inputs, (query for _, query in queries))
     return run_metric_queries(star, queries).select(
         "metric",
         "grain",
@@ -113,7 +127,7 @@ def period_comparisons(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rollup_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_breakdowns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The last 30 days by label, for each metric and dimension pair that the KPI facts store."""
     queries = [
         MetricQuery(name, dimensions=(dimension,), trailing_days=30, aggregate_over_time=True)
@@ -121,7 +135,7 @@ def rollup_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
         for dimension in metric.dimensions
         if DEFAULT_MODEL.stored_kpi(name, [dimension])
     ]
-    star = star_for(spark, source_dir, queries)
+    star = star_for(spark, inputs, queries)
     return union_all(
         tagged(
             run_metric_query(star, query).toDF("label", "value"),
@@ -133,15 +147,18 @@ def rollup_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def custom_metrics(
-    spark: SparkSession, source_dir: str, model_file: str | Path = EXAMPLE_MODEL
+    spark: SparkSession, inputs: Inputs, model_file: str | Path = EXAMPLE_MODEL
 ) -> DataFrame:
-    """Every metric of a caller's model file, by the first dimension that it allows."""
-    model, star = SemanticModel.load(model_file), SourceStar.from_folder(spark, source_dir)
+    """Every metric of a caller's model file, by all the dimensions that it allows at once.
+
+    The labels of several dimensions are joined by `` / ``, in the order of their declaration.
+    """
+    model, star = SemanticModel.load(model_file), star_of(spark, inputs)
 
     def evaluate(name: str) -> DataFrame:
-        dimensions = model.metrics[name].dimensions[:1]
+        dimensions = model.metrics[name].dimensions
         query = MetricQuery(name, dimensions=dimensions, aggregate_over_time=True)
-        label = F.col(*model.labels(dimensions)) if dimensions else F.lit(None)
+        label = F.concat_ws(" / ", *model.labels(dimensions)) if dimensions else F.lit(None)
         values = run_metric_query(star, query, model)
         return values.select(
             F.lit(name).alias("metric"), label.cast("string").alias("label"), "value"
@@ -150,12 +167,12 @@ def custom_metrics(
     return union_all(map(evaluate, model.metrics))
 
 
-def rollup_daily_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_daily_breakdown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily net revenue by category over the whole calendar, from the daily KPI facts."""
-    return _answer(spark, source_dir, MetricQuery("net_revenue", dimensions=("category",)))
+    return _answer(spark, inputs, MetricQuery("net_revenue", dimensions=("category",)))
 
 
-def revenue_by_category_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_category_30d(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Net revenue of the last 30 days by category, largest first, from the sales fact."""
     query = MetricQuery(
         "net_revenue",
@@ -164,33 +181,33 @@ def revenue_by_category_30d(spark: SparkSession, source_dir: str) -> DataFrame:
         aggregate_over_time=True,
         order_by_metric="net_revenue",
     )
-    return run_metric_query(SourceStar.from_folder(spark, source_dir), query, FACTS_ONLY)
+    return run_metric_query(star_of(spark, inputs), query, FACTS_ONLY)
 
 
-def daily_revenue_by_brand_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue_by_brand_channel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily net revenue by brand and channel."""
-    return _answer(spark, source_dir, MetricQuery("net_revenue", dimensions=("brand", "channel")))
+    return _answer(spark, inputs, MetricQuery("net_revenue", dimensions=("brand", "channel")))
 
 
-def refunds_by_method_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def refunds_by_method_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily refunded amounts by payment method."""
-    return _answer(spark, source_dir, MetricQuery("refund_amount", dimensions=("payment_method",)))
+    return _answer(spark, inputs, MetricQuery("refund_amount", dimensions=("payment_method",)))
 
 
-def new_products_by_category_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_products_by_category_brand(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Product launches by category and brand."""
     query = MetricQuery("new_products", dimensions=("category", "brand"), aggregate_over_time=True)
-    return _answer(spark, source_dir, query)
+    return _answer(spark, inputs, query)
 
 
-def orders_by_country_category_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_by_country_category_brand(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Distinct completed orders by three dimensions at once."""
     dimensions = ("country", "category", "brand")
     query = MetricQuery("completed_orders", dimensions=dimensions, aggregate_over_time=True)
-    return _answer(spark, source_dir, query)
+    return _answer(spark, inputs, query)
 
 
-def slowest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def slowest_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The 25 product names with the fewest units sold in the last 90 days."""
     query = MetricQuery(
         "items_sold",
@@ -200,17 +217,17 @@ def slowest_products(spark: SparkSession, source_dir: str) -> DataFrame:
         order_direction="asc",
         limit=25,
     )
-    return _answer(spark, source_dir, query)
+    return _answer(spark, inputs, query)
 
 
-def top_product_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_product_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The 100 strongest days of any product name by gross revenue."""
     query = MetricQuery("gross_revenue", dimensions=("product",), limit=100)
-    return _answer(spark, source_dir, query)
+    return _answer(spark, inputs, query)
 
 
-def _answer(spark: SparkSession, source_dir: str, query: MetricQuery) -> DataFrame:
-    return run_metric_query(star_for(spark, source_dir, [query]), query)
+def _answer(spark: SparkSession, inputs: Inputs, query: MetricQuery) -> DataFrame:
+    return run_metric_query(star_for(spark, inputs, [query]), query)
 
 
 def _totals(

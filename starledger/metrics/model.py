@@ -13,7 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from starledger.periods import GRAINS
-from starledger.plans.kpis import Kpi, find_kpi
+from starledger.plans.kpis import KPIS, Kpi, find_kpi
 from starledger.plans.layout import LABEL_COLUMNS, ROW_TABLES
 from starledger.plans.measures import AGGREGATES, MEASURES, Measure
 
@@ -29,6 +29,7 @@ class Metric:
     measure: Measure
     dimensions: tuple[str, ...] = ()
     grains: tuple[str, ...] = GRAINS
+    description: str | None = None
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,8 @@ def _metric(name: str, entry: Mapping[str, Any]) -> Metric:
         tuple(sorted(entry.get("filters", {}).items())),
         entry.get("per"),
     )
-    return Metric(measure, tuple(entry.get("dimensions", ())), tuple(entry.get("grains", GRAINS)))
+    dimensions, grains = tuple(entry.get("dimensions", ())), tuple(entry.get("grains", GRAINS))
+    return Metric(measure, dimensions, grains, entry.get("description"))
 
 
 # The dimensions by which each built-in metric may be grouped.
@@ -156,5 +158,8 @@ _ALLOWED_DIMENSIONS = {
 }
 
 DEFAULT_MODEL = SemanticModel(
-    {name: Metric(measure, _ALLOWED_DIMENSIONS[name]) for name, measure in MEASURES.items()}
+    {
+        name: Metric(measure, _ALLOWED_DIMENSIONS[name], description=KPIS[name].description)
+        for name, measure in MEASURES.items()
+    }
 )

@@ -98,5 +98,5 @@ class Calendar:
         return spark.range(0, self.days, numPartitions=1).select(day.alias("full_date"))
 
 
-# The reporting calendar that the ready-made jobs use unless they are given another.
+# The reporting calendar that the ready-made jobs use unless their inputs name another.
 DEFAULT_CALENDAR = Calendar(date(2025, 1, 1), 534)

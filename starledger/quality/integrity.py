@@ -13,6 +13,17 @@ from starledger.warehouse.reader import Warehouse
 _CHECK = ["table_name", "column_name", "rule"]
 
 
+class BrokenKeysError(RuntimeError):
+    """A warehouse has repeated or dangling keys."""
+
+
+def require_sound_keys(warehouse: Warehouse) -> None:
+    """Raise ``BrokenKeysError`` if ``key_violations`` finds any."""
+    if broken := key_violations(warehouse).where(F.col("violations") > 0).collect():
+        columns = ", ".join(sorted(f"{row.table_name}.{row.column_name}" for row in broken))
+        raise BrokenKeysError(f"{warehouse.folder} has repeated or dangling keys in {columns}.")
+
+
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """``table_name, column_name, rule, row_count, violations`` for every key of every table.
 

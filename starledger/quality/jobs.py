@@ -1,61 +1,60 @@
-"""Ready-made data quality jobs over a folder of source tables."""
+"""Ready-made data quality jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.periods import DEFAULT_CALENDAR
+from starledger.inputs import Inputs, calendar_of, sources_of
 from starledger.quality import constraints, integrity, reconciliation
 from starledger.sources.feeds import FEEDS
 from starledger.sources.schemas import OPERATIONAL_TABLES
-from starledger.sources.tables import Sources
-from starledger.warehouse.transient import transient_kpis, transient_warehouse
+from starledger.warehouse.transient import kpis_to_read, warehouse_to_read
 
 _TABLES_AND_FEEDS = (*OPERATIONAL_TABLES, *FEEDS)
 
 
-def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the missing values in every required column of the sources and their feeds."""
-    return constraints.null_counts(Sources.from_folder(spark, source_dir), _TABLES_AND_FEEDS)
+    return constraints.null_counts(sources_of(spark, inputs), _TABLES_AND_FEEDS)
 
 
-def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find keys on several rows, and tell redeliveries from different versions."""
-    return constraints.repeated_keys(Sources.from_folder(spark, source_dir), _TABLES_AND_FEEDS)
+    return constraints.repeated_keys(sources_of(spark, inputs), _TABLES_AND_FEEDS)
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every source row whose customer, order or product does not exist."""
-    return constraints.source_orphans(Sources.from_folder(spark, source_dir))
+    return constraints.source_orphans(sources_of(spark, inputs))
 
 
-def check_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find labels that collide with the total member or would split one member into several."""
-    return constraints.label_problems(Sources.from_folder(spark, source_dir))
+    return constraints.label_problems(sources_of(spark, inputs))
 
 
-def audit_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_dropped_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the source rows that the load leaves out, each with its reason."""
-    return constraints.dropped_rows(Sources.from_folder(spark, source_dir), DEFAULT_CALENDAR)
+    return constraints.dropped_rows(sources_of(spark, inputs), calendar_of(inputs))
 
 
-def check_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load a warehouse and verify that its keys are unique and resolve in their dimensions."""
-    return integrity.key_violations(transient_warehouse(spark, source_dir))
+def check_warehouse_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Verify that a warehouse's keys are unique and resolve in their dimensions."""
+    return integrity.key_violations(warehouse_to_read(spark, inputs))
 
 
-def reconcile_grains(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_grains(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show that each additive KPI has one total in the stored daily, weekly and monthly facts."""
-    stored = transient_kpis(spark, source_dir, reconciliation.ADDITIVE_TOTALS)
+    stored = kpis_to_read(spark, inputs, reconciliation.ADDITIVE_TOTALS)
     return reconciliation.grain_totals(stored)
 
 
-def reconcile_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_slices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the stored slices of each KPI with its stored total, in every period."""
-    stored = transient_kpis(spark, source_dir, reconciliation.SLICES_AND_THEIR_TOTALS)
+    stored = kpis_to_read(spark, inputs, reconciliation.SLICES_AND_THEIR_TOTALS)
     return reconciliation.slice_gaps(stored)
 
 
-def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_order_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find completed orders that were paid too little or too much."""
-    return reconciliation.unbalanced_orders(Sources.from_folder(spark, source_dir))
+    return reconciliation.unbalanced_orders(sources_of(spark, inputs))

@@ -1,27 +1,67 @@
-"""The ready-made jobs: functions of a session and a folder of source tables."""
+"""The ready-made jobs: functions of a session and their ``JobInputs``, or a source folder."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.analytics import jobs as analytics
+from starledger.inputs import Inputs, JobInputs
 from starledger.metrics import jobs as metrics
+from starledger.operators.frames import tagged, union_all
+from starledger.operators.numbering import number_rows
+from starledger.periods import Calendar
 from starledger.quality import jobs as quality
 from starledger.reports import jobs as reports
 from starledger.sources import jobs as sources
 from starledger.streaming import jobs as streaming
 from starledger.warehouse import jobs as warehouse
+from starledger.warehouse.transient import transient_warehouse
 
+REVIEW_CALENDAR = Calendar(date(2024, 12, 1), 567)
 
-def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of a package's ``jobs`` module, by name."""
+# The analyses of the business review: each job's label and value, and whether it ranks by value.
+REVIEW = {
+    "top_customers": ("customer_id", "net_revenue", True),
+    "top_brand_this_month": ("brand_name", "net_revenue", True),
+    "revenue_by_shipment_mode": ("shipment_mode_name", "net_revenue", False),
+    "avg_discount_by_category": ("category_name", "avg_discount", False),
+}
+
+
+def ready_made_jobs() -> dict[str, Callable[[SparkSession, Inputs], DataFrame]]:
+    """Every public function of a package's ``jobs`` module, and the review below, by name."""
     return {
         name: function
         for module in (warehouse, sources, quality, metrics, reports, analytics, streaming)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module
         if not name.startswith("_")
-    }
+    } | {"analyze_published_warehouse": analyze_published_warehouse}
+
+
+def run_on_warehouse(spark: SparkSession, job: str, warehouse_dir: str) -> DataFrame:
+    """Run a job that needs no source table on a published warehouse, under its own calendar."""
+    return ready_made_jobs()[job](spark, JobInputs(warehouse_dir=warehouse_dir))
+
+
+def analyze_published_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """``job, label, position, value`` of the four ``REVIEW`` analyses of a published warehouse.
+
+    Without one, the sources are published first; a plain folder of them under ``REVIEW_CALENDAR``.
+    """
+    inputs = inputs if isinstance(inputs, JobInputs) else JobInputs(inputs, REVIEW_CALENDAR)
+    folder = inputs.warehouse_dir or transient_warehouse(spark, inputs).folder
+
+    def listing(job: str, label: str, value: str, ranked: bool) -> DataFrame:
+        ordering = [F.desc(value), label] if ranked else [label]
+        rows = run_on_warehouse(spark, job, folder).select(label, value)
+        numbered = number_rows(rows, {"position": ordering})
+        columns = [f"string({label}) AS label", "int(position) AS position", f"{value} AS value"]
+        return tagged(numbered.selectExpr(*columns), job=job)
+
+    return union_all(listing(job, *columns) for job, columns in REVIEW.items())

@@ -1,4 +1,4 @@
-"""Ready-made reports over a folder of source tables."""
+"""Ready-made reports, from a published warehouse or from the source tables."""
 
 from __future__ import annotations
 
@@ -7,75 +7,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.inputs import Inputs, sources_of, star_of
 from starledger.metrics.model import DEFAULT_MODEL
 from starledger.metrics.query import MetricQuery
 from starledger.operators.frames import tagged, union_all
 from starledger.plans.kpis import TOTAL_KPIS
-from starledger.plans.source_star import SourceStar
 from starledger.reports import standard, summary
 from starledger.reports.questions import EXAMPLES, answer_sheet, match_question
-from starledger.sources.tables import Sources
-from starledger.warehouse.transient import star_for, transient_kpis
+from starledger.warehouse.transient import star_for, kpis_to_read
 
 
-def report_week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_week_over_week(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Net revenue of the latest week against the week before."""
-    return _run(spark, source_dir, standard.week_over_week())
+    return _run(spark, inputs, standard.week_over_week())
 
 
 def report_best_sellers(
-    spark: SparkSession, source_dir: str, count: int = 10, days: int = 30
+    spark: SparkSession, inputs: Inputs, count: int = 10, days: int = 30
 ) -> DataFrame:
     """The ``count`` best-selling product names of the last ``days`` days, by units."""
-    return _run(spark, source_dir, standard.best_sellers(count, days))
+    return _run(spark, inputs, standard.best_sellers(count, days))
 
 
-def report_revenue_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_revenue_7d(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Net revenue of the last seven days."""
-    return _run(spark, source_dir, standard.recent_revenue())
+    return _run(spark, inputs, standard.recent_revenue())
 
 
-def report_payments_yesterday(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_payments_yesterday(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Money collected yesterday, by payment method."""
-    return _run(spark, source_dir, standard.payments_yesterday())
+    return _run(spark, inputs, standard.payments_yesterday())
 
 
-def report_tickets_yesterday(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_tickets_yesterday(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tickets raised yesterday, by type."""
-    return _run(spark, source_dir, standard.tickets_yesterday())
+    return _run(spark, inputs, standard.tickets_yesterday())
 
 
 def report_daily_trend(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     metrics: Sequence[str] = tuple(DEFAULT_MODEL.metrics),
     days: int = 14,
 ) -> DataFrame:
     """Each of ``metrics`` on each of the last ``days`` days."""
     kpis = [standard.daily_trend(metric, days).stored_kpi() for metric in metrics]
-    stored = transient_kpis(spark, source_dir, kpis, ["day"])
+    stored = kpis_to_read(spark, inputs, kpis, ["day"])
     trends = stored.reported_kpis("day", kpis, stored.calendar.trailing(days))
     return trends.select("kpi_name", "period_start", "value").toDF("metric", "kpi_date", "value")
 
 
 def ask_question(
-    spark: SparkSession, source_dir: str, questions: Sequence[str] = (*EXAMPLES, "help")
+    spark: SparkSession, inputs: Inputs, questions: Sequence[str] = (*EXAMPLES, "help")
 ) -> DataFrame:
     """Answer questions in plain words: by default one for each report, and one that gets help."""
     reports = filter(None, map(match_question, questions))
-    return answer_sheet(star_for(spark, source_dir, reports), questions)
+    return answer_sheet(star_for(spark, inputs, reports), questions)
 
 
-def summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Source row counts, and the stored KPIs of the latest day, week and month."""
-    stored = transient_kpis(spark, source_dir, TOTAL_KPIS)
-    return summary.summary(stored, Sources.from_folder(spark, source_dir))
+    stored = kpis_to_read(spark, inputs, TOTAL_KPIS)
+    return summary.summary(stored, sources_of(spark, inputs))
 
 
-def period_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every metric for every week and month, with period bounds and how long ago each was."""
     grains = ("week", "month")
-    stored = transient_kpis(spark, source_dir, TOTAL_KPIS, grains)
+    stored = kpis_to_read(spark, inputs, TOTAL_KPIS, grains)
     series = union_all(
         tagged(summary.kpi_series(stored, grain, TOTAL_KPIS), grain=grain) for grain in grains
     )
@@ -83,10 +82,10 @@ def period_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.select(metric, "grain", "period_start", "period_end", "periods_ago", "value")
 
 
-def trailing_window_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def trailing_window_trends(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every metric's trailing 7-day and 30-day value as of each calendar day."""
-    return summary.trailing_trends(SourceStar.from_folder(spark, source_dir))
+    return summary.trailing_trends(star_of(spark, inputs))
 
 
-def _run(spark: SparkSession, source_dir: str, report: MetricQuery) -> DataFrame:
-    return standard.run_report(star_for(spark, source_dir, [report]), report)
+def _run(spark: SparkSession, inputs: Inputs, report: MetricQuery) -> DataFrame:
+    return standard.run_report(star_for(spark, inputs, [report]), report)

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.inputs import Inputs, sources_of
 from starledger.sources.exports import ingest_exports, line_outcomes
 from starledger.sources.feeds import CUSTOMER_FEED
 from starledger.sources.merge import merge_actions, merge_into_table
 from starledger.sources.schemas import CUSTOMERS, EXPORT_LINES
-from starledger.sources.tables import Sources
 from starledger.storage.scratch import scratch_folder
 
 
-def ingest_source_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_source_exports(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write valid export lines as typed tables, quarantine the rest, and give each its verdict."""
-    lines = Sources.from_folder(spark, source_dir)[EXPORT_LINES]
+    lines = sources_of(spark, inputs)[EXPORT_LINES]
     return line_outcomes(ingest_exports(lines, scratch_folder(spark, "exports")))
 
 
-def merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_customer_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Upsert the customer feed into the customer table and say what happened to each customer."""
-    sources = Sources.from_folder(spark, source_dir)
+    sources = sources_of(spark, inputs)
     customers, folder = sources[CUSTOMERS], scratch_folder(spark, "customers")
     merged = merge_into_table(CUSTOMER_FEED, customers, sources[CUSTOMER_FEED], folder)
     return merge_actions(CUSTOMERS, customers, merged.read(CUSTOMERS.name))

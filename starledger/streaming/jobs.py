@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.periods import DEFAULT_CALENDAR
-from starledger.plans.source_star import SourceStar
+from starledger.inputs import Inputs, calendar_of, source_star, sources_of
 from starledger.sources.feeds import CUSTOMER_FEED, ORDER_FEED, PAYMENT_FEED, TICKET_FEED
 from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
-from starledger.sources.tables import Sources
 from starledger.storage.scratch import scratch_folder
 from starledger.streaming.customers import CustomerDimension
 from starledger.streaming.deliveries import replay
@@ -17,50 +15,50 @@ from starledger.streaming.matching import PaymentMatcher, orders_and_payments
 from starledger.streaming.totals import DailySales, PaymentsByMethod, WeeklyTickets
 
 
-def stream_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fact_order_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Append arriving order lines to a sales fact, each once, with labels and revenue."""
-    star = SourceStar.from_folder(spark, source_dir)
+    star = source_star(spark, inputs)
     job = SalesLines(star, scratch_folder(spark, "sales-lines"))
     replay(star.sources, [ORDER_ITEMS], job.start)
     return job.result()
 
 
-def stream_daily_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_sales_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep daily sales KPIs current while orders come late, change status or move day."""
-    star = SourceStar.from_folder(spark, source_dir)
+    star = source_star(spark, inputs)
     job = DailySales(star, scratch_folder(spark, "daily-sales"))
     replay(star.sources, [ORDER_FEED], job.start)
     return job.result()
 
 
-def stream_payments_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_payments_by_method(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep daily collections and refunds by method current from the payment feed."""
     job = PaymentsByMethod(spark, scratch_folder(spark, "payments-by-method"))
-    replay(Sources.from_folder(spark, source_dir), [PAYMENT_FEED], job.start)
+    replay(sources_of(spark, inputs), [PAYMENT_FEED], job.start)
     return job.result()
 
 
-def stream_ticket_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ticket_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep weekly ticket counts current as tickets are opened, escalated and solved."""
-    star = SourceStar.from_folder(spark, source_dir)
+    star = source_star(spark, inputs)
     job = WeeklyTickets(star, scratch_folder(spark, "weekly-tickets"))
     replay(star.sources, [TICKET_FEED], job.start)
     return job.result()
 
 
-def stream_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep the customer dimension at its current state from the customer feed."""
-    sources = Sources.from_folder(spark, source_dir)
+    sources = sources_of(spark, inputs)
     job = CustomerDimension(
-        sources[CUSTOMERS], DEFAULT_CALENDAR, scratch_folder(spark, "customers")
+        sources[CUSTOMERS], calendar_of(inputs), scratch_folder(spark, "customers")
     )
     replay(sources, [CUSTOMER_FEED], job.start)
     return job.result()
 
 
-def stream_order_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_payment_match(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Match arriving payments with arriving orders, to follow how fast revenue is collected."""
     job = PaymentMatcher(spark, scratch_folder(spark, "payment-matches"))
-    sources = Sources.from_folder(spark, source_dir)
+    sources = sources_of(spark, inputs)
     replay(sources, [ORDERS, PAYMENTS], lambda *streams: job.start(orders_and_payments(*streams)))
     return job.result()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.money import or_zero
-from starledger.operators.frames import each_dimension, first_reason, tagged, union_all
+from starledger.operators.frames import each_dimension, first_reason, sum_by, tagged, union_all
 from starledger.plans.kpis import KPIS, Kpi
 from starledger.plans.layout import FACT_SALES, KPI_TABLES, LABEL_COLUMNS, RowTable
+from starledger.plans.measures import MEASURES
 from starledger.plans.star import every_grain
 from starledger.sources.feeds import Feed
 from starledger.sources.schemas import ORDERS, TableSchema
@@ -66,6 +67,24 @@ def kpis_before_and_after(
     return old.join(new, ["grain", "period_start", "kpi_name", "label"], "full")
 
 
+def daily_growth(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per ``table_name`` and ``full_date``: the rows of both releases, and the later's revenue."""
+    sold = MEASURES["net_revenue"]
+
+    def rows(warehouse: Warehouse, table: RowTable, later: bool) -> DataFrame:
+        priced = later and table is FACT_SALES
+        revenue = F.when(sold.qualifies, sold.amount) if priced else F.lit(None)
+        dated = warehouse.select(table, "full_date", *(sold.columns if priced else ()))
+        counts = {"rows_before": int(not later), "rows_after": int(later)}
+        amounts = dated.select("full_date", revenue.alias("revenue"))
+        return tagged(amounts, table_name=table.name, **counts)
+
+    sides = ((before, False), (after, True))
+    both = union_all(rows(side, t, later) for t in after.held_row_tables for side, later in sides)
+    sums = {n: n for n in ("rows_before", "rows_after")} | {"net_revenue": or_zero("revenue")}
+    return sum_by(both, ["table_name", "full_date"], sums)
+
+
 def line_changes(before: Warehouse, after: Warehouse) -> DataFrame:
     """The lines that one update ``inserted``, ``updated`` or ``deleted``.
 

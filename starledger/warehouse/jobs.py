@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.inputs import Inputs, calendar_of, sources_of
 from starledger.operators.frames import tagged
-from starledger.periods import DEFAULT_CALENDAR, Calendar
+from starledger.periods import Calendar
 from starledger.plans.kpis import KPIS, TOTAL_KPIS
 from starledger.plans.layout import (
     DIM_CUSTOMER,
@@ -20,9 +21,12 @@ from starledger.plans.layout import (
     KPI_TABLES,
     LOOKUPS,
     ROW_TABLES,
+    TRANSACTION_FACTS,
     RowTable,
 )
 from starledger.plans.measures import MEASURES
+from starledger.plans.star import every_grain
+from starledger.quality.integrity import require_sound_keys
 from starledger.sources.feeds import (
     CUSTOMER_FEED,
     FEEDS,
@@ -31,45 +35,47 @@ from starledger.sources.feeds import (
     TICKET_FEED,
     Feed,
 )
-from starledger.sources.tables import Sources
+from starledger.sources.schemas import EXPORT_LINES
+from starledger.storage.files import create_text
 from starledger.storage.scratch import scratch_folder
 from starledger.warehouse import inspection
+from starledger.warehouse.guide import join_spread, sql_guide
 from starledger.warehouse.load import WarehouseLoad, load_warehouse
 from starledger.warehouse.reader import Warehouse
-from starledger.warehouse.transient import transient_warehouse
-from starledger.warehouse.updates import add_feed_labels, extend_calendar, merge_feeds
+from starledger.warehouse.transient import transient_warehouse, warehouse_to_read
+from starledger.warehouse.updates import add_feed_labels, extend_calendar, load_exports, merge_feeds
 from starledger.warehouse.views import create_views
 
-FIRST_QUARTER = Calendar(DEFAULT_CALENDAR.start, 90)
+QUARTER_DAYS = 90
+GUIDE_FILE = "SQL_GUIDE.md"
 
 _LOOKUP_TABLES = [lookup.table for lookup in LOOKUPS.values()]
 _KPI_FACTS = [table.name for table in KPI_TABLES.values()]
 
 
-def build_warehouse(
-    spark: SparkSession,
-    source_dir: str,
-    start: date = DEFAULT_CALENDAR.start,
-    days: int = DEFAULT_CALENDAR.days,
-    folder: str | None = None,
-) -> DataFrame:
+def build_warehouse(spark: SparkSession, inputs: Inputs, folder: str | None = None) -> DataFrame:
     """Publish all 19 tables, register them for SQL, and list their sizes and revenue totals."""
     folder = folder or scratch_folder(spark, "warehouse")
-    warehouse = load_warehouse(
-        Sources.from_folder(spark, source_dir), Calendar(start, days), folder
-    )
+    warehouse = load_warehouse(sources_of(spark, inputs), calendar_of(inputs), folder)
     create_views(warehouse)
     return inspection.control_totals(warehouse)
 
 
-def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load a warehouse, open it by its folder and count the rows of its 19 tables."""
-    return Warehouse.open(spark, transient_warehouse(spark, source_dir).folder).row_counts()
+def warehouse_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Open a warehouse by its folder and count the rows of its 19 tables."""
+    return Warehouse.open(spark, warehouse_to_read(spark, inputs).folder).row_counts()
+
+
+def describe_warehouse(spark: SparkSession, inputs: Inputs, folder: str | None = None) -> DataFrame:
+    """Write a guide to SQL on a warehouse into ``folder``; show how rows spread over its joins."""
+    warehouse = warehouse_to_read(spark, inputs)
+    create_text(spark, folder or scratch_folder(spark, "guide"), GUIDE_FILE, sql_guide(warehouse))
+    return join_spread(warehouse, (fact.name for fact in TRANSACTION_FACTS))
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reload a first-quarter warehouse from the grown sources; show that no lookup key moved."""
-    first, second = _load_twice(spark, source_dir, reset=False)
+    first, second = _load_twice(spark, inputs, reset=False)
     added_in = F.when(F.isnull("key_before"), 2).otherwise(1)
     members = inspection.member_changes(first, second).select(
         "dimension", "label", F.col("key_after").alias("member_key"), added_in.alias("added_in")
@@ -78,31 +84,31 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.fillna({"row_count": 0}).select(*members.columns, "row_count")
 
 
-def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def reset_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Discard a first-quarter warehouse, rebuild it, and show which lookup keys moved."""
-    return inspection.member_changes(*_load_twice(spark, source_dir, reset=True))
+    return inspection.member_changes(*_load_twice(spark, inputs, reset=True))
 
 
-def resume_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def resume_warehouse_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stop a reload after its facts, restart it, and count what readers see at both moments."""
-    sources, folder = Sources.from_folder(spark, source_dir), scratch_folder(spark, "warehouse")
+    sources, folder = sources_of(spark, inputs), scratch_folder(spark, "warehouse")
 
     def visible(stage: str) -> DataFrame:
         return tagged(
             Warehouse.open(spark, folder).row_counts([DIM_DATE, *ROW_TABLES]), stage=stage
         )
 
-    load_warehouse(sources, FIRST_QUARTER, folder)
-    WarehouseLoad(sources, DEFAULT_CALENDAR, folder, run_id="reload").run_through("facts")
+    load_warehouse(sources, _first_quarter(inputs), folder)
+    WarehouseLoad(sources, calendar_of(inputs), folder, run_id="reload").run_through("facts")
     after_stop = visible("after_stop")
-    load_warehouse(sources, DEFAULT_CALENDAR, folder, run_id="reload")
+    load_warehouse(sources, calendar_of(inputs), folder, run_id="reload")
     return after_stop.unionByName(visible("after_restart"))
 
 
-def append_next_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_next_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The nightly run: add a day to yesterday's warehouse; list every metric before and after."""
-    sources, today = Sources.from_folder(spark, source_dir), DEFAULT_CALENDAR.end
-    until_yesterday = DEFAULT_CALENDAR.through(today - timedelta(days=1))
+    sources, today = sources_of(spark, inputs), calendar_of(inputs).end
+    until_yesterday = calendar_of(inputs).through(today - timedelta(days=1))
     before = load_warehouse(sources, until_yesterday, scratch_folder(spark, "warehouse"))
     after = extend_calendar(before, sources, today)
     figures = inspection.kpis_before_and_after(before, after, TOTAL_KPIS, as_reported=True)
@@ -110,75 +116,83 @@ def append_next_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return figures.select("grain", "period_start", "period_end", metric, "old_value", "new_value")
 
 
-def load_lookup_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_export_delivery(spark: SparkSession, inputs: Inputs, new_days: int = 3) -> DataFrame:
+    """Add a delivery of text exports and some days to a warehouse; count rows before and after."""
+    sources, before = sources_of(spark, inputs), transient_warehouse(spark, inputs)
+    through = before.calendar.end + timedelta(days=new_days)
+    after = load_exports(before, sources, sources[EXPORT_LINES], through)
+    return inspection.daily_growth(before, after)
+
+
+def load_lookup_dimensions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the nine lookups and list their members."""
-    return transient_warehouse(spark, source_dir, tables=_LOOKUP_TABLES).members()
+    return transient_warehouse(spark, inputs, tables=_LOOKUP_TABLES).members()
 
 
-def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_dim_customer(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the customers who signed up in the calendar, with surrogate, date and lookup keys."""
-    return _load_table(spark, source_dir, DIM_CUSTOMER.name)
+    return _load_table(spark, inputs, DIM_CUSTOMER.name)
 
 
-def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_dim_product(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the products launched in the calendar, with surrogate, date and lookup keys."""
-    return _load_table(spark, source_dir, DIM_PRODUCT.name)
+    return _load_table(spark, inputs, DIM_PRODUCT.name)
 
 
-def load_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_order_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the sales fact: lines of any status with all their keys and their revenue."""
-    return _load_table(spark, source_dir, FACT_SALES.name)
+    return _load_table(spark, inputs, FACT_SALES.name)
 
 
-def load_fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the payment fact, finding each payment's customer through its order."""
-    return _load_table(spark, source_dir, FACT_PAYMENTS.name)
+    return _load_table(spark, inputs, FACT_PAYMENTS.name)
 
 
-def load_fact_support_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_support_tickets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the support fact, with the customer's country and segment on every ticket."""
-    return _load_table(spark, source_dir, FACT_TICKETS.name)
+    return _load_table(spark, inputs, FACT_TICKETS.name)
 
 
-def load_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_daily_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write eleven totals for every day, and six KPIs sliced by one dimension each."""
-    return _load_table(spark, source_dir, KPI_TABLES["day"].name).drop("kpi_fact_key")
+    return _load_table(spark, inputs, KPI_TABLES["day"].name).drop("kpi_fact_key")
 
 
-def load_weekly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_weekly_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the seventeen KPIs for every Monday-to-Sunday week, cut to the calendar."""
-    return _load_table(spark, source_dir, KPI_TABLES["week"].name).drop("kpi_fact_key")
+    return _load_table(spark, inputs, KPI_TABLES["week"].name).drop("kpi_fact_key")
 
 
-def load_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_monthly_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the seventeen KPIs for every month, cut to the calendar."""
-    return _load_table(spark, source_dir, KPI_TABLES["month"].name).drop("kpi_fact_key")
+    return _load_table(spark, inputs, KPI_TABLES["month"].name).drop("kpi_fact_key")
 
 
-def star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The SQL view of every order line with the labels of its nine dimensions."""
-    return _view(spark, source_dir, "star_sales", [FACT_SALES.name])
+    return _view(spark, inputs, "star_sales", [FACT_SALES.name])
 
 
-def star_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The SQL view of every payment with its date, customer and method."""
-    return _view(spark, source_dir, "star_payments", [FACT_PAYMENTS.name])
+    return _view(spark, inputs, "star_payments", [FACT_PAYMENTS.name])
 
 
-def star_support(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_support(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The SQL view of every ticket with its date, customer, type and priority."""
-    return _view(spark, source_dir, "star_support", [FACT_TICKETS.name])
+    return _view(spark, inputs, "star_support", [FACT_TICKETS.name])
 
 
-def star_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The SQL view of all KPI rows of the three grains, with names and labels."""
-    return _view(spark, source_dir, "star_kpis", _KPI_FACTS)
+    return _view(spark, inputs, "star_kpis", _KPI_FACTS)
 
 
-def upsert_lookup_members(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_lookup_members(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Add the labels that arrive in the change feeds to the stored lookups."""
-    sources = Sources.from_folder(spark, source_dir)
-    before = transient_warehouse(spark, source_dir, tables=_LOOKUP_TABLES)
+    sources = sources_of(spark, inputs)
+    before = transient_warehouse(spark, inputs, tables=_LOOKUP_TABLES)
     after = add_feed_labels(before, {feed: sources[feed] for feed in FEEDS})
     return inspection.member_changes(before, after).select(
         "dimension",
@@ -188,15 +202,15 @@ def upsert_lookup_members(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def merge_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_order_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the order feed into the sales fact; list the lines inserted, updated or deleted."""
-    before, after = _load_and_merge(spark, source_dir, [ORDER_FEED], tables=[FACT_SALES.name])
+    before, after = _load_and_merge(spark, inputs, [ORDER_FEED], tables=[FACT_SALES.name])
     return inspection.line_changes(before, after)
 
 
-def merge_payment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_payment_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the payment feed into the payment fact and list the payments that it then holds."""
-    return _merged_fact(spark, source_dir, PAYMENT_FEED, FACT_PAYMENTS).select(
+    return _merged_fact(spark, inputs, PAYMENT_FEED, FACT_PAYMENTS).select(
         "payment_id",
         "order_id",
         "customer_id",
@@ -208,43 +222,64 @@ def merge_payment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def merge_ticket_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_ticket_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the ticket feed into the support fact and list the tickets that it then holds."""
-    return _merged_fact(spark, source_dir, TICKET_FEED, FACT_TICKETS)
+    return _merged_fact(spark, inputs, TICKET_FEED, FACT_TICKETS)
 
 
-def restate_revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def restate_revenue_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the order and customer feeds and list every stored revenue figure that changed."""
     revenue = [kpi for kpi in KPIS.values() if kpi.measure == MEASURES["net_revenue"]]
     feeds, tables = [ORDER_FEED, CUSTOMER_FEED], [FACT_SALES.name, *_KPI_FACTS]
-    before, after = _load_and_merge(spark, source_dir, feeds, tables=tables, kpis=revenue)
+    before, after = _load_and_merge(spark, inputs, feeds, tables=tables, kpis=revenue)
     figures = inspection.kpis_before_and_after(before, after, revenue).drop("period_end")
     return figures.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
-def _load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return transient_warehouse(spark, source_dir, tables=[name]).table(name)
+def merge_all_feeds(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Merge all four feeds into a warehouse and reload it; list every metric at each stage."""
+    old, merged = _load_and_merge(spark, inputs, list(FEEDS))
+    require_sound_keys(merged)
+    reloaded = load_warehouse(sources_of(spark, inputs), merged.calendar, merged.folder)
+    key = ["grain", "period_start", "metric"]
+
+    def values(warehouse: Warehouse, name: str) -> DataFrame:
+        figures = every_grain(warehouse.reported_kpis, TOTAL_KPIS)
+        return figures.select("grain", "period_start", "kpi_name", "value").toDF(*key, name)
+
+    both = values(old, "old_value").join(values(merged, "merged_value"), key)
+    return both.join(values(reloaded, "reloaded_value"), key)
+
+
+def _first_quarter(inputs: Inputs) -> Calendar:
+    calendar = calendar_of(inputs)
+    return Calendar(calendar.start, min(calendar.days, QUARTER_DAYS))
+
+
+def _load_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    return transient_warehouse(spark, inputs, tables=[name]).table(name)
 
 
-def _view(spark: SparkSession, source_dir: str, name: str, tables: list[str]) -> DataFrame:
-    create_views(transient_warehouse(spark, source_dir, tables=tables, validate=False))
+def _view(spark: SparkSession, inputs: Inputs, name: str, tables: list[str]) -> DataFrame:
+    create_views(warehouse_to_read(spark, inputs, tables=tables, validate=False))
     return spark.table(name)
 
 
-def _load_twice(spark: SparkSession, source_dir: str, reset: bool) -> tuple[Warehouse, Warehouse]:
-    sources, folder = Sources.from_folder(spark, source_dir), scratch_folder(spark, "warehouse")
-    first = load_warehouse(sources.as_of(FIRST_QUARTER.end), FIRST_QUARTER, folder)
-    return first, load_warehouse(sources, DEFAULT_CALENDAR, folder, reset=reset)
+def _load_twice(spark: SparkSession, inputs: Inputs, reset: bool) -> tuple[Warehouse, Warehouse]:
+    sources, folder = sources_of(spark, inputs), scratch_folder(spark, "warehouse")
+    quarter = _first_quarter(inputs)
+    first = load_warehouse(sources.as_of(quarter.end), quarter, folder)
+    return first, load_warehouse(sources, calendar_of(inputs), folder, reset=reset)
 
 
 def _load_and_merge(
-    spark: SparkSession, source_dir: str, feeds: list[Feed], **options
+    spark: SparkSession, inputs: Inputs, feeds: list[Feed], **options
 ) -> tuple[Warehouse, Warehouse]:
-    sources = Sources.from_folder(spark, source_dir)
-    before = transient_warehouse(spark, source_dir, **options)
+    sources = sources_of(spark, inputs)
+    before = transient_warehouse(spark, inputs, **options)
     return before, merge_feeds(before, sources, {feed: sources[feed] for feed in feeds})
 
 
-def _merged_fact(spark: SparkSession, source_dir: str, feed: Feed, fact: RowTable) -> DataFrame:
-    _, after = _load_and_merge(spark, source_dir, [feed], tables=[fact.name])
+def _merged_fact(spark: SparkSession, inputs: Inputs, feed: Feed, fact: RowTable) -> DataFrame:
+    _, after = _load_and_merge(spark, inputs, [feed], tables=[fact.name])
     return inspection.rows_with_origin(after, fact, feed)

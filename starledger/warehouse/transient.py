@@ -1,7 +1,7 @@
 """Short-lived warehouses in scratch space, for jobs that start from a folder of source tables.
 
-In production the warehouse is loaded once and opened by every reader. A ready-made job has no
-warehouse to open, so it loads just the tables and KPIs that it is about to read.
+In production the warehouse is loaded once and opened by every reader. A ready-made job that is
+given no warehouse to open loads just the tables and KPIs that it is about to read.
 """
 
 from __future__ import annotations
@@ -10,37 +10,49 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 
+from starledger.inputs import Inputs, calendar_of, published_warehouse, sources_of, star_of
 from starledger.metrics.query import MetricQuery
-from starledger.periods import DEFAULT_CALENDAR, GRAINS
+from starledger.periods import GRAINS
 from starledger.plans.kpis import Kpi
 from starledger.plans.layout import KPI_TABLES
 from starledger.plans.source_star import SourceStar
 from starledger.plans.star import Star
-from starledger.sources.tables import Sources
 from starledger.storage.scratch import scratch_folder
 from starledger.warehouse.load import load_warehouse
 from starledger.warehouse.reader import Warehouse
 
 
-def transient_warehouse(spark: SparkSession, source_dir: str, **options) -> Warehouse:
-    """Load the default calendar with the options of ``WarehouseLoad``."""
-    sources = Sources.from_folder(spark, source_dir)
-    return load_warehouse(sources, DEFAULT_CALENDAR, scratch_folder(spark, "warehouse"), **options)
+def transient_warehouse(spark: SparkSession, inputs: Inputs, **options) -> Warehouse:
+    """Load the sources with the options of ``WarehouseLoad``."""
+    sources, folder = sources_of(spark, inputs), scratch_folder(spark, "warehouse")
+    return load_warehouse(sources, calendar_of(inputs), folder, **options)
 
 
-def transient_kpis(
-    spark: SparkSession, source_dir: str, kpis: Collection[Kpi], grains: Iterable[str] = GRAINS
+def warehouse_to_read(spark: SparkSession, inputs: Inputs, **options) -> Warehouse:
+    """The job's published warehouse, or else a transient one."""
+    return published_warehouse(spark, inputs) or transient_warehouse(spark, inputs, **options)
+
+
+def kpis_to_read(
+    spark: SparkSession, inputs: Inputs, kpis: Collection[Kpi], grains: Iterable[str] = GRAINS
 ) -> Warehouse:
-    """Store some KPIs for a report. Like every read-only job, this trusts its sources."""
+    """A warehouse with some KPIs for a report. Like any read-only job, this trusts its sources."""
     tables = [KPI_TABLES[grain].name for grain in grains]
-    return transient_warehouse(spark, source_dir, tables=tables, kpis=kpis, validate=False)
+    return warehouse_to_read(spark, inputs, tables=tables, kpis=kpis, validate=False)
+
+
+def star_with_kpis(
+    spark: SparkSession, inputs: Inputs, kpis: Collection[Kpi], grains: Iterable[str] = GRAINS
+) -> Star:
+    """A star that has all rows, and these KPIs stored."""
+    star = star_of(spark, inputs)
+    if kpis and isinstance(star, SourceStar):
+        return star.with_kpis_from(kpis_to_read(spark, inputs, kpis, grains))
+    return star
 
 
-def star_for(spark: SparkSession, source_dir: str, queries: Iterable[MetricQuery]) -> Star:
-    """A star that answers ``queries``: stored KPI facts where they cover them, else the sources."""
-    stored = [(query.stored_kpi(), query.grain) for query in queries if query.stored_kpi()]
-    star = SourceStar.from_folder(spark, source_dir)
-    if not stored:
-        return star
-    kpis, grains = map(set, zip(*stored, strict=True))
-    return star.with_kpis_from(transient_kpis(spark, source_dir, kpis, grains))
+def star_for(spark: SparkSession, inputs: Inputs, queries: Iterable[MetricQuery]) -> Star:
+    """A star that answers ``queries``, with stored KPI facts where those cover them."""
+    covered = [query for query in queries if query.stored_kpi()]
+    kpis, grains = {query.stored_kpi() for query in covered}, {query.grain for query in covered}
+    return star_with_kpis(spark, inputs, kpis, grains)

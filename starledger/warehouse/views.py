@@ -26,14 +26,19 @@ KPI_VIEW = "star_kpis"
 
 def create_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Register every stored table, and a labelled ``star_*`` view of every fact, by name."""
+    views = views_of(warehouse)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return views
+
+
+def views_of(warehouse: Warehouse) -> dict[str, DataFrame]:
     views = {name: warehouse.table(name) for name in warehouse.release.tables}
     for name, fact in FACT_VIEWS.items():
         if fact.name in warehouse.release:
             views[name] = warehouse.select(fact, *fact.view_columns)
     if warehouse.held_kpi_tables:
         views[KPI_VIEW] = labelled_kpis(warehouse)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
     return views
 
 

@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Mapping
 from contextlib import redirect_stdout
+from datetime import datetime
 from functools import partial
 from io import StringIO
 from pathlib import Path
@@ -25,7 +26,12 @@ from starledger.plans.layout import ROW_TABLES
 from starledger.session import side_by_side
 from starledger.sources.schemas import TableSchema
 
-SPARK_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "varchar[]": "array<string>",
+    "timestamp with time zone": "timestamp",
+}
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -83,12 +89,17 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str | Path) -> None:
         relation = connection.sql(sql)
         kinds = [SPARK_TYPES.get(kind, kind) for kind in (str(t).lower() for t in relation.types)]
         columns = list(zip(relation.columns, kinds, strict=True))
-        expected = relation.fetchall()
+        expected = [tuple(map(_as_spark_gives, row)) for row in relation.fetchall()]
     assert result.dtypes == columns, f"{result.dtypes}, expected {columns}"
     arrange = list if re.search(r"^ORDER BY", sql, re.MULTILINE) else in_order
     assert_same_rows(arrange(listed(result)), arrange(expected))
 
 
+def _as_spark_gives(value: object) -> object:
+    """Spark collects an instant as local time without a zone."""
+    return value.astimezone().replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def write_tables(folder: Path, tables: Mapping[TableSchema, list[tuple]]) -> str:
     """Store rows as one Parquet file per table, and return the folder."""
     for table, rows in tables.items():

@@ -4,8 +4,8 @@ import pytest
 
 from starledger.cli import main
 from starledger.sources.feeds import PAYMENT_FEED
-from starledger.sources.schemas import OPERATIONAL_TABLES
-from tests.small_shop import delivery
+from starledger.sources.schemas import OPERATIONAL_TABLES, ORDER_ITEMS, ORDERS
+from tests.small_shop import delivery, shop
 
 
 @pytest.fixture
@@ -51,3 +51,27 @@ def test_mistakes_are_reported_without_a_traceback(warehouse, folder, run):
 def test_a_ready_made_job_writes_its_result(spark, odd_dir, folder, run):
     run("job", "top_customers", "--sources", odd_dir, "--output", folder)
     assert spark.read.parquet(folder).count() == 10
+
+
+def test_a_job_reads_a_published_warehouse_under_its_own_calendar(warehouse, folder, run):
+    at = ("--warehouse", warehouse.folder)
+    assert run("job", "top_brand_this_month", *at) == ["brand_name=acme, net_revenue=87.0"]
+    assert run("job", "report_revenue_7d", *at) == ["net_revenue=165.0"]
+    assert "source tables" in run("job", "check_labels", *at, status=1)[0]
+    assert "No warehouse" in run("job", "top_customers", "--warehouse", folder, status=1)[0]
+
+
+def test_a_job_takes_a_calendar_beyond_the_default(spark, tmp_path, run):
+    more = {ORDERS: "8,3,2027-03-01,web,drone,completed", ORDER_ITEMS: "9,8,1,1,7.00,0"}
+    later = shop(spark, more)
+    for table in OPERATIONAL_TABLES:
+        later[table].write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    job = ("job", "report_revenue_7d", "--sources", str(tmp_path))
+    assert run(*job, "--start", "2024-12-31", "--days", "792") == ["net_revenue=7.0"]
+
+
+def test_a_limit_beyond_32_bits_returns_all_rows(warehouse, run):
+    def best_sellers(count):
+        return run("ask", f"best selling products top {count}", "--warehouse", warehouse.folder)
+
+    assert best_sellers(3_000_000_000) == best_sellers(10**30) == best_sellers(2)

@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starledger.expected import jobs_with_sql
+from starledger.expected import jobs_with_sql, with_shared_definitions
 from starledger.ready_made import ready_made_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duckdb_over, exact_rows, in_order, rows_of
 
 # Checked against exact figures, brute force or held-out data in other test modules.
 JOBS_WITHOUT_SQL = {
@@ -19,7 +19,9 @@ JOBS_WITHOUT_SQL = {
     "approx_trailing_buyers",
     "ask_question",
     "customer_value_clusters",
+    "describe_metrics",
     "forecast_daily_kpis",
+    "merge_all_feeds",
     "predict_order_returns",
 }
 
@@ -61,13 +63,36 @@ def test_every_job_is_checked_and_documented():
         "audit_dropped_rows",
         "check_foreign_keys",
         "customer_overview",
+        "linked_customer_groups",
         "merge_order_changes",
         "report_best_sellers",
         "star_sales",
         "stream_daily_sales_kpis",
+        "stream_fact_order_items",
         "stream_order_payment_match",
+        "top_products_per_category_month",
     ],
 )
 def test_salting_changes_no_result(fine_grained, counts_every_row, odd_dir, job):
     fine_grained.conf.set("spark.sql.shuffle.partitions", "4")
     assert_matches_sql(ready_made_jobs()[job](fine_grained, odd_dir), job, odd_dir)
+
+
+def test_merging_all_feeds_gives_the_metrics_of_the_merged_tables(spark, odd_dir, tmp_path):
+    merged = {
+        "customers": "merged_customers",
+        "products": "products",
+        "shop_orders": "merged_orders",
+        "order_items": "order_items",
+        "payments": "merged_payments",
+        "support_tickets": "merged_tickets",
+    }
+    with duckdb_over(odd_dir) as connection:
+        for name, rows in merged.items():
+            relation = connection.sql(with_shared_definitions(f"FROM {rows}"))
+            relation.write_parquet(str(tmp_path / f"{name}.parquet"))
+    result = ready_made_jobs()["merge_all_feeds"](spark, odd_dir)
+    metrics = "SELECT grain, period_start, metric, cents / 100 FROM metric_periods"
+    for stage, tables in {"old": odd_dir, "merged": tmp_path, "reloaded": tmp_path}.items():
+        values = rows_of(result, "grain", "period_start", "metric", f"{stage}_value")
+        assert values == in_order(exact_rows(tables, metrics))

@@ -11,9 +11,11 @@ from starledger import (
     SourceStar,
     Warehouse,
     extend_calendar,
+    load_exports,
     load_warehouse,
     merge_feeds,
 )
+from starledger.operators.frames import local_table
 from starledger.periods import DEFAULT_CALENDAR
 from starledger.quality.integrity import key_violations
 from starledger.sources.feeds import CUSTOMER_FEED, FEEDS, ORDER_FEED, PAYMENT_FEED
@@ -97,7 +99,7 @@ def test_order_changes_insert_move_and_delete_lines(spark, sources, own_warehous
     assert again.release.version == merged.release.version
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, sources, own_warehouse):
+def test_a_merge_leaves_other_months_and_facts_alone(spark, sources, own_warehouse):
     change = delivery(spark, PAYMENT_FEED, "1@1:4,4,2025-02-03,wallet,41.00,paid")
     before = own_warehouse.release.tables
     after = merge_feeds(own_warehouse, sources, {PAYMENT_FEED: change}).release.tables
@@ -129,6 +131,37 @@ def test_feeds_and_new_days_can_come_in_any_order(spark, odd_dir, folder):
     )
 
 
+def test_a_reload_keeps_merged_versions_and_a_reset_forgets_them(spark, sources, own_warehouse):
+    rows = "1@1:4,4,2025-02-03,wallet,41.00,paid 2@1:5,5,,card,30.00,paid"
+    changes = {PAYMENT_FEED: delivery(spark, PAYMENT_FEED, rows)}
+    folder = merge_feeds(own_warehouse, sources, changes).folder
+    reloaded = load_warehouse(sources, WEEK, folder)
+    assert_equals_full_reload(reloaded, after_feeds(sources, changes))
+    assert rows_of(reloaded.table(PAYMENT_FEED.quarantine_table), "change_id") == [(2,)]
+    reset = load_warehouse(sources, WEEK, folder, reset=True, tables=["fact_payments"])
+    assert (4, 40) in rows_of(reset.table("fact_payments"), "payment_id", "payment_amount")
+
+
+def test_exports_add_new_rows_once_and_outlast_a_reload(spark, sources, own_warehouse):
+    new = {
+        ORDERS: "8,1,2025-01-30,kiosk,standard,completed",
+        ORDER_ITEMS: "9,8,1,2,10.00,0.5",
+        PAYMENTS: "8,8,2025-02-05,cash,10.00,paid",
+    }
+    texts = [(table.name, row.replace(",", "|")) for table, row in new.items()]
+    # A known id, a repeated id and a line that is cut off on purpose.
+    texts += [("order_items", text) for text in ("1|1|1|9|1|0", "9|8|1|7|1|0", "10|8")]
+    rows = [(at, *text) for at, text in enumerate(texts)]
+    lines = local_table(spark, rows, "line_id long, table_name string, line_text string")
+
+    grown = load_exports(own_warehouse, sources, lines, day("02-05"))
+    assert_equals_full_reload(grown, shop(spark, new))
+    reasons = rows_of(grown.table("export_quarantine"), "line_id", "reason")
+    assert reasons == [(3, "known_key"), (4, "duplicate_key"), (5, "field_count")]
+    assert load_exports(grown, sources, lines, day("02-05")) is grown
+    assert load_warehouse(sources, WEEK, grown.folder).table("fact_order_items").count() == 8
+
+
 def test_feed_labels_are_added_once_even_from_incomplete_rows(spark, own_warehouse):
     offered = {CUSTOMER_FEED: delivery(spark, CUSTOMER_FEED, "1@1:,,CH,all, 2@1:1,,AT,,")}
     grown = add_feed_labels(own_warehouse, offered)
