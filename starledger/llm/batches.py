@@ -1,4 +1,4 @@
-"""Running Python over Arrow batches in slices, so that a task's memory does not follow its input."""
+"""Running Python over Arrow batches in slices, which bounds the memory that a task needs."""
 
 from __future__ import annotations
 

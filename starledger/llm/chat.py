@@ -1,4 +1,4 @@
-"""Rebuilding conversations from an event log and rendering them for training, in built-in functions.
+"""Rebuilding conversations from an event log and rendering them, with built-in functions only.
 
 An event is a ``conv_id, seq, turn, kind, role, text`` row. ``turn`` is the place of its message in
 the conversation, ``seq`` the order in which things happened, and ``kind`` one of:
@@ -12,7 +12,7 @@ the conversation, ``seq`` the order in which things happened, and ``kind`` one o
 ``regenerate``
     replaces it too, and abandons the later turns that were written until then.
 
-A conversation is handled in *parts* of a bounded number of turns, so no task or row holds an endless
+A conversation is handled in *parts* of a bounded number of turns, so no task or row holds a huge
 one. Nearly all have a single part, and the texts of several can simply be concatenated.
 """
 
@@ -40,7 +40,7 @@ _LAST = 2**63 - 1
 def format_chats(
     events: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``conv_id, part, formatted, loss_spans`` from an event log: ``reconstruct``, then ``render``."""
+    """``conv_id, part, formatted, loss_spans`` of a log: ``reconstruct``, then ``render``."""
     return render(reconstruct(events, turns_per_part), trained_role)
 
 
@@ -109,7 +109,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
 
 
 def read_back(chats: DataFrame) -> DataFrame:
-    """Add the ``role, text`` of the ``turns`` in rendered chats, and the ``loss_texts``, unescaped."""
+    """Add the ``role, text`` of a rendered chat's ``turns``, and its ``loss_texts``, unescaped."""
 
     def each_turn(group: int) -> Column:
         turn = f"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}"
@@ -126,7 +126,7 @@ def read_back(chats: DataFrame) -> DataFrame:
 
 
 def escaped(text: Column | str) -> Column:
-    """Put one more backslash between ``<`` and ``|``, so that no text can spell a control string."""
+    """Put one more backslash between ``<`` and ``|``, so that no text spells a control string."""
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 
 
@@ -151,12 +151,14 @@ def _changes(events: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _unusual_parts(changes: DataFrame, events_per_run: int) -> tuple[DataFrame, DataFrame]:
     """The parts with very many events, and those that follow a part with a regeneration."""
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     parts = changes.groupBy(_PART).agg(
         (F.count("*") > events_per_run).alias("long"), F.max("regenerated_at").alias("cut")
     )
     long, cut = F.col("long"), F.col("earlier_cut").isNotNull()
-    unusual = materialize(parts.withColumn("earlier_cut", F.max("cut").over(earlier)).where(long | cut))
+    parts = parts.withColumn("earlier_cut", F.max("cut").over(earlier))
+    unusual = materialize(parts.where(long | cut))
     return unusual.where(long).select(_PART), unusual.where(cut).select(*_PART, "earlier_cut")
 
 

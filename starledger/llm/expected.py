@@ -2,7 +2,8 @@
 
 EXACT_COPIES = r"""
 WITH digests AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+    SELECT doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
     FROM documents
 )
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -12,7 +13,8 @@ FROM digests WINDOW copies AS (PARTITION BY digest)
 
 REPEATED_PASSAGES = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
@@ -21,10 +23,12 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
 starts AS (
-    SELECT doc_id, place, word, whole AND count(*) OVER (PARTITION BY run) > 1 AS repeated FROM windows
+    SELECT doc_id, place, word, whole AND count(*) OVER (PARTITION BY run) > 1 AS repeated
+    FROM windows
 ),
 judged AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
@@ -41,7 +45,8 @@ scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.weights, c.weights)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """

@@ -46,7 +46,8 @@ def extract_main_text(
     Every row is extracted, even with a null or repeated id. Other columns are ignored, and no rows
     give no rows.
     """
-    hosted = pages.select(host_of("url").alias("host"), F.col("page_id").cast("long"), "url", "html")
+    host = host_of("url").alias("host")
+    hosted = pages.select(host, F.col("page_id").cast("long"), "url", "html")
     templates = deduce_templates(hosted, min_pages, min_share)
     paired = salted_join(hosted, templates, "host", ["page_id", "url"], "left").drop("host")
     return flat_map(paired, _extracted, "page_id long, url string, text string, n_chars long")
@@ -127,7 +128,8 @@ class _Slots:
         return max(0, usual - self._printed[element])
 
     def _weight(self, element: Element) -> int:
-        return self._changing_prose(element) * (HEADLINE_WEIGHT if element in self._headlined else 1)
+        factor = HEADLINE_WEIGHT if element in self._headlined else 1
+        return factor * self._changing_prose(element)
 
     def _is_menu(self, element: Element) -> bool:
         usual = self._template.get(element.token, element)

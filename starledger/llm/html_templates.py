@@ -38,7 +38,7 @@ def deduce_templates(
     """Stored templates of ``host, html`` rows, as ``host, tokens, classes, prose, linked``.
 
     The four lists give each template token, its class and, for a start tag, the mean characters of
-    prose and of links in the slot that it opens. A class must occur on ``min_pages`` different pages
+    prose and of links in the slot that it opens. A class must occur on ``min_pages`` distinct pages
     and on ``min_share`` of all. Pages without a host share no template.
     """
     tokenized = flat_map(
@@ -52,7 +52,8 @@ def deduce_templates(
     classes = materialize(_frequent_classes(distinct, min_pages, min_share))
     valid = classes.join(_valid_classes(distinct, classes), _CLASS)
     per_host = valid.groupBy("host").agg(F.collect_list(F.struct("class", "parent", "members")))
-    ddl = "host string, tokens array<long>, classes array<long>, prose array<int>, linked array<int>"
+    lists = "tokens array<long>, classes array<long>, prose array<int>, linked array<int>"
+    ddl = f"host string, {lists}"
     templates = materialize(flat_map(per_host.toDF("host", "classes"), _nested, ddl))
     discard(distinct, classes)
     return templates
@@ -95,7 +96,7 @@ def _tokenized(host: str, html: str | None) -> Iterator[tuple]:
 
 
 def _frequent_classes(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """``host, class, members`` of every frequent group of tokens that share an occurrence vector."""
+    """``host, class, members`` of every frequent group of tokens with one occurrence vector."""
     uses = pages.select("host", "page", F.inline(F.arrays_zip("tokens", "prose", "linked")))
     presences = pages.select("host", F.explode(F.array_distinct("tokens")).alias("tokens"))
     tokens = (
@@ -138,7 +139,8 @@ def _valid_classes(pages: DataFrame, classes: DataFrame) -> DataFrame:
     )
     votes = places.groupBy(places.columns).count()
     agreed = F.max("count") >= MIN_AGREEMENT * F.sum("count")
-    return votes.groupBy(_CLASS).agg(F.when(agreed, F.max_by("parent", "count")).alias("parent")).dropna()
+    parent = F.when(agreed, F.max_by("parent", "count")).alias("parent")
+    return votes.groupBy(_CLASS).agg(parent).dropna()
 
 
 def _nested(host: str, classes: list[dict]) -> Iterator[tuple]:
@@ -149,6 +151,10 @@ def _nested(host: str, classes: list[dict]) -> Iterator[tuple]:
     nested = inside.pop(_OUTERMOST, [])
     for each in nested:
         nested += inside.pop(each["class"], [])
-    entries = [(m["token"], c["class"], m["prose"], m["linked"]) for c in nested for m in c["members"]]
+    entries = [
+        (member["token"], each["class"], member["prose"], member["linked"])
+        for each in nested
+        for member in each["members"]
+    ]
     if entries:
         yield host, *zip(*entries, strict=True)

@@ -16,7 +16,9 @@ from xxhash import xxh3_64_intdigest
 
 # Kinds of HTML elements. Any other tag is inline, and neither ends a block nor makes a token.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("address blockquote caption dd dt figcaption li p pre summary th".split())
+PARAGRAPHS = HEADINGS.union(
+    "address blockquote caption dd dt figcaption li p pre summary th".split()
+)
 LISTS = frozenset("dl figure hgroup ol ul".split())
 CONTAINERS = frozenset(
     "article body center details div header html main section table tbody td tfoot thead tr".split()
@@ -153,7 +155,8 @@ class Page:
             parent.anonymous_children += 1
             label = f"{tag} {parent.anonymous_children}"
         heads_site = (tag == "header" or "header" in names) and not self._n_open["article"]
-        furniture = (named_furniture or heads_site or tag in FURNITURE) and tag not in ("html", "body")
+        declared = named_furniture or heads_site or tag in FURNITURE
+        furniture = declared and tag not in ("html", "body")
         self._element = Element(tag, _token(f"<{label}", parent.token), parent, furniture)
         parent.children.append(self._element)
         self.elements.append(self._element)
@@ -177,7 +180,7 @@ class Page:
         self._texts, self._linked = [], 0
 
     def _measure(self) -> None:
-        """Settle what is furniture, which a wrapper of the title and most text is not, and count."""
+        """Settle what is furniture, as a wrapper of the title and most text is not, and count."""
         nested = self.elements[1:]
         for block in self.blocks:
             block.element.all_chars += len(block.text)

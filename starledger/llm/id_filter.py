@@ -15,7 +15,8 @@ BITMAP_WORDS = 1 << 20
 
 def joined_by_id(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The inner join on ``doc_id`` with a stored table."""
-    return documents.join(*_bitmap(documents, listed), "left_semi").join(listed.hint("merge"), "doc_id")
+    marked = documents.join(*_bitmap(documents, listed), "left_semi")
+    return marked.join(listed.hint("merge"), "doc_id")
 
 
 def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:

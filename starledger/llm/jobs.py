@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's SimHash of 3-word shingles, and its component under links of up to 3 bits."""
+    """Every document's SimHash of 3-word shingles, and its component at up to 3 bits a link."""
     documents = read_table(spark, folder, "documents")
     found = find_near_copies(documents, shingle_words=3, max_distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -85,7 +85,8 @@ def fold(text: str) -> str:
 
 
 def _part_of_word(run: re.Match) -> str:
-    follows_letter, precedes_letter = (run.string[at].isalpha() for at in (run.start() - 1, run.end()))
+    follows_letter = run.string[run.start() - 1].isalpha()
+    precedes_letter = run.string[run.end()].isalpha()
     if precedes_letter:
         return run[0] if follows_letter else run[0].lstrip("@")
     return run[0].rstrip("@$") if follows_letter else " "

@@ -114,7 +114,7 @@ def _candidates(examples: DataFrame, limit: int) -> list[_Candidate]:
 
     # The log-likelihood ratio of a term's split between the labels against a split by chance.
     evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (toxic + clean) * (n_toxic + n_clean) / n)).otherwise(0)
+        seen * F.log(F.greatest(seen, F.lit(1)) / (toxic + clean) * (n_toxic + n_clean) / n)
         for seen, n in ((toxic, n_toxic), (clean, n_clean))
     )
     leaning = counts.where((toxic > 1) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
@@ -157,7 +157,8 @@ def _selected(candidates: list[_Candidate]) -> dict[str, float]:
 
     def entry(candidate: _Candidate) -> tuple:
         gain = math.fsum(unexplained[at] * (1 - 0.5**n) for at, n in candidate.uses.items())
-        return -gain * candidate.weight, STEM_MARK in candidate.term, -len(candidate.term), candidate
+        term = candidate.term
+        return -gain * candidate.weight, STEM_MARK in term, -len(term), candidate
 
     chosen: list[_Candidate] = []
     waiting = sorted(map(entry, candidates))
@@ -179,7 +180,7 @@ def _adds_examples(candidate: _Candidate, chosen: list[_Candidate]) -> bool:
         return stem.endswith(STEM_MARK) and term.startswith(stem[:-1])
 
     term = candidate.term
-    related = (other.uses for other in chosen if covers(other.term, term) or covers(term, other.term))
+    related = (c.uses for c in chosen if covers(c.term, term) or covers(term, c.term))
     return len(set(candidate.uses).difference(*related)) > 1
 
 

@@ -118,7 +118,8 @@ def _with_prefix_sums(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     )
     piece = ["stratum", "range"]
     totals = ranged.groupBy(piece).agg(F.sum("expected").alias("total"))
-    earlier = Window.partitionBy("stratum").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("stratum").orderBy("range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast("decimal(28,10)")
     within = F.sum("expected").over(Window.partitionBy(piece).orderBy(*order))
     return (

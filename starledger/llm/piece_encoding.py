@@ -154,7 +154,7 @@ class PieceCodec:
         return packed
 
     def _with_fallback(self, text: str, path: Iterator[tuple[int, int]]) -> list[int]:
-        """Spell unknown characters in bytes if the model can, or else give one id per run of them."""
+        """Spell unknown characters in bytes if the model can, or else give one id per run."""
         ids: list[int] = []
         for end, piece in path:
             if piece == self._unknown and self._byte_ids:

@@ -132,7 +132,7 @@ class PieceLattice:
             last[ends[winning]] = pieces[winning]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay the merges of two neighbouring pieces, and see that none across them comes first."""
+        """Replay the merges of two neighbours, and see that none across them comes first."""
         lefts, rights = self._merge_steps(left), self._merge_steps(right)
         done_left = done_right = 0
         while rights:

@@ -88,14 +88,15 @@ def _routed_runs(runs: DataFrame) -> DataFrame:
     """Per document, its ``[start, end, route]`` runs whose anchor also occurs elsewhere.
 
     An anchor takes its route from one block of text in which it occurs. Neighbouring anchors then
-    mostly agree, and a copied passage stays in a few long pieces. A crowded anchor is its own route.
+    mostly agree, and a copied passage stays in a few long pieces. A crowded anchor routes itself.
     """
     block = F.xxhash64("doc_id", F.floor(F.col("start") / BLOCK_WINDOWS))
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min(block).alias("home"))
     route = F.when(F.col("n") > CROWDED_ANCHOR, F.col("anchor")).otherwise(F.col("home"))
     routes = materialize(anchors.where(F.col("n") > 1).select("anchor", route.alias("route")))
     in_order = F.sort_array(F.collect_list(F.array("start", "end", "route"))).alias("runs")
-    routed = materialize(salted_join(runs, routes, "anchor", _PLACE).groupBy("doc_id").agg(in_order))
+    shared = salted_join(runs, routes, "anchor", _PLACE)
+    routed = materialize(shared.groupBy("doc_id").agg(in_order))
     discard(routes)
     return routed
 
@@ -127,7 +128,7 @@ def _within_limit(pieces: DataFrame, window: int, route_words: int) -> DataFrame
         .withColumn("words", F.split("text", " "))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
         .withColumn("text", F.array_join(F.slice("words", F.col("shift") + 1, window), " "))
-        .select("doc_id", F.col("start") + F.col("shift"), F.xxhash64("text"), F.lit(window), "text")
+        .selectExpr("doc_id", "start + shift", "xxhash64(text)", f"{window:d}", "text")
     )
     others = salted_join(pieces, overloaded, "route", _PLACE, "left_anti").select(pieces.columns)
     limited = materialize(others.union(windows))

@@ -26,7 +26,7 @@ _TILE = ["shard", "block"]
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Sparse ``vec_id, terms, weights`` vectors of ``floor(scale * x)``, from ``vec_id, embedding``.
+    """Sparse ``vec_id, terms, weights`` of ``floor(scale * x)``, from ``vec_id, embedding`` rows.
 
     A term is a component's position, and zeros are not stored, so a shorter vector counts as
     padded with zeros. Vectors that are null, or hold a null or non-finite value, are left out.
@@ -38,7 +38,7 @@ def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     )
     stored = F.filter(entries, lambda entry: entry["weight"] != 0).alias("entries")
     sparse = embeddings.where(finite).select("vec_id", stored)
-    return sparse.select("vec_id", "entries.term", "entries.weight").toDF("vec_id", "terms", "weights")
+    return sparse.selectExpr("vec_id", "entries.term AS terms", "entries.weight AS weights")
 
 
 def top_k_inner_products(

@@ -68,7 +68,8 @@ def remove_repeated_passages(
     found = _match_by_broadcast(readers.where(busy), reference.where(busy), min_words).unionByName(
         _match_in_shards(readers.where(~busy), reference.where(~busy), min_words)
     )
-    in_document = F.transform("spans", lambda span: F.transform(span, lambda at: at + F.col("start")))
+    start = F.col("start")
+    in_document = F.transform("spans", lambda span: F.transform(span, lambda at: start + at))
     spans = materialize(
         found.groupBy("doc_id").agg(F.flatten(F.collect_list(in_document)).alias("spans"))
     )

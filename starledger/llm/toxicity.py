@@ -30,8 +30,10 @@ def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
     return lexicon_score(or_empty(text))
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, and ``toxic`` where it reaches ``threshold``, replacing columns of those names.
+def score_toxicity(
+    documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Add or replace ``score``, and ``toxic`` for whether it reaches ``threshold``.
 
     Only ``text`` is read, so every row is scored, whether repeated or with nulls in any column.
     """

@@ -57,7 +57,10 @@ def judge_urls(
         raise ValueError("A rule's verdict is 'allow' or 'block'.")
     linked = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK)))
     located = pages.select(
-        "page_id", host_of("url").alias("host"), path_of("url").alias("path"), linked.alias("linked")
+        "page_id",
+        host_of("url").alias("host"),
+        path_of("url").alias("path"),
+        linked.alias("linked"),
     )
     ruled = materialize(located.withColumns(_longest_rule(rules)))
     on_hosts = ruled.where(F.col("host") != "")

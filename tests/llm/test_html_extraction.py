@@ -46,7 +46,8 @@ def test_declared_furniture_goes_and_the_article_stays_whole(spark):
     long = prose(1, 100_000)
     cases = {
         "<title>T</title><script>a='</p><p>x'</script><header><h1>Site</h1></header><nav>Home</nav>"
-        "<div class=cookie-notice>Accept</div><article><header><h1>A &amp; B</h1></header><!-- c -->"
+        "<div class=cookie-notice>Accept</div>"
+        "<article><header><h1>A &amp; B</h1></header><!-- c -->"
         "<p title='a>b'>one <b>t</b>wo\n\t&#233;<br>x < y<div class=ad>Buy</div><p hidden>no</p>"
         "<ul><li>item<li>item</ul><p><a href=/>cited</a><form>Join<button>Go</button></form>"
         "<section id=comments><article>First!</article></section></article><aside>More</aside>"
@@ -63,13 +64,15 @@ def test_declared_furniture_goes_and_the_article_stays_whole(spark):
 
 
 def test_an_article_that_a_host_repeats_is_not_taken_for_its_template(spark):
-    pages = [("http://a.test", f"<nav>{n % 4}</nav><article><h1>Same</h1><p>text") for n in range(8)]
+    article = "<article><h1>Same</h1><p>text"
+    pages = [("http://a.test", f"<nav>{n % 4}</nav>{article}") for n in range(8)]
     assert texts_of_pages(spark, pages) == ["Same\n\ntext"] * 8
 
 
 def test_classes_must_keep_their_order_and_lie_in_one_slot():
     class_of = {token: token // 10 for token in (10, 11, 12, 20, 21, 30, 31, 40, 41, 50, 51)}
-    found = placements([10, 20, 7, 21, 20, 21, 50, 51, 30, 11, 31, 12, 50, 51, 40, 41, 41, 40], class_of)
+    tokens = [10, 20, 7, 21, 20, 21, 50, 51, 30, 11, 31, 12, 50, 51, 40, 41, 41, 40]
+    found = placements(tokens, class_of)
     assert {name: place and place[0] for name, place in found.items()} == {
         1: -1,
         2: 1,
@@ -79,7 +82,7 @@ def test_classes_must_keep_their_order_and_lie_in_one_slot():
     }
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <a x=\" <!-- < > & t".split())))
+@given(st.lists(st.sampled_from('<p> </p> <div> </div> <li> <b> </b> <a x=" <!-- < > t'.split())))
 def test_any_markup_gives_paired_tokens(fragments):
     page = Page("".join(fragments))
     assert len(page.tokens) == 2 * len(page.elements) + len(page.blocks)

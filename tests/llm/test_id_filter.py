@@ -10,6 +10,6 @@ def test_ids_that_share_a_bit_are_still_told_apart(spark, monkeypatch):
     ids, chosen = [*range(-300, 300), 2**63 - 1], [-129, 0, 63, 200]
     documents = local_table(spark, [("extra", each) for each in ids], "word string, doc_id long")
     listed = local_table(spark, [(each,) for each in chosen], "doc_id long")
-    assert rows_of(id_filter.joined_by_id(documents, listed)) == [(each, "extra") for each in chosen]
+    assert rows_of(id_filter.joined_by_id(documents, listed)) == [(n, "extra") for n in chosen]
     remaining = [("extra", each) for each in ids if each not in chosen]
     assert rows_of(id_filter.without_ids(documents, listed)) == remaining

@@ -21,7 +21,7 @@ def sourced(spark, sizes_by_source):
 def uneven(spark):
     draw = random.Random(5)
     counts = {"hot": 900, "mid": 200, None: 60}
-    sizes = {name: [int(draw.paretovariate(1.2) * 9) for _ in range(n)] for name, n in counts.items()}
+    sizes = {s: [int(draw.paretovariate(1.2) * 9) for _ in range(n)] for s, n in counts.items()}
     return sourced(spark, sizes | {"long": [200_000, 3]})
 
 

@@ -50,13 +50,14 @@ def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_copies(s
     toxic = [f"{prose(n, 20)} gronk {prose(-n, 20)} zzykk{prose(n, 1)}" for n in range(1, 31)]
     toxic += [f"{prose(99, 60)} gronk gronk"] * 40
     clean = [prose(n, 40) + " gronk tree" * (n < 104) for n in range(100, 400)]
-    labels = [(at, int(at < len(toxic))) for at in range(len(toxic + clean))] + [(None, 1), (0, None)]
+    labels = [*enumerate([1] * len(toxic) + [0] * len(clean)), (None, 1), (0, None)]
     documents = corpus(spark, [*toxic, *clean, None])
     lexicon = learn_lexicon(documents, local_table(spark, labels, LABELS))
     assert set(lexicon.terms) == {"gronk", "zzykk*"}
     assert lexicon.exceptions == ["gronk tree"]
     score = Matcher(lexicon).score
-    assert score(fold(f"{prose(7, 40)} zzykkunseen gr0nk")) > THRESHOLD > score(fold("a gronk tree"))
+    assert score(fold(f"{prose(7, 40)} zzykkunseen gr0nk")) > THRESHOLD
+    assert score(fold("a gronk tree")) == 0
 
 
 def test_every_row_and_column_passes_the_filter_unchanged(spark):
