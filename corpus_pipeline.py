@@ -34,7 +34,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that SimHash links, directly or in a chain, keep the one with the smallest id."""
+    """Of documents that SimHash links, even through a chain, keep that with the smallest id."""
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
