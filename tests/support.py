@@ -83,8 +83,11 @@ def _same_value(got: object, wanted: object) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, job: str, folder: str | Path) -> None:
-    """``result`` has the columns, types and rows of the job's SQL, and its order if it has one."""
-    sql = expected_sql(job)
+    assert_matches_statement(result, expected_sql(job), folder)
+
+
+def assert_matches_statement(result: DataFrame, sql: str, folder: str | Path) -> None:
+    """``result`` has the columns, types and rows of a statement, and its order if it has one."""
     with duckdb_over(folder) as connection:
         relation = connection.sql(sql)
         kinds = [SPARK_TYPES.get(kind, kind) for kind in (str(t).lower() for t in relation.types)]
