@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.corpus import or_empty
+from starledger.operators.numbering import number_rows
 from starledger.operators.skew import ManyToOne
 from starledger.storage.scratch import materialize
 
@@ -48,12 +49,12 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     """One ``message`` event for each finished ``conv_id, turn, role, text`` row.
 
     Turns are renumbered from 0, so that rows with the same number all stay, ordered by role and
-    text. Rows without a number come last. That takes a sort of each conversation by one task.
+    text. Rows without a number come last. Rows without a ``conv_id`` are left out.
     """
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long") - 1
-    numbered = turns.select("conv_id", place.alias("turn"), "role", "text")
-    return numbered.withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
+    known = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
+    numbered = number_rows(known, {"seq": order}, within="conv_id", stored=True)
+    return numbered.withColumns({"turn": F.col("seq") - 1, "kind": F.lit("message")})
 
 
 def reconstruct(

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starledger.llm import expected, jobs
 from starledger.llm.piece_encoding import read_model
-from tests.support import duckdb_over, in_order, rows_of
+from tests.support import assert_matches_statement, duckdb_over, in_order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def selected(folder, sql):
     ids=["exact_copies", "repeated_passages", "nearest_vectors"],
 )
 def test_a_job_matches_its_sql(spark, samples, job, sql):
-    assert rows_of(job(spark, samples)) == selected(samples, sql)
+    assert_matches_statement(job(spark, samples), sql, samples)
 
 
 def test_every_source_of_the_mix_comes_within_a_document_of_its_target(spark, samples):
