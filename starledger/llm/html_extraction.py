@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.batches import flat_map
 from starledger.llm.html_templates import MIN_PAGES, MIN_SHARE, deduce_templates
-from starledger.llm.html_tokens import CONTAINERS, PARAGRAPHS, Block, Element, Page
+from starledger.llm.html_tokens import CONTAINERS, NUMBERED, PARAGRAPHS, Block, Element, Page
 from starledger.llm.urls import host_of
 from starledger.operators.skew import salted_join
 
@@ -108,9 +108,7 @@ class _Slots:
             return article
         slot = self._declared("main") or self._page.root
         while not {"h1", "p"} <= {c.tag for c in slot.children if self._changing_prose(c)}:
-            uses = Counter(child.token for child in slot.children)
-            single = (c for c in slot.children if c.tag in CONTAINERS and uses[c.token] == 1)
-            best = max(single, key=self._weight, default=None)
+            best = max(filter(self._may_hold_all, slot.children), key=self._weight, default=None)
             if best is None:
                 break
             rest = max(0, self._changing_prose(slot) - self._changing_prose(best))
@@ -119,6 +117,12 @@ class _Slots:
             slot = best
         return slot
 
+    def _may_hold_all(self, element: Element) -> bool:
+        """One of several like siblings may be a mere section, unless the template knows it."""
+        alone = element.parent.n_labelled[element.label] == 1
+        in_layout = element.tag in NUMBERED and element.token in self._template
+        return element.tag in CONTAINERS and (alone or in_layout)
+
     def _declared(self, tag: str) -> Element | None:
         declared = (each for each in self._page.elements if each.tag == tag and each.prose)
         return max(declared, key=lambda e: (e in self._headlined, self._weight(e)), default=None)

@@ -27,6 +27,8 @@ FURNITURE = frozenset("aside dialog fieldset footer form menu nav".split())
 UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 VOID = frozenset("area base br col embed head hr img input link meta source track wbr".split())
 BLOCKS = PARAGRAPHS | LISTS | CONTAINERS | FURNITURE
+# Layout grids repeat these under one name, so siblings are told apart by their number.
+NUMBERED = frozenset("div table td tr".split())
 
 # The open elements that a start tag ends, beside a paragraph or heading.
 ENDED_BY = {
@@ -71,13 +73,21 @@ def _token(text: str, context: int) -> int:
 class Element:
     """A block element. ``prose`` and ``linked`` count the characters below it, furniture aside."""
 
-    def __init__(self, tag: str, token: int, parent: Element | None, furniture: bool) -> None:
-        self.tag, self.token, self.parent, self.furniture = tag, token, parent, furniture
+    def __init__(self, tag: str, name: str, parent: Element | None, furniture: bool) -> None:
+        self.tag, self.label, self.parent, self.furniture = tag, f"{tag} {name}", parent, furniture
+        self.token = parent.adopt(self) if parent else _token("", 0)
         self.children: list[Element] = []
-        self.anonymous_children = 0
+        self.n_labelled: dict[str, int] = defaultdict(int)
         self.prose = self.linked = self.all_chars = 0
         self.titled = tag in ("h1", "main")
 
+    def adopt(self, child: Element) -> int:
+        """Take on the next child, and return the token of its place."""
+        self.children.append(child)
+        self.n_labelled[child.label] += 1
+        number = self.n_labelled[child.label] if child.tag in NUMBERED else 0
+        return _token(f"<{child.label} {number}", self.token)
+
 
 class Block(NamedTuple):
     """The text between two block tags, with references decoded and white space collapsed."""
@@ -92,7 +102,7 @@ class Page:
     """The ``tokens``, ``elements`` and text ``blocks`` of any HTML, each in page order."""
 
     def __init__(self, html: str) -> None:
-        self.root = Element("", _token("", 0), None, furniture=False)
+        self.root = Element("", "", None, furniture=False)
         self.elements, self.tokens = [self.root], [self.root.token]
         self.blocks: list[Block] = []
         self._element, self._unseen = self.root, False
@@ -150,15 +160,10 @@ class Page:
         ended = ENDED_BY.get(tag, ())
         while (inner := self._element.tag) == "p" or inner in HEADINGS or inner in ended:
             self._end_innermost()
-        parent, label = self._element, " ".join((tag, *names[:1]))
-        if not names and tag in ("div", "table", "td"):
-            parent.anonymous_children += 1
-            label = f"{tag} {parent.anonymous_children}"
         heads_site = (tag == "header" or "header" in names) and not self._n_open["article"]
         declared = named_furniture or heads_site or tag in FURNITURE
         furniture = declared and tag not in ("html", "body")
-        self._element = Element(tag, _token(f"<{label}", parent.token), parent, furniture)
-        parent.children.append(self._element)
+        self._element = Element(tag, names[0] if names else "", self._element, furniture)
         self.elements.append(self._element)
         self.tokens.append(self._element.token)
 

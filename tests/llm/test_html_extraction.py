@@ -42,6 +42,23 @@ def test_the_template_finds_the_article_where_markup_says_nothing(fine_grained,
     assert prose(-1, 300) in alone
 
 
+def test_grids_of_like_named_cells_are_told_apart_and_like_paragraphs_are_not(spark):
+    layouts = {
+        "<div class=row>{aside}</div><div class=row><div class=col-8><h1>{title}</h1><div class=t>"
+        "{blocks}</div></div><div class=col-4>{aside}</div></div>": "<div class=p>{}</div>",
+        "<table><tr><td>{aside}<tr><td>{aside}<td><h2>{title}</h2>{blocks}</table>": "<p>{}",
+    }
+    pages, articles = [], []
+    for host, (layout, block) in enumerate(layouts.items()):
+        for n in range(12):
+            texts = [prose(10 * n + at, 20 + 30 * (at == n % 4)) for at in range(1 + n % 5)]
+            blocks = "".join(map(block.format, texts))
+            html = layout.format(title=n, aside=prose(-n, 6), blocks=blocks)
+            pages.append((f"http://{host}.test", html))
+            articles.append("\n\n".join([str(n), *texts]))
+    assert texts_of_pages(spark, pages) == articles
+
+
 def test_declared_furniture_goes_and_the_article_stays_whole(spark):
     long = prose(1, 100_000)
     cases = {
