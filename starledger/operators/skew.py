@@ -12,13 +12,13 @@ twice as many hot keys as partitions, and their list can be collected and broadc
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.frames import local_table
+from starledger.operators.frames import all_of, local_table
 
 # Fewer rows than this cost a task next to nothing, however small the other tasks are.
 HOT_ROWS = 200
@@ -39,23 +39,27 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def find_hot_keys(table: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The number of salts that each hot key needs, by the key's 64-bit hash."""
+def find_hot_keys(table: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """For each key, given by its columns: the salts that its hot values need, by their hash.
+
+    All keys are counted in one sample. The size of a Parquet table comes from its footers.
+    """
     threshold = max(HOT_ROWS, table.count() / (2 * shuffle_partitions(table.sparkSession)))
     share = min(1.0, SIGHTINGS / threshold)
-    sample = table.select(*keys).dropna().sample(share, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count()
-    return {
-        key_hash: math.ceil(SALTS_PER_HOT_SHARE * seen / (threshold * share))
-        for key_hash, seen in counts.where(F.col("count") >= threshold * share).collect()
-    }
+    hashes = (F.when(all_of(map(F.isnotnull, key)), F.xxhash64(*key)) for key in keys)
+    sample = table.sample(share, seed=0).select(F.posexplode(F.array(*hashes))).dropna()
+    hot = sample.groupBy(sample.columns).count().where(F.col("count") >= threshold * share)
+    found: list[dict[int, int]] = [{} for _ in keys]
+    for which, key_hash, seen in hot.collect():
+        found[which][key_hash] = math.ceil(SALTS_PER_HOT_SHARE * seen / (threshold * share))
+    return found
 
 
 class ManyToOne:
     """The link through ``key`` from a ``table``, whose rows differ in ``row_id``, to its parent.
 
     Both may be one column or several. Hot keys are counted when a join first needs them, unless
-    they are already ``known``.
+    a function is given to ``recall`` them.
     """
 
     def __init__(
@@ -63,18 +67,18 @@ class ManyToOne:
         table: DataFrame,
         key: str | Sequence[str],
         row_id: str | Sequence[str],
-        known: HotKeys | None = None,
+        recall: Callable[[], HotKeys] | None = None,
     ) -> None:
         self.table = table
         self.keys = [key] if isinstance(key, str) else list(key)
         self.row_id = [row_id] if isinstance(row_id, str) else list(row_id)
-        self._known = known
+        self._recall = recall
 
     @cached_property
     def hot_keys(self) -> HotKeys:
-        if self._known is not None:
-            return self._known
-        return {} if self.keys == self.row_id else find_hot_keys(self.table, self.keys)
+        if self.keys == self.row_id:
+            return {}
+        return self._recall() if self._recall else find_hot_keys(self.table, self.keys)[0]
 
     def join(self, rows: DataFrame, parents: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of any kind, of ``rows`` drawn from the table with ``parents``.

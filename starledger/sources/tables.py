@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
-from starledger.operators.skew import ManyToOne
+from starledger.operators.skew import HotKeys, ManyToOne, find_hot_keys
 from starledger.sources.schemas import OPERATIONAL_TABLES, TableSchema
 
 
@@ -24,7 +26,8 @@ class Sources:
     def __init__(self, spark: SparkSession, open_table: Callable[[TableSchema], DataFrame]) -> None:
         self.spark = spark
         self._open = cache(lambda table: conform(open_table(table), table))
-        self._link = cache(lambda child, parent: ManyToOne(self[child], parent.key, child.key))
+        self._hot_keys = cache(self._count_foreign_keys)
+        self._counting: dict[TableSchema, Lock] = defaultdict(Lock)
 
     @classmethod
     def from_folder(
@@ -59,8 +62,13 @@ class Sources:
         return self._open(table)
 
     def link(self, child: TableSchema, parent: TableSchema) -> ManyToOne:
-        """The join along a foreign key. Its hot keys are looked for once and then remembered."""
-        return self._link(child, parent)
+        """The join along a foreign key. A table's hot keys are counted once, and all together."""
+
+        def recall() -> HotKeys:
+            with self._counting[child]:
+                return self._hot_keys(child)[parent.key]
+
+        return ManyToOne(self[child], parent.key, child.key, recall)
 
     def replace(self, frames: Mapping[TableSchema, DataFrame]) -> Sources:
         """These sources with some tables swapped for other DataFrames."""
@@ -77,6 +85,10 @@ class Sources:
 
         return Sources(self.spark, open_table)
 
+    def _count_foreign_keys(self, child: TableSchema) -> dict[str, HotKeys]:
+        keys = [t.key for t in OPERATIONAL_TABLES if t.key in child.columns and t.key != child.key]
+        return dict(zip(keys, find_hot_keys(self[child], *([key] for key in keys)), strict=True))
+
 
 def conform(rows: DataFrame, table: TableSchema) -> DataFrame:
     """Exactly the columns of ``table``, in its order and types."""

@@ -184,7 +184,7 @@ class Warehouse(Star):
         hot_keys = dict(self.release.tables[table.name].notes.get(f"hot_{parent.key}s", ()))
         for row_id in (table.id, "order_id"):
             if row_id in rows.columns:
-                link = ManyToOne(self.table(table.name), parent.key, row_id, known=hot_keys)
+                link = ManyToOne(self.table(table.name), parent.key, row_id, recall=hot_keys.copy)
                 return link.join(rows, parents)
         return rows.join(parents, parent.key)
 

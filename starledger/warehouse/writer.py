@@ -73,9 +73,10 @@ class WarehouseWriter(Warehouse):
     def note_hot_keys(self, fact: RowTable) -> None:
         """Record a fact's busiest customers and products, so that no reader has to count them."""
         rows = self.table(fact.name)
-        for parent in () if is_small(rows) else fact.parents:
-            found = [list(pair) for pair in find_hot_keys(rows, [parent.key]).items()]
-            self.release.note(fact.name, **{f"hot_{parent.key}s": found})
+        if not is_small(rows):
+            found = find_hot_keys(rows, *([parent.key] for parent in fact.parents))
+            for parent, hot in zip(fact.parents, found, strict=True):
+                self.release.note(fact.name, **{f"hot_{parent.key}s": [*map(list, hot.items())]})
 
     def write_kpis(self, tables: Sequence[KpiTable], daily_values: DataFrame) -> None:
         """Replace KPI facts by the roll-ups of ``daily_values``."""
