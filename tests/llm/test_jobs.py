@@ -5,12 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from starledger.llm import expected, jobs
 from starledger.llm.piece_encoding import read_model
+from tests.llm.test_simhash import components_of_all_pairs, fingerprint_by_voting
 from tests.support import assert_matches_statement, duckdb_over, in_order, rows_of
 
 
@@ -37,6 +39,31 @@ def test_a_job_matches_its_sql(spark, samples, job, sql):
     assert_matches_statement(job(spark, samples), sql, samples)
 
 
+def test_urls_get_the_verdict_of_their_longest_rule(spark, samples):
+    urls = dict(selected(samples, "SELECT page_id, url FROM pages"))
+    rows = jobs.url_verdicts(spark, samples).collect()
+    assert len(rows) == len(urls)
+    for row in rows:
+        _, host, path, *_ = urlsplit(urls[row.page_id])
+        fitting = {
+            rule.host + rule.path: rule.verdict
+            for rule in jobs.URL_RULES
+            if host.endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        longest = max(fitting, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host, path, longest)
+        by_graph = "block" if row.distrust > max(0.5, row.trust) else "allow"
+        assert row.verdict == fitting.get(longest, by_graph)
+
+
+def test_near_copies_match_a_comparison_of_all_pairs(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    texts = selected(folder, "SELECT doc_id, text FROM documents")
+    components = components_of_all_pairs([fingerprint_by_voting(text) for _, text in texts])
+    in_hex = [(doc_id, f"{bits % 2**64:016x}", name) for doc_id, bits, name in components]
+    assert rows_of(jobs.near_copies(spark, folder)) == in_hex
+
+
 def test_every_source_of_the_mix_comes_within_a_document_of_its_target(spark, samples):
     sources = defaultdict(list)
     for row in jobs.source_mix(spark, samples).collect():
