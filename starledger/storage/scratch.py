@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -19,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Key = TypeVar("Key")
 
 _folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables in scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,6 +51,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folders[stored] = folder
+    _in_scope.get([]).append(stored)
     return stored
 
 
@@ -57,6 +61,21 @@ def discard(*tables: DataFrame) -> None:
         _folders.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Free the tables that a block has materialized, once it has succeeded.
+
+    The block gets the list of them, and removes from it any that must outlive it.
+    """
+    made: list[DataFrame] = []
+    outer = _in_scope.set(made)
+    try:
+        yield made
+    finally:
+        _in_scope.reset(outer)
+    discard(*(table for table in made if table in _folders))
+
+
 def materialize_each(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
     """``materialize`` several tables side by side."""
     if not frames:

@@ -17,7 +17,7 @@ from starledger.plans.source_star import SourceStar
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.tables import Sources
-from starledger.storage.scratch import materialize
+from starledger.storage.scratch import materialize, scratch_scope
 from starledger.warehouse.corrections import CORRECTION_TABLES, with_corrections
 from starledger.warehouse.reader import Warehouse
 from starledger.warehouse.scope import LoadScope
@@ -100,6 +100,7 @@ class WarehouseLoad:
             if self.run_id is not None:
                 self.draft.save(self.run_id, self.stages_done)
 
+    @scratch_scope()
     def publish(self) -> Warehouse:
         """Finish the remaining stages and publish all tables at once."""
         self.run_through(STAGES[-1])

@@ -39,13 +39,14 @@ from starledger.sources.schemas import TableSchema
 from starledger.sources.tables import Sources
 from starledger.storage.keyed_tables import clustered
 from starledger.storage.releases import FILE_COLUMN
-from starledger.storage.scratch import materialize, materialize_each
+from starledger.storage.scratch import materialize, materialize_each, scratch_scope
 from starledger.warehouse.corrections import record_exports, with_corrections
 from starledger.warehouse.impact import affected_rows
 from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.writer import WarehouseWriter
 
 
+@scratch_scope()
 def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Warehouse:
     """Add the days up to ``through``. Nothing happens if the calendar already reaches that far.
 
@@ -60,6 +61,7 @@ def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Wa
     return writer.publish()
 
 
+@scratch_scope()
 def load_exports(
     warehouse: Warehouse, sources: Sources, lines: DataFrame, through: date
 ) -> Warehouse:
@@ -82,6 +84,7 @@ def load_exports(
     return writer.publish()
 
 
+@scratch_scope()
 def merge_feeds(
     warehouse: Warehouse, sources: Sources, deliveries: Mapping[Feed, DataFrame]
 ) -> Warehouse:

@@ -5,7 +5,14 @@ import pytest
 
 from starledger.operators.frames import local_table
 from starledger.storage.releases import ConcurrentPublishError, Release, publish_table
-from starledger.storage.scratch import CHECKPOINT_SETTING, discard, materialize, scratch_folder
+from starledger.storage.scratch import (
+    CHECKPOINT_SETTING,
+    discard,
+    materialize,
+    materialize_each,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support import rows_of
 
 
@@ -74,6 +81,9 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_until_discarded(spark,
     (tmp_path / "unrelated").touch()
     stored = materialize(numbers(session, (1, 1)))
     assert all(tmp_path.name in file for file in stored.inputFiles())
+    with scratch_scope():
+        materialize_each({"one": stored, "other": stored})
+        assert len(list(tmp_path.iterdir())) == 4
     assert rows_of(stored) == [(1, 1)]
     discard(stored)
     assert [path.name for path in tmp_path.iterdir()] == ["unrelated"]

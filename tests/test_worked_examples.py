@@ -5,9 +5,11 @@ Its sold lines are: on 29 January, 2 kettles for 20 and a lamp for 18 to custome
 30 to customer 1. Customer 1 also returned a lamp for 20 that day.
 """
 
-from starledger import SemanticModel, SourceStar, create_views, merge_feeds
+import json
+
+from starledger import JobInputs, SemanticModel, SourceStar, create_views, merge_feeds
 from starledger.analytics import customers, history, sales, support
-from starledger.metrics.jobs import EXAMPLE_MODEL, describe_metrics
+from starledger.metrics.jobs import EXAMPLE_MODEL, custom_metrics, describe_metrics
 from starledger.plans.layout import FACT_TICKETS, TABLE_NAMES
 from starledger.sources.feeds import CUSTOMER_FEED, TICKET_FEED
 from starledger.sources.schemas import CUSTOMERS, METRIC_REQUESTS
@@ -143,6 +145,17 @@ def test_metrics_are_described_and_their_requests_counted(spark, tmp_path):
     ]
 
 
+def test_a_custom_metric_is_broken_down_by_all_its_dimensions(spark, warehouse, tmp_path):
+    metric = {"table": "dim_product", "aggregate": "count", "dimensions": ["brand", "category"]}
+    (tmp_path / "model.json").write_text(json.dumps({"metrics": {"range": metric}}))
+    inputs = JobInputs(warehouse_dir=warehouse.folder)
+    assert rows_of(custom_metrics(spark, inputs, tmp_path / "model.json")) == [
+        ("range", "acme / kitchen", 1),
+        ("range", "acme / lighting", 1),
+        ("range", "zenith / lighting", 1),
+    ]
+
+
 def test_the_guide_covers_every_table_and_its_queries_run(spark, warehouse):
     guide = sql_guide(warehouse)
     assert all(f"### {name}\n" in guide for name in (*TABLE_NAMES, "star_sales", "star_kpis"))
