@@ -20,7 +20,7 @@ from starledger.llm.mixing import apply_mix
 from starledger.llm.piece_encoding import encode_documents, read_model
 from starledger.llm.simhash import drop_near_copies
 from starledger.llm.toxicity import drop_toxic
-from starledger.storage.scratch import discard, materialize
+from starledger.storage.scratch import discard, materialize, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` table."""
+    """Apply all stages to the folder's ``documents`` table. Only the last result is kept."""
     docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as intermediates:
+            docs = materialize(stage(spark, docs, sf_dir))
+            intermediates.remove(docs)
         discard(*superseded)
         superseded = [docs]
     return docs
