@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from starledger.periods import GRAINS, Calendar, DateRange
 from starledger.plans.kpis import KPIS, additive_terms, as_fractions, fraction_value
 from starledger.plans.layout import ROW_TABLES, TOTAL_LABEL
 from starledger.plans.star import Star
+from starledger.session import side_by_side
 
 # Up to this many (question, day) pairs are broadcast. More meet the totals in a salted shuffle.
 MAX_BROADCAST_DAYS = 500_000
@@ -55,9 +57,10 @@ def question_values(star: Star, questions: DataFrame, model: SemanticModel) -> D
     """
     questions = _routed(star, questions)
     needs = _needs(questions)
-    parts = [local_table(star.spark, [], _SCHEMA)]
+    plans = [partial(local_table, star.spark, [], _SCHEMA)]
     if of_rollups := [need for need in needs if need.source == ROLLUP]:
-        parts.append(_from_rollups(star, questions.where(F.col("source") == ROLLUP), of_rollups))
+        asking = questions.where(F.col("source") == ROLLUP)
+        plans.append(partial(_from_rollups, star, asking, of_rollups))
     of_facts = [need for need in needs if need.source == FACTS]
     asking = questions.where(F.col("source") == FACTS)
     for table in ROW_TABLES.values():
@@ -65,8 +68,8 @@ def question_values(star: Star, questions: DataFrame, model: SemanticModel) -> D
         cuts = _cuts(of_table, model)
         for first in range(0, len(cuts), CUTS_PER_SCAN):
             totals = CutTotals(table, cuts[first : first + CUTS_PER_SCAN], model)
-            parts.append(_from_facts(star, asking, of_table, totals))
-    return union_all(parts)
+            plans.append(partial(_from_facts, star, asking, of_table, totals))
+    return union_all(side_by_side(star.spark, plans))
 
 
 def _routed(star: Star, questions: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ class CutTotals:
         return self._in_cut(lambda cut: bool(cut.metrics & metrics))
 
     def _in_cut(self, holds: Callable[[Cut], bool]) -> Column:
-        return F.col("cut").isin([at for at, cut in enumerate(self.cuts) if holds(cut)])
+        numbers = [str(at) for at, cut in enumerate(self.cuts) if holds(cut)]
+        return F.expr(f"cut IN ({', '.join(numbers)})" if numbers else "false")
 
 
 def _recurs_over_days(measure: Measure) -> bool:
