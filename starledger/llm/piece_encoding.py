@@ -25,7 +25,9 @@ from starledger.llm.piece_lattice import PieceLattice
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 32 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+# The lattice of a slice takes about a hundred times the memory of its new words.
+SLICE_BYTES = 512 << 10
 
 _SPACE_MARK = "▁"
 _WORD = re.compile("▁*[^▁]+|▁+")
@@ -80,7 +82,7 @@ def _codec_function(
         if "codec" not in held:
             held["codec"] = PieceCodec(held["model"])
         for batch in batches:
-            yield from (step(held["codec"], part) for part in slices(batch))
+            yield from (step(held["codec"], part) for part in slices(batch, SLICE_BYTES))
 
     return with_pieces
 
