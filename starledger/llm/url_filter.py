@@ -92,7 +92,7 @@ def host_reputation(
     Scores solve ``score = seed + damping * inflow``, where a host shares its score equally among
     its edges. That is personalised PageRank in units of one seed instead of probabilities, so a
     threshold means the same on a graph of any size. Each step passes on what the one before added,
-    until that is less than ``tolerance`` on every host.
+    until less than ``tolerance`` is on its way from any one seed, and to any one host.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive.")
@@ -100,7 +100,7 @@ def host_reputation(
     outgoing = ManyToOne(edges, _NODE, row_id="next")
     passed = F.col("score") * F.col("share") * damping
     waves = [materialize(sum_by(seeds.dropna(), _NODE, {"score": F.col("score").cast("double")}))]
-    while not waves[-1].where(F.col("score") >= tolerance).isEmpty():
+    while not _has_faded(waves[-1], damping ** (len(waves) - 1), tolerance):
         flow = outgoing.join(edges, waves[-1]).withColumn("host", F.col("next"))
         waves.append(materialize(sum_by(flow, _NODE, {"score": passed})))
 
@@ -113,6 +113,12 @@ def host_reputation(
     return reputation
 
 
+def _has_faded(wave: DataFrame, share_left: float, tolerance: float) -> bool:
+    """Small scores alone do not end a wave, since one host may gather thousands of them next."""
+    total, largest = wave.agg(F.sum("score"), F.max("score")).first()
+    return total is None or total < tolerance or max(share_left, largest) < tolerance
+
+
 def _longest_rule(rules: Sequence[Rule]) -> dict[str, Column]:
     """The ``rule`` that decides a ``host`` and ``path``, and its ``verdict``, or nulls."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))

@@ -78,6 +78,16 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(fine_grained, counts_e
     assert found == pytest.approx(np.stack([solved(linked, 5), solved(linked.T, 7)]), abs=1e-3)
 
 
+def test_distrust_that_a_link_farm_spreads_thinly_still_reaches_the_host_behind_it(spark):
+    farm = [f"farm{n}" for n in range(2000)]
+    pairs = [*(("owner", host) for host in farm), *((host, "spam") for host in farm)]
+    unlinked = [(f"quiet{n}", "allow", 1.0) for n in range(5000)]
+    seeds = local_table(spark, [("spam", "block", 1.0), *unlinked], SEEDS)
+    scores = host_reputation(local_table(spark, pairs, "a string, b string"), seeds)
+    owner = scores.where("host = 'owner'").collect()
+    assert [row.distrust for row in owner] == pytest.approx([0.85**2])
+
+
 def test_ties_block_and_every_row_is_judged(spark):
     rows = [(1, "http://a.test/", ""), (1, "http://a.test/", ""), (None, None, None)]
     pages = with_clashing_columns(local_table(spark, rows, PAGES))
