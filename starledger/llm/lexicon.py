@@ -35,11 +35,17 @@ LOOKALIKES = {
     "x": "хχ",
     "y": "уγ",
 }
+# Greek capitals that imitate another Latin letter than their own lower case does.
+CAPITAL_LOOKALIKES = {"Ζ": "Z", "Η": "H", "Μ": "M", "Ν": "N", "Υ": "Y"}
+# The generic combining marks. Those that compose with no letter are strokes and other decoration.
+COMBINING_MARKS = range(0x300, 0x370)
 STEM_MARK = "*"
 # Added to every text's length, so that one word alone is not the most toxic text possible.
 PADDING_WORDS = 25
 
 _STAND_INS = re.compile(r"[0-9@$][0-9@$]*")
+_LATIN_WORD = re.compile(r"\b[^\WA-Za-z]*+[A-Za-z]\w*")
+_AS_LATIN = str.maketrans(CAPITAL_LOOKALIKES)
 
 
 class Lexicon(NamedTuple):
@@ -66,7 +72,8 @@ class _Skeletons(dict):
 
     def __missing__(self, code: int) -> str | None:
         category = unicodedata.category(chr(code))
-        self[code] = None if category == "Cf" else chr(code) if category[0] in "LMN" else " "
+        invisible = category == "Cf" or code in COMBINING_MARKS
+        self[code] = None if invisible else chr(code) if category[0] in "LMN" else " "
         return self[code]
 
 
@@ -76,22 +83,31 @@ _SKELETONS = _Skeletons({ord(c): letter for letter, signs in LOOKALIKES.items()
 def fold(text: str) -> str:
     """The words of a text in a canonical lower-case spelling, each between single spaces.
 
-    Lookalikes become the letter that they imitate. Numbers, invisible characters and punctuation
-    go, as do a leading ``@`` and a trailing ``@`` or ``$``. Accents stay.
+    Lookalikes become the letter that they imitate. Numbers, invisible characters, decoration and
+    punctuation go, as do a leading ``@`` and a trailing ``@`` or ``$``. Accented letters stay.
     """
-    lowered = f" {unicodedata.normalize('NFKC', text).lower()} "
-    words = _STAND_INS.sub(_part_of_word, lowered).translate(_SKELETONS).split()
+    text = unicodedata.normalize("NFKC", text)
+    if any(capital in text for capital in CAPITAL_LOOKALIKES):
+        text = _LATIN_WORD.sub(lambda word: word[0].translate(_AS_LATIN), text)
+    words = _STAND_INS.sub(_part_of_word, f" {text.lower()} ").translate(_SKELETONS).split()
     return " ".join(["", *words, ""])
 
 
 def _part_of_word(run: re.Match) -> str:
-    follows_letter = run.string[run.start() - 1].isalpha()
-    precedes_letter = run.string[run.end()].isalpha()
+    follows_letter = _letter_comes_first(run.string, run.start() - 1, step=-1)
+    precedes_letter = _letter_comes_first(run.string, run.end(), step=1)
     if precedes_letter:
         return run[0] if follows_letter else run[0].lstrip("@")
     return run[0].rstrip("@$") if follows_letter else " "
 
 
+def _letter_comes_first(padded: str, at: int, step: int) -> bool:
+    """Whether the first visible character from ``at`` on, in one direction, is a letter."""
+    while _SKELETONS[ord(padded[at])] is None:
+        at += step
+    return padded[at].isalpha()
+
+
 class Matcher:
     """One Aho-Corasick automaton for a lexicon's terms and exceptions. It takes folded text."""
 

@@ -37,6 +37,20 @@ def test_terms_match_whole_folded_words_outside_exceptions(text, weights):
     assert [match.weight for match in sorted(Matcher(LEXICON).matches(fold(text)))] == weights
 
 
+@pytest.mark.parametrize(
+    "disguised, plain",
+    [
+        ("ΜΟRΟΝ TRASΗ ΖAΝΥ", "moron trash zany"),
+        ("İDİOT", "idiot"),
+        ("s\u0336l\u03360\u0336b\u0336", "slob"),
+        ("ΝΗΜΑ", "νημα"),
+        ("slo\u0301b", "slób"),
+    ],
+)
+def test_borrowed_capitals_and_decorations_fold_like_the_plain_word(disguised, plain):
+    assert fold(disguised) == fold(plain)
+
+
 def test_scores_are_normalised_by_length_and_cover_the_whole_text(spark):
     long = prose(1, 100_000)
     texts = ["you slob", f"{long} slob", long + " slob" * 50, None, ""]
