@@ -63,6 +63,8 @@ _TELLING_ATTRIBUTE = re.compile(r"\s(?:class|hidden|id|role|style)\b", re.IGNORE
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 def _token(text: str, context: int) -> int:
@@ -140,6 +142,10 @@ class Page:
             self._start_element(tag, names, named_furniture)
         else:
             hidden = hidden or named_furniture or tag in UNSEEN
+            is_link = tag == "a" and "href" in attributes.lower()
+            if not (hidden or is_link or self._n_open[tag]):
+                # Mere formatting is not tracked, so its end tag cannot cut a block in two.
+                return
         self._open.append((tag, self._unseen))
         self._n_open[tag] += 1
         self._unseen |= hidden
@@ -151,7 +157,8 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not self._unseen:
-            self._texts.append(text := unescape(raw))
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._texts.append(text)
             if self._n_open["a"] and self._element.tag not in HEADINGS:
                 self._linked += len(text.strip())
 

@@ -80,6 +80,16 @@ def test_declared_furniture_goes_and_the_article_stays_whole(spark):
     assert texts_of_pages(spark, [(None, html) for html in cases]) == list(cases.values())
 
 
+def test_sloppy_markup_is_read_as_a_browser_shows_it(spark):
+    cases = {
+        "<font><p>one</font> block</p>": "one block",
+        "<a name=top><h1>Title</h1><div>This is no link.</div>": "Title\n\nThis is no link.",
+        "<p>seen <span hidden><span>not</span> at all</span> again": "seen again",
+        f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+    }
+    assert texts_of_pages(spark, [(None, html) for html in cases]) == list(cases.values())
+
+
 def test_an_article_that_a_host_repeats_is_not_taken_for_its_template(spark):
     article = "<article><h1>Same</h1><p>text"
     pages = [("http://a.test", f"<nav>{n % 4}</nav>{article}") for n in range(8)]
