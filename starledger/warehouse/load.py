@@ -126,17 +126,23 @@ class WarehouseLoad:
         return [partial(self._load_rows, each) for each in self.scope.row_tables if each in tables]
 
     def _kpi_actions(self) -> Iterator[Action]:
+        yield self._load_kpis
+
+        # Only later readers need the hot keys, so the KPIs do not wait for them.
+        for table in self.scope.row_tables:
+            if table.is_fact:
+                yield partial(self.writer.note_hot_keys, table)
+
+    def _load_kpis(self) -> None:
         per_table = (partial(self._daily_values, table) for table in self.scope.terms)
         if values := side_by_side(self.draft.spark, per_table):
-            yield partial(self.writer.write_kpis, self.scope.kpi_tables, union_all(values))
+            self.writer.write_kpis(self.scope.kpi_tables, union_all(values))
 
     def _load_rows(self, table: RowTable) -> None:
         numbering = self._numbering(table)
         rows = numbering.apply(self.writer.loadable(table, self.sources), table.key)
         self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
         self.draft.note(table.name, last_key=numbering.count)
-        if table.is_fact:
-            self.writer.note_hot_keys(table)
 
     def _count_ids(self, table: RowTable) -> IdNumbering:
         return IdNumbering(self.unstored.select(table, table.id))
