@@ -18,9 +18,10 @@ from starledger import (
     merge_feeds,
     run_metric_query,
 )
+from starledger.analytics.customers import linked_groups
 from starledger.plans.layout import FACT_SALES
 from starledger.sources.feeds import ORDER_FEED
-from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TICKETS
 from starledger.streaming.lines import SalesLines
 from starledger.streaming.totals import DailySales
 from tests.small_shop import WEEK, delivery
@@ -102,6 +103,20 @@ def test_streamed_lines_of_a_hot_product_are_spread_evenly(fine_grained, shops,
     assert len(job.result().inputFiles()) <= 40
 
 
+def test_accounts_linked_to_one_busy_account_are_spread_evenly(fine_grained, shops):
+    fine_grained.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    # A third of the accounts ask about the order of account 0, and the others form pairs.
+    values = {"ticket_id": "id", "customer_id": "id"}
+    values["order_id"] = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id + 1 END"
+    tickets = fine_grained.range(39_999).selectExpr(
+        *(f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in TICKETS.columns.items())
+    )
+    groups = linked_groups(Sources.from_folder(fine_grained, shops[0]).replace({TICKETS: tickets}))
+    tasks = groups.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 39_999 and max(sizes) < 3 * median(sizes)
+
+
 def test_views_and_queries_on_a_warehouse_start_no_job(fine_grained, warehouse):
     with measured(fine_grained) as cost:
         opened = Warehouse.open(fine_grained, warehouse.folder)
