@@ -1,7 +1,8 @@
 """Finding every piece of a vocabulary in a text with a suffix array, and the best path over them.
 
-Every occurrence of a piece is an edge from its start to its end. Relaxed in order of position, for
-all words of the text at once, the edges settle the last piece of every prefix of a word:
+Every occurrence of a piece is an edge from its start to its end. The positions that no edge spans
+cut the text into independent runs, which stay short even in scripts without spaces. Relaxed in
+order of position, for all runs at once, the edges settle the last piece of every prefix of a run:
 
 * under a unigram model, that of the highest total score (Viterbi);
 * under a BPE model, the only one that merging would leave apart from the piece before it. A
@@ -76,15 +77,19 @@ class PieceLattice:
         """The ends and ids of the pieces of words, each followed in ``text`` by one separator."""
         symbols = self._symbols[code_points(text)]
         symbols[word_ends] = 0
-        word_starts = np.r_[0, word_ends[:-1] + 1]
-        in_word = np.arange(len(text)) - np.repeat(word_starts, word_ends + 1 - word_starts)
+        in_word = np.ones(len(text), bool)
+        in_word[word_ends] = False
+        edges = self._edges(symbols, in_word)
+        cuts = _unspanned(edges, len(text))
         last = np.full(len(text), self._unknown)
-        self._relax(self._edges_by_position(symbols, in_word), last)
+        self._relax(_by_position(edges, cuts), last)
 
-        on_path, ends = np.zeros(len(text), bool), word_ends
-        while len(ends := ends[in_word[ends] > 0]):
+        on_path = cuts & np.r_[False, in_word[:-1]]
+        ends = np.flatnonzero(on_path)
+        while len(ends):
+            starts = ends - self._lengths[last[ends]]
+            ends = starts[~cuts[starts]]
             on_path[ends] = True
-            ends = ends - self._lengths[last[ends]]
         return np.flatnonzero(on_path), last[on_path].astype(np.int32)
 
     def occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +102,12 @@ class PieceLattice:
         ranks = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
         return suffixes[ranks], np.repeat(self._ids, counts)
 
-    def _edges_by_position(self, symbols: np.ndarray, in_word: np.ndarray) -> Iterator[Edges]:
-        """The starts, ends and ids of the edges that end 1, 2, ... characters into their word."""
+    def _edges(self, symbols: np.ndarray, in_word: np.ndarray) -> Edges:
+        """The starts, ends and ids of all occurrences, and of every unknown character."""
         starts, pieces = self.occurrences(symbols)
-        unknown = np.flatnonzero((symbols[:-1] == 0) & (in_word[1:] > 0)).astype(np.int32)
+        unknown = np.flatnonzero((symbols == 0) & in_word).astype(np.int32)
         starts, pieces = np.r_[starts, unknown], np.r_[pieces, np.full_like(unknown, self._unknown)]
-        ends = starts + self._lengths[pieces]
-        positions = in_word.astype(np.min_scalar_type(in_word.max()))[ends]
-        order = np.argsort(positions, kind="stable")
-        for first, after in pairwise(np.cumsum(np.bincount(positions))):
-            edges = order[first:after]
-            yield starts[edges], ends[edges], pieces[edges]
+        return starts, starts + self._lengths[pieces], pieces
 
     def _relax_by_scores(self, steps: Iterable[Edges], last: np.ndarray) -> None:
         scores, best = np.zeros(len(self._lengths)), np.zeros(len(last))
@@ -164,6 +164,30 @@ class PieceLattice:
         return [*steps, (parts[0], parts[0], -math.inf)]
 
 
+def _unspanned(edges: Edges, n_positions: int) -> np.ndarray:
+    """Per position, whether no edge starts before it and ends after it."""
+    starts, ends, _ = edges
+    reach = np.zeros(n_positions, np.int32)
+    np.maximum.at(reach[1:], starts, ends)
+    return np.maximum.accumulate(reach) <= np.arange(n_positions)
+
+
+def _by_position(edges: Edges, cuts: np.ndarray) -> Iterator[Edges]:
+    """The edges that end 1, 2, ... characters into their run.
+
+    Those that begin a run start at 0 instead, where no edge ends, so runs never see each other.
+    """
+    starts, ends, pieces = edges
+    places = np.arange(len(cuts), dtype=np.int32)
+    origins = np.where(cuts, 0, places)
+    positions = ends - np.maximum.accumulate(np.where(cuts, places, 0))[starts]
+    positions = positions.astype(np.min_scalar_type(positions.max()))
+    order = np.argsort(positions, kind="stable")
+    for first, after in pairwise(np.cumsum(np.bincount(positions))):
+        chosen = order[first:after]
+        yield origins[starts[chosen]], ends[chosen], pieces[chosen]
+
+
 def _comparable(rows: np.ndarray) -> np.ndarray:
     """Rows of symbols as byte strings that sort like the rows."""
     return rows.astype(">u2").view(f"S{2 * rows.shape[1]}").ravel()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from starledger.llm import piece_lattice
 from starledger.llm.piece_encoding import (
     PieceCodec,
     decode_documents,
@@ -53,6 +55,22 @@ def test_ids_and_decoded_texts_equal_the_librarys(codec, library, texts):
     assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_long_texts_without_spaces_are_relaxed_in_few_steps(codec, library, monkeypatch):
+    # Random Chinese characters, and random bytes as Base64.
+    draw = random.Random(1)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x5000)) for _ in range(100_000))
+    texts = [chinese, base64.b64encode(draw.randbytes(75_000)).decode()]
+    by_position, steps = piece_lattice._by_position, []
+
+    def recorded(*lattice):
+        steps.extend(by_position(*lattice))
+        return steps
+
+    monkeypatch.setattr(piece_lattice, "_by_position", recorded)
+    assert codec.encode(texts).to_pylist() == library.encode(texts)
+    assert 0 < len(steps) < 100
+
+
 def test_a_unigram_model_takes_the_path_of_the_highest_score(model):
     # The same pieces with made-up scores that add up exactly, and without the byte fallback.
     proto, draw = sentencepiece_model_pb2.ModelProto.FromString(model), random.Random(2)
