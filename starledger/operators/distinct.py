@@ -19,14 +19,15 @@ def id_word(id_column: str) -> Column:
     return F.shiftright(F.col(id_column).cast("long"), 6)
 
 
-def _id_bit(id_column: str) -> Column:
+def id_bit(id_column: str) -> Column:
+    """The bit that stands for an id in its word."""
     return F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
 
 
 def word_and_bit(rows: DataFrame, member: str) -> tuple[Column, Column]:
     """Where a member is marked. One that is not an integer takes a word of its own."""
     if isinstance(rows.schema[member].dataType, IntegralType):
-        return id_word(member), _id_bit(member)
+        return id_word(member), id_bit(member)
     return F.col(member), F.when(F.col(member).isNotNull(), 1)
 
 
@@ -52,6 +53,6 @@ def count_distinct(
 def words_with_repeats(rows: DataFrame, by: Sequence[str], id_column: str) -> DataFrame:
     """``by`` and ``word`` of the words in which some id occurs more than once."""
     words = rows.groupBy(*by, id_word(id_column).alias("word")).agg(
-        (F.count(id_column) > F.bit_count(F.bit_or(_id_bit(id_column)))).alias("repeats")
+        (F.count(id_column) > F.bit_count(F.bit_or(id_bit(id_column)))).alias("repeats")
     )
     return words.where("repeats").drop("repeats")

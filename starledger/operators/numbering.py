@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
-from starledger.operators.skew import shuffle_partitions
+from starledger.operators.in_place import TASK, join_in_place
+from starledger.operators.skew import shuffle_partitions, tasks_for
 from starledger.storage.scratch import materialize
 
 BLOCK_BITS = 16
@@ -37,20 +38,30 @@ class IdNumbering:
         self._offsets, self.count = _rows_before(sizes, block_bits)
         self._block_rows = 2**block_bits
 
-    def apply(self, rows: DataFrame, alias: str, after: int = 0) -> DataFrame:
+    def apply(
+        self,
+        rows: DataFrame,
+        alias: str,
+        after: int = 0,
+        parents: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
         """Put a column that counts from ``after + 1`` before rows that have exactly these ids.
 
+        Given ``parents`` by their key, it is the inner join with them that has these ids and is
+        numbered. The join shares the numbering's one shuffle of the rows.
+
         Each partition gets one range of ids, and so, where ids grow with time, one stretch of time.
         """
-        n_tasks = min(shuffle_partitions(rows.sparkSession), 2 * self.count // self._block_rows + 1)
+        spark = rows.sparkSession
+        n_tasks = min(shuffle_partitions(spark), 2 * self.count // self._block_rows + 1)
+        n_tasks = max(n_tasks, tasks_for(spark, self.count))
         task = F.expr(f"int(_before div {self.count // n_tasks + 1})")
-        in_block = F.row_number().over(Window.partitionBy("_task", "_block").orderBy(self._id))
+        placed = rows.select("*", self._block).join(self._offsets, "_block").withColumn(TASK, task)
+        in_block = F.row_number().over(Window.partitionBy("_block", TASK).orderBy(self._id))
         return (
-            rows.select("*", self._block)
-            .join(self._offsets, "_block")
-            .withColumn("_task", task)
-            .repartitionById(n_tasks, "_task")
-            .select((F.col("_before") + in_block + after).alias(alias), *rows.columns)
+            join_in_place(placed, n_tasks, parents or {})
+            .select((F.col("_before") + in_block + after).alias(alias), "*")
+            .drop("_block", "_before", TASK)
         )
 
 

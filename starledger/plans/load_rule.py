@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.id_sets import IdSet
+from starledger.operators.skew import ManyToOne
 from starledger.periods import DateRange
 from starledger.plans.layout import (
     DIM_CUSTOMER,
@@ -21,19 +23,14 @@ from starledger.plans.layout import (
     LOOKUPS,
     RowTable,
 )
-from starledger.sources.schemas import (
-    CUSTOMERS,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    TICKETS,
-    TableSchema,
-)
+from starledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSchema
 from starledger.sources.tables import Sources
 
 _VIEW_NAMES = {"status": "customer_status", **{name: by.label for name, by in LOOKUPS.items()}}
 
+Parent = Callable[[RowTable], DataFrame]
+Join = Callable[[ManyToOne, DataFrame, DataFrame], DataFrame]
+
 
 def dated_rows(sources: Sources, source: TableSchema, days: DateRange) -> DataFrame:
     """The source rows dated in ``days``, under the star's column names and with ``full_date``."""
@@ -42,36 +39,76 @@ def dated_rows(sources: Sources, source: TableSchema, days: DateRange) -> DataFr
 
 
 def loaded_rows(
-    table: RowTable, sources: Sources, days: DateRange, parent: Callable[[RowTable], DataFrame]
+    table: RowTable,
+    sources: Sources,
+    days: DateRange,
+    parent: Parent,
+    join: Join = ManyToOne.join,
+    orders_last: bool = False,
 ) -> DataFrame:
     """The rows of ``table`` that load, given the customers and products that ``parent`` supplies.
 
     Orders meet their customers before they meet their lines, so the largest table is shuffled
     twice at most. Every join salts its hot keys: a guest account, a best seller, a giant order.
+    Lines meet their products last, unless ``orders_last`` is set.
     """
-    if not table.is_fact:
-        return dated_rows(sources, table.source, days)
+    rows = _candidates(table, sources, days)
+    partners = _partners(table, sources, days, parent, join)
+    for source in reversed(partners) if orders_last else partners:
+        rows = _never_broadcast(rows) if source is ORDERS else rows
+        rows = join(sources.link(table.source, source), rows, partners[source])
+    return rows
+
+
+def loaded_ids(table: RowTable, sources: Sources, days: DateRange) -> DataFrame:
+    """The ids of the rows that load. For these it is enough to know which partners exist."""
+
+    def among(link: ManyToOne, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        return IdSet(partners.select(*link.keys)).join(rows, "inner", link)
+
+    def parent(dimension: RowTable) -> DataFrame:
+        return dated_rows(sources, dimension.source, days)
+
+    return loaded_rows(table, sources, days, parent, among).select(table.id)
 
-    customers = parent(DIM_CUSTOMER).drop("full_date")
-    if table is FACT_TICKETS:
-        return sources.link(TICKETS, CUSTOMERS).join(dated_rows(sources, TICKETS, days), customers)
-    if table is FACT_PAYMENTS:
-        orders = sources[ORDERS].select("order_id", "customer_id")
-        orders = sources.link(ORDERS, CUSTOMERS).join(orders, customers)
-        return _with_orders(sources, PAYMENTS, dated_rows(sources, PAYMENTS, days), orders)
 
-    lines = ordered_lines(sources, days, customers)
-    return sources.link(ORDER_ITEMS, PRODUCTS).join(lines, parent(DIM_PRODUCT).drop("full_date"))
+def unjoined_rows(
+    table: RowTable, sources: Sources, days: DateRange, parent: Parent
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Source rows, and by key the tables whose inner join with them gives ``loaded_rows``."""
+    partners = _partners(table, sources, days, parent, ManyToOne.join)
+    return _candidates(table, sources, days), {each.key: rows for each, rows in partners.items()}
 
 
 def ordered_lines(sources: Sources, days: DateRange, customers: DataFrame) -> DataFrame:
     """The lines that load if their product does, with their order and customer."""
     orders = sources.link(ORDERS, CUSTOMERS).join(dated_rows(sources, ORDERS, days), customers)
-    return _with_orders(sources, ORDER_ITEMS, sources[ORDER_ITEMS], orders)
+    return sources.link(ORDER_ITEMS, ORDERS).join(_never_broadcast(sources[ORDER_ITEMS]), orders)
 
 
-def _with_orders(
-    sources: Sources, child: TableSchema, rows: DataFrame, orders: DataFrame
-) -> DataFrame:
-    """Both sides grow with the business, so neither is broadcast, however small its files."""
-    return sources.link(child, ORDERS).join(rows.hint("merge"), orders)
+def _candidates(table: RowTable, sources: Sources, days: DateRange) -> DataFrame:
+    source = table.source
+    return dated_rows(sources, source, days) if source.date_column else sources[source]
+
+
+def _partners(
+    table: RowTable, sources: Sources, days: DateRange, parent: Parent, join: Join
+) -> dict[TableSchema, DataFrame]:
+    """The tables in each of which a row must find a partner to load."""
+    if not table.is_fact:
+        return {}
+
+    customers, buyer = parent(DIM_CUSTOMER).drop("full_date"), (ORDERS, CUSTOMERS)
+    if table is FACT_TICKETS:
+        return {CUSTOMERS: customers}
+    if table is FACT_PAYMENTS:
+        orders = sources[ORDERS].select("order_id", "customer_id")
+        return {ORDERS: join(sources.link(*buyer), orders, customers)}
+
+    orders = join(sources.link(*buyer), dated_rows(sources, ORDERS, days), customers)
+    return {ORDERS: orders, PRODUCTS: parent(DIM_PRODUCT).drop("full_date")}
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Both sides of a join with orders grow with the business, however small their files."""
+    return rows.hint("merge")

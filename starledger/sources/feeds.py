@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.id_sets import IdSet
 from starledger.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, TICKETS, TableSchema
 
 ENVELOPE = {"change_id": "bigint", "changed_at": "timestamp", "received_at": "timestamp"}
@@ -81,7 +82,7 @@ class Feed(TableSchema):
 
     def overlay(self, current: DataFrame, winners: DataFrame) -> DataFrame:
         """The operational table after ``winners`` have replaced or added their rows."""
-        untouched = current.join(winners, self.target.key, "left_anti")
+        untouched = IdSet(winners.select(self.target.key)).join(current, "left_anti")
         return untouched.unionByName(winners.select(*self.target.columns))
 
 

@@ -197,7 +197,8 @@ class Draft(Release):
         write = f"write=v{self.version}_{uuid4().hex}"
         path = f"{self.folder}/{name}/{write}"
         writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet(path, partitionBy=partition_by)
+        # Partitioned tables are the facts, which take up most of the space.
+        writer.parquet(path, partitionBy=partition_by, compression="zstd" if partition_by else None)
         written = [write]
         if partition_by:
             partitions = files.matches(self.spark, f"{path}/{partition_by}=*")

@@ -13,6 +13,7 @@ from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import KPIS, Kpi
 from starledger.plans.layout import ENTITY_DIMENSIONS, TABLE_NAMES, TRANSACTION_FACTS, RowTable
+from starledger.plans.load_rule import loaded_ids
 from starledger.plans.source_star import SourceStar
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
@@ -140,12 +141,13 @@ class WarehouseLoad:
 
     def _load_rows(self, table: RowTable) -> None:
         numbering = self._numbering(table)
-        rows = numbering.apply(self.writer.loadable(table, self.sources), table.key)
+        candidates, partners = self.writer.loadable(table, self.sources)
+        rows = numbering.apply(candidates, table.key, parents=partners)
         self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
         self.draft.note(table.name, last_key=numbering.count)
 
     def _count_ids(self, table: RowTable) -> IdNumbering:
-        return IdNumbering(self.unstored.select(table, table.id))
+        return IdNumbering(loaded_ids(table, self.sources, self.writer.calendar.span))
 
     def _aggregate_days(self, table: RowTable) -> DataFrame:
         star = self.writer if table in self.scope.row_tables else self.unstored

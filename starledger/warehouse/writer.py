@@ -14,7 +14,7 @@ from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import Kpi, roll_up
 from starledger.plans.layout import DIM_DATE, DIM_KPI, MONTH_PARTITION, KpiTable, Lookup, RowTable
-from starledger.plans.load_rule import loaded_rows
+from starledger.plans.load_rule import unjoined_rows
 from starledger.session import side_by_side
 from starledger.sources.tables import Sources
 from starledger.storage.releases import Draft
@@ -54,9 +54,9 @@ class WarehouseWriter(Warehouse):
         side_by_side(self.spark, (partial(write, lookup) for lookup in written))
         return written
 
-    def loadable(self, table: RowTable, sources: Sources) -> DataFrame:
-        """The source rows that load, given this draft's calendar, customers and products."""
-        return loaded_rows(
+    def loadable(self, table: RowTable, sources: Sources) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """Source rows and the partners they need, given this draft's calendar and dimensions."""
+        return unjoined_rows(
             table, sources, self.calendar.span, lambda parent: self.table(parent.name)
         )
 

@@ -31,7 +31,7 @@ ONE_ORDER = "1@1:77,77,2025-02-02,completed,completed,completed"
 
 @contextmanager
 def measured(spark):
-    """Gives the ``stages`` that ran within the block, and the rows they ``read`` and ``wrote``."""
+    """Gives the block's ``stages``, and the rows they ``read``, ``wrote`` and ``shuffled``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def newest_first():
@@ -41,7 +41,8 @@ def measured(spark):
         while stages.hasNext():
             yield stages.next()
 
-    cost, last = SimpleNamespace(stages=0, read=0, wrote=0), next(newest_first()).stageId()
+    cost = SimpleNamespace(stages=0, read=0, wrote=0, shuffled=0)
+    last = next(newest_first()).stageId()
     yield cost
     for stage in newest_first():
         if stage.stageId() <= last:
@@ -49,6 +50,7 @@ def measured(spark):
         cost.stages += 1
         cost.read += stage.inputRecords()
         cost.wrote += stage.outputRecords()
+        cost.shuffled += stage.shuffleWriteRecords()
 
 
 @pytest.fixture(scope="module")
