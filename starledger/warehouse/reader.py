@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import among_keys, date_from_key, key_of
 from starledger.operators.frames import count_rows, local_table, tagged, union_all
+from starledger.operators.id_sets import IdSet
+from starledger.operators.in_place import TASK, join_in_place
 from starledger.operators.key_ranges import near
-from starledger.operators.skew import ManyToOne
+from starledger.operators.skew import ManyToOne, is_small, tasks_for
 from starledger.periods import Calendar, DateRange
 from starledger.plans.keyed import MEMBER_SCHEMA
 from starledger.plans.kpis import KPIS, Kpi, daily_totals
@@ -103,6 +105,8 @@ class Warehouse(Star):
             rows = rows.where(F.col(table.date_key).between(first, last))
             if table.is_fact:
                 rows = rows.where(F.col(MONTH_PARTITION).between(first // 100, last // 100))
+        elif len(table.parents) > 1:
+            rows = self._with_large_parents(table, rows, columns)
         return self.label(table, rows, columns)
 
     def rows_in_months(self, table: RowTable, months: Collection[int]) -> DataFrame:
@@ -176,6 +180,22 @@ class Warehouse(Star):
             F.col("kpi_value").alias("value"),
         )
 
+    def _with_large_parents(
+        self, table: RowTable, rows: DataFrame, columns: Sequence[str]
+    ) -> DataFrame:
+        """Where each parent would cost a shuffle of the whole fact, join them all in one."""
+        last_key = self.release.tables[table.name].notes.get("last_key", 0)
+        if not (n_tasks := tasks_for(self.spark, last_key)):
+            return rows
+        parents = {}
+        for parent in table.parents:
+            wanted = [name for name in columns if name != parent.key == self.stand_in(table, name)]
+            parents[parent.key] = self.select(parent, parent.key, *wanted)
+            if not wanted or is_small(parents[parent.key]):
+                return rows
+        task = F.expr(f"int({table.key} div {last_key // n_tasks + 1})")
+        return join_in_place(rows.withColumn(TASK, task), n_tasks, parents, lazy=True)
+
     def _join_parent(
         self, table: RowTable, rows: DataFrame, parent: RowTable, columns: Sequence[str]
     ) -> DataFrame:
