@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import any_of, union_all
+from starledger.operators.id_sets import IdSet
 from starledger.operators.key_ranges import covering, near
-from starledger.operators.skew import ManyToOne
+from starledger.operators.skew import ManyToOne, tasks_for_tables
 from starledger.session import side_by_side
 from starledger.sources.schemas import (
     CUSTOMERS,
@@ -56,7 +57,7 @@ def affected_rows(sources: Sources, changed_ids: Frames, tables: Sequence[TableS
     if naming_orders and changed_ids.keys() & {PRODUCTS, ORDER_ITEMS, PAYMENTS}:
         order_ids = union_all(rows.select(ORDERS.key) for rows in naming_orders)
         orders = near(sources[ORDERS], order_ids, ORDERS.key)
-        affected[ORDERS] = materialize(orders.join(order_ids.distinct(), ORDERS.key, "left_semi"))
+        affected[ORDERS] = materialize(IdSet(order_ids.distinct()).join(orders, "left_semi"))
     return affected
 
 
@@ -67,14 +68,15 @@ def _reached(
     causes_of = {table: [c for c in CAUSES[table] if c in changed_ids] for table in tables}
     needed = list({cause for causes in causes_of.values() for cause in causes})
     ranges = side_by_side(sources.spark, (partial(covering, changed_ids[c], c.key) for c in needed))
-    reached = {}
+    id_sets, reached = {cause: IdSet(changed_ids[cause]) for cause in needed}, {}
     for table, causes in causes_of.items():
         if not causes:
             continue
         rows = candidates = sources[table].where(any_of(ranges[needed.index(c)] for c in causes))
+        size = partial(tasks_for_tables, candidates)
         for cause in causes:
-            marked_ids = changed_ids[cause].withColumn(f"_{cause.name}", F.lit(True))
-            rows = ManyToOne(candidates, cause.key, table.key).join(rows, marked_ids, "left")
+            link = ManyToOne(candidates, cause.key, table.key, size=size)
+            rows = id_sets[cause].join(rows, "left", link, mark=f"_{cause.name}")
         marked = any_of(F.col(f"_{cause.name}") for cause in causes)
         reached[table] = rows.where(marked).select(*table.columns)
     return materialize_each(reached)

@@ -117,7 +117,7 @@ class Warehouse(Star):
     def rows_with_ids(self, table: RowTable, ids: DataFrame) -> DataFrame:
         """The stored rows whose source id is in ``ids``, each with the ``file`` that holds it."""
         rows = near(self.release.read_with_files(table.name), ids, table.id)
-        return rows.join(ids, table.id, "left_semi")
+        return IdSet(ids.select(table.id)).join(rows, "left_semi")
 
     def stand_in(self, table: RowTable, column: str) -> str:
         if column in table.columns or column == "full_date":
