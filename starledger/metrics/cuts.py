@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.money import or_zero
 from starledger.metrics.model import SemanticModel
-from starledger.operators.distinct import word_and_bit
+from starledger.operators.distinct import first_sighting, word_and_bit
 from starledger.operators.frames import first_case, local_table, mapped, sum_by
 from starledger.periods import DateRange
-from starledger.plans.layout import FACT_SALES, RowTable
+from starledger.plans.layout import FACT_SALES, ORDER_COLUMNS, RowTable
 from starledger.plans.measures import Measure
 from starledger.plans.star import Star
 
@@ -77,7 +77,8 @@ class CutTotals:
         ]
         by = ["cut", F.col("stretch").alias("full_date"), *labels]
         if "member" not in rows.columns:
-            return rows.groupBy(*by).agg(*sums, F.lit(0).alias("members"))
+            members = F.sum("sighted") if "sighted" in rows.columns else F.lit(0)
+            return rows.groupBy(*by).agg(*sums, members.alias("members"))
 
         # Members that belong to one day are counted now. The others must travel on as bits.
         word, bit = word_and_bit(rows, "member")
@@ -116,11 +117,16 @@ class CutTotals:
         measured = (column for measure in self.measures.values() for column in measure.columns)
         columns = ["full_date", *self.model.labels(self.slots), *measured]
         cut_days = local_table(star.spark, days, "cut int, full_date date, stretch date")
-        rows = star.select(self.table, *columns, days=span).join(F.broadcast(cut_days), "full_date")
+        rows = star.select(self.table, *columns, days=span)
+        counted = {n: m.distinct_column for n, m in self.measures.items() if m.distinct_column}
+        of_orders = self.table is FACT_SALES and set(counted.values()) == {"order_id"}
+        if gathered := of_orders and span == star.calendar.span and star.gathers_orders():
+            rows, sighted = self._with_first_lines(rows)
         filters = ((self._serves({name}), m.qualifies) for name, m in self.measures.items())
-        rows = rows.where(first_case(filters))
+        rows = rows.join(F.broadcast(cut_days), "full_date").where(first_case(filters))
 
-        counted = {n: m.distinct_column for n, m in self.measures.items() if m.distinct_column}
+        if gathered:
+            return rows.withColumn("sighted", sighted)
         if not counted:
             return rows
         kinds = {rows.schema[column].dataType for column in counted.values()}
@@ -128,6 +134,19 @@ class CutTotals:
         members = ((self._serves({name}), F.col(c).cast(kind)) for name, c in counted.items())
         return rows.withColumn("member", first_case(members))
 
+    def _with_first_lines(self, lines: DataFrame) -> tuple[DataFrame, Column]:
+        """Flagged lines, and what is 1 on one line of each order in each group of their cut."""
+        names: dict[tuple[str, ...], str] = {}
+        cases = []
+        for at, cut in enumerate(self.cuts):
+            measure = self.measures[min(cut.metrics)]
+            if measure.distinct_column:
+                used = {*self.model.labels(cut.dimensions), *dict(measure.filters)}
+                name = names.setdefault(tuple(sorted(used - ORDER_COLUMNS)), f"first_{at}")
+                cases.append((F.col("cut") == at, F.col(name)))
+        flags = {name: first_sighting("order_id", *varying) for varying, name in names.items()}
+        return lines.withColumns(flags), first_case(cases)
+
     def _serves(self, metrics: set[str]) -> Column:
         return self._in_cut(lambda cut: bool(cut.metrics & metrics))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -50,6 +50,14 @@ def count_distinct(
     )
 
 
+def first_sighting(member: str, *by: str) -> Column:
+    """1 on one row of each ``member`` and group ``by``, else 0, so a sum counts distinct members.
+
+    For rows that are partitioned by ``member`` already, where this takes no shuffle at all.
+    """
+    return (F.row_number().over(Window.partitionBy(member, *by).orderBy(member)) == 1).cast("int")
+
+
 def words_with_repeats(rows: DataFrame, by: Sequence[str], id_column: str) -> DataFrame:
     """``by`` and ``word`` of the words in which some id occurs more than once."""
     words = rows.groupBy(*by, id_word(id_column).alias("word")).agg(

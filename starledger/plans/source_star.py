@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import date_parts
 from starledger.functions.money import line_revenue
 from starledger.operators.frames import union_all, within_range_of
+from starledger.operators.id_sets import IdSet
 from starledger.operators.skew import is_small
 from starledger.periods import DEFAULT_CALENDAR, Calendar, DateRange
 from starledger.plans.kpis import Kpi, daily_totals, roll_up, terms_by_table
@@ -51,11 +53,14 @@ class SourceStar(Star):
     def select(self, table: RowTable, *columns: str, days: DateRange | None = None) -> DataFrame:
         whole = days in (None, self.calendar.span)
         star = self if whole else self._narrowed(table, days)
+        parent = partial(star._pruned, columns)
         if _NAMED_PRODUCT in columns and _PRODUCT_COLUMNS.isdisjoint(columns):
-            customers = star._loaded(DIM_CUSTOMER).drop("full_date")
+            customers = parent(DIM_CUSTOMER).drop("full_date")
             rows = ordered_lines(star.sources, self.calendar.span, customers)
         else:
-            rows = star._loaded(table)
+            by_order = whole and table is FACT_SALES and "order_id" in columns
+            last = by_order and self.gathers_orders() and not is_small(parent(DIM_PRODUCT))
+            rows = loaded_rows(table, star.sources, self.calendar.span, parent, orders_last=last)
         if not whole:
             rows = rows.where(days.holds("full_date"))
         if table is FACT_SALES:
@@ -63,6 +68,9 @@ class SourceStar(Star):
             rows = rows.withColumns(line_revenue() | date_parts("full_date") | named)
         return rows.select(*dict.fromkeys(columns))
 
+    def gathers_orders(self) -> bool:
+        return self.sources.link(ORDER_ITEMS, ORDERS).gathers_keys
+
     def stand_in(self, table: RowTable, column: str) -> str:
         """Products that are too many to broadcast are joined to totals, and not to lines."""
         of_product = table is FACT_SALES and column in _PRODUCT_COLUMNS
@@ -102,8 +110,8 @@ class SourceStar(Star):
     def product_lines(self) -> DataFrame:
         """Lines that have a loaded product, with their revenue, whatever their order is."""
         link = self.sources.link(ORDER_ITEMS, PRODUCTS)
-        lines = link.join(self.sources[ORDER_ITEMS], self._loaded(DIM_PRODUCT), "left_semi")
-        return lines.withColumns(line_revenue())
+        products = IdSet(self._loaded(DIM_PRODUCT).select(DIM_PRODUCT.id))
+        return products.join(link.table, "left_semi", link).withColumns(line_revenue())
 
     def sold_orders(self, *columns: str) -> DataFrame:
         # Lines are added up per order before the shuffle that brings them to their order.
@@ -114,6 +122,11 @@ class SourceStar(Star):
     def _loaded(self, table: RowTable) -> DataFrame:
         return loaded_rows(table, self.sources, self.calendar.span, self._loaded)
 
+    def _pruned(self, columns: Sequence[str], dimension: RowTable) -> DataFrame:
+        """Only the id and ``columns``, whose size tells whether Spark will broadcast them."""
+        rows = self._loaded(dimension)
+        return rows.select(*(name for name in rows.columns if name in (dimension.id, *columns)))
+
     def _narrowed(self, table: RowTable, days: DateRange) -> SourceStar:
         """Carry a time window over to the side of the order join that has no date to filter on."""
         if not table.through_order or is_small(self.sources[table.source]):

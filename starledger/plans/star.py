@@ -74,6 +74,10 @@ class Star(ABC):
         lines = self.select(FACT_SALES, *columns, "order_status", days=days)
         return lines.where(F.col("order_status") == COMPLETED).select(*columns)
 
+    def gathers_orders(self) -> bool:
+        """Whether all days' lines, selected with ``order_id``, come partitioned by that column."""
+        return False
+
     def sold_orders(self, *columns: str) -> DataFrame:
         """``order_id``, some order or customer columns, ``line_count`` and ``net_revenue``.
 
