@@ -78,14 +78,16 @@ def extended_members(lookups: Sequence[Lookup], stored: DataFrame, labels: DataF
     )
 
 
-def stored_rows(table: RowTable, rows: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Loaded ``rows`` as the columns of ``table``, with the surrogate key if they have one."""
+def stored_rows(
+    table: RowTable, rows: DataFrame, read: Callable[[str], DataFrame], *more: str
+) -> DataFrame:
+    """Loaded ``rows`` as the columns of ``table`` and ``more``. The surrogate key may be absent."""
     for lookup in table.lookups:
         if lookup.key not in rows.columns:
             rows = rows.join(read(lookup.table), lookup.label)
     derived = line_revenue() if table is FACT_SALES else {}
     rows = rows.withColumns({table.date_key: date_key("full_date"), **derived})
-    return rows.select(*(table.columns if table.key in rows.columns else table.columns[1:]))
+    return rows.select(*(table.columns if table.key in rows.columns else table.columns[1:]), *more)
 
 
 def stored_kpis(

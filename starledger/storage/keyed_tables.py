@@ -9,9 +9,13 @@ from starledger.operators.key_ranges import near
 from starledger.storage.releases import FILE_COLUMN, Draft
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` in sorted ranges of equal size, so that a stored key lies on a single page."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+def clustered(rows: DataFrame, *columns: str, n_tasks: int = 0) -> DataFrame:
+    """``rows`` in sorted ranges of equal size, so that a stored key lies on a single page.
+
+    Without ``n_tasks``, Spark chooses the number of ranges.
+    """
+    ranges = (n_tasks, *columns) if n_tasks else columns
+    return rows.repartitionByRange(*ranges).sortWithinPartitions(*columns)
 
 
 def swap_rows(draft: Draft, name: str, leaving: DataFrame, entering: DataFrame) -> None:

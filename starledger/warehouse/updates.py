@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import among_keys, date_key
 from starledger.functions.money import or_zero
 from starledger.operators.frames import each_dimension, union_all
+from starledger.operators.id_sets import IdSet
+from starledger.operators.in_place import TASK, join_in_place
 from starledger.operators.key_ranges import near
 from starledger.operators.numbering import IdNumbering
+from starledger.operators.skew import is_small, tasks_for, tasks_for_tables
 from starledger.periods import DateRange
 from starledger.plans import keyed
 from starledger.plans.kpis import Kpi, terms_by_table
@@ -30,7 +33,7 @@ from starledger.plans.layout import (
     TRANSACTION_FACTS,
     RowTable,
 )
-from starledger.plans.load_rule import loaded_rows
+from starledger.plans.load_rule import loaded_rows, unjoined_rows
 from starledger.quality.constraints import require_valid
 from starledger.session import side_by_side
 from starledger.sources.feeds import Feed
@@ -45,6 +48,9 @@ from starledger.warehouse.impact import affected_rows
 from starledger.warehouse.reader import NotLoadedError, Warehouse
 from starledger.warehouse.writer import WarehouseWriter
 
+# Ids that differ only in this many low bits are compared by the same task.
+_RUN_BITS = 12
+
 
 @scratch_scope()
 def extend_calendar(warehouse: Warehouse, sources: Sources, through: date) -> Warehouse:
@@ -182,22 +188,23 @@ def _reload_rows(writer: WarehouseWriter, table: RowTable, scope: Sources) -> se
     entering = changes.where(F.col("new").isNotNull()).select(table.key, "new.*")
     unkeyed = entering.where(F.isnull(table.key)).drop(table.key)
     days = (F.collect_set(f"{side}.{table.date_key}") for side in ("old", "new"))
-    summary = changes.agg(*days, F.collect_set(FILE_COLUMN))
-    (old_days, new_days, files), numbering = side_by_side(
+    summary = changes.agg(*days, F.collect_set(FILE_COLUMN), F.count("*"))
+    (old_days, new_days, files, n_changes), numbering = side_by_side(
         writer.spark, [summary.first, partial(IdNumbering, unkeyed.select(table.id))]
     )
     if old_days or new_days:
         last_key = _last_key(writer, table)
-        rows = union_all(
-            [
-                entering.dropna(subset=table.key),
-                numbering.apply(unkeyed, table.key, after=last_key),
-                writer.release.read_files(table.name, files)
-                .join(changes, table.id, "left_anti")
-                .select(*table.columns),
-            ]
-        )
-        writer.append_rows(table, clustered(rows, table.id), replacing=files)
+        numbered = numbering.apply(unkeyed, table.key, after=last_key)
+        rows = entering.dropna(subset=table.key).unionByName(numbered)
+        held = writer.release.read_files(table.name, files).select(*table.columns)
+        staying = IdSet(changes.select(table.id)).join(held, "left_anti")
+        sort = partial(clustered, n_tasks=tasks_for(writer.spark, n_changes))
+        if is_small(held):
+            rows = sort(rows.unionByName(staying), table.id)
+        else:
+            # These rows are clustered already, so they go from file to file without a shuffle.
+            rows = sort(rows, table.id).unionByName(staying)
+        writer.append_rows(table, rows, replacing=files)
         writer.release.note(table.name, last_key=last_key + numbering.count)
     return {*old_days, *new_days}
 
@@ -223,12 +230,20 @@ def _record_changes(writer: WarehouseWriter, table: RowTable, scope: Sources) ->
 
     content = F.struct(*table.columns[1:])
     old = writer.rows_with_ids(table, scope[table.source].select(table.id))
-    loaded = loaded_rows(table, scope, writer.calendar.span, named_parents)
-    new = keyed.stored_rows(table, loaded, writer.table)
-    pairs = old.select(table.id, table.key, FILE_COLUMN, content.alias("old")).join(
-        new.select(table.id, content.alias("new")), table.id, "full"
+    if n_tasks := tasks_for_tables(scope[table.source]):
+        # Many rows are joined and compared in the same task, so each side is shuffled once.
+        task, place = F.pmod(F.hash(F.shiftright(table.id, _RUN_BITS)), F.lit(n_tasks)), [TASK]
+        rows, partners = unjoined_rows(table, scope, writer.calendar.span, named_parents)
+        loaded = join_in_place(rows.withColumn(TASK, task), n_tasks, partners)
+        old = old.withColumn(TASK, task).repartitionById(n_tasks, TASK)
+    else:
+        loaded, place = loaded_rows(table, scope, writer.calendar.span, named_parents), []
+    new, on = keyed.stored_rows(table, loaded, writer.table, *place), [table.id, *place]
+    pairs = old.select(*on, table.key, FILE_COLUMN, content.alias("old")).join(
+        new.select(*on, content.alias("new")), on, "full"
     )
-    writer.release.replace(table.changes_table, pairs.where(~F.col("old").eqNullSafe(F.col("new"))))
+    differing = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    writer.release.replace(table.changes_table, differing.drop(TASK))
     return writer.release.read(table.changes_table)
 
 
