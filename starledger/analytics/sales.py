@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_literal
 from starledger.functions.money import EXACT, change_between, or_zero, reported
-from starledger.operators.distinct import count_distinct
-from starledger.operators.frames import each_dimension
+from starledger.operators.distinct import count_distinct, first_sighting
+from starledger.operators.frames import each_dimension, sum_by
 from starledger.operators.numbering import number_rows
 from starledger.periods import DateRange
-from starledger.plans.layout import FACT_SALES, LABEL_COLUMNS
+from starledger.plans.layout import FACT_SALES, LABEL_COLUMNS, ORDER_COLUMNS
 from starledger.plans.measures import COMPLETED, RETURNED
 from starledger.plans.star import Star
 
@@ -81,6 +81,41 @@ def category_discounts(star: Star) -> DataFrame:
     )
 
 
+def _totals_per_cut(
+    star: Star,
+    lines: DataFrame,
+    by: Sequence[str],
+    cuts: Sequence[Sequence[str | Column]],
+    sums: Mapping[str, str],
+) -> DataFrame:
+    """``sums`` and ``completed_orders`` per group ``by``, with each line counted in every cut.
+
+    A cut gives a column's name or a literal for each name in ``by``. Where the lines of an order
+    lie together, it is counted there and then, and only totals are shuffled.
+    """
+    fields = [
+        [(F.col(v) if isinstance(v, str) else v).alias(n) for v, n in zip(cut, by, strict=True)]
+        for cut in cuts
+    ]
+
+    def spread(rows: DataFrame, last_fields: Sequence[str]) -> DataFrame:
+        structs = (
+            F.struct(*cut, F.col(last).alias("_order"))
+            for cut, last in zip(fields, last_fields, strict=True)
+        )
+        return rows.select(F.inline(F.array(*structs)), *sums.values())
+
+    if not star.gathers_orders():
+        rows = spread(lines, ["order_id"] * len(cuts))
+        return count_distinct(rows, by, "_order", "completed_orders", sums)
+
+    of_order = {*ORDER_COLUMNS, "month_start"}
+    varying = [[v for v in cut if isinstance(v, str) and v not in of_order] for cut in cuts]
+    flags = [("_".join(["_first", *v]), first_sighting("order_id", *v)) for v in varying]
+    rows = spread(lines.withColumns(dict(flags)), [name for name, _ in flags])
+    return sum_by(rows, by, {"completed_orders": "_order", **sums})
+
+
 def breakdowns(star: Star, dimensions: Sequence[str] = (*SLICE_DIMENSIONS, "product")) -> DataFrame:
     """The four sales metrics per ``dimension`` and ``label``, from one pass over the lines."""
     labels = {dimension: LABEL_COLUMNS[dimension] for dimension in dimensions}
@@ -90,8 +125,8 @@ def breakdowns(star: Star, dimensions: Sequence[str] = (*SLICE_DIMENSIONS, "prod
         "items_sold": "quantity",
     }
     lines = star.sold_lines(*labels.values(), "order_id", *sums.values())
-    spread = lines.select(each_dimension(labels), "order_id", *sums.values())
-    totals = count_distinct(spread, ["dimension", "label"], "order_id", "completed_orders", sums)
+    cuts = [(F.lit(dimension), label) for dimension, label in labels.items()]
+    totals = _totals_per_cut(star, lines, ["dimension", "label"], cuts, sums)
     return totals.select(
         "dimension", "label", *(reported(name).alias(name) for name in (*sums, "completed_orders"))
     )
