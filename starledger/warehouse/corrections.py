@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starledger.operators.frames import tagged, union_all
+from starledger.operators.id_sets import IdSet
 from starledger.operators.key_ranges import near
 from starledger.session import side_by_side
 from starledger.sources.exports import QUARANTINE, sort_exports
@@ -31,7 +32,7 @@ def with_corrections(sources: Sources, release: Release) -> Sources:
     """The sources with the exported rows that they lack, and then with the merged feed versions."""
     completed = {
         table: sources[table].unionByName(
-            release.read(name).select(*table.columns).join(sources[table], table.key, "left_anti")
+            _absent_from(sources[table], release.read(name).select(*table.columns), table.key)
         )
         for table, name in DELIVERED.items()
         if name in release
@@ -45,6 +46,12 @@ def with_corrections(sources: Sources, release: Release) -> Sources:
     return sources.replace(merged) if merged else sources
 
 
+def _absent_from(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key a far larger ``table`` lacks. Its other keys are not shuffled."""
+    present = IdSet(rows.select(key)).join(table.select(key), "left_semi")
+    return rows.join(present, key, "left_anti")
+
+
 def record_exports(
     draft: Draft, sources: Sources, lines: DataFrame
 ) -> dict[TableSchema, DataFrame]:
@@ -57,7 +64,7 @@ def record_exports(
 
     def add_new_rows(table: TableSchema) -> DataFrame | None:
         held = near(known[table], exported[table.name], table.key)
-        new = materialize(exported[table.name].join(held, table.key, "left_anti"))
+        new = materialize(_absent_from(held, exported[table.name], table.key))
         if new.isEmpty():
             return None
         draft.append(DELIVERED[table], new)
