@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,19 @@ def covering(keys: DataFrame, column: str) -> Column:
     _, lows, highs = zip(*sorted(found), strict=True)
     gaps = sorted(((lows[at] - highs[at - 1], at) for at in range(1, len(lows))), reverse=True)
     cuts = sorted(at for width, at in gaps[: MAX_RANGES - 1] if width > MIN_GAP)
-    ranges = zip([0, *cuts], [*cuts, len(lows)], strict=True)
-    return F.expr(
-        " OR ".join(f"{column} >= {lows[a]}L AND {column} <= {highs[b - 1]}L" for a, b in ranges)
-    )
+    span = f"{column} >= {lows[0]}L AND {column} <= {highs[-1]}L"
+    return F.expr(_without_gaps(span, column, [(highs[at - 1], lows[at]) for at in cuts]))
+
+
+def _without_gaps(bound: str, column: str, gaps: Sequence[tuple[int, int]]) -> str:
+    """The condition ``bound`` less some sorted gaps, nested so that a row is tested against few."""
+    if not gaps:
+        return bound
+    middle = len(gaps) // 2
+    below, above = gaps[middle]
+    lower = _without_gaps(f"{column} <= {below}L", column, gaps[:middle])
+    upper = _without_gaps(f"{column} >= {above}L", column, gaps[middle + 1 :])
+    return f"{bound} AND ({lower} OR {upper})"
 
 
 def near(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
