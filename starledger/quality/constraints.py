@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.distinct import count_distinct, id_word, words_with_repeats
 from starledger.operators.frames import any_of, first_reason, tagged, union_all
+from starledger.operators.id_sets import IdSet
 from starledger.periods import Calendar
 from starledger.plans.keyed import source_labels
 from starledger.plans.layout import LOOKUPS, SLICE_LOOKUPS, TOTAL_LABEL
@@ -103,10 +104,11 @@ def repeated_keys(sources: Sources, tables: Sequence[TableSchema]) -> DataFrame:
 
 def source_orphans(sources: Sources) -> DataFrame:
     """``table_name, row_id, column_name, missing_id`` of every broken, non-null foreign key."""
+    known = {parent: IdSet(sources[parent].select(parent.key)) for _, parent in FOREIGN_KEYS}
 
     def orphans(child: TableSchema, parent: TableSchema) -> DataFrame:
-        rows, known = sources[child].dropna(subset=parent.key), sources[parent].select(parent.key)
-        dangling = sources.link(child, parent).join(rows, known, "left_anti")
+        rows = sources[child].dropna(subset=parent.key)
+        dangling = known[parent].join(rows, "left_anti", sources.link(child, parent))
         return dangling.select(
             F.lit(child.name).alias("table_name"),
             F.col(child.key).alias("row_id"),
