@@ -166,12 +166,11 @@ def monthly_cube(star: Star) -> DataFrame:
     lines = star.sold_lines(
         "full_date", *per_order, "category_name", "order_id", "net_revenue", "quantity"
     )
-    both_ways = lines.select("*", order_month()).withColumn(
-        "category_name", F.explode(F.array("category_name", F.lit(None)))
-    )
+    dated = lines.select("*", order_month())
+    both_ways = [("month_start", each, *per_order) for each in ("category_name", F.lit(None))]
     always = ["month_start", "category_name"]
     sums = {"net_revenue": "net_revenue", "items_sold": "quantity"}
-    cells = count_distinct(both_ways, always + per_order, "order_id", "completed_orders", sums)
+    cells = _totals_per_cut(star, dated, always + per_order, both_ways, sums)
 
     subsets = [[*always, *subset] for size in range(4) for subset in combinations(per_order, size)]
     figures = [*sums, "completed_orders"]
