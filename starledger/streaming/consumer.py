@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.frames import tagged
+from starledger.operators.id_sets import IdSet
 from starledger.operators.key_ranges import near
-from starledger.operators.skew import ManyToOne
+from starledger.operators.skew import ManyToOne, tasks_for_tables
 from starledger.session import side_by_side
 from starledger.sources.feeds import Feed
 from starledger.sources.merge import quarantine
@@ -49,6 +50,10 @@ class Consumer(ABC):
         """Rows that stand still, to be stored once in order of their first column, by name."""
         return {}
 
+    def reference_tasks(self) -> int:
+        """How many tasks sort each reference table, or 0 to leave that to Spark."""
+        return 0
+
     @abstractmethod
     def seed(self, draft: Draft) -> None:
         """Write the other tables as they are before the first delivery."""
@@ -84,7 +89,8 @@ class Consumer(ABC):
         joined = rows
         named = (partial(near, table, rows, table.columns[0]) for table in tables)
         for table in side_by_side(self.spark, named):
-            joined = ManyToOne(rows, table.columns[0], row_id).join(joined, table)
+            size = partial(tasks_for_tables, rows, table)
+            joined = ManyToOne(rows, table.columns[0], row_id, size=size).join(joined, table)
         return joined
 
     def _seeded(self) -> Release:
@@ -92,9 +98,10 @@ class Consumer(ABC):
         if release.version > 0:
             return release
         draft, tables = release.draft(), self.reference_tables().items()
+        sort = partial(clustered, n_tasks=self.reference_tasks())
         side_by_side(
             self.spark,
-            (partial(draft.replace, name, clustered(t, t.columns[0])) for name, t in tables),
+            (partial(draft.replace, name, sort(t, t.columns[0])) for name, t in tables),
         )
         self.seed(draft)
         return draft.publish()
@@ -139,6 +146,9 @@ class FeedConsumer(Consumer):
         key = self.feed.target.key
         return {"initial": self.initial.select(key, *(c for c in self.initial.columns if c != key))}
 
+    def reference_tasks(self) -> int:
+        return tasks_for_tables(self.initial)
+
     def seed(self, draft: Draft) -> None:
         self.update(draft, draft.read("initial"))
 
@@ -156,7 +166,7 @@ class FeedConsumer(Consumer):
         held = draft.read("initial")
         if log in draft:
             held = held.unionByName(draft.read(log).where(F.col("sign") == 1))
-        rivals = near(held, incoming, key).join(incoming.select(key).distinct(), key, "left_semi")
+        rivals = IdSet(incoming.select(key).distinct()).join(near(held, incoming, key), "left_semi")
         signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
         changes = (
             self.feed.replacements(rivals, incoming)

@@ -7,13 +7,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.money import CENTS, or_zero, reported, rounded_ratio
+from starledger.functions.money import CENTS, line_revenue, or_zero, reported, rounded_ratio
 from starledger.operators.frames import local_table
 from starledger.plans.layout import DIM_CUSTOMER
 from starledger.plans.measures import COMPLETED, OPEN, PAID, REFUNDED
 from starledger.plans.source_star import SourceStar
 from starledger.sources.feeds import ORDER_FEED, PAYMENT_FEED, TICKET_FEED
-from starledger.sources.schemas import ORDERS, PAYMENTS, TICKETS
+from starledger.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, TICKETS
 from starledger.storage.releases import Draft
 from starledger.streaming.consumer import FeedConsumer
 
@@ -62,8 +62,12 @@ class DailySales(RunningTotals):
         self.star = star
 
     def reference_tables(self) -> dict[str, DataFrame]:
+        lines, link = self.star.product_lines(), self.star.sources.link(ORDER_ITEMS, ORDERS)
+        if link.gathers_keys:
+            # Orders have few lines, so sums ahead of the shuffle would fill memory and save little.
+            lines = lines.repartition(link.n_tasks, "order_id").withColumns(line_revenue())
         # Lines are added up once, so that no delivery has to read them.
-        totals = self.star.product_lines().groupBy("order_id").agg(
+        totals = lines.groupBy("order_id").agg(
             F.sum("gross_revenue").alias("gross_revenue"),
             F.sum("net_revenue").alias("net_revenue"),
             F.sum("quantity").alias("items_sold"),
