@@ -43,6 +43,12 @@ class IdSet:
         pages = F.broadcast(self._pages.select("_page", "_words").withColumns(marks))
         return rows.join(pages, self._is_marked(), how).drop("_page", "_words")
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join with these ids, drop the ``rows`` that it would, if a bitmap can tell."""
+        if is_small(rows) or not self._serves("left_semi"):
+            return rows
+        return self.join(rows, "left_semi")
+
     def _is_marked(self) -> Column:
         bit = F.get("_words", self._slot).bitwiseAND(id_bit(self._key))
         return (self._page == F.col("_page")) & (bit != 0)

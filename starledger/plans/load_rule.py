@@ -19,6 +19,7 @@ from starledger.plans.layout import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_PAYMENTS,
+    FACT_SALES,
     FACT_TICKETS,
     LOOKUPS,
     RowTable,
@@ -73,11 +74,24 @@ def loaded_ids(table: RowTable, sources: Sources, days: DateRange) -> DataFrame:
 
 
 def unjoined_rows(
-    table: RowTable, sources: Sources, days: DateRange, parent: Parent
+    table: RowTable, sources: Sources, days: DateRange, parent: Parent, sift: bool = False
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Source rows, and by key the tables whose inner join with them gives ``loaded_rows``."""
-    partners = _partners(table, sources, days, parent, ManyToOne.join)
-    return _candidates(table, sources, days), {each.key: rows for each, rows in partners.items()}
+    """Source rows, and by key the tables whose inner join with them gives ``loaded_rows``.
+
+    No date of their own restricts the lines, or the orders of payments. With ``sift``, those that
+    ``days`` have no use for are dropped as they are read, at the price of a few more scans.
+    """
+    rows = _candidates(table, sources, days)
+    if sift and table is FACT_SALES:
+        rows = IdSet(dated_rows(sources, ORDERS, days).select(ORDERS.key)).sift(rows)
+
+    def with_buyers(link: ManyToOne, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        if sift and table is FACT_PAYMENTS:
+            orders = IdSet(rows.select(ORDERS.key)).sift(orders)
+        return link.join(orders, customers)
+
+    partners = _partners(table, sources, days, parent, with_buyers)
+    return rows, {source.key: partner for source, partner in partners.items()}
 
 
 def ordered_lines(sources: Sources, days: DateRange, customers: DataFrame) -> DataFrame:

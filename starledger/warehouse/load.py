@@ -141,7 +141,8 @@ class WarehouseLoad:
 
     def _load_rows(self, table: RowTable) -> None:
         numbering = self._numbering(table)
-        candidates, partners = self.writer.loadable(table, self.sources)
+        few_load = table.through_order and 2 * numbering.count < self.sources[table.source].count()
+        candidates, partners = self.writer.loadable(table, self.sources, sift=few_load)
         rows = numbering.apply(candidates, table.key, parents=partners)
         self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
         self.draft.note(table.name, last_key=numbering.count)

@@ -54,10 +54,12 @@ class WarehouseWriter(Warehouse):
         side_by_side(self.spark, (partial(write, lookup) for lookup in written))
         return written
 
-    def loadable(self, table: RowTable, sources: Sources) -> tuple[DataFrame, dict[str, DataFrame]]:
+    def loadable(
+        self, table: RowTable, sources: Sources, sift: bool = False
+    ) -> tuple[DataFrame, dict[str, DataFrame]]:
         """Source rows and the partners they need, given this draft's calendar and dimensions."""
         return unjoined_rows(
-            table, sources, self.calendar.span, lambda parent: self.table(parent.name)
+            table, sources, self.calendar.span, lambda parent: self.table(parent.name), sift
         )
 
     def replace_rows(self, table: RowTable, rows: DataFrame) -> None:
