@@ -25,8 +25,6 @@ class IdSet:
     def __init__(self, ids: DataFrame) -> None:
         self._ids = ids
         (self._key,) = ids.columns
-        self._page = F.shiftright(id_word(self._key), _WORD_BITS)
-        self._slot = id_word(self._key).bitwiseAND(2**_WORD_BITS - 1).cast("int")
 
     def join(
         self, rows: DataFrame, how: str, link: ManyToOne | None = None, mark: str | None = None
@@ -41,7 +39,7 @@ class IdSet:
             ids = self._ids.withColumns(marks)
             return link.join(rows, ids, how) if link else rows.join(ids, self._key, how)
         pages = F.broadcast(self._pages.select("_page", "_words").withColumns(marks))
-        return rows.join(pages, self._is_marked(), how).drop("_page", "_words")
+        return rows.join(pages, _is_marked(self._key), how).drop("_page", "_words")
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """Ahead of a join with these ids, drop the ``rows`` that it would, if a bitmap can tell."""
@@ -49,10 +47,6 @@ class IdSet:
             return rows
         return self.join(rows, "left_semi")
 
-    def _is_marked(self) -> Column:
-        bit = F.get("_words", self._slot).bitwiseAND(id_bit(self._key))
-        return (self._page == F.col("_page")) & (bit != 0)
-
     def _serves(self, how: str) -> bool:
         """A bitmap cannot repeat a row for a repeated id, as inner and outer joins do."""
         only_filters = how in ("left_semi", "left_anti")
@@ -60,13 +54,40 @@ class IdSet:
 
     @cached_property
     def _pages(self) -> DataFrame:
-        bit, slots = id_bit(self._key), range(2**_WORD_BITS)
-        words = F.array(*(F.bit_or(F.when(self._slot == at, bit).otherwise(0)) for at in slots))
-        pages = self._ids.dropna().groupBy(self._page.alias("_page"))
-        return pages.agg(words.alias("_words"), F.count("*").alias("_rows"))
+        page, slot = _page_and_slot(id_word(self._key))
+        pages = self._ids.dropna().groupBy(page.alias("_page"))
+        return pages.agg(_page_words(slot, id_bit(self._key)), F.count("*").alias("_rows"))
 
     @cached_property
     def _census(self) -> Row:
         bits = F.aggregate("_words", F.lit(0), lambda total, word: total + F.bit_count(word))
         repeats = F.bool_or(F.col("_rows") > bits)
         return self._pages.agg(F.count("*").alias("pages"), repeats.alias("repeats")).first()
+
+
+def paged_join(rows: DataFrame, key: str, words: DataFrame) -> DataFrame | None:
+    """Join ``rows``, unshuffled, with each set that holds their ``key``; None if too many pages.
+
+    ``words`` has the ``_word`` and ``_bits`` of several sets, which its other columns tell apart.
+    """
+    page, slot = _page_and_slot(F.col("_word"))
+    pages = words.groupBy(*words.drop("_word", "_bits").columns, page.alias("_page")).agg(
+        _page_words(slot, F.col("_bits"))
+    )
+    if words.count() > MAX_PAGES << _WORD_BITS or pages.count() > MAX_PAGES:
+        return None
+    return rows.join(F.broadcast(pages), _is_marked(key)).drop("_page", "_words")
+
+
+def _page_and_slot(word: Column) -> tuple[Column, Column]:
+    return F.shiftright(word, _WORD_BITS), word.bitwiseAND(2**_WORD_BITS - 1).cast("int")
+
+
+def _page_words(slot: Column, bits: Column) -> Column:
+    words = (F.bit_or(F.when(slot == at, bits).otherwise(0)) for at in range(2**_WORD_BITS))
+    return F.array(*words).alias("_words")
+
+
+def _is_marked(key: str) -> Column:
+    page, slot = _page_and_slot(id_word(key))
+    return (page == F.col("_page")) & (F.get("_words", slot).bitwiseAND(id_bit(key)) != 0)

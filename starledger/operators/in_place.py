@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.distinct import id_bit, id_word
+from starledger.operators.id_sets import paged_join
 from starledger.operators.skew import is_small
 from starledger.storage.scratch import materialize
 
@@ -24,8 +25,8 @@ def join_in_place(
 ) -> DataFrame:
     """The inner join of ``rows`` with ``parents``, by integer key, partitioned by their ``TASK``.
 
-    The keys that each task names are stored first, so that Spark can broadcast them while they
-    are few. A ``lazy`` join does without that, and starts no job.
+    The keys that each task names are stored first, so that they can be broadcast while they are
+    few or fit in bitmaps. A ``lazy`` join does without that, and starts no job.
     """
     joined = rows.repartitionById(n_tasks, TASK)
     for key, parent in parents.items():
@@ -42,6 +43,8 @@ def _copies(rows: DataFrame, n_tasks: int, parent: DataFrame, key: str, lazy: bo
     named = rows.groupBy(TASK, word).agg(F.bit_or(id_bit(key)).alias("_bits"))
     named, parent = named if lazy else materialize(named), parent.select("*", word)
     if lazy or not is_small(named):
+        if not lazy and (copies := paged_join(parent, key, named)) is not None:
+            return copies.drop("_word")
         named, parent = named.repartition(n_tasks, "_word"), parent.repartition(n_tasks, "_word")
         named = named.hint("merge")
     is_named = F.col("_bits").bitwiseAND(id_bit(key)) != 0
