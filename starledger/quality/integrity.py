@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.distinct import count_distinct
 from starledger.operators.frames import local_table, sum_by, tagged, union_all
-from starledger.plans.layout import DIM_DATE, DIM_KPI
+from starledger.operators.id_sets import IdSet
+from starledger.operators.skew import ManyToOne, is_small
+from starledger.plans.layout import DIM_DATE, DIM_KPI, RowTable
 from starledger.warehouse.reader import Warehouse
 
 _CHECK = ["table_name", "column_name", "rule"]
@@ -50,8 +54,14 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
     ]
     schema = "table_name string, column_name string, rule string, row_count long, violations long"
     parts = [local_table(warehouse.spark, checks, schema), _repeats(_values(warehouse, unique))]
-    if any(foreign.values()):
-        known = _values(warehouse, {name: [key] for key, name in owners.items()})
+    members = cache(lambda parent: IdSet(warehouse.table(parent.name).select(parent.key)))
+    for fact in warehouse.held_row_tables:
+        if fact.is_fact and not is_small(warehouse.table(fact.name)):
+            for parent in fact.parents:
+                foreign[fact.name].remove(parent.key)
+                parts.append(_dangling(warehouse, fact, parent.key, members(parent)))
+    if targets := {_target(column) for columns in foreign.values() for column in columns}:
+        known = _values(warehouse, {name: [key] for key, name in owners.items() if key in targets})
         parts.append(_unresolved(_values(warehouse, foreign), known.distinct()))
     return sum_by(union_all(parts), _CHECK, {"row_count": "row_count", "violations": "violations"})
 
@@ -77,6 +87,16 @@ def _repeats(values: DataFrame) -> DataFrame:
     return counts.select(*_CHECK, "row_count", surplus.alias("violations"))
 
 
+def _dangling(warehouse: Warehouse, fact: RowTable, key: str, members: IdSet) -> DataFrame:
+    """Customers and products are too many to count first, so each row is tested as it is read."""
+    rows = warehouse.table(fact.name)
+    lost = members.join(rows, "left_anti", ManyToOne(rows, key, fact.id))
+    counts = rows.agg(F.count("*").alias("row_count")).crossJoin(
+        lost.agg(F.count("*").alias("violations"))
+    )
+    return tagged(counts, table_name=fact.name, column_name=key, rule="resolves")
+
+
 def _unresolved(values: DataFrame, known: DataFrame) -> DataFrame:
     """Each value is counted first and looked up once, however many rows carry it."""
     column = F.col("column_name")
