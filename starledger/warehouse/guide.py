@@ -100,26 +100,36 @@ def sql_guide(warehouse: Warehouse) -> str:
 def join_spread(warehouse: Warehouse, facts: Iterable[str]) -> DataFrame:
     """Per join path of some facts: its ``joined_rows``, ``members_used`` and ``busiest_rows``.
 
-    Each fact is scanned once, and its keys are counted before they are looked up.
+    Each fact is scanned once, and its keys are counted before they are looked up. A task may
+    count millions of keys, so paths and dimensions go by number until the figures are known.
     """
     paths = list(join_paths(warehouse, facts))
-    listed = local_table(warehouse.spark, paths, ", ".join(f"{n} string" for n in JoinPath._fields))
-    keys = union_all(
-        tagged(warehouse.table(fact), fact_table=fact).unpivot(
-            "fact_table", [p.key_column for p in paths if p.fact_table == fact], "key_column", "key"
+    dimensions = sorted({(path.dimension_table, path.dimension_key) for path in paths})
+    leads_to = [dimensions.index((path.dimension_table, path.dimension_key)) for path in paths]
+
+    def keys_of(fact: str) -> DataFrame:
+        pairs = (
+            F.struct(F.lit(number).alias("path"), F.col(path.key_column).cast("long").alias("key"))
+            for number, path in enumerate(paths)
+            if path.fact_table == fact
         )
-        for fact in sorted({path.fact_table for path in paths})
-    )
+        return warehouse.table(fact).select(F.inline(F.array(*pairs)))
+
+    keys = union_all(map(keys_of, sorted({path.fact_table for path in paths})))
     members = union_all(
-        tagged(warehouse.table(name).select(F.col(key).alias("key")), dimension_table=name)
-        for name, key in sorted({(path.dimension_table, path.dimension_key) for path in paths})
+        tagged(warehouse.table(name).select(F.col(key).alias("key")), dimension=number)
+        for number, (name, key) in enumerate(dimensions)
     )
-    path = ["fact_table", "dimension_table", "key_column"]
-    counted = keys.groupBy(keys.columns).count()
-    used = counted.join(F.broadcast(listed), ["fact_table", "key_column"])
-    figures = used.join(members, ["dimension_table", "key"]).groupBy(path).agg(
+    counted = keys.groupBy("path", "key").count()
+    used = counted.withColumn("dimension", F.get(F.lit(leads_to), "path"))
+    figures = used.join(members, ["dimension", "key"]).groupBy("path").agg(
         F.sum("count").alias("joined_rows"),
         F.count("*").alias("members_used"),
         F.max("count").alias("busiest_rows"),
     )
-    return listed.select(path).join(figures, path, "left").fillna(0)
+    listed = local_table(
+        warehouse.spark,
+        [(number, *path[:3]) for number, path in enumerate(paths)],
+        "path int, fact_table string, dimension_table string, key_column string",
+    )
+    return listed.join(figures, "path", "left").drop("path").fillna(0)
