@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from starledger.operators.distinct import id_bit, id_word
 from starledger.operators.id_sets import paged_join
+from starledger.operators.packed import PackedParent
 from starledger.operators.skew import is_small
 from starledger.storage.scratch import materialize
 
 TASK = "_task"
 
+Parents = Mapping[str, DataFrame | PackedParent]
 
-def join_in_place(
-    rows: DataFrame, n_tasks: int, parents: Mapping[str, DataFrame], lazy: bool = False
-) -> DataFrame:
+
+def join_in_place(rows: DataFrame, n_tasks: int, parents: Parents, lazy: bool = False) -> DataFrame:
     """The inner join of ``rows`` with ``parents``, by integer key, partitioned by their ``TASK``.
 
     The keys that each task names are stored first, so that they can be broadcast while they are
@@ -30,7 +31,9 @@ def join_in_place(
     """
     joined = rows.repartitionById(n_tasks, TASK)
     for key, parent in parents.items():
-        if is_small(parent):
+        if isinstance(parent, PackedParent):
+            joined = parent.join(joined)
+        elif is_small(parent):
             joined = joined.join(F.broadcast(parent), key)
         else:
             copies = _copies(rows, n_tasks, parent, key, lazy).repartitionById(n_tasks, TASK)

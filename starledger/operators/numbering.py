@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import local_table
-from starledger.operators.in_place import TASK, join_in_place
+from starledger.operators.in_place import TASK, Parents, join_in_place
 from starledger.operators.skew import shuffle_partitions, tasks_for
 from starledger.storage.scratch import materialize
 
@@ -43,7 +43,7 @@ class IdNumbering:
         rows: DataFrame,
         alias: str,
         after: int = 0,
-        parents: Mapping[str, DataFrame] | None = None,
+        parents: Parents | None = None,
     ) -> DataFrame:
         """Put a column that counts from ``after + 1`` before rows that have exactly these ids.
 

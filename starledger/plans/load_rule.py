@@ -7,12 +7,14 @@ keeps its own, whatever the order's is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.id_sets import IdSet
+from starledger.operators.in_place import Parents
+from starledger.operators.packed import PackedParent
 from starledger.operators.skew import ManyToOne
 from starledger.periods import DateRange
 from starledger.plans.layout import (
@@ -74,13 +76,20 @@ def loaded_ids(table: RowTable, sources: Sources, days: DateRange) -> DataFrame:
 
 
 def unjoined_rows(
-    table: RowTable, sources: Sources, days: DateRange, parent: Parent, sift: bool = False
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+    table: RowTable,
+    sources: Sources,
+    days: DateRange,
+    parent: Parent,
+    sift: bool = False,
+    packed: Collection[PackedParent] = (),
+) -> tuple[DataFrame, Parents]:
     """Source rows, and by key the tables whose inner join with them gives ``loaded_rows``.
 
     No date of their own restricts the lines, or the orders of payments. With ``sift``, those that
     ``days`` have no use for are dropped as they are read, at the price of a few more scans.
+    Customers and products that are given ``packed`` take the place of those from ``parent``.
     """
+    packed_by = {each.key: each for each in packed}
     rows = _candidates(table, sources, days)
     if sift and table is FACT_SALES:
         rows = IdSet(dated_rows(sources, ORDERS, days).select(ORDERS.key)).sift(rows)
@@ -88,10 +97,12 @@ def unjoined_rows(
     def with_buyers(link: ManyToOne, orders: DataFrame, customers: DataFrame) -> DataFrame:
         if sift and table is FACT_PAYMENTS:
             orders = IdSet(rows.select(ORDERS.key)).sift(orders)
+        if CUSTOMERS.key in packed_by:
+            return packed_by[CUSTOMERS.key].join(orders)
         return link.join(orders, customers)
 
     partners = _partners(table, sources, days, parent, with_buyers)
-    return rows, {source.key: partner for source, partner in partners.items()}
+    return rows, {source.key: packed_by.get(source.key, each) for source, each in partners.items()}
 
 
 def ordered_lines(sources: Sources, days: DateRange, customers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from starledger.operators.frames import union_all
 from starledger.operators.numbering import IdNumbering
+from starledger.operators.packed import PackedParent
 from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import KPIS, Kpi
@@ -124,7 +125,11 @@ class WarehouseLoad:
             yield partial(self._daily_values, table)
 
     def _row_actions(self, tables: Collection[RowTable]) -> list[Action]:
-        return [partial(self._load_rows, each) for each in self.scope.row_tables if each in tables]
+        wanted = [table for table in self.scope.row_tables if table in tables]
+        parents = dict.fromkeys(parent for table in wanted for parent in table.parents)
+        packing = (partial(self.writer.packed_keys, parent) for parent in parents)
+        packed = [keys for keys in side_by_side(self.draft.spark, packing) if keys]
+        return [partial(self._load_rows, table, packed) for table in wanted]
 
     def _kpi_actions(self) -> Iterator[Action]:
         yield self._load_kpis
@@ -139,10 +144,10 @@ class WarehouseLoad:
         if values := side_by_side(self.draft.spark, per_table):
             self.writer.write_kpis(self.scope.kpi_tables, union_all(values))
 
-    def _load_rows(self, table: RowTable) -> None:
+    def _load_rows(self, table: RowTable, packed: Collection[PackedParent]) -> None:
         numbering = self._numbering(table)
         few_load = table.through_order and 2 * numbering.count < self.sources[table.source].count()
-        candidates, partners = self.writer.loadable(table, self.sources, sift=few_load)
+        candidates, partners = self.writer.loadable(table, self.sources, few_load, packed)
         rows = numbering.apply(candidates, table.key, parents=partners)
         self.writer.replace_rows(table, keyed.stored_rows(table, rows, self.writer.table))
         self.draft.note(table.name, last_key=numbering.count)

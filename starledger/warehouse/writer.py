@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import month_key
+from starledger.operators.in_place import Parents
+from starledger.operators.packed import PackedParent, pack
 from starledger.operators.skew import find_hot_keys, is_small
 from starledger.periods import Calendar
 from starledger.plans import keyed
@@ -54,12 +56,22 @@ class WarehouseWriter(Warehouse):
         side_by_side(self.spark, (partial(write, lookup) for lookup in written))
         return written
 
+    def packed_keys(self, dimension: RowTable) -> PackedParent | None:
+        """The keys that facts take from a dimension, if only packing lets them be broadcast."""
+        rows = self.table(dimension.name)
+        keys = rows.select(dimension.id, dimension.key, *(by.key for by in dimension.lookups))
+        return None if is_small(rows) else pack(keys, dimension.id)
+
     def loadable(
-        self, table: RowTable, sources: Sources, sift: bool = False
-    ) -> tuple[DataFrame, dict[str, DataFrame]]:
+        self,
+        table: RowTable,
+        sources: Sources,
+        sift: bool = False,
+        packed: Collection[PackedParent] = (),
+    ) -> tuple[DataFrame, Parents]:
         """Source rows and the partners they need, given this draft's calendar and dimensions."""
         return unjoined_rows(
-            table, sources, self.calendar.span, lambda parent: self.table(parent.name), sift
+            table, sources, self.calendar.span, lambda parent: self.table(parent.name), sift, packed
         )
 
     def replace_rows(self, table: RowTable, rows: DataFrame) -> None:
