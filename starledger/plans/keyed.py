@@ -15,6 +15,7 @@ from starledger.functions.dates import date_key, date_literal, date_parts
 from starledger.functions.money import line_revenue
 from starledger.operators.frames import each_dimension, local_table, mapped, union_all
 from starledger.operators.numbering import number_rows
+from starledger.operators.skew import is_small
 from starledger.periods import Calendar
 from starledger.plans.kpis import KPIS, SLICED_KPIS
 from starledger.plans.layout import (
@@ -78,12 +79,25 @@ def extended_members(lookups: Sequence[Lookup], stored: DataFrame, labels: DataF
     )
 
 
+def labels_as_keys(table: RowTable, rows: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Narrow ``rows`` for a shuffle: labels give way to their keys, where the lookup is small.
+
+    No row is lost here. One without a label gets no key, and ``stored_rows`` leaves it out.
+    """
+    for lookup in table.lookups:
+        if lookup.label in rows.columns and is_small(members := read(lookup.table)):
+            rows = rows.join(members, lookup.label, "left").drop(lookup.label)
+    return rows
+
+
 def stored_rows(
     table: RowTable, rows: DataFrame, read: Callable[[str], DataFrame], *more: str
 ) -> DataFrame:
     """Loaded ``rows`` as the columns of ``table`` and ``more``. The surrogate key may be absent."""
     for lookup in table.lookups:
-        if lookup.key not in rows.columns:
+        if lookup.key in rows.columns:
+            rows = rows.dropna(subset=lookup.key)
+        else:
             rows = rows.join(read(lookup.table), lookup.label)
     derived = line_revenue() if table is FACT_SALES else {}
     rows = rows.withColumns({table.date_key: date_key("full_date"), **derived})

@@ -18,6 +18,7 @@ from starledger.plans.kpis import Kpi, roll_up
 from starledger.plans.layout import DIM_DATE, DIM_KPI, MONTH_PARTITION, KpiTable, Lookup, RowTable
 from starledger.plans.load_rule import unjoined_rows
 from starledger.session import side_by_side
+from starledger.sources.schemas import ORDERS
 from starledger.sources.tables import Sources
 from starledger.storage.releases import Draft
 from starledger.warehouse.reader import Warehouse
@@ -70,9 +71,13 @@ class WarehouseWriter(Warehouse):
         packed: Collection[PackedParent] = (),
     ) -> tuple[DataFrame, Parents]:
         """Source rows and the partners they need, given this draft's calendar and dimensions."""
-        return unjoined_rows(
+        rows, partners = unjoined_rows(
             table, sources, self.calendar.span, lambda parent: self.table(parent.name), sift, packed
         )
+        narrowed = partial(keyed.labels_as_keys, table, read=self.table)
+        if table.through_order:
+            partners = {**partners, ORDERS.key: narrowed(partners[ORDERS.key])}
+        return narrowed(rows), partners
 
     def replace_rows(self, table: RowTable, rows: DataFrame) -> None:
         """Make ``rows``, in their stored form, the whole table."""
