@@ -30,6 +30,16 @@ from starledger.storage import files
 FILE_COLUMN = "file"
 # A filter on a sorted column skips whole pages, so this is the least that a lookup reads.
 PAGE_ROWS = 4096
+# Version 2 pages store rising keys as differences, and wide decimals in a dictionary. Order ids
+# rise too, but repeat just often enough to be given a dictionary, which takes far more room.
+_FACT_ENCODING = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#order_id": "false",
+    # Spark cannot skip part of such a page of wide decimals. At the size of a row group, only
+    # ``PAGE_ROWS`` ends a page, so the pages of all columns start at the same rows.
+    "parquet.page.size": 128 * 2**20,
+}
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -198,7 +208,8 @@ class Draft(Release):
         path = f"{self.folder}/{name}/{write}"
         writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
         # Partitioned tables are the facts, which take up most of the space.
-        writer.parquet(path, partitionBy=partition_by, compression="zstd" if partition_by else None)
+        encoding = _FACT_ENCODING if partition_by else {}
+        writer.options(**encoding).parquet(path, partitionBy=partition_by)
         written = [write]
         if partition_by:
             partitions = files.matches(self.spark, f"{path}/{partition_by}=*")
