@@ -36,9 +36,9 @@ _FACT_ENCODING = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary#order_id": "false",
-    # Spark cannot skip part of such a page of wide decimals. At the size of a row group, only
+    # Spark cannot skip part of such a page of wide decimals. While texts average under 1.8 kB, only
     # ``PAGE_ROWS`` ends a page, so the pages of all columns start at the same rows.
-    "parquet.page.size": 128 * 2**20,
+    "parquet.page.size": 8 * 2**20,
 }
 
 
