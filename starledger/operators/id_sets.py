@@ -6,13 +6,16 @@ rows often fits as a bitmap. The test is exact. A set with too many pages is joi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starledger.operators.distinct import id_bit, id_word
 from starledger.operators.skew import ManyToOne, is_small
+from starledger.storage.scratch import materialize
 
 # About 90 MB as a broadcast table.
 MAX_PAGES = 500_000
@@ -60,23 +63,60 @@ class IdSet:
 
     @cached_property
     def _census(self) -> Row:
-        bits = F.aggregate("_words", F.lit(0), lambda total, word: total + F.bit_count(word))
-        repeats = F.bool_or(F.col("_rows") > bits)
+        repeats = F.bool_or(F.col("_rows") > _ids_on_page())
         return self._pages.agg(F.count("*").alias("pages"), repeats.alias("repeats")).first()
 
 
-def paged_join(rows: DataFrame, key: str, words: DataFrame) -> DataFrame | None:
-    """Join ``rows``, unshuffled, with each set that holds their ``key``; None if too many pages.
+def paged_join(
+    rows: DataFrame,
+    key: str,
+    members: DataFrame,
+    join_words: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame | None:
+    """Join ``rows`` with each set that holds their ``key``; None if the keys fit no bitmap.
 
-    ``words`` has the ``_word`` and ``_bits`` of several sets, which its other columns tell apart.
+    ``members`` has the ``key`` of several sets, which its other columns tell apart. Their fullest
+    pages are broadcast. Should any be left, ``join_words`` is given only the rows that those name,
+    and the pages as ``_word`` and ``_bits``.
     """
-    page, slot = _page_and_slot(F.col("_word"))
-    pages = words.groupBy(*words.drop("_word", "_bits").columns, page.alias("_page")).agg(
-        _page_words(slot, F.col("_bits"))
-    )
-    if words.count() > MAX_PAGES << _WORD_BITS or pages.count() > MAX_PAGES:
+    members, sets = members.dropna(subset=key), members.drop(key).columns
+    page, slot = _page_and_slot(id_word(key))
+    (sieve_pages,) = members.agg(F.approx_count_distinct(page)).first()
+    if sieve_pages > MAX_PAGES:
         return None
-    return rows.join(F.broadcast(pages), _is_marked(key)).drop("_page", "_words")
+    pages = members.groupBy(*sets, page.alias("_page")).agg(_page_words(slot, id_bit(key)))
+    pages = materialize(pages.withColumn("_ids", _ids_on_page()))
+    least = _least_ids_to_broadcast(pages, sieve_pages)
+
+    full = F.broadcast(pages.where(F.col("_ids") >= least).drop("_ids"))
+    joined = rows.join(full, _is_marked(key)).drop("_page", "_words")
+    if not least:
+        return joined
+    words = _as_words(pages.where(F.col("_ids") < least), sets)
+    page, slot = _page_and_slot(F.col("_word"))
+    sieve = words.groupBy(page.alias("_page")).agg(_page_words(slot, F.col("_bits")))
+    named = rows.join(F.broadcast(sieve), _is_marked(key), "left_semi")
+    return joined.unionByName(join_words(named, words))
+
+
+def _least_ids_to_broadcast(pages: DataFrame, sieve_pages: int) -> int:
+    """How full a page must be to fit beside the sieve for the others, or 0 if all pages fit."""
+    census = sorted(pages.groupBy("_ids").count().collect(), reverse=True)
+    totals = list(accumulate(n_pages for _, n_pages in census))
+    if not totals or totals[-1] <= MAX_PAGES:
+        return 0
+    room = MAX_PAGES - sieve_pages
+    return next(n_ids + 1 for (n_ids, _), total in zip(census, totals, strict=True) if total > room)
+
+
+def _as_words(pages: DataFrame, sets: list[str]) -> DataFrame:
+    slots = pages.select(*sets, "_page", F.posexplode("_words").alias("_slot", "_bits"))
+    word = F.shiftleft("_page", _WORD_BITS) + F.col("_slot")
+    return slots.where(F.col("_bits") != 0).select(*sets, word.alias("_word"), "_bits")
+
+
+def _ids_on_page() -> Column:
+    return F.aggregate("_words", F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
 def _page_and_slot(word: Column) -> tuple[Column, Column]:

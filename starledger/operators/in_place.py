@@ -8,6 +8,7 @@ name it. There are never more copies than rows, and a hot key costs one copy per
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from starledger.operators.distinct import id_bit, id_word
 from starledger.operators.id_sets import paged_join
 from starledger.operators.packed import PackedParent
 from starledger.operators.skew import is_small
-from starledger.storage.scratch import materialize
 
 TASK = "_task"
 
@@ -26,8 +26,8 @@ Parents = Mapping[str, DataFrame | PackedParent]
 def join_in_place(rows: DataFrame, n_tasks: int, parents: Parents, lazy: bool = False) -> DataFrame:
     """The inner join of ``rows`` with ``parents``, by integer key, partitioned by their ``TASK``.
 
-    The keys that each task names are stored first, so that they can be broadcast while they are
-    few or fit in bitmaps. A ``lazy`` join does without that, and starts no job.
+    The keys that each task names are stored first and broadcast as bitmaps. Only parents that find
+    no room in those take a second shuffle. In a ``lazy`` join all of them do, but it starts no job.
     """
     joined = rows.repartitionById(n_tasks, TASK)
     for key, parent in parents.items():
@@ -42,13 +42,16 @@ def join_in_place(rows: DataFrame, n_tasks: int, parents: Parents, lazy: bool =
 
 
 def _copies(rows: DataFrame, n_tasks: int, parent: DataFrame, key: str, lazy: bool) -> DataFrame:
-    word = id_word(key).alias("_word")
-    named = rows.groupBy(TASK, word).agg(F.bit_or(id_bit(key)).alias("_bits"))
-    named, parent = named if lazy else materialize(named), parent.select("*", word)
-    if lazy or not is_small(named):
-        if not lazy and (copies := paged_join(parent, key, named)) is not None:
-            return copies.drop("_word")
-        named, parent = named.repartition(n_tasks, "_word"), parent.repartition(n_tasks, "_word")
-        named = named.hint("merge")
+    shuffled = partial(_shuffled_copies, n_tasks, key)
+    copies = None if lazy else paged_join(parent, key, rows.select(TASK, key), shuffled)
+    if copies is not None:
+        return copies
+    words = rows.groupBy(TASK, id_word(key).alias("_word"))
+    return shuffled(parent, words.agg(F.bit_or(id_bit(key)).alias("_bits")))
+
+
+def _shuffled_copies(n_tasks: int, key: str, parent: DataFrame, named: DataFrame) -> DataFrame:
+    parent = parent.withColumn("_word", id_word(key)).repartition(n_tasks, "_word")
+    named = named.repartition(n_tasks, "_word").hint("merge")
     is_named = F.col("_bits").bitwiseAND(id_bit(key)) != 0
     return parent.join(named, "_word").where(is_named).drop("_word", "_bits")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from starledger.operators.frames import union_all
 from starledger.operators.numbering import IdNumbering
 from starledger.operators.packed import PackedParent
+from starledger.operators.skew import scans_sized_for
 from starledger.periods import Calendar
 from starledger.plans import keyed
 from starledger.plans.kpis import KPIS, Kpi
@@ -26,6 +27,7 @@ from starledger.warehouse.scope import LoadScope
 from starledger.warehouse.writer import WarehouseWriter
 
 STAGES = ("lookups", "entities", "facts", "kpis")
+_ROW_STAGES = {"entities": ENTITY_DIMENSIONS, "facts": TRANSACTION_FACTS}
 
 Action = Callable[[], object]
 
@@ -92,12 +94,14 @@ class WarehouseLoad:
         """Write the tables of every stage up to ``last_stage``, without publishing them."""
         actions_of = {
             "lookups": self._lookup_actions,
-            "entities": partial(self._row_actions, ENTITY_DIMENSIONS),
-            "facts": partial(self._row_actions, TRANSACTION_FACTS),
+            "entities": partial(self._row_actions, "entities"),
+            "facts": partial(self._row_actions, "facts"),
             "kpis": self._kpi_actions,
         }
         for stage in STAGES[self.stages_done : STAGES.index(last_stage) + 1]:
-            side_by_side(self.draft.spark, actions_of[stage]())
+            actions = actions_of[stage]()
+            with scans_sized_for(self.draft.spark, self._widest_shuffle(stage)):
+                side_by_side(self.draft.spark, actions)
             self.stages_done += 1
             if self.run_id is not None:
                 self.draft.save(self.run_id, self.stages_done)
@@ -124,8 +128,15 @@ class WarehouseLoad:
         for table in scope.terms.keys() - scope.row_tables:
             yield partial(self._daily_values, table)
 
-    def _row_actions(self, tables: Collection[RowTable]) -> list[Action]:
-        wanted = [table for table in self.scope.row_tables if table in tables]
+    def _row_tables(self, stage: str) -> list[RowTable]:
+        return [table for table in self.scope.row_tables if table in _ROW_STAGES.get(stage, ())]
+
+    def _widest_shuffle(self, stage: str) -> int:
+        inputs = (source for table in self._row_tables(stage) for source in table.inputs)
+        return self.sources.tasks_for(*inputs)
+
+    def _row_actions(self, stage: str) -> list[Action]:
+        wanted = self._row_tables(stage)
         parents = dict.fromkeys(parent for table in wanted for parent in table.parents)
         packing = (partial(self.writer.packed_keys, parent) for parent in parents)
         packed = [keys for keys in side_by_side(self.draft.spark, packing) if keys]

@@ -1,6 +1,7 @@
 import pytest
 
 from starledger.operators import id_sets
+from starledger.operators.frames import local_table
 from starledger.operators.in_place import TASK, join_in_place
 from tests.scale.support import assert_same_rows
 from tests.test_costs import measured
@@ -21,3 +22,33 @@ def test_parents_move_once_while_their_keys_fit_in_bitmaps(large, monkeypatch, m
         joined.collect()
     assert round(cost.shuffled / ROWS) == shuffles
     assert_same_rows(joined, rows.join(parents, "key"))
+
+
+def test_a_few_late_rows_do_not_move_all_parents_twice(large, monkeypatch):
+    """One row in fifty names any parent at all, so every task has a key on every page."""
+    monkeypatch.setattr(id_sets, "MAX_PAGES", 30)
+    ids = large.spark.range(0, ROWS, numPartitions=2)
+    key = f"if(id % 50 = 0, pmod(hash(id), {ROWS}), id) - 5000 AS key"
+    rows = ids.selectExpr(key, f"int(id div 2500) AS {TASK}")
+    parents = ids.selectExpr("id - 5000 AS key", "id AS value")
+    with measured(large.spark) as cost:
+        joined = join_in_place(rows, 4, {"key": parents})
+        joined.collect()
+    assert cost.shuffled < 2.1 * ROWS
+    assert_same_rows(joined, rows.join(parents, "key"))
+
+
+@pytest.mark.parametrize("max_pages", [1, 6, 9, 18], ids=["none", "sieve", "some", "all"])
+def test_the_join_is_the_same_however_many_pages_are_broadcast(large, monkeypatch, max_pages):
+    monkeypatch.setattr(id_sets, "MAX_PAGES", max_pages)
+    keys = [-(2**63), -1025, -1024, -1, 0, 63, 64, 1023, 1024, 2**63 - 1, None]
+    placed = [(key, task) for task in range(3) for key in keys[task:] * 2]
+    rows = local_table(large.spark, placed, f"key long, {TASK} int")
+    parents = local_table(large.spark, enumerate([*keys, *keys[::2], 7]), "value long, key long")
+    parents = parents.where("value != 5")
+    assert_same_rows(join_in_place(rows, 3, {"key": parents}), rows.join(parents, "key"))
+
+
+def test_rows_without_keys_find_no_parent(large):
+    rows = local_table(large.spark, [(None, 0)], f"id long, {TASK} int")
+    assert join_in_place(rows, 2, {"id": large.spark.range(9)}).isEmpty()

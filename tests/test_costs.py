@@ -31,7 +31,10 @@ ONE_ORDER = "1@1:77,77,2025-02-02,completed,completed,completed"
 
 @contextmanager
 def measured(spark):
-    """Gives the block's ``stages``, and the rows they ``read``, ``wrote`` and ``shuffled``."""
+    """Gives the block's ``stages``, and the rows they ``read``, ``wrote`` and ``shuffled``.
+
+    ``shuffles`` lists each stage's shuffled rows and its number of tasks.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def newest_first():
@@ -41,7 +44,7 @@ def measured(spark):
         while stages.hasNext():
             yield stages.next()
 
-    cost = SimpleNamespace(stages=0, read=0, wrote=0, shuffled=0)
+    cost = SimpleNamespace(stages=0, read=0, wrote=0, shuffled=0, shuffles=[])
     last = next(newest_first()).stageId()
     yield cost
     for stage in newest_first():
@@ -51,6 +54,7 @@ def measured(spark):
         cost.read += stage.inputRecords()
         cost.wrote += stage.outputRecords()
         cost.shuffled += stage.shuffleWriteRecords()
+        cost.shuffles.append((stage.shuffleWriteRecords(), stage.numTasks()))
 
 
 @pytest.fixture(scope="module")
